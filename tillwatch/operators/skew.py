@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.nulls import all_present
+from tillwatch.session import checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.tillwatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -26,27 +27,22 @@ def most_parts(spark: SparkSession) -> int:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that need splitting, with their estimated size and number of parts; None if none do.
 
-    A key is hot from ``spark.tillwatch.hotKeyRows`` rows on. Only the ``most_parts`` largest are
-    returned, so the result is safe to broadcast; any other key holds less than a quarter of an
-    average task's rows. Sizes come from a sample, which decides where rows are processed but never
-    what a job returns.
+    A key is hot if it has ``spark.tillwatch.hotKeyRows`` rows and fills a quarter of an average task.
+    At most ``most_parts`` keys can do so, which makes the result safe to broadcast. Sizes come from
+    a sample, which decides where rows are processed but never what a job returns.
     """
     spark = rows.sparkSession
-    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    sizes = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg((F.count("*") / fraction).alias(KEY_ROWS))
-        .where(F.col(KEY_ROWS) >= hot_rows)
-    )
-    largest = sizes.orderBy(F.desc(KEY_ROWS)).take(most_parts(spark))
-    if not largest:
+    fewest_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / fewest_rows)
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias(KEY_ROWS))
+    large = sizes.where(F.col(KEY_ROWS) >= fewest_rows)
+    if large.isEmpty():
         return None
-    rows_per_part = math.ceil(sum(key[KEY_ROWS] for key in largest) / most_parts(spark))
-    parts = F.ceil(F.col(KEY_ROWS) / rows_per_part)
-    return spark.createDataFrame(largest, sizes.schema).withColumn(KEY_PARTS, parts)
+    rows_per_part = math.ceil(sample.count() / fraction / most_parts(spark))
+    largest = large.where(F.col(KEY_ROWS) > rows_per_part).orderBy(F.desc(KEY_ROWS)).limit(most_parts(spark))
+    hot = checkpoint(largest.withColumn(KEY_PARTS, F.ceil(F.col(KEY_ROWS) / rows_per_part)))
+    return None if hot.isEmpty() else hot
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.nulls import all_present, nulls_last
 from tillwatch.operators.skew import lookup
+from tillwatch.operators.timeline import Scan, along_timeline
 
 FORECAST_KEY = ["restaurant", "forecast_date"]
 VERSION_KEY = [*FORECAST_KEY, "created_at"]
@@ -22,6 +23,11 @@ def dated_versions(forecasts: DataFrame) -> DataFrame:
     return forecasts.where(all_present(*VERSION_KEY))
 
 
+def along_versions(forecasts: DataFrame, **scans: Scan) -> DataFrame:
+    """The dated versions, with one more column per scan over their restaurant and day's history."""
+    return along_timeline(dated_versions(forecasts), FORECAST_KEY, VERSION_ORDER, **scans)
+
+
 def latest_rows(rows: DataFrame, keys: Sequence[str], version: str = "created_at") -> DataFrame:
     """Every row that carries its key's greatest ``version``. Null keys and versions are left out."""
     rows = rows.where(all_present(*keys, version))

@@ -14,6 +14,7 @@ from tillwatch.reports.month_error import mean_error
 from tillwatch.reports.overrides import recent_overrides
 from tillwatch.reports.trailing import trailing_comparison
 from tillwatch.reports.unusual import unusual_forecasts
+from tillwatch.session import checkpoint
 from tillwatch.sources.folder import Tables
 from tillwatch.sources.schemas import FAMILY_TABLES
 from tillwatch.timetable import days_after, month_to_date, override_cutoff
@@ -35,6 +36,11 @@ class Report:
         ordered = number_rows(rows, ["place"], "sn") if self.numbered else rows.orderBy("place")
         return ordered.drop("place")
 
+    def frozen(self, tables: Tables, run_date: date) -> DataFrame:
+        """Like ``for_readers``, but computed right away, so that reading it twice costs little."""
+        rows = self.for_readers(tables, run_date)
+        return rows if self.numbered else checkpoint(rows)
+
 
 OVERRIDES = Report(
     name="recent_user_overrides",

@@ -48,6 +48,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillwatch/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
+    """Where a job keeps its tables: the caller's folder or, for a trial run, a new scratch folder."""
+    return output_dir.rstrip("/") if output_dir else scratch_folder(spark, purpose)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Freeze rows, their order and their partitions in the shared folder."""
     shared_folder(rows.sparkSession)

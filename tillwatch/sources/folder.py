@@ -32,3 +32,8 @@ def read_each(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFram
 def read_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> Tables:
     """Several source tables by name."""
     return dict(zip(tables, read_each(spark, data_dir, *tables), strict=True))
+
+
+def read_sales_and_forecasts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The till lines and the daily forecast versions, which most jobs compare."""
+    return read_each(spark, data_dir, "sales_data", "predictions")

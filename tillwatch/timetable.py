@@ -13,7 +13,12 @@ WEEK_DAYS = 7
 # Dates that the ready-made queries use unless given others. They are fixed, never read from a
 # clock, so that a call can be repeated; scheduled runs pass their own.
 DEFAULT_RUN_DATE = date(2025, 3, 20)
+DEFAULT_FIRST_DAY = date(2024, 12, 1)
 DEFAULT_FIRST_RUN = date(2024, 12, 2)
+DEFAULT_FIRST_MISSED_RUN = date(2025, 3, 14)
+DEFAULT_TRAINING_END = date(2025, 2, 28)
+DEFAULT_CHALLENGER_TRAINING_END = date(2025, 3, 5)
+DEFAULT_LOOK_BACK = datetime(2025, 3, 1, 4, 15)
 
 
 class Period(NamedTuple):
