@@ -46,16 +46,14 @@ def merge_feed(feed: DataFrame, history: StoredTable) -> DataFrame:
 
 
 def _decide(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    held = stored.select(*VERSION_KEY, F.col("total_gross").alias("held"), F.lit(True).alias("matched"))
-    action = (
-        F.when(F.count("matched") == 0, "insert")
-        .when(F.every(F.col("held").eqNullSafe(F.col("total_gross"))), "unchanged")
-        .otherwise("update")
-    )
+    """Compare each delivered version with its stored rows; one without any meets only itself."""
+    held = stored.select(*VERSION_KEY, F.col("total_gross").alias("held"))
+    matches = lookup(held, delivered, VERSION_KEY).withColumn("agrees", F.equal_null("held", "total_gross"))
+    action = F.when(F.count("agrees") == 0, "insert").when(F.every("agrees"), "unchanged").otherwise("update")
     return (
-        stack([delivered, lookup(held, delivered, VERSION_KEY)])
+        stack([delivered, matches])
         .groupBy(*delivered.columns)
-        .agg(F.count("matched").alias("matched_rows"), action.alias("action"))
+        .agg(F.count("agrees").alias("matched_rows"), action.alias("action"))
     )
 
 

@@ -36,7 +36,8 @@ def find_centres(profiles: DataFrame, groups: int = GROUPS) -> DataFrame:
     points = profiles.select(array_to_vector(F.array(*SHARES)).alias("features"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=groups, seed=seed, initSteps=groups, maxIter=_MOST_STEPS, tol=1e-6).fit(points)
+        """The row solver, unlike the default one, copes with fewer distinct points than groups."""
+        return KMeans(k=groups, seed=seed, initSteps=groups, maxIter=_MOST_STEPS, tol=1e-6, solver="row").fit(points)
 
     centres = []
     if not points.isEmpty():

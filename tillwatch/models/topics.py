@@ -19,7 +19,7 @@ from tillwatch.session import materialize
 FEWEST_COMMENTS = 3
 
 # Two words stick if they stand together in at least this share of the rarer one's occurrences.
-STICKINESS = 0.4
+STICKINESS = 0.75
 
 _MARKUP = r"</?[A-Za-z][^<>]*>"
 _WORD = r"\p{L}[\p{L}\p{M}]*"

@@ -39,7 +39,7 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Write a small new file, which appears whole or not at all."""
-        draft = _aside(path, "_drafts")
+        draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
         with closing(self._system.create(self._path(draft), False)) as stream:
             stream.write(text.encode())
         self.move(draft, path)

@@ -12,15 +12,15 @@ from tillwatch.functions.money import abs_percent_error, percent, total
 from tillwatch.functions.nulls import all_present
 from tillwatch.operators.diff import absent_from
 from tillwatch.operators.stacking import stack, stack_families
-from tillwatch.operators.versions import FORECAST_KEY, VERSION_KEY, dated_versions, first_and_last
+from tillwatch.operators.versions import FORECAST_KEY, VERSION_KEY, dated_versions, ranked_amount
 from tillwatch.operators.watch import only_watched
 from tillwatch.sources.folder import Tables
 from tillwatch.streaming.monitor import (
     for_each_batch,
     lacks_batch,
     merge_batches,
+    mirror_aggregates,
     result_table,
-    upsert_aggregates,
 )
 
 _SALES_DAY = ["restaurant", "gastronomic_day"]
@@ -47,25 +47,28 @@ def follow_alerts(
 
 def follow_drift(predictions: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the first and last amount of each restaurant day, and the drift between them."""
-    first, last = F.col("first_total_gross"), F.col("last_total_gross")
-    drift = first_and_last(predictions).withColumn("drift_pct", percent(last - first, first))
-    return upsert_aggregates(drift, folder, FORECAST_KEY, month_label(F.col("forecast_date")))
+    versions = predictions.where(all_present(*FORECAST_KEY)).select(
+        *FORECAST_KEY,
+        F.lit(1).alias("version_count"),
+        ranked_amount().alias("first_version"),
+        ranked_amount().alias("last_version"),
+    )
+    return merge_batches(versions, folder, month_label(F.col("forecast_date")), _drift)
 
 
 def follow_freshness(streams: Tables, folder: str) -> DataStreamWriter:
     """Keep, per family and restaurant, when it last ran and how far ahead its forecasts reach."""
-    keys = ["family", "restaurant"]
     status = (
         stack_families(streams)
         .where(is_monitored())
-        .groupBy(*keys)
+        .groupBy("family", "restaurant")
         .agg(
             F.count("*").alias("row_count"),
             F.max("created_at").alias("last_created_at"),
             F.max("forecast_date").alias("furthest_date"),
         )
     )
-    return upsert_aggregates(status, folder, keys, F.col("family"))
+    return mirror_aggregates(status, folder)
 
 
 def with_staleness(status: DataFrame, run_date: date) -> DataFrame:
@@ -86,6 +89,22 @@ def follow_errors(sales: DataFrame, predictions: DataFrame, folder: str) -> Data
     return merge_batches(stack([sold, versions]), folder, month_label(F.col("gastronomic_day")), _compare)
 
 
+def _drift(rows: DataFrame) -> DataFrame:
+    """Merge versions and earlier results into one row per restaurant day."""
+    first, last = F.col("first_version.total_gross"), F.col("last_version.total_gross")
+    return (
+        rows.groupBy(*FORECAST_KEY)
+        .agg(
+            F.sum("version_count").alias("version_count"),
+            F.min("first_version").alias("first_version"),
+            F.max("last_version").alias("last_version"),
+        )
+        .withColumns(
+            {"first_total_gross": first, "last_total_gross": last, "drift_pct": percent(last - first, first)}
+        )
+    )
+
+
 def _compare(rows: DataFrame) -> DataFrame:
     """Merge till lines, versions and earlier comparisons into one row per restaurant day."""
     return (

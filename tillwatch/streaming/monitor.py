@@ -1,6 +1,6 @@
 """Feeding a stream into stored tables exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -44,26 +44,16 @@ def merge_batches(
     return for_each_batch(changes, folder, apply)
 
 
-def upsert_aggregates(aggregates: DataFrame, folder: str, keys: Sequence[str], part: Column) -> DataStreamWriter:
-    """A writer that puts the changed rows of a streaming aggregation in the place of their old ones.
+def mirror_aggregates(aggregates: DataFrame, folder: str) -> DataStreamWriter:
+    """A writer that stores a streaming aggregation whole, for keys that do not multiply over time.
 
-    A repeated batch is applied again: that does no harm, and Spark saves its state only if it is read.
+    Spark keeps the state here, so storing a repeated batch again does no harm.
     """
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        table = result_table(batch.sparkSession, folder, part)
-        if not table.exists():
-            table.replace(batch, progress=batch_no)
-            return
-        batch.persist()
-        try:
-            parts = table.parts_of(batch)
-            unchanged = table.read(parts).join(batch, list(keys), "left_anti")
-            table.replace(batch.unionByName(unchanged), parts, progress=batch_no)
-        finally:
-            batch.unpersist()
-
-    return for_each_batch(aggregates, folder, apply).outputMode("update")
+        result_table(batch.sparkSession, folder).replace(batch, progress=batch_no)
+
+    return for_each_batch(aggregates, folder, apply).outputMode("complete")
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -29,7 +29,7 @@ def stream_forecast_drift(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep each restaurant day's first and last forecast current as versions arrive out of order."""
     folder = output_folder(spark, output_dir, "live-drift")
     drain(forecasts.follow_drift(stream_table(spark, data_dir, "predictions", folder), folder))
-    return current_rows(spark, folder)
+    return current_rows(spark, folder).drop("first_version", "last_version")
 
 
 def stream_family_freshness(
