@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import as_text, frame
-from tillwatch.functions.dates import first_run_seeing, in_seconds, month_label, start_of_hour
+from tillwatch.functions.dates import first_run_seeing, in_seconds, month_of, start_of_hour
 from tillwatch.functions.money import percent, rounded_percent, trend_label
 from tillwatch.timetable import Period, days_after, month_to_date, override_cutoff
 
@@ -58,9 +58,9 @@ def test_the_hour_that_the_session_zone_skips_is_an_ordinary_hour(spark):
     assert as_text(found) == [("2025-03-09 02:00:00", "5400.500000")]
 
 
-def test_month_labels(spark):
-    days = frame(spark, "day date", [("2025-03-31",), ("0001-01-01",), (None,)])
-    assert days.select(month_label(days.day)).collect() == [("2025-03",), ("0001-01",), ("unknown",)]
+def test_the_last_moment_of_a_month_belongs_to_it(spark):
+    times = frame(spark, "at timestamp_ntz", [("2025-03-31 23:59:59.999999",), (None,)])
+    assert times.select(month_of("at")).collect() == [(date(2025, 3, 1),), (None,)]
 
 
 def test_a_run_on_new_years_day_covers_all_of_december():

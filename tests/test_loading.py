@@ -1,5 +1,7 @@
 """What the loading jobs leave in storage, also when they are repeated or stopped."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,14 +26,15 @@ def test_landing_twice_stores_the_rows_once_and_a_month_can_be_replaced_alone(sa
     landing.land(sales, SALES, folder)
     assert_rows(landing.land(sales, SALES, folder), sales)
 
-    corrected = sales.where("id < 500")
-    outside_february = ~F.trunc("gastronomic_day", "month").eqNullSafe(F.lit("2025-02-01").cast("date"))
-    assert_rows(landing.land(corrected, SALES, folder, ["2025-02"]), sales.where(outside_february | (sales.id < 500)))
+    february = date(2025, 2, 1)
+    landed = landing.land(sales.where("id < 500"), SALES, folder, [february])
+    outside_february = ~F.trunc("gastronomic_day", "month").eqNullSafe(february)
+    assert_rows(landed, sales.where(outside_february | (sales.id < 500)))
 
 
 def test_a_landing_that_lost_rows_is_not_published(spark, sales, folder, monkeypatch):
     write = StoredTable._write
-    monkeypatch.setattr(StoredTable, "_write", lambda table, rows, regroup: write(table, rows.limit(5), regroup))
+    monkeypatch.setattr(StoredTable, "_write", lambda table, rows: write(table, rows.limit(5)))
     with pytest.raises(landing.ControlTotalError):
         landing.land(sales, SALES, folder)
     assert not StoredTable(spark, f"{folder}/sales_data").exists()
@@ -61,13 +64,12 @@ def test_the_earliest_copy_is_kept_even_from_a_flood(spark, table, sales, folder
 def test_feed_lines_are_stored_once_despite_a_stop_and_overlapping_deliveries(spark, awkward_dir, folder):
     lines = read_table(spark, awkward_dir, "prediction_feed")
     feed.ingest(lines.where("line_no < 120"), folder)
-    with stopped_at_commit(2):
+    with stopped_at_commit(1):
         feed.ingest(lines, folder)
-    feed.ingest(lines, folder)
+    assert_matches_sql(feed.ingest(lines, folder), sql.FORECAST_FEED_INGEST, awkward_dir)
 
-    assert_matches_sql(feed.ingested_lines(spark, folder), sql.FORECAST_FEED_INGEST, awkward_dir)
-    quarantine = StoredTable(spark, f"{folder}/quarantine").read()
-    assert_rows(quarantine.select(*lines.columns), lines.join(quarantine, "line_no", "left_semi"))
+    rejected = lines.join(feed.accepted_lines(spark, folder), "line_no", "left_anti")
+    assert_rows(feed.quarantined_lines(spark, folder).drop("status"), rejected)
 
 
 def test_merging_a_feed_corrects_inserts_and_is_safe_to_stop_and_repeat(spark, table, folder):
@@ -90,7 +92,7 @@ def test_merging_a_feed_corrects_inserts_and_is_safe_to_stop_and_repeat(spark, t
     def stored():
         return history.open_history(spark, folder, predictions)
 
-    february = stored().read(["2025-02"]).inputFiles()
+    february = stored().read(["2025-02-01"]).inputFiles()
     with stopped_at_commit(1):
         history.merge_feed(lines, stored())
     assert_rows(stored().read(), predictions)
@@ -105,7 +107,7 @@ def test_merging_a_feed_corrects_inserts_and_is_safe_to_stop_and_repeat(spark, t
         (5, "5.00", None),
         (6, "7.50", None),
     ]
-    assert stored().read(["2025-02"]).inputFiles() == february
+    assert stored().read(["2025-02-01"]).inputFiles() == february != []
 
     merged = stored().commit
     assert set(as_text(history.merge_feed(lines, stored()), "action")) == {("unchanged",)}
@@ -134,12 +136,12 @@ def test_a_late_delivery_rewrites_only_its_own_month(spark, table, folder):
     first = table("sales_data", line, ("Pier", "2025-01-05", 1, None), ("Pier", "2025-03-19", 2, None))
     late = table("sales_data", line, ("Pier", "2025-01-05", 4, NIGHT))
     incremental.DAILY_SALES.load(first, folder)
-    march = StoredTable(spark, folder).read(["2025-03"]).inputFiles()
+    march = StoredTable(spark, folder).read(["2025-03-01"]).inputFiles()
 
     for delivery in (first, late, late):
         totals = incremental.DAILY_SALES.load(delivery, folder)
     assert sorted(as_text(totals)) == [("Pier", "2025-01-05", 2, "5.00", NIGHT), ("Pier", "2025-03-19", 1, "2.00", None)]
-    assert StoredTable(spark, folder).read(["2025-03"]).inputFiles() == march
+    assert StoredTable(spark, folder).read(["2025-03-01"]).inputFiles() == march != []
 
 
 def test_the_baseline_survives_a_stop_and_ends_up_equal_to_the_live_rules(spark, awkward_dir, folder):

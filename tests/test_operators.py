@@ -16,7 +16,15 @@ from tillwatch.operators.diff import absent_from, same_rows
 from tillwatch.operators.hierarchy import roll_up
 from tillwatch.operators.numbering import number_rows
 from tillwatch.operators.skew import find_hot_keys, lookup, most_parts, salted_join
-from tillwatch.operators.timeline import along_timeline, following, last_known, position, previous
+from tillwatch.operators.timeline import (
+    along_timeline,
+    following,
+    greatest_before,
+    last_known,
+    least_before,
+    position,
+    previous,
+)
 from tillwatch.operators.versions import latest_rows, summarize_latest
 
 
@@ -81,11 +89,13 @@ def test_only_keys_that_would_fill_a_task_are_hot(spark):
 def test_a_sliced_timeline_equals_a_plain_window_and_spreads_the_hot_key(spark):
     rows = skewed(spark, 6000)
     scans = {"n": position(), "before": previous("value"), "after": following("value"), "known": last_known("value")}
-    sliced = along_timeline(rows, ["key"], ["time", "id"], **scans)
+    extremes = {"least": least_before("value"), "greatest": greatest_before("value")}
+    sliced = along_timeline(rows, ["key"], ["time", "id"], **scans, **extremes)
 
     whole = Window.partitionBy("key").orderBy("time", "id")
-    known = F.last("value", ignorenulls=True).over(whole.rowsBetween(Window.unboundedPreceding, -1))
-    plain = [F.row_number().over(whole), F.lag("value").over(whole), F.lead("value").over(whole), known]
+    earlier = whole.rowsBetween(Window.unboundedPreceding, -1)
+    plain = [function.over(whole) for function in (F.row_number(), F.lag("value"), F.lead("value"))]
+    plain += [function.over(earlier) for function in (F.last("value", True), F.min("value"), F.max("value"))]
     assert_rows(sliced, rows.select("*", *plain))
     assert largest_task_share(sliced.withColumn("task", F.spark_partition_id()).where("key = 0 AND n > 0")) < 0.5
 

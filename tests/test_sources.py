@@ -59,7 +59,7 @@ def test_merging_commits_rows_and_progress_together(open_table, rows):
     open_table().merge(rows(("jan", 1), ("feb", 2)), add, progress=0)
     open_table().merge(rows(("feb", 5), ("mar", 7)), add, progress=1)
     with pytest.raises(Exception, match="disk full"):
-        open_table().merge(rows(("jan", 1)).withColumn("n", F.raise_error("disk full").cast("long")), add, 2)
+        open_table().merge(rows(("jan", 1)).withColumn("n", F.raise_error("disk full").cast("long")), add, progress=2)
 
     assert_rows(open_table().read(), [("jan", 1), ("feb", 7), ("mar", 7)])
     assert [commit.progress for commit in open_table().history()] == [0, 1]

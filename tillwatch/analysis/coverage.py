@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.nulls import all_present
 from tillwatch.operators.skew import lookup
 from tillwatch.operators.stacking import stack, stack_families
+from tillwatch.session import materialize
 from tillwatch.sources.folder import Tables
 
 
@@ -45,11 +46,12 @@ def watched_name_coverage(
         "forecast_rows": predictions.select("restaurant"),
     }
     mentions = stack(rows.withColumn(name, F.lit(True)) for name, rows in sources.items())
-    spellings = (
+    spellings = materialize(
         mentions.where(all_present("restaurant"))
         .groupBy("restaurant")
         .agg(F.min("ord").alias("ord"), *(F.count(name).alias(name) for name in sources))
-        .withColumn("folded", F.lower(F.trim("restaurant")))
+        .withColumn("folded", F.lower(F.trim("restaurant"))),
+        "spellings",
     )
     facts = ["sales_rows", "forecast_rows"]
     alike = spellings.groupBy("folded").agg(*(F.sum(name).alias(f"alike_{name}") for name in facts))

@@ -8,8 +8,8 @@ from tillwatch.functions.nulls import all_present
 from tillwatch.operators.comparison import daily_actuals
 from tillwatch.operators.skew import lookup
 from tillwatch.operators.stacking import stack
-from tillwatch.operators.timeline import along_timeline, last_known
-from tillwatch.operators.versions import FORECAST_KEY, VERSION_KEY, dated_versions, summarize_latest
+from tillwatch.operators.timeline import Timelines, last_known
+from tillwatch.operators.versions import FORECAST_KEY, VERSION_KEY, VERSION_ORDER, dated_versions, summarize_latest
 
 
 def effective_forecasts(predictions: DataFrame, user_predictions: DataFrame) -> DataFrame:
@@ -39,15 +39,16 @@ def value_added(sales: DataFrame, predictions: DataFrame, user_predictions: Data
     and each entry takes the last version before it. Entries without a time come first of all.
     """
     entries = user_predictions.select("id", *VERSION_KEY, F.col("total_gross").alias("user_gross"))
-    versions = (
-        dated_versions(predictions)
-        .groupBy(*VERSION_KEY)
-        .agg(F.struct(total("total_gross").alias("model_gross")).alias("version"))
+    overridden = lookup(dated_versions(predictions), entries.select(*FORECAST_KEY).distinct(), FORECAST_KEY)
+    versions = overridden.groupBy(*VERSION_KEY).agg(
+        F.struct(total("total_gross").alias("model_gross")).alias("version")
     )
-    timeline = along_timeline(
-        stack([entries, versions]), FORECAST_KEY, ["created_at", "id"], standing=last_known("version")
+    timelines = Timelines(stack([entries, predictions.select(*VERSION_KEY)]), FORECAST_KEY, VERSION_ORDER)
+    judged = (
+        timelines.scan(stack([entries, versions]), standing=last_known("version"))
+        .where(all_present("id"))
+        .select("id", *FORECAST_KEY, "user_gross", "standing.model_gross")
     )
-    judged = timeline.where(all_present("id")).select("id", *FORECAST_KEY, "user_gross", "standing.model_gross")
     actuals = daily_actuals(sales).withColumnRenamed("day", "forecast_date")
     gain = F.abs(F.col("actual") - F.col("model_gross")) - F.abs(F.col("actual") - F.col("user_gross"))
     return lookup(judged, actuals, FORECAST_KEY, "left").withColumn("value_added", gain.cast(TOTAL))

@@ -3,7 +3,6 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.analysis import (
     accuracy,
@@ -19,7 +18,7 @@ from tillwatch.analysis import (
     sales,
     slots,
 )
-from tillwatch.functions.dates import month_label
+from tillwatch.functions.dates import month_of
 from tillwatch.operators.comparison import scored_days
 from tillwatch.session import output_folder
 from tillwatch.sources.folder import read_each, read_sales_and_forecasts, read_table, read_tables
@@ -115,7 +114,7 @@ def effective_forecast(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Store, by month, the figure to plan with: the last manual entry, else the model's forecast."""
     effective = overrides.effective_forecasts(*read_each(spark, data_dir, "predictions", "user_predictions"))
     folder = output_folder(spark, output_dir, "effective-forecast")
-    return store(effective, folder, part=month_label(F.col("forecast_date")))
+    return store(effective, folder, part=month_of("forecast_date"))
 
 
 def override_value_added(spark: SparkSession, data_dir: str) -> DataFrame:

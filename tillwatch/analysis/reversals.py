@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 from tillwatch.functions.alerts import ALERT_THRESHOLD_PCT
 from tillwatch.functions.nulls import all_present
 from tillwatch.operators.blocks import BLOCK, blocks_covering, blocks_holding
-from tillwatch.operators.skew import lookup
 from tillwatch.operators.stacking import stack
-from tillwatch.operators.timeline import along_timeline, last_known, position, previous
-from tillwatch.operators.versions import FORECAST_KEY, along_versions
+from tillwatch.operators.timeline import (
+    Timelines,
+    along_timeline,
+    greatest_before,
+    last_known,
+    least_before,
+    position,
+    previous,
+)
+from tillwatch.operators.versions import FORECAST_KEY, VERSION_KEY, VERSION_ORDER, dated_versions
 from tillwatch.session import materialize
 
 RETURN_TOLERANCE_PCT = 10
@@ -29,7 +36,7 @@ def jump_reversals(
     """
     versions = materialize(_jumps_and_candidates(predictions, jump_pct, return_pct), "jumps")
     jumps = versions.where("is_jump")
-    return jumps.join(_first_returns(jumps, versions), "id", "left").select(
+    return jumps.join(_first_returns(jumps, versions.where("is_candidate")), "id", "left").select(
         "id",
         *FORECAST_KEY,
         "created_at",
@@ -42,44 +49,32 @@ def jump_reversals(
 
 def _jumps_and_candidates(predictions: DataFrame, jump_pct: int, return_pct: int) -> DataFrame:
     """The jumps, with their target range in cents, and the versions that may reverse one of them."""
+    priced = dated_versions(predictions).where(all_present("total_gross")).select("id", *VERSION_KEY, "total_gross")
+    histories = Timelines(priced, FORECAST_KEY, VERSION_ORDER)
+
     before = F.col("before_gross")
     is_jump = (before != 0) & (F.abs(F.col("total_gross") - before) * 100 > F.abs(before) * jump_pct)
-    tolerance_cents = F.floor(F.abs(before) * return_pct).cast("long")
-    versions = along_versions(
-        predictions.where(all_present("total_gross")).select("id", *FORECAST_KEY, "created_at", "total_gross"),
-        version_no=position(),
-        before_gross=previous("total_gross"),
-    ).withColumns(
-        {
-            "is_jump": is_jump,
-            "cents": _cents(F.col("total_gross")),
-            "low": _cents(before) - tolerance_cents,
-            "high": _cents(before) + tolerance_cents,
-        }
+    tolerance = F.when(F.col("is_jump"), F.floor(F.abs(before) * return_pct).cast("long"))
+    versions = (
+        histories.scan(priced, version_no=position(), before_gross=previous("total_gross"))
+        .withColumns({"is_jump": is_jump, "cents": _cents(F.col("total_gross"))})
+        .withColumns({"low": _cents(before) - tolerance, "high": _cents(before) + tolerance})
+        .withColumn("width", F.col("high") - F.col("low") + 1)
     )
-    sought = (
-        versions.where("is_jump")
-        .groupBy(*FORECAST_KEY)
-        .agg(
-            F.min("version_no").alias("first_jump"),
-            F.min("low").alias("lowest"),
-            F.max("high").alias("highest"),
-            F.max(F.col("high") - F.col("low") + 1).alias("widest"),
-        )
+    sought = histories.scan(
+        versions, lowest=least_before("low"), highest=greatest_before("high"), widest=greatest_before("width")
     )
-    is_later = F.col("version_no") > F.col("first_jump")
-    is_near = F.col("cents").between(F.col("lowest"), F.col("highest"))
-    relevant = lookup(versions, sought, FORECAST_KEY).where(F.col("is_jump") | (is_later & is_near))
-    return relevant.select(*versions.columns, "widest")
+    is_candidate = F.col("cents").between(F.col("lowest"), F.col("highest"))
+    return sought.withColumn("is_candidate", is_candidate).where(F.col("is_jump") | F.col("is_candidate"))
 
 
-def _first_returns(jumps: DataFrame, versions: DataFrame) -> DataFrame:
+def _first_returns(jumps: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per jump ``id`` that has one, its ``reversal``: the version's number and time."""
     newest_first = (-F.col("version_no")).alias("newest_first")
     searches = blocks_covering(jumps, F.col("low"), F.col("high")).select(
         *FORECAST_KEY, *BLOCK, newest_first, F.lit(False).alias("is_offer"), "id"
     )
-    offers = blocks_holding(versions, F.col("cents"), F.col("widest")).select(
+    offers = blocks_holding(candidates, F.col("cents"), F.col("widest")).select(
         *FORECAST_KEY,
         *BLOCK,
         newest_first,

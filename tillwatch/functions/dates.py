@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.timetable import RUN_TIME, Period
 
-UNKNOWN_MONTH = "unknown"
-
 
 def wall_clock(moment: datetime | date) -> Column:
     """A literal wall-clock time; a date stands for its midnight."""
@@ -34,9 +32,9 @@ def start_of_hour(moment: Column) -> Column:
     return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 
-def month_label(day: Column) -> Column:
-    """The month of a date or time as ``yyyy-MM``, or ``unknown`` for null."""
-    return F.coalesce(F.substring_index(day.cast("date").cast("string"), "-", 2), F.lit(UNKNOWN_MONTH))
+def month_of(column: str) -> Column:
+    """The first day of the month of a date or time."""
+    return F.trunc(F.col(column).cast("date"), "month")
 
 
 def each_day(period: Period) -> Column:
@@ -46,9 +44,8 @@ def each_day(period: Period) -> Column:
 
 def next_date_at(moment: Column, time_of_day: time) -> Column:
     """The first date on which ``time_of_day`` is not before ``moment``."""
-    offset = F.expr(f"INTERVAL '{time_of_day.isoformat()}' HOUR TO SECOND")
-    day = moment.cast("date")
-    return F.when(moment <= day.cast("timestamp_ntz") + offset, day).otherwise(F.date_add(day, 1))
+    rest_of_day = datetime.max - datetime.combine(date.max, time_of_day)
+    return (moment + F.expr(f"INTERVAL {rest_of_day.total_seconds():.6f} SECONDS")).cast("date")
 
 
 def first_run_seeing(created_at: Column, earliest: Column) -> Column:

@@ -42,17 +42,17 @@ def weighted_percent_error(error: Column | str, actual: Column | str) -> Column:
 def rounded_percent(part: Column, whole: Column, *, half_even: bool = False) -> Column:
     """``part`` as a percentage of ``whole`` with two decimals, null if ``whole`` is zero.
 
-    Halves go away from zero, or to the even digit with ``half_even``. The remainder of the
-    division decides, because a quotient is itself rounded and can land on a half that is not one.
+    Halves go away from zero, or to the even digit with ``half_even``. A decimal quotient is itself
+    rounded and can land on a half that is not one, so the result is checked by multiplying back.
     """
-    dividend = F.abs(part) * 10_000
-    divisor = F.when(whole != 0, F.abs(whole))
-    remainder = dividend % divisor
-    hundredths = ((dividend - remainder) / divisor).cast("decimal(30,0)")
-    half_goes_up = hundredths % 2 == 1 if half_even else F.lit(True)
-    goes_up = (remainder * 2 > divisor) | ((remainder * 2 == divisor) & half_goes_up)
+    dividend, divisor = F.abs(part) * 10_000, F.abs(whole)
+    nearest = F.try_divide(dividend, divisor).cast("decimal(30,0)")
+    twice_excess = (nearest * divisor - dividend) * 2
+    too_high = twice_excess > divisor
+    if half_even:
+        too_high |= (twice_excess == divisor) & (nearest % 2 == 1)
     sign = F.when((part < 0) == (whole < 0), Decimal("0.01")).otherwise(Decimal("-0.01"))
-    return ((hundredths + goes_up.cast("int")) * sign).cast(TOTAL)
+    return ((nearest - too_high.cast("int")) * sign).cast(TOTAL)
 
 
 def trend_label(change: Column) -> Column:

@@ -48,7 +48,7 @@ def refresh_baseline(live: DataFrame, first_baseline: DataFrame, folder: str) ->
 
     log = StoredTable(live.sparkSession, f"{folder}/change_log", F.col("baseline_version"))
     logged = needed_changes(live, baseline.read()).withColumn("baseline_version", F.lit(int(version)))
-    log.replace(logged, [version], regroup=False)
+    log.replace(logged, [version])
 
     changes = log.read([version]).drop("baseline_version")
     baseline.replace(apply_changes(baseline.read(), changes))

@@ -26,7 +26,7 @@ def mark_surplus(sales: DataFrame) -> DataFrame:
 def store_apart(sales: DataFrame, folder: str) -> DataFrame:
     """Store the kept and the surplus rows apart, in one commit, and return all of them as marked."""
     table = StoredTable(sales.sparkSession, folder, F.when(F.col("is_surplus"), _SURPLUS).otherwise(_CLEAN))
-    table.replace(mark_surplus(sales), regroup=False)
+    table.replace(mark_surplus(sales))
     return table.read()
 
 

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import AMOUNT
-from tillwatch.operators.stacking import stack
-from tillwatch.session import map_concurrently
 from tillwatch.sources.stored import StoredTable
 
 LINE_KEY = ["line_no", "file_name"]
 FIELDS = ["forecast_date", "restaurant", "total_gross", "created_at"]
 
+_ACCEPTED = "accepted"
+_QUARANTINE = "quarantine"
+
 # How the fields must be written. Spark's casts alone would also take spaces, exponents and zones.
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _AMOUNT = r"-?[0-9]{1,16}(\.[0-9]{1,2})?"
@@ -18,8 +19,11 @@ _TIMESTAMP = _DATE + r" ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
 
 
 def parse_lines(feed: DataFrame) -> DataFrame:
-    """Each line with its ``status``, the first fault or ``ok``, and its typed fields if it is ok."""
-    fields = F.split("raw_line", "\t", len(FIELDS) + 1)
+    """Each line with its ``status``, the first fault or ``ok``, and its typed fields if it is ok.
+
+    The results pass through a generator of one row, or else Spark would push a filter on them down
+    and split the line again for every field that the filter depends on.
+    """
     day, name, amount, time = (F.get("fields", index) for index in range(len(FIELDS)))
     typed = {
         "forecast_date": _strictly(day, _DATE, "date"),
@@ -35,32 +39,35 @@ def parse_lines(feed: DataFrame) -> DataFrame:
         .when(F.col("created_at").isNull(), "bad_timestamp")
         .otherwise("ok")
     )
-    judged = feed.withColumn("fields", fields).withColumns(typed).withColumn("status", status)
-    values = [F.when(F.col("status") == "ok", F.col(field)).alias(field) for field in FIELDS]
-    return judged.select(*LINE_KEY, "raw_line", "status", *values)
+    judged = (
+        feed.withColumn("fields", F.split("raw_line", "\t", len(FIELDS) + 1))
+        .withColumns(typed)
+        .select(*LINE_KEY, "raw_line", F.inline(F.array(F.struct(status.alias("status"), *FIELDS))))
+    )
+    return judged.withColumns({field: F.when(is_ok(), F.col(field)) for field in FIELDS})
 
 
-def ingest(feed: DataFrame, folder: str) -> None:
-    """Add good lines to the table ``accepted`` and bad ones to ``quarantine``, unless they are there."""
-    lines = parse_lines(feed)
-    destinations = {
-        "accepted": lines.where(F.col("status") == "ok").select(*LINE_KEY, *FIELDS),
-        "quarantine": lines.where(F.col("status") != "ok").select(*LINE_KEY, "status", "raw_line"),
-    }
+def is_ok() -> Column:
+    """True for the parsed lines without a fault."""
+    return F.col("status") == "ok"
+
+
+def ingest(feed: DataFrame, folder: str) -> DataFrame:
+    """Store the lines that are not stored yet, good and bad ones apart, and return all stored lines."""
+    table = StoredTable(feed.sparkSession, folder, F.when(is_ok(), _ACCEPTED).otherwise(_QUARANTINE))
+    new_lines = feed.join(table.read(), LINE_KEY, "left_anti") if table.exists() else feed
+    table.append(parse_lines(new_lines).withColumn("raw_line", F.when(~is_ok(), F.col("raw_line"))))
+    return table.read().drop("raw_line")
 
-    def add_new_lines(name: str) -> None:
-        table = StoredTable(feed.sparkSession, f"{folder}/{name}")
-        rows = destinations[name]
-        table.append(rows.join(table.read(), LINE_KEY, "left_anti") if table.exists() else rows)
 
-    map_concurrently(feed.sparkSession, add_new_lines, destinations)
+def accepted_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed table of all good lines that have been ingested."""
+    return StoredTable(spark, folder).read([_ACCEPTED]).select(*LINE_KEY, *FIELDS)
 
 
-def ingested_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line that ``ingest`` has stored, with its status and typed fields."""
-    accepted = StoredTable(spark, f"{folder}/accepted").read().withColumn("status", F.lit("ok"))
-    quarantined = StoredTable(spark, f"{folder}/quarantine").read()
-    return stack([accepted, quarantined]).select(*LINE_KEY, "status", *FIELDS)
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The bad lines that have been ingested, with their raw text and their fault."""
+    return StoredTable(spark, folder).read([_QUARANTINE]).select(*LINE_KEY, "raw_line", "status")
 
 
 def _strictly(text: Column, pattern: str, kind: str) -> Column:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import month_label
-from tillwatch.loading.feed import parse_lines
+from tillwatch.functions.dates import month_of
+from tillwatch.loading.feed import is_ok, parse_lines
 from tillwatch.operators.numbering import number_rows
 from tillwatch.operators.skew import lookup
 from tillwatch.operators.stacking import stack
@@ -15,9 +15,9 @@ from tillwatch.sources.stored import StoredTable
 
 def open_history(spark: SparkSession, folder: str, predictions: DataFrame) -> StoredTable:
     """The history in ``folder``, by month of forecast date; ``predictions`` start it if there is none."""
-    history = StoredTable(spark, folder, month_label(F.col("forecast_date")))
+    history = StoredTable(spark, folder, month_of("forecast_date"))
     if not history.exists():
-        history.replace(predictions, regroup=False)
+        history.replace(predictions)
     return history
 
 
@@ -25,7 +25,7 @@ def delivered_versions(feed: DataFrame) -> DataFrame:
     """One row per version among the good lines of a feed; its last line gives the amount."""
     return (
         parse_lines(feed)
-        .where(F.col("status") == "ok")
+        .where(is_ok())
         .groupBy(*VERSION_KEY)
         .agg(F.max("line_no").alias("line_no"), F.max_by("total_gross", "line_no").alias("total_gross"))
     )
@@ -41,7 +41,7 @@ def merge_feed(feed: DataFrame, history: StoredTable) -> DataFrame:
     months = history.parts_of(actions.where(F.col("action") != "unchanged"))
     if months:
         rows = stack([_corrected(history.read(months), actions), _inserted(history.read(), actions)])
-        history.replace(rows, months, regroup=False)
+        history.replace(rows, months)
     return actions
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import month_label
+from tillwatch.functions.dates import month_of
 from tillwatch.functions.money import total
 from tillwatch.functions.nulls import all_present
 from tillwatch.operators.versions import FORECAST_KEY, VERSION_KEY, dated_versions, summarize_latest
@@ -35,7 +35,7 @@ class IncrementalSummary:
 
     def open(self, spark: SparkSession, folder: str) -> StoredTable:
         """The stored summary. Each of its commits records the arrival that its batch reached."""
-        return StoredTable(spark, folder, month_label(F.col(self.day)))
+        return StoredTable(spark, folder, month_of(self.day))
 
     def load(self, source: DataFrame, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
         """Apply the rows that the summary lacks, in batches of similar size, and return the summary.

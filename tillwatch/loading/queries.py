@@ -38,9 +38,7 @@ def duplicate_sales_audit(spark: SparkSession, data_dir: str, output_dir: str |
 
 def forecast_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store raw forecast lines as typed rows or in quarantine, and return each line's status."""
-    folder = output_folder(spark, output_dir, "feed")
-    feed.ingest(read_table(spark, data_dir, "prediction_feed"), folder)
-    return feed.ingested_lines(spark, folder)
+    return feed.ingest(read_table(spark, data_dir, "prediction_feed"), output_folder(spark, output_dir, "feed"))
 
 
 def forecast_feed_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

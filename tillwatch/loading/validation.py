@@ -35,7 +35,7 @@ def validate(rows: DataFrame, fact: Fact, restaurants: DataFrame, folder: str) -
     """Store a table's accepted rows and its quarantine, in one pass and one commit."""
     destination = F.when(F.col("outcome") == "ok", _ACCEPTED).otherwise(_QUARANTINE)
     table = StoredTable(rows.sparkSession, f"{folder}/{fact.table}", destination)
-    table.replace(with_outcome(rows, fact, restaurants), regroup=False)
+    table.replace(with_outcome(rows, fact, restaurants))
 
 
 def accepted_rows(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Connected components of a graph given as a table of links.
 
-This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). In each step every node joins its neighbour with the lowest lot, which removes a
-constant share of the nodes. The number of steps is logarithmic however long the chains are.
+In each step every node joins its best-connected neighbour, which folds a star up at once. Ties are
+drawn by lot, which shortens even a plain chain by a constant share per step (Bögeholz, Brand and
+Todor, "In-database connected component analysis", 2020).
 """
 
 from itertools import count
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialize(links, "links")
         if links.isEmpty():
             break
-        merged = _choose_leaders(links, step)
+        merged = materialize(_choose_leaders(links, step), "leaders")
         merges.append(merged)
         links = _both_ways(_relabel(_relabel(links, "node", merged), "other", merged))
 
@@ -43,12 +43,11 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
-    """Per node, whichever of itself and its neighbours draws the lowest lot in this step."""
-    own, others = (
-        F.struct(F.xxhash64(F.lit(step), end).alias("lot"), F.col(end).alias("leader"))
-        for end in ("node", "other")
-    )
-    return links.groupBy("node").agg(F.min(F.least(own, others))["leader"].alias("component"))
+    """Per node, whichever of itself and its neighbours has the most links, then the highest lot."""
+    claim = F.struct(F.count("*").alias("links"), F.xxhash64(F.lit(step), "other").alias("lot"), "other")
+    claims = links.groupBy("other").agg(claim.alias("claim"))
+    offers = lookup(links, claims, ["other"]).unionByName(claims.withColumn("node", F.col("other")))
+    return offers.groupBy("node").agg(F.max("claim")["other"].alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.nulls import all_present
-from tillwatch.session import checkpoint
+from tillwatch.session import checkpoint, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.tillwatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -21,7 +21,7 @@ _SALT = "_salt"
 
 def most_parts(spark: SparkSession) -> int:
     """The bound on the number of hot keys, and on the parts that one of them is cut into."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * shuffle_partitions(spark)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

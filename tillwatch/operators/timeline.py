@@ -5,7 +5,7 @@ consecutive slices that are processed apart, and a small table of slice summarie
 cuts what each function needs to know about the rest. Without hot keys this is a plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,6 +17,7 @@ from tillwatch.session import checkpoint
 _SAMPLED_ROWS_PER_SLICE = 20
 _CUTS = "_cuts"
 _SLICE = "_slice"
+_LEARNT = "_learnt"
 
 
 class Scan(NamedTuple):
@@ -62,41 +63,68 @@ def last_known(column: str) -> Scan:
     )
 
 
-def along_timeline(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
-) -> DataFrame:
-    """Add one column per scan, computed per key in ascending ``order``.
+def least_before(column: str) -> Scan:
+    """The smallest value in any earlier row."""
+    return _extreme(column, F.min, F.least)
 
-    Rows that tie on ``order`` stay in one slice, so it should tell the rows of a key apart.
-    Looking for hot keys runs a small job right away.
+
+def greatest_before(column: str) -> Scan:
+    """The largest value in any earlier row."""
+    return _extreme(column, F.max, F.greatest)
+
+
+class Timelines:
+    """The rows of each key in ascending ``order``, with hot keys cut into slices.
+
+    Rows that tie on ``order`` stay in one slice, so it should tell the rows of a key apart. The cuts
+    are drawn from a sample of ``rows`` right away, and serve for any table derived from them.
     """
-    hot = find_hot_keys(rows, keys)
-    if hot is None:
-        whole_key = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns(
-            {name: scan.combine(scan.within(whole_key), F.lit(None)) for name, scan in scans.items()}
-        )
 
-    place = F.struct(*order)
-    cuts = _cut_points(rows, keys, place, hot)
-    learnt = {name: f"_learnt_{name}" for name in scans}
-    all_slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    summaries = (
-        _with_slice(rows, keys, place, cuts, "inner")
-        .groupBy(*keys, _SLICE)
-        .agg(*(scan.summary(place).alias(learnt[name]) for name, scan in scans.items()))
-        .withColumns(
-            {learnt[name]: scan.across(F.col(learnt[name]), all_slices) for name, scan in scans.items()}
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._keys, self._order = keys, order
+        hot = find_hot_keys(rows, keys)
+        self._cuts = None if hot is None else _cut_points(rows, keys, F.struct(*order), hot)
+
+    def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
+        """Add one column per scan."""
+        if self._cuts is None:
+            whole_key = Window.partitionBy(*self._keys).orderBy(*self._order)
+            return rows.withColumns(
+                {name: scan.combine(scan.within(whole_key), F.lit(None)) for name, scan in scans.items()}
+            )
+
+        one_slice = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
+        results = [
+            scan.combine(scan.within(one_slice), F.col(_LEARNT)[name]).alias(name) for name, scan in scans.items()
+        ]
+        learnt = F.broadcast(self._learn_across_slices(rows, scans))
+        informed = join_null_safe(self._with_slice(rows, "left"), learnt, [*self._keys, _SLICE], "left")
+        return informed.select(*rows.columns, *results)
+
+    def _learn_across_slices(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        """One row per slice of a hot key, with what each scan needs to know about the other slices."""
+        all_slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
+        learnt = F.struct(*(scan.across(F.col(name), all_slices).alias(name) for name, scan in scans.items()))
+        return (
+            self._with_slice(rows, "inner")
+            .groupBy(*self._keys, _SLICE)
+            .agg(*(scan.summary(F.struct(*self._order)).alias(name) for name, scan in scans.items()))
+            .select(*self._keys, _SLICE, learnt.alias(_LEARNT))
         )
-    )
-    one_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    results = [
-        scan.combine(scan.within(one_slice), F.col(learnt[name])).alias(name)
-        for name, scan in scans.items()
-    ]
-    sliced = _with_slice(rows, keys, place, cuts, "left")
-    informed = join_null_safe(sliced, F.broadcast(summaries), [*keys, _SLICE], "left")
-    return informed.select(*rows.columns, *results)
+
+    def _with_slice(self, rows: DataFrame, how: str) -> DataFrame:
+        """Number each row's slice by a binary search among its key's cuts; 0 for keys without any."""
+        sliced = join_null_safe(rows, F.broadcast(self._cuts), self._keys, how).withColumn(_SLICE, F.lit(0))
+        for bit in reversed(range(most_parts(rows.sparkSession).bit_length())):
+            further = F.col(_SLICE) + (1 << bit)
+            reached = F.get(_CUTS, further - 1) <= F.struct(*self._order)
+            sliced = sliced.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
+        return sliced.drop(_CUTS)
+
+
+def along_timeline(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+    """Add one column per scan, computed per key in ascending ``order``."""
+    return Timelines(rows, keys, order).scan(rows, **scans)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -114,6 +142,15 @@ def _adjacent(column: str, shift: Callable[..., Column], edge: Callable[..., Col
     )
 
 
+def _extreme(column: str, aggregate: Callable[..., Column], pick: Callable[..., Column]) -> Scan:
+    return Scan(
+        within=lambda window: aggregate(column).over(_earlier(window)),
+        summary=lambda _: aggregate(column),
+        across=lambda value, window: aggregate(value).over(_earlier(window)),
+        combine=pick,
+    )
+
+
 def _cut_points(rows: DataFrame, keys: Sequence[str], place: Column, hot: DataFrame) -> DataFrame:
     """Per hot key, the sorted places at which a new slice starts.
 
@@ -129,15 +166,3 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], place: Column, hot: DataFr
         .agg(F.sort_array(F.collect_list(place)).alias("places"))
         .select(*keys, F.filter("places", lambda _, index: (index + 1) % stride == 0).alias(_CUTS))
     )
-
-
-def _with_slice(
-    rows: DataFrame, keys: Sequence[str], place: Column, cuts: DataFrame, how: str
-) -> DataFrame:
-    """Number each row's slice by a binary search among its key's cuts; 0 for keys without any."""
-    sliced = join_null_safe(rows, F.broadcast(cuts), keys, how).withColumn(_SLICE, F.lit(0))
-    for bit in reversed(range(most_parts(rows.sparkSession).bit_length())):
-        further = F.col(_SLICE) + (1 << bit)
-        reached = F.get(_CUTS, further - 1) <= place
-        sliced = sliced.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-    return sliced.drop(_CUTS)

@@ -5,6 +5,7 @@ to its *states*: what was known about it, and from which run through which. A da
 a month of runs, so it has no more states than that.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,8 @@ from tillwatch.operators.stacking import stack
 from tillwatch.operators.versions import ranked_amount
 from tillwatch.operators.watch import only_watched, watched_restaurants
 from tillwatch.reports.drift import drift_percent
+from tillwatch.session import shuffle_partitions
+from tillwatch.sources.stored import StoredTable
 from tillwatch.timetable import HORIZON_DAYS, Period, days_after, month_to_date
 
 
@@ -89,6 +92,20 @@ def trend_history(predictions: DataFrame, watch_list: DataFrame, runs: Period) -
     )
 
 
+def store_runs(history: DataFrame, runs: Period, folder: str) -> DataFrame:
+    """Replace the given run dates of a stored history, leave all others, and read the new ones back.
+
+    Each date is split into just enough files to keep all tasks busy.
+    """
+    spark = history.sparkSession
+    dates = [day.isoformat() for day in runs.days()]
+    tasks = shuffle_partitions(spark)
+    file_no = F.pmod(F.hash("restaurant"), F.lit(math.ceil(tasks / len(dates))))
+    table = StoredTable(spark, folder, F.col("run_date"))
+    table.replace(history.repartition(tasks, "run_date", file_no), dates)
+    return table.read(dates)
+
+
 def _states(rows: DataFrame, first_run: Column, last_run: Column, **merges: Callable[[str], Column]) -> DataFrame:
     """Per restaurant day, one row for each stretch ``from_run`` to ``to_run`` without news.
 
@@ -99,13 +116,13 @@ def _states(rows: DataFrame, first_run: Column, last_run: Column, **merges: Call
         rows.withColumn("from_run", first_run_seeing(F.col("created_at"), first_run))
         .groupBy(*SITE_DAY, "from_run")
         .agg(*(merge(name).alias(name) for name, merge in merges.items()))
-        .where(F.col("from_run") <= last_run)
         .select(
             *SITE_DAY,
             "from_run",
-            F.coalesce(F.date_sub(F.lead("from_run").over(so_far), 1), last_run).alias("to_run"),
+            F.least(F.date_sub(F.lead("from_run").over(so_far), 1), last_run).alias("to_run"),
             *(merge(name).over(so_far).alias(name) for name, merge in merges.items()),
         )
+        .where(F.col("from_run") <= F.col("to_run"))
     )
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import each_day, first_run_seeing, wall_clock
 from tillwatch.functions.money import total
+from tillwatch.functions.nulls import all_present
+from tillwatch.operators.versions import FORECAST_KEY, VERSION_KEY, latest_rows
 from tillwatch.plans.daily import publish_report, published_dates, read_reports
 from tillwatch.reports.catalog import REPORTS
 from tillwatch.session import map_concurrently, materialize
@@ -52,7 +54,8 @@ def _condensed(spark: SparkSession, tables: Tables, first_run: date) -> Tables:
     """Smaller tables that give the same reports, so that the large ones are read once for all dates.
 
     The reports need sales only as daily totals and slot forecasts only as times of their last run.
-    Rows are merged only if the same run is the first to see them.
+    Rows are merged only if the same run is the first to see them. Of the daily forecasts that were
+    history before the first run, only the latest version can still appear in a report.
     """
     first_seen = first_run_seeing(F.col("created_at"), F.lit(first_run)).alias("first_seen")
     newest = F.max("created_at").alias("created_at")
@@ -65,5 +68,12 @@ def _condensed(spark: SparkSession, tables: Tables, first_run: date) -> Tables:
         .groupBy("restaurant", "gastronomic_day", first_seen)
         .agg(total("total_net").alias("total_net"), newest)
     )
+    versions = tables["predictions"]
+    is_history = (
+        all_present(*VERSION_KEY)
+        & (F.col("forecast_date") <= first_run)
+        & (F.col("created_at") < wall_clock(first_run))
+    )
+    smaller["predictions"] = latest_rows(versions.where(is_history), FORECAST_KEY).union(versions.where(~is_history))
     stored = map_concurrently(spark, lambda name: materialize(smaller[name], name), smaller)
     return {**tables, **dict(zip(smaller, stored, strict=True))}

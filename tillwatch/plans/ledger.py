@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import first_run_seeing, month_label, next_date_at, wall_clock
+from tillwatch.functions.dates import first_run_seeing, month_of, next_date_at, wall_clock
 from tillwatch.operators.watch import only_watched
 from tillwatch.sources.stored import StoredTable
 from tillwatch.timetable import OVERRIDE_CUTOFF_TIME, Period, override_cutoff, run_moment
@@ -35,7 +35,7 @@ class Ledger:
     """The ledger stored in a folder, by month of entry."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, folder, month_label(F.col("created_at")))
+        self._table = StoredTable(spark, folder, month_of("created_at"))
 
     def last_run(self) -> date | None:
         """The latest run that has been recorded."""
@@ -45,7 +45,8 @@ class Ledger:
     def record(self, user_predictions: DataFrame, watch_list: DataFrame, runs: Period) -> None:
         """Upsert what the runs pick up. Runs may be recorded singly, together or again."""
         reached = max(runs.last, self.last_run() or runs.last)
-        self._table.merge(picked_up(user_predictions, watch_list, runs), _one_per_entry, reached.isoformat())
+        sightings = picked_up(user_predictions, watch_list, runs)
+        self._table.merge(sightings, _one_per_entry, progress=reached.isoformat())
 
     def entries(self) -> DataFrame:
         """Every entry with the run that announced it and the number of runs that saw it."""

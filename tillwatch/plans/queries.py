@@ -6,14 +6,12 @@ Without an ``output_dir`` they make a trial run in a new scratch folder.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.plans import backfill, catch_up, daily, export
 from tillwatch.plans.ledger import Ledger
 from tillwatch.reports.catalog import REPORT_TABLES
 from tillwatch.session import output_folder
 from tillwatch.sources.folder import read_each, read_tables
-from tillwatch.sources.stored import StoredTable
 from tillwatch.timetable import (
     DEFAULT_FIRST_MISSED_RUN,
     DEFAULT_FIRST_RUN,
@@ -66,7 +64,7 @@ def month_error_backfill(
     runs = Period(first_run, run_date)
     tables = read_each(spark, data_dir, "sales_data", "predictions", "watch_list")
     folder = output_folder(spark, output_dir, "month-error-history")
-    return _store_runs(backfill.month_error_history(*tables, runs), runs, folder)
+    return backfill.store_runs(backfill.month_error_history(*tables, runs), runs, folder)
 
 
 def forecast_trend_backfill(
@@ -80,7 +78,7 @@ def forecast_trend_backfill(
     runs = Period(first_run, run_date)
     tables = read_each(spark, data_dir, "predictions", "watch_list")
     folder = output_folder(spark, output_dir, "trend-history")
-    return _store_runs(backfill.trend_history(*tables, runs), runs, folder)
+    return backfill.store_runs(backfill.trend_history(*tables, runs), runs, folder)
 
 
 def override_notification_ledger(
@@ -98,11 +96,3 @@ def override_notification_ledger(
         ledger.record(*tables, Period(recorded or first_run, day_before(run_date)))
     ledger.record(*tables, Period(run_date, run_date))
     return ledger.entries()
-
-
-def _store_runs(history: DataFrame, runs: Period, folder: str) -> DataFrame:
-    """Replace the given run dates of a stored history, and leave all others as they are."""
-    table = StoredTable(history.sparkSession, folder, F.col("run_date"))
-    dates = [day.isoformat() for day in runs.days()]
-    table.replace(history, dates)
-    return table.read(dates)

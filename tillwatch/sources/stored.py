@@ -19,7 +19,10 @@ from tillwatch.sources.files import Files
 # A part that has been appended to this often is rewritten as one folder.
 MOST_FOLDERS_PER_PART = 16
 
+UNKNOWN_PART = "unknown"
+
 _PART = "part"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 Progress = int | str | None
 
@@ -37,15 +40,15 @@ class Commit:
 class StoredTable:
     """A table in ``folder``, as it stood when opened plus the updates made through this object.
 
-    ``part`` labels each row with the part it belongs to, such as its month; it must not be null. A
-    table has one writer at a time. One that has fallen behind fails with ``FileExistsError``.
+    ``part`` says to which part a row belongs, such as its month. Parts are named by that value as
+    text, or ``unknown`` for null. A table has one writer at a time; one that has fallen behind fails
+    with ``FileExistsError``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, part: Column | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._has_parts = part is not None
-        self._part = part.cast("string") if self._has_parts else F.lit("all")
+        self._part = (F.lit("all") if part is None else part).alias(_PART)
         self._files = Files(spark, folder)
         latest = sum(name.endswith(".json") for name in self._files.names_in(f"{self.folder}/_commits"))
         self.commit = self._load(latest) if latest else Commit()
@@ -68,7 +71,8 @@ class StoredTable:
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that ``rows`` fall into."""
-        return [row[0] for row in rows.select(self._part).distinct().collect()]
+        names = rows.select(self._part).distinct().select(F.col(_PART).cast("string"))
+        return [name or UNKNOWN_PART for (name,) in names.collect()]
 
     def replace(
         self,
@@ -76,15 +80,13 @@ class StoredTable:
         parts: Collection[str] | None = None,
         *,
         progress: Progress = None,
-        regroup: bool = True,
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Put ``rows`` in the place of the given parts, or of the whole table.
 
-        Turn ``regroup`` off to save a shuffle where the rows already come roughly part by part.
         ``check`` receives the rows as written, and stops the commit by raising.
         """
-        written = self._write(rows, regroup)
+        written = self._write(rows)
         if check:
             check(self._scan(written.values(), rows.schema))
         replaced = self.commit.folders if parts is None else parts
@@ -97,15 +99,21 @@ class StoredTable:
         self.commit = commit
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Progress = None
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        parts: Collection[str] | None = None,
+        *,
+        progress: Progress = None,
     ) -> None:
-        """Rewrite the parts that ``rows`` touch as ``combine`` of their old and new rows together."""
-        if not self.exists():
-            self.replace(combine(rows), progress=progress)
-            return
-        parts = self.parts_of(rows)
-        together = rows.unionByName(self.read(parts).select(*rows.columns))
-        self.replace(combine(together), parts, progress=progress)
+        """Rewrite the parts that ``rows`` touch as ``combine`` of their old and new rows together.
+
+        A caller that knows those parts can name them and save a pass over the rows.
+        """
+        if self.exists():
+            parts = self.parts_of(rows) if parts is None else parts
+            rows = rows.unionByName(self.read(parts).select(*rows.columns))
+        self.replace(combine(rows), parts, progress=progress)
 
     def append(self, rows: DataFrame, progress: Progress = None) -> None:
         """Add rows and keep all that are there."""
@@ -119,18 +127,18 @@ class StoredTable:
         written = [folder for update in updates for folder in self._parts_in(f"data/{update}").values()]
         return [f"{self.folder}/{folder}" for folder in written if folder not in used]
 
-    def _write(self, rows: DataFrame, regroup: bool) -> dict[str, str]:
-        """Write rows to a new folder. Rebalancing merges small parts and splits large ones."""
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder. They are not shuffled by part, so a large part takes many tasks."""
         update = f"data/{self.commit.version + 1:08d}-{uuid.uuid4().hex}"
-        labelled = rows.withColumn(_PART, self._part)
-        grouped = labelled.hint("rebalance", _PART) if regroup and self._has_parts else labelled
-        grouped.write.partitionBy(_PART).parquet(f"{self.folder}/{update}")
+        rows.select("*", self._part).write.partitionBy(_PART).parquet(f"{self.folder}/{update}")
         return self._parts_in(update)
 
     def _parts_in(self, update: str) -> dict[str, str]:
-        prefix = f"{_PART}="
-        names = self._files.names_in(f"{self.folder}/{update}")
-        return {name.removeprefix(prefix): f"{update}/{name}" for name in names if name.startswith(prefix)}
+        return {
+            name.removeprefix(f"{_PART}=").replace(_NULL_FOLDER, UNKNOWN_PART): f"{update}/{name}"
+            for name in self._files.names_in(f"{self.folder}/{update}")
+            if name.startswith(f"{_PART}=")
+        }
 
     def _scan(self, folders: Collection[str], schema: T.StructType) -> DataFrame:
         paths = [f"{self.folder}/{folder}" for folder in folders]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions.alerts import ALERT_THRESHOLD_PCT
-from tillwatch.functions.dates import month_label
+from tillwatch.functions.dates import month_of
 from tillwatch.functions.nulls import all_present
 from tillwatch.operators.skew import salted_join
 from tillwatch.operators.stacking import stack
@@ -18,6 +18,9 @@ from tillwatch.operators.versions import FORECAST_KEY, VERSION_KEY
 from tillwatch.sources.stored import StoredTable
 from tillwatch.streaming.monitor import for_each_batch, lacks_batch, result_table
 
+# What an entry asks of a version beside its key: at most two values per day, so safe to broadcast.
+_SOUGHT = ["written_on", "version_is_new"]
+
 
 def follow_overrides(
     user_predictions: DataFrame, predictions: DataFrame, folder: str, threshold: int = ALERT_THRESHOLD_PCT
@@ -25,7 +28,7 @@ def follow_overrides(
     """Append each pair of an entry and a version of the next 24 hours over ``threshold`` percent away."""
 
     def warn(batch: DataFrame, batch_no: int) -> None:
-        month = month_label(F.col("forecast_date"))
+        month = month_of("forecast_date")
         seen = StoredTable(batch.sparkSession, f"{folder}/seen", month)
         if lacks_batch(seen, batch_no):
             seen.append(batch.withColumn("batch_no", F.lit(batch_no).cast("long")), batch_no)
@@ -64,9 +67,10 @@ def _new_contradictions(rows: DataFrame, threshold: int) -> DataFrame:
         .where(F.col("is_new") | F.col("version_is_new"))
         .withColumnsRenamed({"id": "override_id", "total_gross": "user_gross", "created_at": "entered_at"})
     )
+    sought = F.broadcast(entries.select(*_SOUGHT).distinct())
     entered_at, user_gross = F.col("entered_at"), F.col("user_gross")
     return (
-        salted_join(versions, entries, [*FORECAST_KEY, "written_on", "version_is_new"], row_id="prediction_id")
+        salted_join(versions.join(sought, _SOUGHT), entries, [*FORECAST_KEY, *_SOUGHT], row_id="prediction_id")
         .where(F.col("model_created_at") > entered_at)
         .where(F.col("model_created_at") <= entered_at + F.expr("INTERVAL 24 HOURS"))
         .where(F.abs(F.col("model_gross") - user_gross) * 100 > F.abs(user_gross) * threshold)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions.alerts import ALERT_THRESHOLD_PCT, is_monitored, is_unusual
-from tillwatch.functions.dates import month_label, wall_clock
+from tillwatch.functions.dates import month_of, wall_clock
 from tillwatch.functions.money import abs_percent_error, percent, total
 from tillwatch.functions.nulls import all_present
 from tillwatch.operators.diff import absent_from
@@ -35,7 +35,7 @@ def follow_alerts(
     )
 
     def raise_new_alerts(batch: DataFrame, batch_no: int) -> None:
-        raised = result_table(batch.sparkSession, folder, month_label(F.col("alert_date")))
+        raised = result_table(batch.sparkSession, folder, month_of("alert_date"))
         if lacks_batch(raised, batch_no):
             alerts = only_watched(batch.distinct(), watch_list)
             if raised.exists():
@@ -53,7 +53,7 @@ def follow_drift(predictions: DataFrame, folder: str) -> DataStreamWriter:
         ranked_amount().alias("first_version"),
         ranked_amount().alias("last_version"),
     )
-    return merge_batches(versions, folder, month_label(F.col("forecast_date")), _drift)
+    return merge_batches(versions, folder, month_of("forecast_date"), _drift)
 
 
 def follow_freshness(streams: Tables, folder: str) -> DataStreamWriter:
@@ -86,7 +86,7 @@ def follow_errors(sales: DataFrame, predictions: DataFrame, folder: str) -> Data
         F.col("total_gross").alias("forecast"),
         F.col("created_at").alias("forecast_at"),
     )
-    return merge_batches(stack([sold, versions]), folder, month_label(F.col("gastronomic_day")), _compare)
+    return merge_batches(stack([sold, versions]), folder, month_of("gastronomic_day"), _compare)
 
 
 def _drift(rows: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.functions.dates import month_label, start_of_hour
+from tillwatch.functions.dates import month_of, start_of_hour
 from tillwatch.functions.money import total
 from tillwatch.functions.nulls import all_present
-from tillwatch.operators.stacking import stack
+from tillwatch.operators.skew import join_null_safe
 from tillwatch.sources.schemas import TILL_LINE
 from tillwatch.sources.stored import StoredTable
 from tillwatch.streaming.monitor import for_each_batch, lacks_batch, result_table
@@ -21,27 +21,33 @@ def follow_hourly_sales(sales: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the number and the net amount of distinct till lines per restaurant and hour."""
 
     def count_new_lines(batch: DataFrame, batch_no: int) -> None:
-        lines = StoredTable(batch.sparkSession, f"{folder}/lines", month_label(F.col("sold_at")))
+        lines = StoredTable(batch.sparkSession, f"{folder}/lines", month_of("hour_start"))
+        months = lines.parts_of(batch)
         if lacks_batch(lines, batch_no):
-            lines.append(_unseen(batch, lines, batch_no), batch_no)
+            lines.append(_unseen(batch, lines.read(months) if lines.exists() else None, batch_no), batch_no)
 
-        totals = result_table(batch.sparkSession, folder, month_label(F.col("hour_start")))
+        totals = result_table(batch.sparkSession, folder, month_of("hour_start"))
         if lacks_batch(totals, batch_no):
-            added = lines.read().where(F.col("batch_no") == batch_no)
-            hour = start_of_hour(F.col("sold_at")).alias("hour_start")
-            totals.merge(added.select("restaurant", hour, F.lit(1).alias("line_count"), "total_net"), _add, batch_no)
+            added = lines.read(months).where(F.col("batch_no") == batch_no)
+            counted = added.select("restaurant", "hour_start", F.lit(1).alias("line_count"), "total_net")
+            totals.merge(counted, _add, months, progress=batch_no)
+
+    timed = sales.where(all_present("restaurant", "sold_at")).select(
+        *TILL_LINE, start_of_hour(F.col("sold_at")).alias("hour_start")
+    )
+    return for_each_batch(timed, folder, count_new_lines)
 
-    return for_each_batch(sales.where(all_present("restaurant", "sold_at")).select(*TILL_LINE), folder, count_new_lines)
 
+def _unseen(batch: DataFrame, seen: DataFrame | None, batch_no: int) -> DataFrame:
+    """The distinct lines that this batch is the first to bring.
 
-def _unseen(batch: DataFrame, lines: StoredTable, batch_no: int) -> DataFrame:
-    """The distinct lines that this batch is the first to bring. Its days are few enough to broadcast."""
-    arrivals = [batch.withColumn("batch_no", F.lit(batch_no).cast("long"))]
-    if lines.exists():
-        sold_on = F.col("sold_at").cast("date")
-        days = F.broadcast(batch.select(sold_on.alias("sold_on")).distinct())
-        arrivals.append(lines.read(lines.parts_of(batch)).join(days, sold_on == F.col("sold_on"), "left_semi"))
-    first_arrivals = stack(arrivals).groupBy(*TILL_LINE).agg(F.min("batch_no").alias("batch_no"))
+    The business days of a batch are bounded by the calendar, so they can be broadcast.
+    """
+    arrivals = batch.withColumn("batch_no", F.lit(batch_no).cast("long"))
+    if seen is not None:
+        days = F.broadcast(batch.select("gastronomic_day").distinct())
+        arrivals = arrivals.unionByName(join_null_safe(seen, days, days.columns, "left_semi"))
+    first_arrivals = arrivals.groupBy(*batch.columns).agg(F.min("batch_no").alias("batch_no"))
     return first_arrivals.where(F.col("batch_no") == batch_no)
 
 

@@ -39,7 +39,7 @@ def merge_batches(
     def apply(batch: DataFrame, batch_no: int) -> None:
         table = result_table(batch.sparkSession, folder, part)
         if lacks_batch(table, batch_no):
-            table.merge(batch, combine, batch_no)
+            table.merge(batch, combine, progress=batch_no)
 
     return for_each_batch(changes, folder, apply)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.functions.dates import month_label, since_epoch
+from tillwatch.functions.dates import month_of, since_epoch
 from tillwatch.functions.nulls import all_present
 from tillwatch.sources.stored import StoredTable
 from tillwatch.streaming.monitor import for_each_batch, lacks_batch, result_table
@@ -21,7 +21,7 @@ def follow_runs(predictions: DataFrame, folder: str) -> DataStreamWriter:
     """Keep one row per restaurant and run, with its times, its size and the days it covered."""
 
     def extend_runs(batch: DataFrame, batch_no: int) -> None:
-        runs = result_table(batch.sparkSession, folder, month_label(F.col("started_at")))
+        runs = result_table(batch.sparkSession, folder, month_of("started_at"))
         if lacks_batch(runs, batch_no):
             stretches, months = _bursts(batch), []
             if runs.exists():

@@ -24,7 +24,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, monitor_folder:
     if not Files(spark, source).is_folder(source):
         source = _in_pieces(rows, f"{monitor_folder}/input/{table}")
     file_count = len(spark.read.schema(SCHEMAS[table]).parquet(source).inputFiles())
-    files_per_batch = min(max(1, file_count // FEWEST_BATCHES), MOST_FILES_PER_BATCH)
+    files_per_batch = min(max(1, round(file_count / FEWEST_BATCHES)), MOST_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
