@@ -34,7 +34,7 @@ TIMES = [
     time(23, 59, 59, 999_999),
 ]
 CATEGORIES = ["Food", "Drink", "drink", "", None]
-COMMENTS = [None, "", " ", "rain", 'said "no", twice', "a\nb", "a\r\nb\r", "back\\slash\\", "\ttab ", "#1 \U0001f642", '""']
+COMMENTS = [None, "", " ", "rain", '"no", twice', "a\nb", "a\r\nb\r", "back\\slash\\", "\ttab ", "#1 \U0001f642", '""']
 FAR_DAYS = [date(1500, 3, 1), date(1969, 12, 31), date(2024, 11, 30), date(2024, 12, 1), date(2026, 1, 1)]
 
 # Made-up feed lines, each broken in its own way or only just valid.
@@ -50,7 +50,7 @@ ODD_LINES = [
     "1582-10-10\tPier\t9999999999999999.99\t1582-10-10 00:00:00.5",
     "2025-3-21\tPier\t1\t2025-03-20 01:00:00",
     "2025-03-21\t\t1\t2025-03-20 01:00:00",
-    *(f"2025-03-21\tPier\t{amount}\t2025-03-09 02:30:00" for amount in ("", "1,5", "1.", ".5", "1.234", "+1", "1e3", "٣")),
+    *(f"2025-03-21\tPier\t{text}\t2025-03-09 02:30:00" for text in ("", "1,5", "1.", ".5", "1.234", "+1", "1e3", "٣")),
     *(f"2025-03-21\tPier\t1\t2025-03-20{rest}" for rest in ("", " 24:00:00", " 01:00:60", "T01:00:00", " 01:00:00\n")),
 ]
 

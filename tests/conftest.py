@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.awkward import write_awkward_tables
 from tests.building import source_table
 from tillwatch.operators.skew import HOT_KEY_ROWS_SETTING
-from tillwatch.session import session_builder
+from tillwatch.session import local_session_builder
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -17,17 +17,7 @@ pytest.register_assert_rewrite("tests.comparing")
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A local session, in a time zone whose clocks change within the days that the tests use."""
-    session = (
-        session_builder("tillwatch tests")
-        .master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
-        .getOrCreate()
-    )
+    session = local_session_builder().config("spark.sql.session.timeZone", "America/New_York").getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

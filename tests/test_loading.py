@@ -140,7 +140,10 @@ def test_a_late_delivery_rewrites_only_its_own_month(spark, table, folder):
 
     for delivery in (first, late, late):
         totals = incremental.DAILY_SALES.load(delivery, folder)
-    assert sorted(as_text(totals)) == [("Pier", "2025-01-05", 2, "5.00", NIGHT), ("Pier", "2025-03-19", 1, "2.00", None)]
+    assert sorted(as_text(totals)) == [
+        ("Pier", "2025-01-05", 2, "5.00", NIGHT),
+        ("Pier", "2025-03-19", 1, "2.00", None),
+    ]
     assert StoredTable(spark, folder).read(["2025-03-01"]).inputFiles() == march != []
 
 

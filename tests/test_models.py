@@ -45,7 +45,10 @@ def tripled_from(spark, data_dir, first_day, folder):
 
 
 def test_effects_equal_a_dense_ridge_regression(spark, data_dir):
-    days = fetch(data_dir, "SELECT restaurant, day::VARCHAR AS day, ln(actual / forecast) AS y FROM scored WHERE least(actual, forecast) > 0")
+    days = fetch(
+        data_dir,
+        "SELECT restaurant, day::TEXT AS day, ln(actual / forecast) AS y FROM scored WHERE least(actual, forecast) > 0",
+    )
     design = pd.get_dummies(days[["restaurant", "day"]], prefix_sep="\t", dtype=float)
     matrix = design.to_numpy()
     effects = np.linalg.solve(matrix.T @ matrix + np.eye(matrix.shape[1]), matrix.T @ (days.y - days.y.mean()))
@@ -72,7 +75,9 @@ def test_level_shifts_equal_a_recursive_search(spark, data_dir):
         """SELECT restaurant, day, ln(actual) - avg(ln(actual)) OVER (PARTITION BY restaurant, isodow(day)) AS x
         FROM actuals WHERE actual > 0 ORDER BY day""",
     )
-    expected = [(name, *cut) for name, own in series.groupby("restaurant") for cut in cuts(own.x.values, own.day.values, 1)]
+    expected = [
+        (name, *cut) for name, own in series.groupby("restaurant") for cut in cuts(own.x.values, own.day.values, 1)
+    ]
     assert expected
     assert_rows(queries.sales_level_shifts(spark, data_dir), expected)
 
@@ -100,7 +105,9 @@ def test_a_sum_exactly_on_the_limit_raises_no_alarm_and_an_alarm_resets_it(spark
 def test_the_challenger_beats_the_naive_forecast_without_seeing_later_sales(spark, sample_dir, tmp_path, folder):
     result = queries.challenger_sales_forecast(spark, sample_dir, folder)
     rows = with_actuals(result, sample_dir)
-    trained = fetch(sample_dir, "SELECT restaurant FROM actuals WHERE day <= '2025-03-05' GROUP BY ALL HAVING count(actual) >= 28")
+    trained = fetch(
+        sample_dir, "SELECT restaurant FROM actuals WHERE day <= '2025-03-05' GROUP BY ALL HAVING count(actual) >= 28"
+    )
     assert sorted(rows.restaurant) == sorted(list(trained.restaurant) * 14)
     assert rows.predicted_net.between(0, 1e18).all()
 
@@ -128,8 +135,8 @@ def test_bands_hold_four_in_five_sales_and_beat_one_common_band(spark, sample_di
         outside = (lower - judged.actual).clip(lower=0) + (judged.actual - upper).clip(lower=0)
         return ((upper - lower + 10 * outside) / judged.forecast).mean()
 
-    ratios = fetch(sample_dir, "SELECT actual / forecast AS ratio FROM scored WHERE forecast > 0 AND day <= '2025-02-28'")
-    common = [judged.forecast * quantile for quantile in ratios.ratio.quantile([0.1, 0.9])]
+    past = fetch(sample_dir, "FROM scored WHERE forecast > 0 AND day <= '2025-02-28'")
+    common = [judged.forecast * quantile for quantile in (past.actual / past.forecast).quantile([0.1, 0.9])]
     assert score(judged.lower_net, judged.upper_net) < score(*common)
 
     changed = tripled_from(spark, sample_dir, date(2025, 3, 1), str(tmp_path))
@@ -140,8 +147,8 @@ def test_miss_risk_ranks_and_is_calibrated_without_seeing_the_day_itself(spark,
     result = queries.forecast_miss_risk(spark, sample_dir, folder)
     labels = fetch(
         sample_dir,
-        """SELECT abs(actual - forecast) * 5 > forecast AS missed FROM forecasts LEFT JOIN actuals USING (restaurant, day)
-        WHERE forecast > 0 AND day > '2025-02-28'""",
+        """SELECT abs(actual - forecast) * 5 > forecast AS missed
+        FROM forecasts LEFT JOIN actuals USING (restaurant, day) WHERE forecast > 0 AND day > '2025-02-28'""",
     )
     rows = with_actuals(result, sample_dir)
     judged = rows.dropna().astype({"missed": bool})
@@ -167,9 +174,9 @@ def test_without_a_single_miss_every_day_gets_the_same_low_risk(spark):
 
 def test_peer_groups_are_tight_and_each_restaurant_is_in_its_nearest(spark, sample_dir, folder):
     rows = queries.site_pattern_clusters(spark, sample_dir, folder).toPandas().set_index("restaurant").sort_index()
-    sold = fetch(sample_dir, "SELECT *, isodow(day) AS weekday FROM actuals WHERE actual > 0 QUALIFY count(*) OVER (PARTITION BY restaurant) >= 28")
+    sold = fetch(sample_dir, "FROM actuals WHERE actual > 0 QUALIFY count(*) OVER (PARTITION BY restaurant) >= 28")
     shares = rows[list(clusters.SHARES)]
-    expected = pd.crosstab(sold.restaurant, sold.weekday, sold.actual, aggfunc="sum", normalize="index")
+    expected = pd.crosstab(sold.restaurant, sold.day.map(date.weekday), sold.actual, aggfunc="sum", normalize="index")
     np.testing.assert_allclose(shares, expected)
 
     means = shares.groupby(rows.cluster_id).mean()
@@ -180,6 +187,17 @@ def test_peer_groups_are_tight_and_each_restaurant_is_in_its_nearest(spark, samp
     assert_rows(StoredTable(spark, f"{folder}/model").read(), means.itertuples())
 
 
+def test_a_rare_profile_gets_a_group_when_there_are_just_four(spark):
+    kinds = [0, 1, 2] * 40 + [3]
+    profiles = frame(
+        spark,
+        ", ".join(["restaurant string", *(f"{share} double" for share in clusters.SHARES)]),
+        [(str(kind), 0.5 + kind / 100, 0.5 - kind / 100, *[0.0] * 5) for kind in kinds],
+    )
+    groups = clusters.assign(profiles, clusters.find_centres(profiles)).select("restaurant", "cluster_id")
+    assert_rows(groups.distinct(), [(str(kind), kind) for kind in range(4)])
+
+
 @pytest.mark.parametrize(
     ("query", "results"),
     [

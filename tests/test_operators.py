@@ -15,7 +15,7 @@ from tillwatch.operators.components import connected_components
 from tillwatch.operators.diff import absent_from, same_rows
 from tillwatch.operators.hierarchy import roll_up
 from tillwatch.operators.numbering import number_rows
-from tillwatch.operators.skew import find_hot_keys, lookup, most_parts, salted_join
+from tillwatch.operators.skew import find_hot_keys, lookup, many_to_many_join, most_parts, salted_join
 from tillwatch.operators.timeline import (
     along_timeline,
     following,
@@ -110,6 +110,15 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
     assert largest_task_share(joined.withColumn("task", F.spark_partition_id()).where("label = 'a'")) < 0.5
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_a_join_that_multiplies_rows_is_spread_although_its_inputs_are_small(spark):
+    rows = spark.range(8000, numPartitions=1).selectExpr("id", "id div 7990 AS key")
+    others = spark.range(60, numPartitions=1).selectExpr("id AS other", "id % 3 AS key")
+    joined = many_to_many_join(rows, others, ["key"], "id")
+    assert same_rows(joined, rows.join(others, "key"))
+    assert largest_task_share(joined.withColumn("task", F.spark_partition_id())) < 0.3
+
+
 @pytest.mark.usefixtures("at_scale")
 def test_spark_can_split_the_hot_partition_of_a_lookup(spark, configure):
     configure(

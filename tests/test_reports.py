@@ -7,6 +7,7 @@ import pytest
 
 from tests.building import as_text
 from tests.plan_text import plan_of
+from tillwatch.operators.watch import watch_list_of
 from tillwatch.reports import queries
 from tillwatch.reports.drift import drift_report
 from tillwatch.reports.freshness import freshness_matrix
@@ -25,8 +26,8 @@ EARLY, LATE = "2025-02-01 01:00", "2025-02-02 01:00"
 
 
 @pytest.fixture
-def watch_list(table):
-    return table("watch_list", "ord restaurant", (1, "Pier"), (2, "Loft"), (3, "Pier"))
+def watch_list(spark):
+    return watch_list_of(spark, ["Pier", "Loft", "Pier"])
 
 
 def in_order(report, *columns):
@@ -34,13 +35,11 @@ def in_order(report, *columns):
 
 
 def test_freshness_is_ordered_by_the_first_family_that_ran_not_the_newest(table):
-    run = "restaurant created_at"
-    tables = {name: table(name) for name in FAMILY_TABLES} | {
-        "predictions": table("predictions", run, ("Pier", "2025-03-01 01:00"), ("Mill", None), (None, EARLY)),
-        "type_predictions": table(
-            "type_predictions", run, ("Pier", "2025-03-19 01:00"), ("Loft", "2025-03-01 02:00"), ("Trial Kitchen A", LATE)
-        ),
+    runs = {
+        "predictions": [("Pier", "2025-03-01 01:00"), ("Mill", None), (None, EARLY)],
+        "type_predictions": [("Pier", "2025-03-19 01:00"), ("Loft", "2025-03-01 02:00"), ("Trial Kitchen A", LATE)],
     }
+    tables = {name: table(name, "restaurant created_at", *runs.get(name, [])) for name in FAMILY_TABLES}
     assert in_order(freshness_matrix(tables), "restaurant", "daily_run", "type_run") == [
         ("Mill", None, None),
         ("Loft", None, "2025-03-01"),

@@ -28,7 +28,8 @@ def open_table(spark, folder):
 
 
 def test_a_table_must_have_its_declared_columns_and_types(spark):
-    assert conform(frame(spark, "extra int, restaurant string, ord long", []), "watch_list").columns == ["ord", "restaurant"]
+    wider = frame(spark, "extra int, restaurant string, ord long", [])
+    assert conform(wider, "watch_list").columns == ["ord", "restaurant"]
     with pytest.raises(SchemaError, match="ord is int, not bigint; column restaurant is missing"):
         conform(frame(spark, "ord int", []), "watch_list")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.nulls import all_present
 from tillwatch.operators.blocks import BLOCK, blocks_covering, blocks_holding
 from tillwatch.operators.opening_hours import first_rule_day
-from tillwatch.operators.skew import lookup, salted_join
+from tillwatch.operators.skew import lookup, many_to_many_join
 from tillwatch.session import materialize
 from tillwatch.timetable import WEEK_DAYS
 
@@ -34,7 +34,7 @@ def conflicting_rules(rules: DataFrame) -> DataFrame:
     other_id = F.col("earlier.id")
     counted_here = (F.col("earlier.first_day") < F.col("first_day")) | (other_id < F.col("id"))
     common_days = F.datediff(F.least("end_date", "earlier.end_date"), "first_day")
-    pairs = salted_join(opposed, applying, [*_CELL, "hours"], row_id="id").where(counted_here)
+    pairs = many_to_many_join(opposed, applying, [*_CELL, "hours"], row_id="id").where(counted_here)
     return pairs.select(
         F.least("id", other_id).alias("first_id"),
         F.greatest("id", other_id).alias("second_id"),

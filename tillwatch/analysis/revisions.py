@@ -12,6 +12,7 @@ from tillwatch.functions.money import TOTAL, percent, total
 from tillwatch.functions.nulls import all_present
 from tillwatch.operators.comparison import SITE_DAY, by_day, daily_actuals
 from tillwatch.operators.skew import lookup
+from tillwatch.operators.stacking import listing, stack
 from tillwatch.operators.timeline import following, position, previous
 from tillwatch.operators.versions import (
     FORECAST_KEY,
@@ -108,10 +109,9 @@ def backtest_thresholds(
             F.count_if("worsened").alias("worsened_count"),
         )
     )
-    every_threshold = sales.sparkSession.range(1).select(F.explode(F.lit(list(thresholds))).alias("threshold"))
     counts = ["alert_count", "alerted_site_days", "judged_count", "worsened_count"]
     return (
-        per_site_day.unionByName(every_threshold, allowMissingColumns=True)
+        stack([per_site_day, listing(sales.sparkSession, "threshold", thresholds)])
         .groupBy("threshold")
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
     )

@@ -16,7 +16,8 @@ def mark_surplus(sales: DataFrame) -> DataFrame:
     """Add ``is_surplus``, true for all copies of a till line but the one that was loaded first.
 
     Copies with the same time are interchangeable. Ordering them by the partition they come from
-    lets even a flood of them be spread over many tasks.
+    lets even a flood of them be spread over many tasks. ``sales`` must therefore have fixed
+    partitions, as a table read from files or a checkpoint does.
     """
     copies = sales.withColumns({"undated": F.col("created_at").isNull(), "origin": F.spark_partition_id()})
     numbered = along_timeline(copies, TILL_LINE, ["undated", "created_at", "origin"], copy_no=position())

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import month_of
 from tillwatch.functions.money import total
 from tillwatch.functions.nulls import all_present
+from tillwatch.operators.comparison import SALES_DAY
 from tillwatch.operators.versions import FORECAST_KEY, VERSION_KEY, dated_versions, summarize_latest
 from tillwatch.sources.stored import StoredTable
 
 DEFAULT_BATCHES = 3
 
-_SALES_DAY = ["restaurant", "gastronomic_day"]
-
 
 @dataclass(frozen=True)
 class IncrementalSummary:
@@ -81,13 +80,13 @@ def _keep_latest(versions: DataFrame) -> DataFrame:
 
 
 def _each_line(sales: DataFrame) -> DataFrame:
-    return sales.where(all_present(*_SALES_DAY)).select(
-        *_SALES_DAY, F.lit(1).alias("line_count"), "total_net", F.col("created_at").alias("last_loaded_at")
+    return sales.where(all_present(*SALES_DAY)).select(
+        *SALES_DAY, F.lit(1).alias("line_count"), "total_net", F.col("created_at").alias("last_loaded_at")
     )
 
 
 def _add_lines(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*_SALES_DAY).agg(
+    return lines.groupBy(*SALES_DAY).agg(
         F.sum("line_count").alias("line_count"),
         total("total_net").alias("total_net"),
         F.max("last_loaded_at").alias("last_loaded_at"),

@@ -1,4 +1,4 @@
-"""Small statistical models that judge the monitored forecast or stand in for it.
+"""Small statistical models that assess the monitored forecast or stand in for it.
 
 They are fitted on one row per restaurant and day, so a restaurant's series is bounded by the
 calendar. Functions that take ``actuals`` or ``scored`` expect ``daily_actuals`` or ``scored_days``

@@ -16,6 +16,11 @@ COVERAGE = 0.8
 # The quantiles of all restaurants weigh as much as this many days of a restaurant's own.
 POOLED_WEIGHT_DAYS = 10
 
+# The ratios of all restaurants are counted in bins, which bounds their number and, unlike a sketch,
+# gives the same quantiles however the rows are partitioned.
+_WILDEST_RATIO = 10.0
+_RATIO_DECIMALS = 3
+
 
 def train(outcomes: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """The two ``quantiles`` per restaurant, and those of all restaurants in a row without a name."""
@@ -23,7 +28,8 @@ def train(outcomes: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     ratios = outcomes.where(all_present("actual")).withColumn("ratio", ratio(F.col("actual"), _single_forecast()))
     days = F.count("*").alias("training_days")
     own = ratios.groupBy("restaurant").agg(days, F.percentile("ratio", tails).alias("quantiles"))
-    pooled = ratios.agg(days, F.percentile_approx("ratio", tails).alias("quantiles"))
+    binned = F.round(F.greatest(F.least("ratio", F.lit(_WILDEST_RATIO)), F.lit(-_WILDEST_RATIO)), _RATIO_DECIMALS)
+    pooled = ratios.agg(days, F.percentile(binned, tails).alias("quantiles"))
     return stack([own, pooled])
 
 

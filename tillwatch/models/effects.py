@@ -27,42 +27,44 @@ def error_effects(scored: DataFrame) -> DataFrame:
     log_ratio = F.log(F.col("actual").cast("double") / F.col("forecast").cast("double"))
     positive = scored.where((F.col("actual") > 0) & (F.col("forecast") > 0))
     ratios = materialize(positive.select("restaurant", "day", log_ratio.alias("y")), "log-ratios")
-    day_no = F.unix_date("day")
-    mean, first, last = (value or 0 for value in ratios.agg(F.avg("y"), F.min(day_no), F.max(day_no)).first())
-    points = ratios.withColumns({"index": day_no - first, "y": F.col("y") - mean})
-
+    per_day = ratios.groupBy(F.unix_date("day")).agg(F.count("*"), F.sum("y"))
+    day_numbers, observations, sums = np.array(sorted(per_day.collect()), dtype=float).reshape(-1, 3).T
+    mean = float(sums.sum() / max(observations.sum(), 1))
+
+    days = (
+        scored.sparkSession.range(1)
+        .select(F.posexplode(_array(day_numbers)).alias("index", "number"))
+        .select("index", F.date_from_unix_date(F.col("number").cast("int")).alias("day"))
+    )
     restaurants = materialize(
-        points.groupBy("restaurant").agg(
-            F.count("*").alias("observations"), F.sum("y").alias("y"), F.collect_list("index").alias("indexes")
+        ratios.join(F.broadcast(days), "day")
+        .groupBy("restaurant")
+        .agg(
+            F.count("*").alias("observations"),
+            F.sum(F.col("y") - mean).alias("y"),
+            F.collect_list("index").alias("indexes"),
         ),
         "restaurant-days",
     )
-    days = points.groupBy("day", "index").agg(F.count("*").alias("observations"), F.sum("y").alias("y"))
-    day_effects = _fit_days(restaurants, days, last - first + 1)
+    day_effects = _fit_days(restaurants, observations, sums - mean * observations)
 
-    own_effect = _shrunk(F.col("y") - _sum_over_own_days(day_effects))
+    counted_days = days.withColumn("observations", F.get(_array(observations), "index").cast("long"))
     return stack(
         [
-            _effect_rows(restaurants, "restaurant", own_effect),
-            _effect_rows(days, "day", F.get(_array(day_effects), "index")),
+            _effect_rows(restaurants, "restaurant", _shrunk(F.col("y") - _sum_over_own_days(day_effects))),
+            _effect_rows(counted_days, "day", F.get(_array(day_effects), "index")),
         ]
     )
 
 
-def _fit_days(restaurants: DataFrame, days: DataFrame, length: int) -> np.ndarray:
-    """The day effects, by number of days since the first."""
-
-    def vectors(per_day: DataFrame, *columns: str) -> np.ndarray:
-        values = np.zeros((length, len(columns)))
-        for index, *entries in per_day.select("index", *columns).collect():
-            values[index] = entries
-        return values.T
+def _fit_days(restaurants: DataFrame, observations: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The day effects, given each day's number of restaurants and their summed ``y``."""
 
     def spread_over_days(share: Column) -> np.ndarray:
+        """For each day, the sum of ``share`` over the restaurants that have that day."""
         shares = restaurants.select(share.alias("share"), "indexes").withColumn("index", F.explode("indexes"))
-        return vectors(shares.groupBy("index").agg(F.sum("share").alias("total")), "total")[0]
+        return np.array([day_sum for _, day_sum in sorted(shares.groupBy("index").sum("share").collect())])
 
-    observations, y = vectors(days, "observations", "y")
     diagonal = observations + PENALTY
     return _conjugate_gradients(
         lambda effects: diagonal * effects - spread_over_days(_shrunk(_sum_over_own_days(effects))),
@@ -78,7 +80,7 @@ def _conjugate_gradients(
     solution, residual = np.zeros_like(target), target
     direction = residual / diagonal
     for _ in range(_MOST_STEPS):
-        if np.abs(residual / diagonal).max() < _TOLERANCE:
+        if np.all(np.abs(residual / diagonal) < _TOLERANCE):
             return solution
         remaining = residual @ (residual / diagonal)
         change = times_matrix(direction)

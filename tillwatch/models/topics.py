@@ -26,13 +26,16 @@ _WORD = r"\p{L}[\p{L}\p{M}]*"
 
 
 def with_topic(entries: DataFrame) -> DataFrame:
-    """The entries whose comment holds a word, each with its ``topic``; null if no phrase recurs."""
+    """The entries whose comment holds a letter, each with its ``topic``; null if no phrase recurs."""
+    worded = entries.where(F.col("comment_text").rlike(_WORD)).withColumn("wording", F.sha2("comment_text", 256))
     words = F.regexp_extract_all(F.lower(F.regexp_replace("comment_text", _MARKUP, " ")), F.lit(_WORD), 0)
-    worded = entries.withColumn("words", words).where(F.size("words") > 0)
-    worded = worded.withColumn("wording", F.sha2(F.array_join("words", " "), 256))
-    wordings = worded.groupBy("wording", "words").agg(F.count("*").alias("comments"))
+    wordings = (
+        worded.groupBy("wording", "comment_text")
+        .agg(F.count("*").alias("comments"))
+        .select("wording", "comments", words.alias("words"))
+    )
     topics = _main_phrases(_phrases(materialize(wordings, "wordings")))
-    return lookup(worded.drop("words"), topics, ["wording"], "left").select(*entries.columns, "topic")
+    return lookup(worded, topics, ["wording"], "left").drop("wording")
 
 
 def summarize_topics(entries: DataFrame) -> DataFrame:
@@ -42,7 +45,7 @@ def summarize_topics(entries: DataFrame) -> DataFrame:
         F.count_distinct("restaurant").alias("restaurant_count"),
         F.min("forecast_date").alias("first_date"),
         F.max("forecast_date").alias("last_date"),
-        F.min(F.struct(F.length("comment_text"), "comment_text"))["comment_text"].alias("example"),
+        F.max(F.struct(-F.length("comment_text"), "comment_text"))["comment_text"].alias("example"),
     )
 
 

@@ -15,6 +15,7 @@ from tillwatch.operators.stacking import stack
 from tillwatch.operators.versions import summarize_latest
 
 SITE_DAY = ["restaurant", "day"]
+SALES_DAY = ["restaurant", "gastronomic_day"]
 
 
 def by_day(rows: DataFrame) -> DataFrame:

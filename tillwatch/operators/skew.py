@@ -16,6 +16,7 @@ KEY_ROWS = "_key_rows"
 KEY_PARTS = "_key_parts"
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+_ROWS_PER_MULTIPLYING_PART = 200
 _SALT = "_salt"
 
 
@@ -83,3 +84,18 @@ def salted_join(
         *table.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias(_SALT)
     )
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def many_to_many_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """An inner join that may return far more rows than it reads, which Spark cannot see coming.
+
+    Each key's ``rows`` are dealt into small parts by ``row_id``, and its ``others`` are copied to every
+    part. The copies are a small fraction of the result, and the result is spread over all tasks.
+    """
+    parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_MULTIPLYING_PART).alias(KEY_PARTS))
+    dealt = lookup(rows, parts, keys).select(*rows.columns, F.pmod(F.xxhash64(row_id), KEY_PARTS).alias(_SALT))
+    copied = lookup(others, parts, keys).select(
+        *others.columns, F.explode(F.sequence(F.lit(0), F.col(KEY_PARTS) - 1)).alias(_SALT)
+    )
+    left, right = (side.repartition(shuffle_partitions(rows.sparkSession), *keys, _SALT) for side in (dealt, copied))
+    return left.join(right, [*keys, _SALT]).drop(_SALT)

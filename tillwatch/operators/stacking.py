@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.sources.folder import Tables
@@ -15,6 +15,11 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def listing(spark: SparkSession, name: str, values: Iterable) -> DataFrame:
+    """One row per value. Stacked under rows before they are grouped, it gives empty groups a result."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
+
+
 def stack_families(tables: Tables, families: Sequence[Family] = FAMILIES) -> DataFrame:
     """The versions of several forecast families in one table, with ``family`` and ``slot`` as text."""
     return stack(

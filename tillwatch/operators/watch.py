@@ -1,11 +1,19 @@
 """Restricting rows to the watch list, the hand-kept ordered list of monitored restaurants."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import lookup
 
 
+def watch_list_of(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """A watch list from names given in order, for estates that keep theirs in a configuration file."""
+    places = F.posexplode(F.lit(list(names)).cast("array<string>")).alias("ord", "restaurant")
+    return spark.range(1, numPartitions=1).select(places).withColumn("ord", F.col("ord").cast("long"))
+
+
 def watched_restaurants(watch_list: DataFrame) -> DataFrame:
     """Each listed restaurant once, with the first place (``ord``) at which it is listed."""
     return watch_list.groupBy("restaurant").agg(F.min("ord").alias("ord"))

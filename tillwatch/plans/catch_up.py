@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import each_day, first_run_seeing, wall_clock
 from tillwatch.functions.money import total
 from tillwatch.functions.nulls import all_present
+from tillwatch.operators.stacking import listing, stack
 from tillwatch.operators.versions import FORECAST_KEY, VERSION_KEY, latest_rows
 from tillwatch.plans.daily import publish_report, published_dates, read_reports
 from tillwatch.reports.catalog import REPORTS
@@ -34,14 +35,9 @@ def catch_up(spark: SparkSession, tables: Tables, runs: Period, folder: str) ->
 
 def report_sizes(spark: SparkSession, runs: Period, folder: str) -> DataFrame:
     """The rows and restaurants in each published report; zeros for one that is empty."""
-    expected = (
-        spark.range(1)
-        .select(each_day(runs).alias("run_date"))
-        .withColumn("section", F.explode(F.lit([report.name for report in REPORTS])))
-    )
+    expected = listing(spark, "section", (report.name for report in REPORTS)).withColumn("run_date", each_day(runs))
     return (
-        read_reports(spark, folder, *runs.days())
-        .unionByName(expected, allowMissingColumns=True)
+        stack([read_reports(spark, folder, *runs.days()), expected])
         .groupBy("run_date", F.col("section").alias("report"))
         .agg(
             F.count_if(F.col("row_no") > 0).alias("row_count"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwatch.operators.diff import same_rows
-from tillwatch.operators.stacking import stack
+from tillwatch.operators.stacking import listing, stack
 from tillwatch.plans.daily import date_folder
 from tillwatch.reports.catalog import REPORTS, Report
 from tillwatch.session import map_concurrently
@@ -45,13 +45,12 @@ def export_reports(spark: SparkSession, tables: Tables, run_date: date, folder:
 
 def export_sizes(spark: SparkSession, exported: Tables) -> DataFrame:
     """The rows and restaurants in each exported report; zeros for one that is empty."""
-    names = spark.range(1).select(F.explode(F.lit(list(exported))).alias("report"))
     lines = [
         rows.select(F.lit(name).alias("report"), "restaurant", F.lit(True).alias("is_row"))
         for name, rows in exported.items()
     ]
     return (
-        stack([names, *lines])
+        stack([listing(spark, "report", exported), *lines])
         .groupBy("report")
         .agg(F.count("is_row").alias("row_count"), F.count_distinct("restaurant").alias("restaurant_count"))
     )

@@ -23,10 +23,27 @@ def session_builder(app_name: str = "tillwatch") -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 
+def local_session_builder(cores: int | str = "*", memory: str = "4g") -> SparkSession.Builder:
+    """A builder for small tables on one machine, where Spark's fixed costs per task dominate."""
+    return (
+        session_builder()
+        .master(f"local[{cores}]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.buffer.pageSize", "2m")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -49,8 +66,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder inside the shared folder."""
-    return f"{shared_folder(spark)}/tillwatch/{purpose}-{uuid.uuid4().hex}"
+    """The path of a new folder inside the shared folder, needed only while this application runs."""
+    return f"{shared_folder(spark)}/tillwatch/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:

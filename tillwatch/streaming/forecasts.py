@@ -10,6 +10,7 @@ from tillwatch.functions.alerts import ALERT_THRESHOLD_PCT, is_monitored, is_unu
 from tillwatch.functions.dates import month_of, wall_clock
 from tillwatch.functions.money import abs_percent_error, percent, total
 from tillwatch.functions.nulls import all_present
+from tillwatch.operators.comparison import SALES_DAY
 from tillwatch.operators.diff import absent_from
 from tillwatch.operators.stacking import stack, stack_families
 from tillwatch.operators.versions import FORECAST_KEY, VERSION_KEY, dated_versions, ranked_amount
@@ -23,8 +24,6 @@ from tillwatch.streaming.monitor import (
     result_table,
 )
 
-_SALES_DAY = ["restaurant", "gastronomic_day"]
-
 
 def follow_alerts(
     predictions: DataFrame, watch_list: DataFrame, folder: str, threshold: float = ALERT_THRESHOLD_PCT
@@ -79,7 +78,7 @@ def with_staleness(status: DataFrame, run_date: date) -> DataFrame:
 
 def follow_errors(sales: DataFrame, predictions: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the sales, the latest forecast and the error of each restaurant day."""
-    sold = sales.where(all_present(*_SALES_DAY)).select(*_SALES_DAY, F.col("total_net").alias("actual"))
+    sold = sales.where(all_present(*SALES_DAY)).select(*SALES_DAY, F.col("total_net").alias("actual"))
     versions = dated_versions(predictions).select(
         "restaurant",
         F.col("forecast_date").alias("gastronomic_day"),
@@ -108,9 +107,9 @@ def _drift(rows: DataFrame) -> DataFrame:
 def _compare(rows: DataFrame) -> DataFrame:
     """Merge till lines, versions and earlier comparisons into one row per restaurant day."""
     return (
-        rows.groupBy(*_SALES_DAY, "forecast_at")
+        rows.groupBy(*SALES_DAY, "forecast_at")
         .agg(total("actual").alias("actual"), total("forecast").alias("forecast"))
-        .groupBy(*_SALES_DAY)
+        .groupBy(*SALES_DAY)
         .agg(
             total("actual").alias("actual"),
             F.max_by("forecast", "forecast_at").alias("forecast"),
