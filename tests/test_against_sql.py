@@ -1,6 +1,7 @@
 """Every query that SQL can state returns what that SQL does, and does so by a plan that scales."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,10 +17,25 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def started(request, spark):
+    """Compare the selected cases with their SQL side by side, because one alone leaves most cores idle."""
+
+    def run(query, sql, data_dir):
+        result = query(spark, data_dir)
+        assert_matches_sql(result, sql, data_dir)
+        return result
+
+    cases = {item.nodeid: item.callspec.params for item in request.session.items if item.module is request.module}
+    pool = ThreadPoolExecutor(4)
+    yield {
+        name: pool.submit(run, case["query"], case["sql"], request.getfixturevalue(case["tables"]))
+        for name, case in cases.items()
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), CASES)
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
-def test_query_matches_its_sql(spark, request, query, sql, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = query(spark, data_dir)
-    assert_matches_sql(result, sql, data_dir)
-    assert_scalable(result)
+def test_query_matches_its_sql(started, request, query, sql, tables):
+    assert_scalable(started[request.node.nodeid].result())

@@ -1,4 +1,4 @@
-"""Consecutive row numbers over a whole table, without moving it into one task."""
+"""Sorting and consecutive row numbers over a whole table, without moving it into one task."""
 
 from collections import Counter
 from collections.abc import Sequence
@@ -14,6 +14,14 @@ _INDEX_BITS = 33
 _ID = "_sorted_id"
 
 
+def sort_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort a result that is much smaller than the tables it comes from.
+
+    A sort runs its input twice, first to sample it. Behind a shuffle, the tables are read only once.
+    """
+    return rows.hint("rebalance").orderBy(*order)
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, section: str | None = None
 ) -> DataFrame:
@@ -24,7 +32,7 @@ def number_rows(
     partition bounds. Only the size of each partition is fetched to work out the offsets.
     """
     sections = [section] if section else []
-    placed = checkpoint(rows.orderBy(*sections, *order).withColumn(_ID, F.monotonically_increasing_id()))
+    placed = checkpoint(sort_rows(rows, [*sections, *order]).withColumn(_ID, F.monotonically_increasing_id()))
     partition = F.shiftright(_ID, _INDEX_BITS).cast("int")
     sizes = placed.groupBy(partition.alias("partition"), *sections).count().collect()
 

@@ -1,5 +1,5 @@
 """The seven daily monitoring reports, and the tables that bring them together.
 
-A report function returns a lazy, unordered DataFrame with one extra column, ``place``, by which its
+A report function returns an unordered DataFrame with one extra column, ``place``, by which its
 readers expect it sorted. ``catalog`` names the reports and puts their rows in that order.
 """

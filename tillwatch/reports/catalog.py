@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillwatch.operators.numbering import number_rows
+from tillwatch.operators.numbering import number_rows, sort_rows
 from tillwatch.reports.drift import drift_report
 from tillwatch.reports.freshness import freshness_matrix
 from tillwatch.reports.hours import new_rules
@@ -33,7 +33,7 @@ class Report:
     def for_readers(self, tables: Tables, run_date: date) -> DataFrame:
         """The rows in reading order, led by a serial number ``sn`` if the report has one."""
         rows = self.rows(tables, run_date)
-        ordered = number_rows(rows, ["place"], "sn") if self.numbered else rows.orderBy("place")
+        ordered = number_rows(rows, ["place"], "sn") if self.numbered else sort_rows(rows, ["place"])
         return ordered.drop("place")
 
     def frozen(self, tables: Tables, run_date: date) -> DataFrame:
