@@ -131,6 +131,15 @@ def test_a_stopped_load_resumes_with_other_cuts_and_applies_nothing_twice(spark,
     assert StoredTable(spark, folder).commit.version == 4
 
 
+@pytest.mark.parametrize("batches", [1, 3])
+def test_ids_too_large_for_a_double_are_applied_once(table, folder, batches):
+    versions = [(2**60 + n, "Pier", "2025-03-21", 1, NIGHT) for n in range(1, 7)]
+    for delivered in (versions[:3], versions):
+        predictions = table("predictions", "id restaurant forecast_date total_gross created_at", *delivered)
+        current = incremental.CURRENT_FORECAST.load(predictions, folder, batches)
+    assert as_text(current, "total_gross", "tied_rows") == [("6.00", 6)]
+
+
 def test_a_late_delivery_rewrites_only_its_own_month(spark, table, folder):
     line = "restaurant gastronomic_day total_net created_at"
     first = table("sales_data", line, ("Pier", "2025-01-05", 1, None), ("Pier", "2025-03-19", 2, None))

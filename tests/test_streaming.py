@@ -65,15 +65,27 @@ def test_a_single_file_is_taken_in_over_several_batches_and_only_once(spark, awk
     assert [commit.progress for commit in result_table(spark, folder).history()] == list(range(FEWEST_BATCHES))
 
 
-def test_a_late_row_joins_two_runs_across_the_turn_of_a_month(spark, table, tmp_path, folder):
-    def runs_after(*times):
+@pytest.fixture
+def runs_after(spark, table, tmp_path, folder):
+    """Deliver versions written at the given times, and return the end and the size of each run."""
+
+    def deliver_and_read(*times):
         versions = table("predictions", "restaurant created_at", *(("Pier", time) for time in times))
         versions.coalesce(1).write.parquet(table_path(str(tmp_path), "predictions"), mode="append")
         runs = queries.stream_forecast_runs(spark, str(tmp_path), folder)
         return as_text(runs.orderBy("started_at"), "ended_at", "row_count")
 
+    return deliver_and_read
+
+
+def test_late_rows_join_and_lengthen_a_run_that_began_the_month_before(runs_after):
     assert len(runs_after("2025-02-28 23:56", "2025-03-01 00:06", "2025-03-01 00:11:00.000001")) == 3
     assert runs_after("2025-03-01 00:01") == [("2025-03-01 00:06:00", 3), ("2025-03-01 00:11:00.000001", 1)]
+    assert runs_after("2025-03-01 00:08") == [("2025-03-01 00:11:00.000001", 5)]
+
+
+def test_a_gap_around_the_start_of_1970_ends_a_run_like_any_other(runs_after):
+    assert len(runs_after("1969-12-31 23:56", "1970-01-01 00:04")) == 2
 
 
 def test_a_table_is_not_fed_from_a_checkpoint_that_started_over(spark, folder):

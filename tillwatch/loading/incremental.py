@@ -59,11 +59,16 @@ class IncrementalSummary:
         return source.where(F.col(self.arrival) > self._mark(source, table.commit.progress))
 
     def _batch_ends(self, rows: DataFrame, batches: int) -> list[str | None]:
-        """The rising arrivals at which batches end, as text; a single None if no row has one."""
+        """The rising arrivals at which batches end, as text; a single None if no row has one.
+
+        Percentiles pass through doubles and can fall just outside the arrivals; those are left out.
+        """
         cuts = [F.percentile_approx(self.arrival, part / batches, 100) for part in range(1, batches)]
-        ends = rows.agg(F.array(*cuts, F.max(self.arrival)).alias("ends"))
-        capped = F.transform("ends", lambda end: F.least(end, F.element_at("ends", -1)).cast("string"))
-        return ends.select(F.array_distinct(capped)).first()[0]
+        extent = rows.agg(
+            F.array(*cuts).alias("cuts"), F.min(self.arrival).alias("first"), F.max(self.arrival).alias("last")
+        )
+        inside = F.filter("cuts", lambda cut: cut.between(F.col("first"), F.col("last")))
+        return extent.select(F.array_union(inside, F.array("last")).cast("array<string>")).first()[0]
 
     def _mark(self, source: DataFrame, text: str | None) -> Column:
         return F.lit(text).cast(source.schema[self.arrival].dataType)

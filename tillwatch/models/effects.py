@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.literals import number_array
 from tillwatch.operators.stacking import stack
 from tillwatch.session import materialize
 
@@ -33,7 +34,7 @@ def error_effects(scored: DataFrame) -> DataFrame:
 
     days = (
         scored.sparkSession.range(1)
-        .select(F.posexplode(_array(day_numbers)).alias("index", "number"))
+        .select(F.posexplode(number_array(day_numbers)).alias("index", "number"))
         .select("index", F.date_from_unix_date(F.col("number").cast("int")).alias("day"))
     )
     restaurants = materialize(
@@ -48,11 +49,11 @@ def error_effects(scored: DataFrame) -> DataFrame:
     )
     day_effects = _fit_days(restaurants, observations, sums - mean * observations)
 
-    counted_days = days.withColumn("observations", F.get(_array(observations), "index").cast("long"))
+    counted_days = days.withColumn("observations", F.get(number_array(observations), "index").cast("long"))
     return stack(
         [
             _effect_rows(restaurants, "restaurant", _shrunk(F.col("y") - _sum_over_own_days(day_effects))),
-            _effect_rows(counted_days, "day", F.get(_array(day_effects), "index")),
+            _effect_rows(counted_days, "day", F.get(number_array(day_effects), "index")),
         ]
     )
 
@@ -91,7 +92,7 @@ def _conjugate_gradients(
 
 
 def _sum_over_own_days(per_day: np.ndarray) -> Column:
-    values = _array(per_day)
+    values = number_array(per_day)
     return F.aggregate("indexes", F.lit(0.0), lambda so_far, index: so_far + F.get(values, index))
 
 
@@ -100,11 +101,6 @@ def _shrunk(residual_sum: Column) -> Column:
     return residual_sum / (F.col("observations") + PENALTY)
 
 
-def _array(values: np.ndarray) -> Column:
-    """A literal array, handed to Spark as one text rather than value by value."""
-    return F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")
-
-
 def _effect_rows(members: DataFrame, kind: str, effect: Column) -> DataFrame:
     return members.select(
         F.lit(kind).alias("effect_kind"),

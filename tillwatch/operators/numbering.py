@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillwatch.functions.literals import number_array
 from tillwatch.session import checkpoint
 
 # A monotonically increasing id keeps the row's index in its partition in its lowest 33 bits.
@@ -49,4 +50,4 @@ def _rows_before(sizes: Sequence[Row], field: str) -> Column:
     for size in sizes:
         counts[size[field]] += size["count"]
     offsets = accumulate((counts[value] for value in range(max(counts, default=0))), initial=0)
-    return F.lit(list(offsets))
+    return number_array(offsets, "bigint")

@@ -19,6 +19,11 @@ from tillwatch.sources.folder import Tables
 from tillwatch.sources.schemas import FAMILY_TABLES
 from tillwatch.timetable import days_after, month_to_date, override_cutoff
 
+# What readers are told in place of a report that has no rows.
+_NO_OVERRIDES = "There are no additional user predictions"
+_NO_HOURS_CHANGES = "There are currently no changes in opening hours"
+_NOTHING_UNUSUAL = "There are currently no unusual predictions that deviate more than 50% since the last prediction"
+
 
 @dataclass(frozen=True)
 class Report:
@@ -49,7 +54,7 @@ OVERRIDES = Report(
         tables["user_predictions"], tables["watch_list"], override_cutoff(run_date)
     ),
     numbered=True,
-    empty_note="There are no additional user predictions",
+    empty_note=_NO_OVERRIDES,
 )
 HOURS = Report(
     name="opening_hours_changes",
@@ -60,7 +65,7 @@ HOURS = Report(
         tables["restaurants"],
         tables["watch_list"],
     ),
-    empty_note="There are currently no changes in opening hours",
+    empty_note=_NO_HOURS_CHANGES,
 )
 FRESHNESS = Report(
     name="forecast_freshness_matrix",
@@ -81,9 +86,7 @@ UNUSUAL = Report(
     rows=lambda tables, run_date: unusual_forecasts(
         tables["predictions"], tables["watch_list"], run_date
     ),
-    empty_note=(
-        "There are currently no unusual predictions that deviate more than 50% since the last prediction"
-    ),
+    empty_note=_NOTHING_UNUSUAL,
 )
 TRAILING = Report(
     name="trailing_sales_vs_forecast",

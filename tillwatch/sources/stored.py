@@ -7,6 +7,7 @@ commit file then names the folders that make up the table, together with the job
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
@@ -50,7 +51,7 @@ class StoredTable:
         self.folder = folder.rstrip("/")
         self._part = (F.lit("all") if part is None else part).alias(_PART)
         self._files = Files(spark, folder)
-        latest = sum(name.endswith(".json") for name in self._files.names_in(f"{self.folder}/_commits"))
+        latest = self._latest_version()
         self.commit = self._load(latest) if latest else Commit()
 
     def exists(self) -> bool:
@@ -150,6 +151,17 @@ class StoredTable:
     def _commit_file(self, version: int) -> str:
         return f"{self.folder}/_commits/{version:08d}.json"
 
+    def _latest_version(self) -> int:
+        """Search rather than list the commits, of which a long-running stream makes very many."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._commit_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
     def _load(self, version: int) -> Commit:
         return Commit(**json.loads(self._files.read_text(self._commit_file(version))))
 

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.functions.dates import month_of, since_epoch
+from tillwatch.functions.dates import month_of
 from tillwatch.functions.nulls import all_present
 from tillwatch.sources.stored import StoredTable
 from tillwatch.streaming.monitor import for_each_batch, lacks_batch, result_table
 
 # A longer silence than this ends a run.
-RUN_GAP_MINUTES = 5
+RUN_GAP = "5 minutes"
 
 
 def follow_runs(predictions: DataFrame, folder: str) -> DataStreamWriter:
@@ -43,7 +43,7 @@ def follow_runs(predictions: DataFrame, folder: str) -> DataStreamWriter:
 
 def _bursts(rows: DataFrame) -> DataFrame:
     """Merge the rows of each gap-long slot of time, which bounds what a restaurant brings to a sort."""
-    return _merged(rows, F.call_function("div", since_epoch(F.col("started_at")), _gap()))
+    return _merged(rows, F.window("started_at", RUN_GAP)["start"])
 
 
 def _join_up(stretches: DataFrame) -> DataFrame:
@@ -71,11 +71,13 @@ def _merged(stretches: DataFrame, group: Column) -> DataFrame:
 
 
 def _months_in_reach(runs: StoredTable, batch: DataFrame) -> list[str]:
-    """The months of a batch, and those in which a stored run began that the batch may touch."""
-    earliest = batch.agg(F.min("started_at") - _gap()).scalar()
-    near = runs.read().where(F.col("ended_at") >= earliest)
-    return runs.parts_of(near.unionByName(batch))
+    """The months within a gap of the batch's rows, and earlier ones whose runs last into those."""
+    started = F.col("started_at")
+    months = runs.parts_of(batch.select(F.explode(F.array(started - _gap(), started + _gap())).alias("started_at")))
+    month_starts = F.lit(months).cast("array<timestamp_ntz>")
+    lasting = runs.read().where(F.exists(month_starts, lambda start: start.between(started, F.col("ended_at"))))
+    return sorted({*months, *runs.parts_of(lasting)})
 
 
 def _gap() -> Column:
-    return F.expr(f"INTERVAL {RUN_GAP_MINUTES} MINUTES")
+    return F.expr(f"INTERVAL {RUN_GAP}")

@@ -17,7 +17,8 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, monitor_folder:
     """A source table as a stream with its declared schema, which the stored one must match.
 
     A table that is a folder is followed where it lies, including files that are added later. A
-    single file could only be taken in at one go, so it is cut into pieces in the monitor's folder.
+    single file counts as finished. It could only be taken in at one go, with no progress saved on
+    the way, so it is first cut into pieces in the monitor's folder.
     """
     rows = read_table(spark, data_dir, table)
     source = table_path(data_dir, table)
