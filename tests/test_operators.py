@@ -136,12 +136,12 @@ def test_spark_can_split_the_hot_partition_of_a_lookup(spark, configure):
     assert "skew=true" in plan_of(totals)
 
 
-def test_the_latest_version_keeps_ties_and_ignores_undated_rows(spark):
-    rows = frame(
-        spark,
-        "key string, at int, amount int",
-        [("a", 1, 5), ("a", 2, 7), ("a", 2, 7), ("a", None, 9), ("b", None, 1), ("c", 1, 3), ("c", 2, None)],
-    )
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("history", [0, 100], ids=["no hot key", "hot key"])
+def test_the_latest_version_keeps_ties_and_ignores_undated_rows(spark, history):
+    versions = [("a", 1, 5), ("a", 2, 7), ("a", 2, 7), ("a", None, 9), ("b", None, 1), ("c", 1, 3), ("c", 2, None)]
+    rows = frame(spark, "key string, at int, amount int", versions + [("a", -n, n) for n in range(history)])
+    assert ("WindowGroupLimit" in plan_of(latest_rows(rows, ["key"], "at"))) == (history == 0)
     assert_rows(latest_rows(rows, ["key"], "at"), [("a", 2, 7), ("a", 2, 7), ("c", 2, None)])
     assert_rows(summarize_latest(rows, ["key"], "at", amount=F.sum("amount")), [("a", 2, 14), ("c", 2, None)])
 

@@ -15,7 +15,7 @@ from tillwatch.sources.schemas import FACT_TABLES
 from tillwatch.sources.stored import StoredTable
 from tillwatch.streaming import queries, sql
 from tillwatch.streaming.monitor import lacks_batch, result_table
-from tillwatch.streaming.tables import FEWEST_BATCHES
+from tillwatch.streaming.tables import BACKLOG_BATCHES
 
 MONITORS = [
     (queries.stream_unusual_forecast_alerts, sql.STREAM_UNUSUAL_FORECAST_ALERTS),
@@ -62,7 +62,7 @@ def test_shuffled_deliveries_with_a_stop_before_and_after_a_commit(
 def test_a_single_file_is_taken_in_over_several_batches_and_only_once(spark, awkward_dir, folder):
     for _ in range(2):
         queries.stream_forecast_drift(spark, awkward_dir, folder)
-    assert [commit.progress for commit in result_table(spark, folder).history()] == list(range(FEWEST_BATCHES))
+    assert [commit.progress for commit in result_table(spark, folder).history()] == list(range(BACKLOG_BATCHES))
 
 
 @pytest.fixture

@@ -98,5 +98,5 @@ def open_days_without_sales(
 
 
 def _with_forecast(site_days: DataFrame, predictions: DataFrame, days: Period) -> DataFrame:
-    forecasts = daily_forecasts(predictions).where(F.col("day").between(*days))
+    forecasts = daily_forecasts(predictions.where(F.col("forecast_date").between(*days)))
     return site_days.join(forecasts, SITE_DAY, "left").withColumnRenamed("day", "forecast_date")

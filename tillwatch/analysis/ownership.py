@@ -7,7 +7,7 @@ from tillwatch.functions.money import or_zero, total, weighted_percent_error
 from tillwatch.functions.nulls import all_present
 from tillwatch.operators.comparison import SITE_DAY, by_day, daily_actuals, forecast_error
 from tillwatch.operators.hierarchy import roll_up
-from tillwatch.operators.versions import latest_rows
+from tillwatch.operators.versions import summarize_latest
 
 
 def company_accuracy(sales: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -16,11 +16,7 @@ def company_accuracy(sales: DataFrame, predictions: DataFrame) -> DataFrame:
     Ownership changes, so each day counts for the owners that its latest forecast recorded.
     """
     owners = F.max_by(F.struct("company", "parent_restaurant"), "id")
-    forecasts = (
-        latest_rows(by_day(predictions), SITE_DAY)
-        .groupBy(*SITE_DAY)
-        .agg(total("total_gross").alias("forecast"), owners.alias("owners"))
-    )
+    forecasts = summarize_latest(by_day(predictions), SITE_DAY, forecast=total("total_gross"), owners=owners)
     scored = (
         forecasts.where(all_present("forecast"))
         .join(daily_actuals(sales), SITE_DAY)

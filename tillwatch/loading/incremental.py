@@ -14,7 +14,7 @@ from tillwatch.functions.dates import month_of
 from tillwatch.functions.money import total
 from tillwatch.functions.nulls import all_present
 from tillwatch.operators.comparison import SALES_DAY
-from tillwatch.operators.versions import FORECAST_KEY, VERSION_KEY, dated_versions, summarize_latest
+from tillwatch.operators.versions import FORECAST_KEY, VERSION_KEY, dated_versions, reduce_to_latest
 from tillwatch.sources.stored import StoredTable
 
 DEFAULT_BATCHES = 3
@@ -79,7 +79,7 @@ def _each_version(predictions: DataFrame) -> DataFrame:
 
 
 def _keep_latest(versions: DataFrame) -> DataFrame:
-    return summarize_latest(
+    return reduce_to_latest(
         versions, FORECAST_KEY, total_gross=total("total_gross"), tied_rows=F.sum("tied_rows")
     )
 

@@ -5,7 +5,6 @@ normal equations leaves one equation per calendar day, which conjugate gradients
 steps. Each step is one pass over the restaurants; only vectors with an entry per day leave Spark.
 """
 
-import json
 from collections.abc import Callable
 
 import numpy as np

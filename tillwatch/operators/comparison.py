@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import TOTAL, total
 from tillwatch.functions.nulls import all_present
-from tillwatch.operators.stacking import stack
 from tillwatch.operators.versions import summarize_latest
 
 SITE_DAY = ["restaurant", "day"]
@@ -39,25 +38,13 @@ def daily_forecasts(predictions: DataFrame) -> DataFrame:
 def side_by_side(sales: DataFrame, forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key found on either side: ``actual``, ``has_sales``, ``forecast`` and ``forecast_at``.
 
-    ``forecast_at`` is the time of the latest version and null without one. The sides meet in one
-    aggregation instead of a join, which saves a shuffle and lets both combine beforehand.
+    ``forecast_at`` is the time of the latest version and null without one. Both sides come out of
+    their aggregation partitioned by the keys, so the join needs no shuffle of its own.
     """
-    sold = sales.select(*keys, "total_net", F.lit(True).alias("is_sale"))
-    versions = (
-        forecasts.where(all_present("created_at"))
-        .groupBy(*keys, "created_at")
-        .agg(total("total_gross").alias("total_gross"), F.lit(False).alias("is_sale"))
-    )
-    return (
-        stack([sold, versions])
-        .groupBy(*keys)
-        .agg(
-            total("total_net").alias("actual"),
-            F.bool_or("is_sale").alias("has_sales"),
-            F.max_by("total_gross", "created_at").alias("forecast"),
-            F.max("created_at").alias("forecast_at"),
-        )
-    )
+    sold = sales.groupBy(*keys).agg(total("total_net").alias("actual"), F.lit(True).alias("has_sales"))
+    latest = summarize_latest(forecasts, keys, forecast=total("total_gross"))
+    both = sold.join(latest.withColumnRenamed("created_at", "forecast_at"), list(keys), "full")
+    return both.withColumn("has_sales", F.col("has_sales").isNotNull())
 
 
 def daily_comparison(sales: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ greatest timestamp. The *first* and *last* version are single rows, with ``id``
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.nulls import all_present, nulls_last
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.skew import find_hot_keys, lookup
 from tillwatch.operators.timeline import Scan, along_timeline
 
 FORECAST_KEY = ["restaurant", "forecast_date"]
@@ -29,8 +29,13 @@ def along_versions(forecasts: DataFrame, **scans: Scan) -> DataFrame:
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], version: str = "created_at") -> DataFrame:
-    """Every row that carries its key's greatest ``version``. Null keys and versions are left out."""
+    """Every row that carries its key's greatest ``version``. Null keys and versions are left out.
+
+    Looking for hot keys, which must not meet in one window, runs a small job right away.
+    """
     rows = rows.where(all_present(*keys, version))
+    if find_hot_keys(rows, keys) is None:
+        return _ranked_first(rows, keys, version)
     newest = rows.groupBy(*keys).agg(F.max(version).alias(version))
     return lookup(rows, newest, [*keys, version], "left_semi")
 
@@ -40,6 +45,20 @@ def summarize_latest(
 ) -> DataFrame:
     """Per key, its greatest ``version`` and the aggregates ``measures`` over the rows that carry it.
 
+    Looking for hot keys, which must not meet in one window, runs a small job right away.
+    """
+    rows = rows.where(all_present(version))
+    if find_hot_keys(rows, keys) is not None:
+        return reduce_to_latest(rows, keys, version, **measures)
+    latest = _ranked_first(rows, keys, version)
+    return latest.groupBy(*keys, version).agg(*(measure.alias(name) for name, measure in measures.items()))
+
+
+def reduce_to_latest(
+    rows: DataFrame, keys: Sequence[str], version: str = "created_at", **measures: Column
+) -> DataFrame:
+    """``summarize_latest`` for keys of any size, without a look at the rows but with a second shuffle.
+
     Both steps combine before they shuffle, so neither a long history nor a flood of tied rows
     gathers in one task.
     """
@@ -72,3 +91,9 @@ def first_and_last(forecasts: DataFrame, keys: Sequence[str] = tuple(FORECAST_KE
             F.max(ranked_amount())["total_gross"].alias("last_total_gross"),
         )
     )
+
+
+def _ranked_first(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The latest rows by one shuffle, before which each task already drops its older versions."""
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(version)))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")

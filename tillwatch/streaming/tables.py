@@ -8,9 +8,11 @@ from tillwatch.sources.files import Files, publishing
 from tillwatch.sources.folder import read_table, table_path
 from tillwatch.sources.schemas import SCHEMAS
 
-# The rows that are there at the start are taken in over at least this many batches.
-FEWEST_BATCHES = 3
+# The rows that are there at the start are taken in over about this many batches, each of which
+# saves its progress. A single file is cut into enough pieces for that.
+BACKLOG_BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
+_PIECES = 2 * BACKLOG_BATCHES
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, monitor_folder: str) -> DataFrame:
@@ -25,7 +27,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, monitor_folder:
     if not Files(spark, source).is_folder(source):
         source = _in_pieces(rows, f"{monitor_folder}/input/{table}")
     file_count = len(spark.read.schema(SCHEMAS[table]).parquet(source).inputFiles())
-    files_per_batch = min(max(1, round(file_count / FEWEST_BATCHES)), MOST_FILES_PER_BATCH)
+    files_per_batch = min(max(1, math.ceil(file_count / BACKLOG_BATCHES)), MOST_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
@@ -33,5 +35,5 @@ def _in_pieces(rows: DataFrame, folder: str) -> str:
     """Cut rows into files once; a resumed monitor must find the same files again."""
     if not Files(rows.sparkSession, folder).exists(folder):
         with publishing(rows.sparkSession, folder) as draft:
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / FEWEST_BATCHES)).parquet(draft)
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _PIECES)).parquet(draft)
     return folder
