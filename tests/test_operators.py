@@ -112,9 +112,9 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
 
 @pytest.mark.usefixtures("at_scale")
 def test_a_join_that_multiplies_rows_is_spread_although_its_inputs_are_small(spark):
-    rows = spark.range(8000, numPartitions=1).selectExpr("id", "id div 7990 AS key")
-    others = spark.range(60, numPartitions=1).selectExpr("id AS other", "id % 3 AS key")
-    joined = many_to_many_join(rows, others, ["key"], "id")
+    rows = spark.range(1500, numPartitions=1).selectExpr("id", "id div 1490 AS key")
+    others = spark.range(3000, numPartitions=1).selectExpr("id AS other", "id % 3 AS key")
+    joined = many_to_many_join(rows, others, ["key"])
     assert same_rows(joined, rows.join(others, "key"))
     assert largest_task_share(joined.withColumn("task", F.spark_partition_id())) < 0.3
 

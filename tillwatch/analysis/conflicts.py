@@ -34,7 +34,7 @@ def conflicting_rules(rules: DataFrame) -> DataFrame:
     other_id = F.col("earlier.id")
     counted_here = (F.col("earlier.first_day") < F.col("first_day")) | (other_id < F.col("id"))
     common_days = F.datediff(F.least("end_date", "earlier.end_date"), "first_day")
-    pairs = many_to_many_join(opposed, applying, [*_CELL, "hours"], row_id="id").where(counted_here)
+    pairs = many_to_many_join(opposed, applying, [*_CELL, "hours"]).where(counted_here)
     return pairs.select(
         F.least("id", other_id).alias("first_id"),
         F.greatest("id", other_id).alias("second_id"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.nulls import all_present
+from tillwatch.operators.stacking import stack
 from tillwatch.session import checkpoint, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.tillwatch.hotKeyRows"
@@ -16,7 +17,7 @@ KEY_ROWS = "_key_rows"
 KEY_PARTS = "_key_parts"
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_ROWS_PER_MULTIPLYING_PART = 200
+_TILE_SIDE = 200
 _SALT = "_salt"
 
 
@@ -86,16 +87,26 @@ def salted_join(
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def many_to_many_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """An inner join that may return far more rows than it reads, which Spark cannot see coming.
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of distinct rows that may return far more than it reads, which Spark cannot foresee.
 
-    Each key's ``rows`` are dealt into small parts by ``row_id``, and its ``others`` are copied to every
-    part. The copies are a small fraction of the result, and the result is spread over all tasks.
+    The pairs of each key are cut into tiles that are spread over all tasks. A row is copied to every
+    tile of its strip; the copies are a small fraction of the result.
     """
-    parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_MULTIPLYING_PART).alias(KEY_PARTS))
-    dealt = lookup(rows, parts, keys).select(*rows.columns, F.pmod(F.xxhash64(row_id), KEY_PARTS).alias(_SALT))
-    copied = lookup(others, parts, keys).select(
-        *others.columns, F.explode(F.sequence(F.lit(0), F.col(KEY_PARTS) - 1)).alias(_SALT)
+    sides = {"_left_strip": left, "_right_strip": right}
+    strip_counts = (
+        stack(rows.select(*keys, F.lit(True).alias(strip)) for strip, rows in sides.items())
+        .groupBy(*keys)
+        .agg(*(F.ceil(F.count(strip) / _TILE_SIDE).alias(strip) for strip in sides))
+        .where(F.least(*sides) > 0)
     )
-    left, right = (side.repartition(shuffle_partitions(rows.sparkSession), *keys, _SALT) for side in (dealt, copied))
-    return left.join(right, [*keys, _SALT]).drop(_SALT)
+
+    def tiled(own: str, other: str) -> DataFrame:
+        return (
+            lookup(sides[own], strip_counts, keys)
+            .withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(shuffle_partitions(left.sparkSession), *keys, *sides)
+        )
+
+    return tiled(*sides).join(tiled(*reversed(sides)), [*keys, *sides]).drop(*sides)

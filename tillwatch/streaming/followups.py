@@ -1,25 +1,30 @@
 """Warnings for manual forecasts that the model contradicts soon afterwards.
 
-A join of two streams without a watermark would hold every row in the state store, and all rows of a
-busy restaurant day in one task. Here the rows wait in a Parquet table, and each batch is an ordinary
-join with the months it touches, which can be salted.
+A join of two streams without a watermark would hold every row in the state store, and pair all rows
+of a busy restaurant day in one task. Here the rows wait in a Parquet table. A version is first held
+against *bundles* of entries of similar time and amount, and meets only the entries of the bundles
+that it may contradict, so the work follows the number of warnings.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions.alerts import ALERT_THRESHOLD_PCT
-from tillwatch.functions.dates import month_of
+from tillwatch.functions.dates import month_of, start_of_hour
 from tillwatch.functions.nulls import all_present
-from tillwatch.operators.skew import salted_join
+from tillwatch.operators.skew import lookup, many_to_many_join
 from tillwatch.operators.stacking import stack
 from tillwatch.operators.versions import FORECAST_KEY, VERSION_KEY
 from tillwatch.sources.stored import StoredTable
 from tillwatch.streaming.monitor import for_each_batch, lacks_batch, result_table
 
+FOLLOW_UP_TIME = "24 hours"
+
 # What an entry asks of a version beside its key: at most two values per day, so safe to broadcast.
 _SOUGHT = ["written_on", "version_is_new"]
+_BUNDLE = [*FORECAST_KEY, *_SOUGHT, "entry_hour", "amount_band"]
+_BANDS_PER_DOUBLING = 4
 
 
 def follow_overrides(
@@ -28,15 +33,19 @@ def follow_overrides(
     """Append each pair of an entry and a version of the next 24 hours over ``threshold`` percent away."""
 
     def warn(batch: DataFrame, batch_no: int) -> None:
-        month = month_of("forecast_date")
-        seen = StoredTable(batch.sparkSession, f"{folder}/seen", month)
+        seen = StoredTable(batch.sparkSession, f"{folder}/seen", month_of("forecast_date"))
         if lacks_batch(seen, batch_no):
             seen.append(batch.withColumn("batch_no", F.lit(batch_no).cast("long")), batch_no)
 
-        warnings = result_table(batch.sparkSession, folder, month)
+        warnings = result_table(batch.sparkSession, folder, month_of("forecast_date"))
         if lacks_batch(warnings, batch_no):
             rows = seen.read(seen.parts_of(batch)).withColumn("is_new", F.col("batch_no") == batch_no)
-            warnings.append(_new_contradictions(rows, threshold), batch_no)
+            entries = _searching_entries(rows.where("by_hand"), threshold)
+            suspects = _suspects(rows.where(~F.col("by_hand")), entries).persist()
+            try:
+                warnings.append(_warnings(entries, suspects), batch_no)
+            finally:
+                suspects.unpersist()
 
     forecasts = stack(
         rows.select("id", *VERSION_KEY, "total_gross", F.lit(by_hand).alias("by_hand"))
@@ -45,36 +54,66 @@ def follow_overrides(
     return for_each_batch(forecasts.where(all_present(*VERSION_KEY, "total_gross")), folder, warn)
 
 
-def _new_contradictions(rows: DataFrame, threshold: int) -> DataFrame:
-    """The contradicting pairs of which at least one row is new.
+def _searching_entries(entries: DataFrame, threshold: int) -> DataFrame:
+    """Each entry once per kind of version it looks for, with the times and amounts that it tolerates.
 
-    An entry meets only the versions written on its own date or the next, and an old entry only the
-    new ones among them, so no pair is looked at in two batches.
+    It looks at versions of its own date and the next. An old entry looks only at new versions, so no
+    pair comes up in two batches.
     """
-    written_on = F.col("created_at").cast("date")
-    versions = rows.where(~F.col("by_hand")).select(
+    entered_at, amount = F.col("created_at"), F.col("total_gross")
+    entered_on, leeway = entered_at.cast("date"), F.abs(amount) * threshold / 100
+    return (
+        entries.withColumn("written_on", F.explode(F.array(entered_on, F.date_add(entered_on, 1))))
+        .withColumn("version_is_new", F.explode(F.lit([True, False])))
+        .where(F.col("is_new") | F.col("version_is_new"))
+        .withColumns(
+            {
+                "entry_hour": start_of_hour(entered_at),
+                "amount_band": F.floor(F.signum(amount) * F.log2(F.abs(amount) + 1) * _BANDS_PER_DOUBLING),
+                "after": entered_at,
+                "until": entered_at + F.expr(f"INTERVAL {FOLLOW_UP_TIME}"),
+                "lowest": amount - leeway,
+                "highest": amount + leeway,
+            }
+        )
+    )
+
+
+def _suspects(versions: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each version once per bundle in which it may contradict an entry."""
+    bundles = entries.groupBy(*_BUNDLE).agg(
+        F.min("after").alias("after"),
+        F.max("until").alias("until"),
+        F.max("lowest").alias("lowest"),
+        F.min("highest").alias("highest"),
+    )
+    offered = versions.select(
         *FORECAST_KEY,
-        written_on.alias("written_on"),
+        F.col("created_at").cast("date").alias("written_on"),
         F.col("is_new").alias("version_is_new"),
         F.col("id").alias("prediction_id"),
         F.col("total_gross").alias("model_gross"),
         F.col("created_at").alias("model_created_at"),
-    )
-    entries = (
-        rows.where("by_hand")
-        .withColumn("written_on", F.explode(F.array(written_on, F.date_add(written_on, 1))))
-        .withColumn("version_is_new", F.explode(F.lit([True, False])))
-        .where(F.col("is_new") | F.col("version_is_new"))
-        .withColumnsRenamed({"id": "override_id", "total_gross": "user_gross", "created_at": "entered_at"})
-    )
-    sought = F.broadcast(entries.select(*_SOUGHT).distinct())
-    entered_at, user_gross = F.col("entered_at"), F.col("user_gross")
-    return (
-        salted_join(versions.join(sought, _SOUGHT), entries, [*FORECAST_KEY, *_SOUGHT], row_id="prediction_id")
-        .where(F.col("model_created_at") > entered_at)
-        .where(F.col("model_created_at") <= entered_at + F.expr("INTERVAL 24 HOURS"))
-        .where(F.abs(F.col("model_gross") - user_gross) * 100 > F.abs(user_gross) * threshold)
-        .select(
-            "override_id", "prediction_id", *FORECAST_KEY, user_gross, "model_gross", entered_at, "model_created_at"
-        )
-    )
+    ).join(F.broadcast(entries.select(*_SOUGHT).distinct()), _SOUGHT)
+    suspects = lookup(offered, bundles, [*FORECAST_KEY, *_SOUGHT]).where(_contradicts())
+    return suspects.select(*_BUNDLE, "prediction_id", "model_gross", "model_created_at")
+
+
+def _warnings(entries: DataFrame, suspects: DataFrame) -> DataFrame:
+    pairs = many_to_many_join(entries, suspects, _BUNDLE).where(_contradicts())
+    return pairs.select(
+        F.col("id").alias("override_id"),
+        "prediction_id",
+        *FORECAST_KEY,
+        F.col("total_gross").alias("user_gross"),
+        "model_gross",
+        F.col("created_at").alias("entered_at"),
+        "model_created_at",
+    ).hint("rebalance")
+
+
+def _contradicts() -> Column:
+    """Whether a version is in time for an entry, or a bundle, and outside the amounts it tolerates."""
+    written_at = F.col("model_created_at")
+    in_time = (written_at > F.col("after")) & (written_at <= F.col("until"))
+    return in_time & ~F.col("model_gross").between(F.col("lowest"), F.col("highest"))
