@@ -15,6 +15,7 @@ from tillwatch.sources.csv_files import read_csv, write_csv
 from tillwatch.sources.files import Files, publishing
 from tillwatch.sources.schemas import SchemaError, conform
 from tillwatch.sources.stored import StoredTable
+from tillwatch.sources.text_dumps import read_dumps
 
 
 @pytest.fixture
@@ -105,6 +106,15 @@ def test_a_publication_appears_whole_or_not_at_all(spark, folder):
     assert files.read_text(f"{target}/third") == "3 ø"
 
 
+def test_dump_lines_are_numbered_in_order_across_files_and_their_blocks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 100, "spark.sql.files.openCostInBytes": 1})
+    files = {"dump-1.tsv": [f"line\t{n} ø" for n in range(120)], "dump-2.tsv": ["first", "", "last"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
+    in_order = [(name, line) for name, lines in files.items() for line in lines]
+    assert_rows(read_dumps(spark, str(tmp_path)), [(number, *line) for number, line in enumerate(in_order, start=1)])
+
+
 def test_any_text_survives_csv(spark, folder):
     pieces = ["", "a", ",", '"', "\\", "\n", "\r", " ", "\t", "#", "\0", "\ufeff", "\u2028", "\U0001f642"]
     texts = [None, "x" * 100_000, "null", *map("".join, itertools.product(pieces, repeat=3))]

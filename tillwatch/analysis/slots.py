@@ -68,7 +68,8 @@ def _scored_cells(sales: DataFrame, forecasts: DataFrame, slot: str, apart: Sequ
     """Sales and forecast per slot of the restaurant days that have both; a missing side is zero.
 
     Slot forecasts are kept for a few weeks only, so sales are first cut down to the dates that
-    occur in them. That list is bounded by the calendar and can be broadcast.
+    occur in them. That list is bounded by the calendar and can be broadcast. The windows here and
+    in the callers see totals only, one per hour or per category on a restaurant's menu.
     """
     forecasts = by_day(forecasts).where(all_present(slot))
     forecast_dates = F.broadcast(forecasts.select("day").distinct())

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 def all_present(*columns: str) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, it reaches the file scan."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+    return reduce(operator.and_, map(F.isnotnull, columns))
 
 
 def nulls_last(column: str) -> list[Column]:
     """Fields for a struct that sorts by ``column`` ascending with missing values at the end."""
-    return [F.col(column).isNull().alias(f"{column}_missing"), F.col(column)]
+    return [F.isnull(column).alias(f"{column}_missing"), F.col(column)]
