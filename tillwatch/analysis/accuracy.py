@@ -43,9 +43,7 @@ def worst_misses(scored: DataFrame, places: int = 10) -> DataFrame:
     """
     errors = scored.withColumn("abs_error", F.abs("error"))
     largest_first = Window.partitionBy("day").orderBy(F.desc("abs_error"), "restaurant")
-    worst = errors.withColumn("miss_rank", F.row_number().over(largest_first)).where(
-        F.col("miss_rank") <= places
-    )
+    worst = errors.withColumn("miss_rank", F.row_number().over(largest_first)).where(F.col("miss_rank") <= places)
     day_totals = errors.groupBy("day").agg(F.sum("abs_error").alias("day_error"))
     return lookup(worst, day_totals, ["day"]).select(
         F.col("day").alias("gastronomic_day"),

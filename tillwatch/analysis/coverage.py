@@ -56,6 +56,4 @@ def watched_name_coverage(
     facts = ["sales_rows", "forecast_rows"]
     alike = spellings.groupBy("folded").agg(*(F.sum(name).alias(f"alike_{name}") for name in facts))
     near = [(F.col(f"alike_{name}") - F.col(name)).alias(f"near_{name}") for name in facts]
-    return lookup(spellings.where(all_present("ord")), alike, ["folded"]).select(
-        "restaurant", "ord", *sources, *near
-    )
+    return lookup(spellings.where(all_present("ord")), alike, ["folded"]).select("restaurant", "ord", *sources, *near)

@@ -14,9 +14,7 @@ from tillwatch.timetable import Period
 _DAY_HOURS = 24
 
 
-def calendar_mismatches(
-    predictions: DataFrame, rules: DataFrame, restaurants: DataFrame, days: Period
-) -> DataFrame:
+def calendar_mismatches(predictions: DataFrame, rules: DataFrame, restaurants: DataFrame, days: Period) -> DataFrame:
     """Days without hours, open days without a forecast, and closed days with one."""
     expects_sales = F.coalesce(F.col("forecast") > 0, F.lit(False))
     issue = (
@@ -45,9 +43,7 @@ def change_impact(
         for side, rules in (("old", baseline), ("new", live))
     )
     changed = old.join(new, SITE_DAY, "full").where(~F.col("old").eqNullSafe(F.col("new")))
-    hours = [
-        F.col(side)[end].alias(f"{side}_{end}") for side in ("old", "new") for end in ("start_hour", "end_hour")
-    ]
+    hours = [F.col(side)[end].alias(f"{side}_{end}") for side in ("old", "new") for end in ("start_hour", "end_hour")]
     return _with_forecast(changed, predictions, days).select("restaurant", "forecast_date", *hours, "forecast")
 
 
@@ -79,9 +75,7 @@ def sales_outside_hours(sales: DataFrame, rules: DataFrame, restaurants: DataFra
     )
 
 
-def open_days_without_sales(
-    sales: DataFrame, rules: DataFrame, restaurants: DataFrame, days: Period
-) -> DataFrame:
+def open_days_without_sales(sales: DataFrame, rules: DataFrame, restaurants: DataFrame, days: Period) -> DataFrame:
     """The days on which a restaurant was open and sent nothing, between its nearest sales days."""
     open_days = hours_during(rules, restaurants, days).where(is_open()).select(*SITE_DAY)
     sales_days = by_day(sales).select(*SITE_DAY).distinct().withColumn("sales_day", F.col("day"))

@@ -127,17 +127,13 @@ def opening_hours_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.conflicting_rules(read_table(spark, data_dir, "opening_hours"))
 
 
-def forecast_calendar_mismatches(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def forecast_calendar_mismatches(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Days of the next two weeks on which the forecast and the opening hours contradict each other."""
     tables = read_each(spark, data_dir, "predictions", "opening_hours", "restaurants")
     return hours.calendar_mismatches(*tables, days_after(run_date))
 
 
-def hours_change_forecast_impact(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def hours_change_forecast_impact(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Days of the next two weeks whose opening hours have changed, with the forecast at stake."""
     tables = read_each(spark, data_dir, "predictions", "opening_hours", "opening_hours_baseline", "restaurants")
     return hours.change_impact(*tables, days_after(run_date))

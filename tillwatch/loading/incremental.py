@@ -79,9 +79,7 @@ def _each_version(predictions: DataFrame) -> DataFrame:
 
 
 def _keep_latest(versions: DataFrame) -> DataFrame:
-    return reduce_to_latest(
-        versions, FORECAST_KEY, total_gross=total("total_gross"), tied_rows=F.sum("tied_rows")
-    )
+    return reduce_to_latest(versions, FORECAST_KEY, total_gross=total("total_gross"), tied_rows=F.sum("tied_rows"))
 
 
 def _each_line(sales: DataFrame) -> DataFrame:

@@ -16,9 +16,7 @@ _LEVEL, _INDEX = BLOCK
 def blocks_covering(rows: DataFrame, low: Column, high: Column) -> DataFrame:
     """Repeat each row for the blocks that make up ``low`` to ``high``, inclusive and not empty."""
     first, end = -_block_of(-low), _block_of(high + 1)
-    lone_blocks = F.array(
-        F.when(first.bitwiseAND(1) == 1, first), F.when(end.bitwiseAND(1) == 1, end - 1)
-    )
+    lone_blocks = F.array(F.when(first.bitwiseAND(1) == 1, first), F.when(end.bitwiseAND(1) == 1, end - 1))
     return (
         _each_level(rows, high - low + 1)
         .where(first < end)

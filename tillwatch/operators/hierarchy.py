@@ -72,9 +72,7 @@ def _follow_chains(nodes: DataFrame) -> DataFrame:
 
 
 def _double_stride(chains: DataFrame, carried: list[str]) -> DataFrame:
-    onward = chains.select(
-        F.col("node").alias("ahead"), F.struct("ahead", "top", "steps", "least").alias("onward")
-    )
+    onward = chains.select(F.col("node").alias("ahead"), F.struct("ahead", "top", "steps", "least").alias("onward"))
     arrivals = chains.groupBy(F.col("ahead").alias("node")).agg(
         F.sum("nodes_below").alias("more_nodes"), total("amount_below").alias("more_amount")
     )

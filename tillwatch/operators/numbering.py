@@ -23,9 +23,7 @@ def sort_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.hint("rebalance").orderBy(*order)
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, section: str | None = None
-) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, section: str | None = None) -> DataFrame:
     """Sort rows and put their number, from 1, in a new first column.
 
     ``section`` names a column of small non-negative integers; numbering starts again for each.

@@ -1,6 +1,5 @@
 """Finding keys that are too large for one task, and joins that spread such keys out."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,11 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 KEY_ROWS = "_key_rows"
 KEY_PARTS = "_key_parts"
 
+_SALT = "_salt"
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+
+# A tile of a many-to-many join pairs about this many rows of each side.
 _TILE_SIDE = 200
-_SALT = "_salt"
 
 
 def most_parts(spark: SparkSession) -> int:
@@ -38,13 +39,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / fewest_rows)
     sample = rows.select(*keys).sample(fraction, seed=0)
     sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias(KEY_ROWS))
-    large = sizes.where(F.col(KEY_ROWS) >= fewest_rows)
-    if large.isEmpty():
+    largest, all_rows = sizes.agg(F.max(KEY_ROWS), F.sum(KEY_ROWS)).first()
+    if largest is None:
+        return None
+    rows_per_part = all_rows / most_parts(spark)
+    hot_rows = max(fewest_rows, rows_per_part)
+    if largest < hot_rows:
         return None
-    rows_per_part = math.ceil(sample.count() / fraction / most_parts(spark))
-    largest = large.where(F.col(KEY_ROWS) > rows_per_part).orderBy(F.desc(KEY_ROWS)).limit(most_parts(spark))
-    hot = checkpoint(largest.withColumn(KEY_PARTS, F.ceil(F.col(KEY_ROWS) / rows_per_part)))
-    return None if hot.isEmpty() else hot
+    hot = sizes.where(F.col(KEY_ROWS) >= hot_rows)
+    return checkpoint(hot.withColumn(KEY_PARTS, F.ceil(F.col(KEY_ROWS) / rows_per_part)))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -64,10 +67,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return join_null_safe(rows, table.where(all_present(*keys)), keys, how)
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
-) -> DataFrame:
-    """Like ``lookup``, for a table that grows with the rows and is not expected to be broadcast.
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+    """Like ``lookup``, where each row costs so much afterwards that its size in bytes is no guide.
 
     The rows of a hot key are dealt into parts by ``row_id``, and only that key's rows of the table
     are copied to each part. Looking for hot keys runs a small job right away.

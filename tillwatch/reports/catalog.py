@@ -83,25 +83,19 @@ MONTH_ERROR = Report(
 UNUSUAL = Report(
     name="unusual_forecast_alerts",
     tables=("predictions", "watch_list"),
-    rows=lambda tables, run_date: unusual_forecasts(
-        tables["predictions"], tables["watch_list"], run_date
-    ),
+    rows=lambda tables, run_date: unusual_forecasts(tables["predictions"], tables["watch_list"], run_date),
     empty_note=_NOTHING_UNUSUAL,
 )
 TRAILING = Report(
     name="trailing_sales_vs_forecast",
     tables=("sales_data", "predictions", "watch_list"),
-    rows=lambda tables, _: trailing_comparison(
-        tables["sales_data"], tables["predictions"], tables["watch_list"]
-    ),
+    rows=lambda tables, _: trailing_comparison(tables["sales_data"], tables["predictions"], tables["watch_list"]),
     numbered=True,
 )
 DRIFT = Report(
     name="forecast_drift_report",
     tables=("predictions", "watch_list"),
-    rows=lambda tables, run_date: drift_report(
-        tables["predictions"], tables["watch_list"], days_after(run_date)
-    ),
+    rows=lambda tables, run_date: drift_report(tables["predictions"], tables["watch_list"], days_after(run_date)),
     numbered=True,
 )
 

@@ -36,9 +36,7 @@ def month_to_date_error(spark: SparkSession, data_dir: str, run_date: date = DEF
     return _run(catalog.MONTH_ERROR, spark, data_dir, run_date)
 
 
-def unusual_forecast_alerts(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def unusual_forecast_alerts(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Versions written on the run date that claim a change of more than 50 percent."""
     return _run(catalog.UNUSUAL, spark, data_dir, run_date)
 
@@ -79,9 +77,7 @@ def watched_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return only_watched(daily_actuals(sales), watch_list)
 
 
-def month_to_date_daily_errors(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def month_to_date_daily_errors(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The pairs of day sales and latest forecast behind the month-to-date error, for all restaurants."""
     sales, predictions = read_each(spark, data_dir, "sales_data", "predictions")
     return month_error.daily_errors(sales, predictions, month_to_date(run_date))

@@ -58,9 +58,7 @@ def _schema(**columns: T.DataType) -> T.StructType:
 
 
 def _slot_forecast(**slot: T.DataType) -> T.StructType:
-    return _schema(
-        id=_ID, forecast_date=_DATE, restaurant=_TEXT, **slot, total_gross=_MONEY, created_at=_TIME
-    )
+    return _schema(id=_ID, forecast_date=_DATE, restaurant=_TEXT, **slot, total_gross=_MONEY, created_at=_TIME)
 
 
 _OPENING_HOURS = _schema(

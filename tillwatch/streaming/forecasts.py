@@ -98,9 +98,7 @@ def _drift(rows: DataFrame) -> DataFrame:
             F.min("first_version").alias("first_version"),
             F.max("last_version").alias("last_version"),
         )
-        .withColumns(
-            {"first_total_gross": first, "last_total_gross": last, "drift_pct": percent(last - first, first)}
-        )
+        .withColumns({"first_total_gross": first, "last_total_gross": last, "drift_pct": percent(last - first, first)})
     )
 
 
