@@ -5,8 +5,9 @@ any language. So reasons are found as phrases, without a word list:
 
 1. Neighbouring words stick together if they mostly occur together. That cuts a comment into phrases.
 2. A phrase recurs if several comments hold it.
-3. Greetings and sign-offs recur too, but only ever beside a reason. A comment's topic is therefore
-   the one of its recurring phrases that elsewhere needs the least company.
+3. Greetings and sign-offs recur too, but only ever beside a reason. So each comment shares one vote
+   among its phrases, and a phrase weighs the mean share that it gets. When the votes are shared again
+   by those weights, the weight drains from phrases that need company. The heaviest phrase is the topic.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -21,6 +22,7 @@ FEWEST_COMMENTS = 3
 # Two words stick if they stand together in at least this share of the rarer one's occurrences.
 STICKINESS = 0.75
 
+_VOTES = 4
 _MARKUP = r"</?[A-Za-z][^<>]*>"
 _WORD = r"\p{L}[\p{L}\p{M}]*"
 
@@ -80,13 +82,16 @@ def _sticky_pairs(tokens: DataFrame) -> DataFrame:
 
 
 def _main_phrases(phrases: DataFrame) -> DataFrame:
-    """Per wording, the recurring phrase that makes up the greatest part of its comments on average."""
-    own_part = F.col("comments") / F.count("*").over(Window.partitionBy("wording"))
-    parts = materialize(phrases.withColumn("part", own_part), "phrases")
-    recurring = (
-        parts.groupBy("phrase")
-        .agg(F.sum("comments").alias("uses"), F.round(F.sum("part") / F.sum("comments"), 9).alias("weight"))
-        .where(F.col("uses") >= FEWEST_COMMENTS)
-    )
-    strongest = F.max(F.struct("weight", "uses", "phrase"))["phrase"]
-    return lookup(parts, recurring, ["phrase"]).groupBy("wording").agg(strongest.alias("topic"))
+    """Per wording, the recurring phrase that weighs most after a few votes."""
+    phrases = materialize(phrases, "phrases")
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("wording"))
+    weighed = phrases.withColumn("weight", F.lit(1.0))
+    for _ in range(_VOTES):
+        weights = (
+            weighed.withColumn("votes", F.col("comments") * share)
+            .groupBy("phrase")
+            .agg(F.sum("comments").alias("uses"), (F.sum("votes") / F.sum("comments")).alias("weight"))
+        )
+        weighed = lookup(phrases, weights, ["phrase"])
+    heaviest = F.max(F.struct(F.round("weight", 9), "uses", "phrase"))["phrase"]
+    return weighed.where(F.col("uses") >= FEWEST_COMMENTS).groupBy("wording").agg(heaviest.alias("topic"))
