@@ -1,7 +1,6 @@
 """The models that SQL cannot state: against brute force, or by their accuracy on held-out days."""
 
 import itertools
-from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
@@ -231,8 +230,10 @@ def test_topics_account_for_every_comment_with_a_word(spark, data_dir):
     assert all(word in row.example.lower() for row in rows for word in (row.topic or "").split())
 
 
-def test_realistic_comments_each_hold_exactly_one_of_the_topics(spark, sample_dir):
-    found = dict(queries.override_comment_topics(spark, sample_dir).select("topic", "comment_count").collect())
-    comments = fetch(sample_dir, r"FROM user_predictions WHERE regexp_matches(comment_text, '\pL')").comment_text
-    held = Counter(tuple(topic for topic in found if topic in comment.lower()) for comment in comments)
-    assert held == {(topic,): count for topic, count in found.items()}
+def test_realistic_comments_hold_their_own_topic_and_only_pasted_threads_hold_others(spark, sample_dir):
+    entries = topics.with_topic(read_table(spark, sample_dir, "user_predictions")).collect()
+    found = {entry.topic for entry in entries}
+    for entry in entries:
+        held = {topic for topic in found if topic in entry.comment_text.lower()}
+        assert entry.topic in held
+        assert len(held) == 1 or "\n> " in entry.comment_text
