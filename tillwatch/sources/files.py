@@ -22,6 +22,10 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, as it means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def is_folder(self, path: str) -> bool:
         """Whether there is a folder at ``path``."""
         return self._system.isDirectory(self._path(path))
@@ -38,10 +42,14 @@ class Files:
             return stream.readAllBytes().decode()
 
     def create_text(self, path: str, text: str) -> None:
+        """Write a small new UTF-8 file, which appears whole or not at all."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Write a small new file, which appears whole or not at all."""
         draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
         with closing(self._system.create(self._path(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
