@@ -67,13 +67,18 @@ class _WordEncoder:
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
         self._separator_ids = self._ids(_SEPARATOR)
-        self._by_word = len(self._separator_ids) == 1
+
+        # Added tokens are taken out first, so the white space before one is not encoded as that before a word.
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._starts_word = _STARTS_VISIBLE & ~np.isin(range(256), [token.content.encode()[0] for token in added])
+        spans_words = any(token.rstrip or token.content.split() != [token.content] for token in added)
+        self._by_word = len(self._separator_ids) == 1 and not spans_words
         self._by_word &= np.array_equal(self.encode(pa.array([_PROBE]))[0], self._ids(_PROBE.encode()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the offsets of each text's ids."""
         data, offsets = byte_view(texts)
-        cuts = _word_bounds(data, offsets) if self._by_word else offsets
+        cuts = _word_bounds(data, offsets, self._starts_word) if self._by_word else offsets
         words = binary_array(data, cuts).dictionary_encode()
         encoded = pa.array(self._look_up(words.dictionary), pa.large_binary())
         ids, word_offsets = byte_view(encoded.take(words.indices))
@@ -86,7 +91,7 @@ class _WordEncoder:
         words = distinct.to_numpy(zero_copy_only=False)
         found = np.fromiter(map(self._known.get, words), object, len(words))
         is_new = np.equal(found, None)
-        can_follow = _starts_at_bound(distinct) & self._by_word
+        can_follow = _starts_at_bound(distinct, self._starts_word) & self._by_word
         found[is_new & can_follow] = np.fromiter(self._encode_together(words[is_new & can_follow]), object)
         found[is_new & ~can_follow] = np.fromiter(self._encode_apart(words[is_new & ~can_follow]), object)
         self._known.update(zip(words[is_new], found[is_new], strict=True))
@@ -117,20 +122,20 @@ def _encoder(tokenizer_file: str) -> _WordEncoder:
     return _WordEncoder(tokenizer_file)
 
 
-def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and every space or line break that a visible character of its text follows."""
+def _word_bounds(data: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
+    """The bounds of the texts, and every space or line break that a word of its own text follows."""
     blanks = np.flatnonzero(_is_blank(data[:-1]))
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[offsets] = True
-    is_bound[blanks[_STARTS_VISIBLE[data[blanks + 1]] & ~is_bound[blanks + 1]]] = True
+    is_bound[blanks[starts_word[data[blanks + 1]] & ~is_bound[blanks + 1]]] = True
     return np.flatnonzero(is_bound)
 
 
-def _starts_at_bound(words: pa.Array) -> np.ndarray:
+def _starts_at_bound(words: pa.Array, starts_word: np.ndarray) -> np.ndarray:
     """Whether each word would be cut off from any text before it. A text's first word need not be."""
     data, offsets = byte_view(words)
     first, second = (np.append(data, [0, 0])[offsets[:-1] + skip] for skip in range(2))
-    return _is_blank(first) & _STARTS_VISIBLE[second] & (np.diff(offsets) > 1)
+    return _is_blank(first) & starts_word[second] & (np.diff(offsets) > 1)
 
 
 def _is_blank(data: np.ndarray) -> np.ndarray:
