@@ -35,8 +35,9 @@ def unite(nodes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def label_groups(nodes: DataFrame, links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Add to ``nodes`` (a unique long ``node``, ``first_id``) the smallest ``first_id`` in reach, as ``component_id``.
+    """Add to ``nodes`` (a unique long ``node``, ``first_id``) their group's ``component`` and ``component_id``.
 
+    The former is one of the group's nodes and the latter its smallest ``first_id``.
     Both tables are read more than once and should be stored. ``links`` has ``node`` and ``other``; a task
     holds about ``links_per_task`` of them in memory at a time.
     """
@@ -52,8 +53,9 @@ def label_groups(nodes: DataFrame, links: DataFrame, links_per_task: int = LINKS
     component = F.coalesce("component", "root").alias("component")
     members = materialize(lookup(linked, merged, ["root"], "left").select("node", "first_id", component), "members")
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = lookup(members, names, ["component"]).select("node", "component_id")
-    return nodes.join(named, "node", "left").withColumn("component_id", F.coalesce("component_id", "first_id"))
+    named = lookup(members, names, ["component"]).drop("first_id")
+    alone = {"component": F.coalesce("component", "node"), "component_id": F.coalesce("component_id", "first_id")}
+    return nodes.join(named, "node", "left").withColumns(alone)
 
 
 def _contract(batches: Batches, links_per_task: int) -> Iterator[Columns]:

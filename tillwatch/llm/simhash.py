@@ -43,20 +43,21 @@ def simhash_groups(
     max_distance: int = MAX_DISTANCE,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Per row: ``doc_id``, its ``document`` key, ``fingerprint`` (a long) and ``component_id``.
+    """Per row: ``doc_id``, its ``document`` key, ``fingerprint`` (a long), ``component`` and ``component_id``.
 
-    Fingerprints link if they differ in at most ``max_distance`` bits, and a component is named after its
-    smallest id. Null and blank texts have fingerprint zero and link like any other. Rows with repeated
-    or null ids are all returned; ``component_id`` is null only if no member has an id. Other columns
-    are ignored, and no rows give no rows. ``block_size`` bounds the memory of a task, not the result.
+    Fingerprints link if they differ in at most ``max_distance`` bits. ``component`` is one fingerprint of
+    the row's group and ``component_id`` the group's smallest id, null only if no member has one. Null and
+    blank texts have fingerprint zero and link like any other. Rows with repeated or null ids are all
+    returned. Other columns are ignored, and no rows give no rows. ``block_size`` bounds the memory of a
+    task, not the result.
     """
     if shingle_words < 1 or not 0 <= max_distance < _BITS:
         raise ValueError(f"A shingle needs a word, and the distance must be from 0 to {_BITS - 1}")
     prints = materialize(documents.select(document_key(), fingerprint(shingle_words).alias("node")), "fingerprints")
     distinct = materialize(prints.groupBy("node").agg(F.min("document.doc_id").alias("first_id")), "distinct")
-    links = materialize(_links(distinct, max_distance, block_size), "links")
+    links = materialize(fingerprint_links(distinct, max_distance, block_size), "links")
     return lookup(prints, label_groups(distinct, links), ["node"]).select(
-        "document.doc_id", "document", F.col("node").alias("fingerprint"), "component_id"
+        "document.doc_id", "document", F.col("node").alias("fingerprint"), "component", "component_id"
     )
 
 
@@ -65,12 +66,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns unchanged, of every group of ``simhash_groups``: that with the smallest id.
 
-    Of rows that share that id, one stays. Groups without any id keep a row per fingerprint.
+    Exactly one stays also if that id is repeated, or if no member has an id.
     """
     groups = simhash_groups(documents, shingle_words, max_distance)
-    nameless = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
     leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    chosen = leaders.groupBy("component_id", nameless).agg(F.min("document").alias("document"))
+    chosen = leaders.groupBy("component").agg(F.min("document").alias("document"))
     copy_no = F.row_number().over(Window.partitionBy("document").orderBy("document"))
     once = keyed_rows(documents).withColumn("copy_no", copy_no).where(F.col("copy_no") == 1)
     return once.join(chosen, "document", "left_semi").select("row.*")
@@ -110,7 +110,7 @@ def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
         yield iter([b" ".join(words)])
 
 
-def _links(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+def fingerprint_links(fingerprints: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Enough verified links (``node``, ``other``) between distinct fingerprints to connect all that link."""
     segments = fingerprints.select("node", F.inline(_segments(F.col("node"), max_distance // 2 + 1)))
     sizes = segments.groupBy("mask", "value").agg(F.count("*").alias("members"))
