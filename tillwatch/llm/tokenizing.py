@@ -72,8 +72,7 @@ class _WordEncoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._starts_word = _STARTS_VISIBLE & ~np.isin(range(256), [token.content.encode()[0] for token in added])
         spans_words = any(token.rstrip or token.content.split() != [token.content] for token in added)
-        self._by_word = len(self._separator_ids) == 1 and not spans_words
-        self._by_word &= np.array_equal(self.encode(pa.array([_PROBE]))[0], self._ids(_PROBE.encode()))
+        self._by_word = len(self._separator_ids) == 1 and not spans_words and self._passes_probe()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the offsets of each text's ids."""
@@ -84,6 +83,12 @@ class _WordEncoder:
         ids, word_offsets = byte_view(encoded.take(words.indices))
         return ids.view(TOKEN), word_offsets[np.searchsorted(cuts, offsets)] // TOKEN.itemsize
 
+    def _passes_probe(self) -> bool:
+        data, offsets = byte_view(pa.array([_PROBE]))
+        words = binary_array(data, _word_bounds(data, offsets, self._starts_word)).to_numpy(zero_copy_only=False)
+        whole = self._ids(_PROBE.encode()).tobytes()
+        return b"".join(self._encode_apart(words)) == b"".join(self._encode_together(words)) == whole
+
     def _look_up(self, distinct: pa.Array) -> np.ndarray:
         """The ids of each word as bytes."""
         if self._known_bytes > _REMEMBERED_BYTES:
