@@ -45,22 +45,8 @@ def summarize_latest(
 ) -> DataFrame:
     """Per key, its greatest ``version`` and the aggregates ``measures`` over the rows that carry it.
 
-    Looking for hot keys, which must not meet in one window, runs a small job right away.
-    """
-    rows = rows.where(all_present(version))
-    if find_hot_keys(rows, keys) is not None:
-        return reduce_to_latest(rows, keys, version, **measures)
-    latest = _ranked_first(rows, keys, version)
-    return latest.groupBy(*keys, version).agg(*(measure.alias(name) for name, measure in measures.items()))
-
-
-def reduce_to_latest(
-    rows: DataFrame, keys: Sequence[str], version: str = "created_at", **measures: Column
-) -> DataFrame:
-    """``summarize_latest`` for keys of any size, without a look at the rows but with a second shuffle.
-
-    Both steps combine before they shuffle, so neither a long history nor a flood of tied rows
-    gathers in one task.
+    The rows are read once. Both steps combine before they shuffle, so neither a long history nor a
+    flood of tied rows gathers in one task.
     """
     per_version = (
         rows.where(all_present(version))
