@@ -3,6 +3,7 @@
 They go through Hadoop, so they reach whatever storage the cluster does. None of them deletes.
 """
 
+import json
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -36,6 +37,14 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def modified_at(self, path: str) -> int:
+        """When a file was last written, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._path(path)).getModificationTime()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._system.open(self._path(path))) as stream:
@@ -67,19 +76,51 @@ class Files:
 def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield a draft folder that takes the place of ``folder`` once the block has succeeded.
 
-    Readers never see half of a publication, and a failure leaves the earlier one where it was. A
-    replaced publication is kept in ``_replaced``, which Spark skips like any name that starts so.
+    On an object store a rename is a copy that can stop halfway, so a folder proves nothing. What counts is
+    the record of its entries that is written last, in ``_published``. A replaced publication is kept in
+    ``_replaced``. Spark skips both, like any name that starts so.
     """
     folder = folder.rstrip("/")
-    draft = _aside(folder, "_drafts")
+    draft = f"{_beside(folder, '_drafts')}/{uuid.uuid4().hex}"
     yield draft
     files = Files(spark, folder)
+    entries = [name for name in files.names_in(draft) if not name.startswith(("_", "."))]
     if files.exists(folder):
-        files.move(folder, _aside(folder, "_replaced"))
+        files.move(folder, f"{_beside(folder, '_replaced')}/{uuid.uuid4().hex}")
     files.move(draft, folder)
+    records = _beside(folder, "_published")
+    files.create_text(f"{records}/{len(files.names_in(records)) + 1:08d}.json", json.dumps(entries))
+
+
+def is_published(spark: SparkSession, folder: str) -> bool:
+    """Whether the last publication that was completed lies whole in ``folder``."""
+    files = Files(spark, folder)
+    entries = _recorded_entries(files, folder)
+    return entries is not None and set(entries) <= set(files.names_in(folder))
+
+
+def published_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files of the last table that was completely published as ``folder``.
+
+    If replacing it has stopped halfway, they are found where they were put aside. Spark gives every
+    file that it writes a name of its own, so those of different publications cannot be confused.
+    """
+    files, aside = Files(spark, folder), _beside(folder, "_replaced")
+    entries, found = _recorded_entries(files, folder), {}
+    for place in [] if entries is None else [folder, *(f"{aside}/{name}" for name in files.names_in(aside))]:
+        found = {name: f"{place}/{name}" for name in files.names_in(place)} | found
+        if set(entries) <= found.keys():
+            return [found[name] for name in entries]
+    raise FileNotFoundError(f"Nothing has been published as {folder}")
+
+
+def _recorded_entries(files: Files, folder: str) -> list[str] | None:
+    records = _beside(folder, "_published")
+    names = [name for name in files.names_in(records) if name.endswith(".json")]
+    return json.loads(files.read_text(f"{records}/{names[-1]}")) if names else None
 
 
-def _aside(path: str, hidden_folder: str) -> str:
-    """A new path named after ``path``, in a hidden folder next to it."""
-    parent, name = posixpath.split(path)
-    return posixpath.join(parent, hidden_folder, f"{name.replace('=', '-')}-{uuid.uuid4().hex}")
+def _beside(path: str, hidden_folder: str) -> str:
+    """The place for ``path`` in a hidden folder next to it."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, hidden_folder, name.replace("=", "-"))

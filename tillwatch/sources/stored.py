@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tillwatch.sources.files import Files
 
-# A part that has been appended to this often is rewritten as one folder.
+# A part that is appended to beyond this many folders has its smaller ones rewritten as one.
 MOST_FOLDERS_PER_PART = 16
 
 UNKNOWN_PART = "unknown"
@@ -25,7 +25,7 @@ UNKNOWN_PART = "unknown"
 _PART = "part"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-Progress = int | str | None
+Progress = int | str | dict | None
 
 
 @dataclass(frozen=True)
@@ -92,12 +92,7 @@ class StoredTable:
             check(self._scan(written.values(), rows.schema))
         replaced = self.commit.folders if parts is None else parts
         folders = {part: held for part, held in self.commit.folders.items() if part not in replaced}
-        for part, folder in written.items():
-            folders[part] = [*folders.get(part, []), folder]
-        progress = self.commit.progress if progress is None else progress
-        commit = Commit(self.commit.version + 1, rows.schema.jsonValue(), folders, progress)
-        self._files.create_text(self._commit_file(commit.version), json.dumps(asdict(commit)))
-        self.commit = commit
+        self._commit(rows.schema, _with_folders(folders, written), progress)
 
     def merge(
         self,
@@ -117,9 +112,19 @@ class StoredTable:
         self.replace(combine(rows), parts, progress=progress)
 
     def append(self, rows: DataFrame, progress: Progress = None) -> None:
-        """Add rows and keep all that are there."""
-        crowded = [part for part, held in self.commit.folders.items() if len(held) >= MOST_FOLDERS_PER_PART]
-        self.replace(rows.unionByName(self.read(crowded)) if crowded else rows, crowded, progress=progress)
+        """Add rows and keep all that are there. Parts that get no rows are neither read nor rewritten."""
+        before = self.commit.folders
+        self.replace(rows, [], progress=progress)
+        grown = [held for part, held in self.commit.folders.items() if held != before.get(part)]
+        small = {folder for held in grown if len(held) > MOST_FOLDERS_PER_PART for folder in self._small_folders(held)}
+        if small:
+            kept = {part: [f for f in held if f not in small] for part, held in self.commit.folders.items()}
+            merged = self._write(self.clustered(self._scan(small, rows.schema)))
+            self._commit(rows.schema, _with_folders(kept, merged), None)
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt out so that a small part makes one file and a large one is still written by many tasks."""
+        return rows.select("*", self._part).hint("rebalance", _PART).drop(_PART)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced rows and of failed updates, for a retention policy to act on."""
@@ -128,6 +133,19 @@ class StoredTable:
         written = [folder for update in updates for folder in self._parts_in(f"data/{update}").values()]
         return [f"{self.folder}/{folder}" for folder in written if folder not in used]
 
+    def _small_folders(self, held: list[str]) -> list[str]:
+        """All but the folders that outweigh the smaller ones together: rows are rewritten only as a folder doubles."""
+        by_size = sorted((self._files.size(f"{self.folder}/{folder}"), folder) for folder in held)
+        while len(by_size) > 2 and by_size[-1][0] > sum(size for size, _ in by_size[:-1]):
+            by_size.pop()
+        return [folder for _, folder in by_size]
+
+    def _commit(self, schema: T.StructType, folders: dict[str, list[str]], progress: Progress) -> None:
+        progress = self.commit.progress if progress is None else progress
+        commit = Commit(self.commit.version + 1, schema.jsonValue(), folders, progress)
+        self._files.create_text(self._commit_file(commit.version), json.dumps(asdict(commit)))
+        self.commit = commit
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder. They are not shuffled by part, so a large part takes many tasks."""
         update = f"data/{self.commit.version + 1:08d}-{uuid.uuid4().hex}"
@@ -166,6 +184,10 @@ class StoredTable:
         return Commit(**json.loads(self._files.read_text(self._commit_file(version))))
 
 
+def _with_folders(folders: dict[str, list[str]], written: dict[str, str]) -> dict[str, list[str]]:
+    return folders | {part: [*folders.get(part, []), folder] for part, folder in written.items()}
+
+
 def store(rows: DataFrame, folder: str, part: Column | None = None) -> DataFrame:
     """Make ``rows`` the whole content of the table in ``folder``, and read them back from there."""
     table = StoredTable(rows.sparkSession, folder, part)
