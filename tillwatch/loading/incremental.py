@@ -1,10 +1,11 @@
-"""Summaries per restaurant and day that are kept up to date batch by batch.
+"""Summaries per restaurant and day that are kept up to date delivery by delivery.
 
-A batch is merged with the stored rows of the months it touches; earlier batches are never read
-again. How far loading has come is committed together with the rows, so none can count twice.
+New deliveries are cut into batches in one pass. Each batch is reduced to restaurant days and put into an
+inbox, in one commit with the deliveries' receipts. The batches are then merged, one commit each, with the
+stored rows of the months they touch. No row is taken in twice, and none is refused for being late.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,8 @@ from tillwatch.functions.dates import month_of
 from tillwatch.functions.money import total
 from tillwatch.functions.nulls import all_present
 from tillwatch.operators.comparison import SALES_DAY
-from tillwatch.operators.versions import FORECAST_KEY, VERSION_KEY, dated_versions, reduce_to_latest
+from tillwatch.operators.versions import dated_versions, summarize_latest
+from tillwatch.sources.deliveries import News, Receipt, find_news, named_delivery
 from tillwatch.sources.stored import StoredTable
 
 DEFAULT_BATCHES = 3
@@ -22,74 +24,80 @@ DEFAULT_BATCHES = 3
 
 @dataclass(frozen=True)
 class IncrementalSummary:
-    """How to summarize a source whose rows arrive in the order of the column ``arrival``."""
+    """How to summarize a source per restaurant and ``day``, in batches that follow the column ``arrival``."""
 
     arrival: str
     day: str
-    """The column by whose month the summary is stored."""
     prepare: Callable[[DataFrame], DataFrame]
-    """Turns each source row into a summary of itself."""
-    combine: Callable[[DataFrame], DataFrame]
-    """Merges the summaries of each key into one."""
+    """Gives each source row that counts the columns of a summary of itself."""
+    combine: Callable[[DataFrame, Sequence[str]], DataFrame]
+    """Merges the summaries that agree in the given columns."""
 
     def open(self, spark: SparkSession, folder: str) -> StoredTable:
-        """The stored summary. Each of its commits records the arrival that its batch reached."""
+        """The stored summary, by month. Each of its commits records the number of the batch that it applied."""
         return StoredTable(spark, folder, month_of(self.day))
 
-    def load(self, source: DataFrame, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        """Apply the rows that the summary lacks, in batches of similar size, and return the summary.
+    def load(
+        self, source: DataFrame, folder: str, batches: int = DEFAULT_BATCHES, delivery: str | None = None
+    ) -> DataFrame:
+        """Apply the deliveries that the summary lacks, in batches of similar size, and return the summary.
 
-        ``source`` may be one delivery or the whole table, but must hold all rows of the arrivals it
-        covers. Rows without an arrival belong to the very first batch.
+        ``sources.deliveries`` recognises them by their files and content, so one that equals an earlier one
+        in every row is a repeat. With a ``delivery`` name, that name alone decides.
         """
+        inbox = StoredTable(source.sparkSession, f"{folder}/_inbox", F.col("batch_no"))
+        known = [Receipt(*receipt) for intake in _intakes(inbox) for receipt in intake["receipts"]]
+        news = find_news(source, known) if delivery is None else named_delivery(source, delivery, known)
+        if news.receipts or not inbox.exists():
+            self._take_in(news, inbox, 1 if news.restates else batches)
+
         table = self.open(source.sparkSession, folder)
-        arrival = F.col(self.arrival)
-        for end in self._batch_ends(self._pending(source, table), batches):
-            if end is None and table.exists():
-                break
-            batch = self._pending(source, table).where(arrival.isNull() | (arrival <= self._mark(source, end)))
-            table.merge(self.prepare(batch), self.combine, progress=end)
+        for intake in _intakes(inbox):
+            for batch_no in range(max(intake["first_batch"], (table.commit.progress or 0) + 1), intake["end_batch"]):
+                batch = inbox.read([str(batch_no)]).drop("batch_no")
+                if intake["restates"] or not table.exists():
+                    table.replace(batch, progress=batch_no)
+                else:
+                    table.merge(batch, lambda rows: self.combine(rows, ["restaurant", self.day]), progress=batch_no)
         return table.read()
 
-    def _pending(self, source: DataFrame, table: StoredTable) -> DataFrame:
-        if not table.exists():
-            return source
-        if table.commit.progress is None:
-            return source.where(all_present(self.arrival))
-        return source.where(F.col(self.arrival) > self._mark(source, table.commit.progress))
+    def _take_in(self, news: News, inbox: StoredTable, batches: int) -> None:
+        first = inbox.commit.progress["end_batch"] if inbox.exists() else 1
+        numbered = self.prepare(news.rows).withColumn("batch_no", first + self._batch_index(news.rows, batches))
+        intake = {"first_batch": first, "end_batch": first + batches, "restates": news.restates}
+        inbox.append(self.combine(numbered, ["batch_no", "restaurant", self.day]), intake | {"receipts": news.receipts})
 
-    def _batch_ends(self, rows: DataFrame, batches: int) -> list[str | None]:
-        """The rising arrivals at which batches end, as text; a single None if no row has one.
+    def _batch_index(self, rows: DataFrame, batches: int) -> Column:
+        """From 0, by percentiles of the arrivals. Rows without an arrival go first."""
+        ends = F.array(*(F.percentile_approx(self.arrival, part / batches, 100) for part in range(1, batches + 1)))
+        cuts = F.lit(rows.agg(ends.cast("array<string>")).first()[0][:-1])
+        kind = rows.schema[self.arrival].dataType.simpleString()
+        return F.size(F.filter(cuts.cast(f"array<{kind}>"), lambda cut: F.col(self.arrival) > cut))
 
-        Percentiles pass through doubles and can fall just outside the arrivals; those are left out.
-        """
-        cuts = [F.percentile_approx(self.arrival, part / batches, 100) for part in range(1, batches)]
-        extent = rows.agg(
-            F.array(*cuts).alias("cuts"), F.min(self.arrival).alias("first"), F.max(self.arrival).alias("last")
-        )
-        inside = F.filter("cuts", lambda cut: cut.between(F.col("first"), F.col("last")))
-        return extent.select(F.array_union(inside, F.array("last")).cast("array<string>")).first()[0]
 
-    def _mark(self, source: DataFrame, text: str | None) -> Column:
-        return F.lit(text).cast(source.schema[self.arrival].dataType)
+def _intakes(inbox: StoredTable) -> list[dict]:
+    """What each commit of the inbox took in, from the last one on that restated the table."""
+    intakes = []
+    for commit in inbox.history():
+        intakes = [commit.progress] if commit.progress["restates"] else [*intakes, commit.progress]
+    return intakes
 
 
 def _each_version(predictions: DataFrame) -> DataFrame:
-    return dated_versions(predictions).select(*VERSION_KEY, "total_gross", F.lit(1).alias("tied_rows"))
+    return dated_versions(predictions).withColumn("tied_rows", F.lit(1))
 
 
-def _keep_latest(versions: DataFrame) -> DataFrame:
-    return reduce_to_latest(versions, FORECAST_KEY, total_gross=total("total_gross"), tied_rows=F.sum("tied_rows"))
+def _keep_latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return summarize_latest(versions, keys, total_gross=total("total_gross"), tied_rows=F.sum("tied_rows"))
 
 
 def _each_line(sales: DataFrame) -> DataFrame:
-    return sales.where(all_present(*SALES_DAY)).select(
-        *SALES_DAY, F.lit(1).alias("line_count"), "total_net", F.col("created_at").alias("last_loaded_at")
-    )
+    lines = sales.where(all_present(*SALES_DAY))
+    return lines.withColumns({"line_count": F.lit(1), "last_loaded_at": F.col("created_at")})
 
 
-def _add_lines(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*SALES_DAY).agg(
+def _add_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lines.groupBy(*keys).agg(
         F.sum("line_count").alias("line_count"),
         total("total_net").alias("total_net"),
         F.max("last_loaded_at").alias("last_loaded_at"),
