@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import total
 from tillwatch.operators.timeline import along_timeline, position
+from tillwatch.sources.folder import SURPLUS
 from tillwatch.sources.schemas import TILL_LINE
 from tillwatch.sources.stored import StoredTable
 
 _CLEAN = "clean"
-_SURPLUS = "surplus"
 
 
 def mark_surplus(sales: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def mark_surplus(sales: DataFrame) -> DataFrame:
 
 def store_apart(sales: DataFrame, folder: str) -> DataFrame:
     """Store the kept and the surplus rows apart, in one commit, and return all of them as marked."""
-    table = StoredTable(sales.sparkSession, folder, F.when(F.col("is_surplus"), _SURPLUS).otherwise(_CLEAN))
+    table = StoredTable(sales.sparkSession, folder, F.when(F.col("is_surplus"), SURPLUS).otherwise(_CLEAN))
     table.replace(mark_surplus(sales))
     return table.read()
 
@@ -38,7 +38,7 @@ def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def surplus_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The stored copies that ``clean_sales`` leaves out."""
-    return StoredTable(spark, folder).read([_SURPLUS]).drop("is_surplus")
+    return StoredTable(spark, folder).read([SURPLUS]).drop("is_surplus")
 
 
 def inflated_days(marked: DataFrame) -> DataFrame:

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.dates import month_of
 from tillwatch.functions.money import total
 from tillwatch.operators.opening_hours import registered_names
 from tillwatch.operators.skew import lookup
 from tillwatch.operators.stacking import stack
+from tillwatch.sources.folder import QUARANTINE, read_table
 from tillwatch.sources.schemas import FACTS, Fact, conform
 from tillwatch.sources.stored import StoredTable
 
-_ACCEPTED = "accepted"
-_QUARANTINE = "quarantine"
-
 
 def with_outcome(rows: DataFrame, fact: Fact, restaurants: DataFrame) -> DataFrame:
     """Add ``table_name`` and ``outcome``: the first fault that a row has, or ``ok``."""
@@ -32,20 +31,20 @@ def with_outcome(rows: DataFrame, fact: Fact, restaurants: DataFrame) -> DataFra
 
 
 def validate(rows: DataFrame, fact: Fact, restaurants: DataFrame, folder: str) -> None:
-    """Store a table's accepted rows and its quarantine, in one pass and one commit."""
-    destination = F.when(F.col("outcome") == "ok", _ACCEPTED).otherwise(_QUARANTINE)
+    """Store a table's accepted rows, by month, and its quarantine, in one pass and one commit."""
+    destination = F.when(F.col("outcome") == "ok", month_of(fact.day).cast("string")).otherwise(QUARANTINE)
     table = StoredTable(rows.sparkSession, f"{folder}/{fact.table}", destination)
-    table.replace(with_outcome(rows, fact, restaurants))
+    table.replace(table.clustered(with_outcome(rows, fact, restaurants)))
 
 
 def accepted_rows(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The rows of a validated table that have no fault."""
-    return conform(StoredTable(spark, f"{folder}/{table}").read([_ACCEPTED]), table)
+    return read_table(spark, folder, table)
 
 
 def quarantined_rows(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The faulty rows of a validated table, unchanged but for ``table_name`` and ``outcome``."""
-    return StoredTable(spark, f"{folder}/{table}").read([_QUARANTINE])
+    return StoredTable(spark, f"{folder}/{table}").read([QUARANTINE])
 
 
 def outcome_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,37 +1,80 @@
-"""Source tables kept in one folder, each as a Parquet file or folder named ``<table>.parquet``."""
+"""Source tables kept in one folder: as Parquet named ``<table>.parquet``, or as a loading job has stored them."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.session import map_concurrently
+from tillwatch.sources.files import Files
 from tillwatch.sources.schemas import conform
+from tillwatch.sources.stored import UNKNOWN_PART, StoredTable
+from tillwatch.timetable import Period
 
 Tables = Mapping[str, DataFrame]
 
+# A Parquet table may be partitioned by this column, which then holds the date of ``created_at``.
+LOAD_DATE = "load_date"
+
+# How the names begin of the parts in which loading jobs set rows aside. Such rows are not part of the table.
+QUARANTINE, SURPLUS, ARCHIVE = _SET_ASIDE = ("quarantine", "surplus", "archive")
+
+
+class Reach(NamedTuple):
+    """The rows that a job needs: those for some ``days``, or those ``created`` on some days."""
+
+    days: Period | None = None
+    created: Period | None = None
+
+
+EVERYTHING = Reach()
+
 
 def table_path(data_dir: str, table: str) -> str:
-    """Where a table lies inside a folder of source tables."""
+    """Where a Parquet table lies inside a folder of source tables."""
     return f"{data_dir}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether the folder holds the table in either form."""
+    is_parquet = Files(spark, data_dir).exists(table_path(data_dir, table))
+    return is_parquet or StoredTable(spark, f"{data_dir}/{table}").exists()
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str, reach: Reach = EVERYTHING) -> DataFrame:
     """One source table with its declared schema.
 
     The stored schema is checked rather than overruled: imposing the declared one would turn a
-    missing column into nulls without a word.
+    missing column into nulls without a word. Files outside ``reach`` are left out where the table's
+    layout shows them to be; the rows themselves are not filtered.
     """
-    return conform(spark.read.parquet(table_path(data_dir, table)), table)
+    path = table_path(data_dir, table)
+    if not Files(spark, path).exists(path) and (stored := StoredTable(spark, f"{data_dir}/{table}")).exists():
+        return conform(stored.read(live_parts(stored, reach.days)), table)
+    rows = spark.read.parquet(path)
+    if reach.created and LOAD_DATE in rows.columns and "created_at" in rows.columns:
+        rows = rows.where(F.col(LOAD_DATE).between(*reach.created))
+    return conform(rows, table)
+
+
+def live_parts(stored: StoredTable, days: Period | None = None) -> list[str]:
+    """The parts that are not set aside; of those named after a month, only the ones that hold any of ``days``."""
+    parts = [part for part in stored.commit.folders if not part.startswith(_SET_ASIDE)]
+    if days is None:
+        return parts
+    months = {day.replace(day=1).isoformat() for day in days.days()}
+    return [part for part in parts if part in months or not (part.endswith("-01") or part == UNKNOWN_PART)]
 
 
-def read_each(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+def read_each(spark: SparkSession, data_dir: str, *tables: str, reach: Reach = EVERYTHING) -> list[DataFrame]:
     """Several source tables, in the order asked for."""
-    return map_concurrently(spark, lambda table: read_table(spark, data_dir, table), tables)
+    return map_concurrently(spark, lambda table: read_table(spark, data_dir, table, reach), tables)
 
 
-def read_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> Tables:
+def read_tables(spark: SparkSession, data_dir: str, tables: Sequence[str], reach: Reach = EVERYTHING) -> Tables:
     """Several source tables by name."""
-    return dict(zip(tables, read_each(spark, data_dir, *tables), strict=True))
+    return dict(zip(tables, read_each(spark, data_dir, *tables, reach=reach), strict=True))
 
 
 def read_sales_and_forecasts(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -51,6 +51,7 @@ FACTS = (
 )
 FACT_TABLES = tuple(fact.table for fact in FACTS)
 DATABASE_TABLES = (*FACT_TABLES, "opening_hours", "opening_hours_baseline", "restaurants")
+SMALL_TABLES = ("opening_hours", "opening_hours_baseline", "restaurants", "watch_list")
 
 
 def _schema(**columns: T.DataType) -> T.StructType:
