@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import AMOUNT
+from tillwatch.sources.folder import QUARANTINE
 from tillwatch.sources.stored import StoredTable
 
 LINE_KEY = ["line_no", "file_name"]
 FIELDS = ["forecast_date", "restaurant", "total_gross", "created_at"]
 
 _ACCEPTED = "accepted"
-_QUARANTINE = "quarantine"
 
 # How the fields must be written. Spark's casts alone would also take spaces, exponents and zones.
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -42,7 +42,7 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     judged = (
         feed.withColumn("fields", F.split("raw_line", "\t", len(FIELDS) + 1))
         .withColumns(typed)
-        .select(*LINE_KEY, "raw_line", F.inline(F.array(F.struct(status.alias("status"), *FIELDS))))
+        .select(*feed.columns, F.inline(F.array(F.struct(status.alias("status"), *FIELDS))))
     )
     return judged.withColumns({field: F.when(is_ok(), F.col(field)) for field in FIELDS})
 
@@ -53,11 +53,20 @@ def is_ok() -> Column:
 
 
 def ingest(feed: DataFrame, folder: str) -> DataFrame:
-    """Store the lines that are not stored yet, good and bad ones apart, and return all stored lines."""
-    table = StoredTable(feed.sparkSession, folder, F.when(is_ok(), _ACCEPTED).otherwise(_QUARANTINE))
-    new_lines = feed.join(table.read(), LINE_KEY, "left_anti") if table.exists() else feed
-    table.append(parse_lines(new_lines).withColumn("raw_line", F.when(~is_ok(), F.col("raw_line"))))
-    return table.read().drop("raw_line")
+    """Store the lines that are not stored yet, good and bad ones apart, and return all stored lines.
+
+    A line is known by its file and its ``line_no``. Lines from ``read_dumps`` are known by their file and
+    their ``file_line`` instead, and new ones get numbers beyond all stored ones.
+    """
+    table = StoredTable(feed.sparkSession, folder, F.when(is_ok(), _ACCEPTED).otherwise(QUARANTINE))
+    from_dumps = "file_line" in feed.columns
+    lines = feed.select(*LINE_KEY, "raw_line", F.col("file_line" if from_dumps else "line_no").alias("file_line"))
+    if table.exists():
+        lines = lines.join(table.read(), ["file_name", "file_line"], "left_anti").select(*lines.columns)
+        if from_dumps:
+            lines = lines.withColumn("line_no", F.col("line_no") + (table.read().agg(F.max("line_no")).first()[0] or 0))
+    table.append(parse_lines(lines).withColumn("raw_line", F.when(~is_ok(), F.col("raw_line"))))
+    return table.read().drop("raw_line", "file_line")
 
 
 def accepted_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +76,7 @@ def accepted_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The bad lines that have been ingested, with their raw text and their fault."""
-    return StoredTable(spark, folder).read([_QUARANTINE]).select(*LINE_KEY, "raw_line", "status")
+    return StoredTable(spark, folder).read([QUARANTINE]).select(*LINE_KEY, "raw_line", "status")
 
 
 def _strictly(text: Column, pattern: str, kind: str) -> Column:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.numbering import number_rows
-from tillwatch.sources.schemas import conform
+from tillwatch.operators.skew import lookup
 
 
 def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file, numbered through all files in the order of their names.
 
-    A line is known by its number, so the folder must keep earlier deliveries and later ones must
-    sort after them. Large files are read by many tasks.
+    ``line_no`` shifts when a file is added that sorts earlier. ``file_line``, the line's number in its
+    own file, does not, and a line is known by that and its file. Large files are read by many tasks.
     """
     lines = spark.read.text(folder).select(
         "_metadata.file_name",
@@ -20,4 +20,6 @@ def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").alias("raw_line"),
     )
     numbered = number_rows(lines, ["file_name", "file_block_start", "place_in_block"], "line_no")
-    return conform(numbered, "prediction_feed")
+    files = numbered.groupBy("file_name").agg((F.min("line_no") - 1).alias("lines_before"))
+    file_line = (F.col("line_no") - F.col("lines_before")).alias("file_line")
+    return lookup(numbered, files, ["file_name"]).select("line_no", "file_name", "raw_line", file_line)
