@@ -1,15 +1,19 @@
 """The loading jobs, ready to run on a folder of source tables.
 
 Given the same ``output_dir`` again, a job carries on from what is stored there. Without one it makes
-a trial run in a new scratch folder.
+a trial run in a new scratch folder. The ``output_dir`` of landing or validation is itself a folder of
+source tables, on which any other query can run.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.loading import baseline, duplicates, feed, history, incremental, landing, validation
+from tillwatch.loading import archive, baseline, duplicates, feed, history, incremental, landing, validation
 from tillwatch.session import map_concurrently, output_folder
 from tillwatch.sources.folder import read_each, read_table, read_tables
-from tillwatch.sources.schemas import FACT_TABLES, FACTS
+from tillwatch.sources.schemas import FACT_TABLES, FACTS, FAMILIES, FAMILY_TABLES
+from tillwatch.timetable import DEFAULT_RUN_DATE
 
 
 def source_tables_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -17,7 +21,9 @@ def source_tables_landing(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, output_dir, "landing")
     tables = read_tables(spark, data_dir, FACT_TABLES)
     landed = map_concurrently(spark, lambda fact: landing.land(tables[fact.table], fact, folder), FACTS)
-    return landing.control_totals(dict(zip(FACT_TABLES, landed, strict=True)))
+    if output_dir:
+        landing.land_small_tables(spark, data_dir, folder)
+    return landing.control_totals(spark, landed)
 
 
 def source_validation_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,6 +33,8 @@ def source_validation_quarantine(spark: SparkSession, data_dir: str, output_dir:
     map_concurrently(
         spark, lambda fact: validation.validate(tables[fact.table], fact, tables["restaurants"], folder), FACTS
     )
+    if output_dir:
+        landing.land_small_tables(spark, data_dir, folder)
     return validation.outcome_totals(spark, folder)
 
 
@@ -49,22 +57,40 @@ def forecast_feed_merge(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def current_forecast_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = incremental.DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = incremental.DEFAULT_BATCHES,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Bring the stored current forecast per restaurant and day up to date with new versions."""
     folder = output_folder(spark, output_dir, "current-forecast")
-    return incremental.CURRENT_FORECAST.load(read_table(spark, data_dir, "predictions"), folder, batches)
+    return incremental.CURRENT_FORECAST.load(read_table(spark, data_dir, "predictions"), folder, batches, delivery)
 
 
 def daily_sales_incremental(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = incremental.DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = incremental.DEFAULT_BATCHES,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Bring the stored daily sales totals up to date with newly loaded till lines, however late."""
     folder = output_folder(spark, output_dir, "daily-sales")
-    return incremental.DAILY_SALES.load(read_table(spark, data_dir, "sales_data"), folder, batches)
+    return incremental.DAILY_SALES.load(read_table(spark, data_dir, "sales_data"), folder, batches, delivery)
 
 
 def hours_baseline_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accept the live opening hours as the stored baseline, and return the log of changes."""
     live, first_baseline = read_each(spark, data_dir, "opening_hours", "opening_hours_baseline")
     return baseline.refresh_baseline(live, first_baseline, output_folder(spark, output_dir, "hours-baseline"))
+
+
+def forecast_history_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Move superseded forecast versions of past days to an archive, and return what stayed and what went."""
+    folder = output_folder(spark, output_dir, "forecast-archive")
+    tables = read_tables(spark, data_dir, FAMILY_TABLES)
+    map_concurrently(spark, lambda family: archive.archive(tables[family.table], family, run_date, folder), FAMILIES)
+    return archive.archive_totals(spark, folder)

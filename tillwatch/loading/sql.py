@@ -1,6 +1,6 @@
 """What the loading jobs return on a first run, as plain SQL (DuckDB dialect)."""
 
-from tillwatch.operators.sql import FORECASTS
+from tillwatch.operators.sql import FAMILY_ROWS, FORECASTS, RUN_DATE
 from tillwatch.sources.schemas import FACTS, TILL_LINE
 
 _FACT_ROWS = " UNION ALL ".join(
@@ -94,3 +94,17 @@ SELECT id, CASE WHEN copies IS NULL THEN 'insert' WHEN live.id IS NULL THEN 'del
 FROM opening_hours AS live FULL JOIN held USING (id)
 WHERE copies > 1 OR id NOT IN (SELECT id FROM same)
 """
+
+FORECAST_HISTORY_ARCHIVE = f"""
+WITH {FAMILY_ROWS},
+marked AS (
+    SELECT *, coalesce(
+        restaurant IS NOT NULL AND forecast_date < {RUN_DATE} AND created_at::DATE < {RUN_DATE}
+        AND created_at < max(created_at) OVER (PARTITION BY family, restaurant, forecast_date, slot), false
+    ) AS archived
+    FROM family_rows
+)
+SELECT family, restaurant, count(*) FILTER (NOT archived) AS kept_rows, count(*) FILTER (archived) AS archived_rows,
+       sum(total_gross) FILTER (NOT archived) AS kept_gross, sum(total_gross) FILTER (archived) AS archived_gross
+FROM marked GROUP BY ALL
+"""
