@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.building import as_text, frame
 from tests.comparing import assert_rows, duck
-from tillwatch.models import clusters, cusum, level_shifts, miss_risk, queries, topics
+from tillwatch.models import bands, clusters, cusum, level_shifts, miss_risk, queries, topics
 from tillwatch.models.quality import read_quality
 from tillwatch.operators.sql import SCORED
 from tillwatch.sources.folder import read_table, table_path
@@ -143,6 +143,11 @@ def test_bands_hold_four_in_five_sales_and_beat_one_common_band(spark, sample_di
     assert_rows(queries.forecast_error_bands(spark, changed), result)
 
 
+def test_pooled_bands_reach_as_far_as_the_ratios_do(spark):
+    ratios = spark.range(11).selectExpr("'Pier' restaurant", "100 * id - 200 actual", "1 forecast", "1 tied_rows")
+    assert bands.train(ratios).where("restaurant IS NULL").first().quantiles == pytest.approx([-100, 700], rel=1e-3)
+
+
 def test_miss_risk_ranks_and_is_calibrated_without_seeing_the_day_itself(spark, sample_dir, tmp_path, folder):
     result = queries.forecast_miss_risk(spark, sample_dir, folder)
     labels = fetch(

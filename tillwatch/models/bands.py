@@ -17,9 +17,8 @@ COVERAGE = 0.8
 POOLED_WEIGHT_DAYS = 10
 
 # The ratios of all restaurants are counted in bins, which bounds their number and, unlike a sketch,
-# gives the same quantiles however the rows are partitioned.
-_WILDEST_RATIO = 10.0
-_RATIO_DECIMALS = 3
+# gives the same quantiles however the rows are partitioned. Bins widen with the ratio, so none is cut off.
+_BIN_DECIMALS = 3
 
 
 def train(outcomes: DataFrame, coverage: float = COVERAGE) -> DataFrame:
@@ -28,7 +27,7 @@ def train(outcomes: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     ratios = outcomes.where(all_present("actual")).withColumn("ratio", ratio(F.col("actual"), _single_forecast()))
     days = F.count("*").alias("training_days")
     own = ratios.groupBy("restaurant").agg(days, F.percentile("ratio", tails).alias("quantiles"))
-    binned = F.round(F.greatest(F.least("ratio", F.lit(_WILDEST_RATIO)), F.lit(-_WILDEST_RATIO)), _RATIO_DECIMALS)
+    binned = F.sinh(F.round(F.asinh("ratio"), _BIN_DECIMALS))
     pooled = ratios.agg(days, F.percentile(binned, tails).alias("quantiles"))
     return stack([own, pooled])
 
