@@ -9,6 +9,7 @@ from tillwatch.functions.nulls import all_present
 from tillwatch.operators.comparison import SITE_DAY, by_day, daily_forecasts
 from tillwatch.operators.opening_hours import hours_during, hours_on, is_open, registered_names
 from tillwatch.operators.stacking import stack
+from tillwatch.session import materialize
 from tillwatch.timetable import Period
 
 _DAY_HOURS = 24
@@ -50,7 +51,7 @@ def change_impact(
 def sales_outside_hours(sales: DataFrame, rules: DataFrame, restaurants: DataFrame) -> DataFrame:
     """The restaurant days with sales outside the hours in force.
 
-    Rules change on the full hour, so till lines are totalled per hour before they meet the rules.
+    Rules change on the full hour, so till lines are read once, and totalled per hour, before they meet the rules.
     Hours count from the start of the business day; those beyond any rule's reach share a total.
     """
     elapsed = F.datediff(F.col("sold_at").cast("date"), "day").cast("long") * _DAY_HOURS + F.hour("sold_at")
@@ -58,7 +59,8 @@ def sales_outside_hours(sales: DataFrame, rules: DataFrame, restaurants: DataFra
     hourly = timed.groupBy(
         *SITE_DAY, F.greatest(F.least(elapsed, F.lit(2 * _DAY_HOURS)), F.lit(-1)).alias("hour")
     ).agg(F.count("*").alias("lines"), total("total_net").alias("net"))
-    in_force = hours_on(rules, restaurants, timed.select(*SITE_DAY).distinct())
+    hourly = materialize(hourly, "hourly-sales")
+    in_force = hours_on(rules, restaurants, hourly.select(*SITE_DAY).distinct())
 
     opens, closes = F.col("start_hour"), F.col("end_hour")
     closes = F.when(closes < opens, closes + _DAY_HOURS).otherwise(closes)
