@@ -34,6 +34,22 @@ def abs_percent_error(actual: Column, forecast: Column) -> Column:
     return F.abs(percent(actual - forecast, forecast))
 
 
+def mean_abs_percent_error(actual: Column, forecast: Column) -> Column:
+    """Aggregate: the mean of ``abs_percent_error`` over pairs with a non-zero forecast, rounded half to even.
+
+    Whole hundredths of a percent are added exactly, and their fractions to 20 decimals. The last two of
+    those are not trusted, or thirds that add up to a half would fall short of it.
+    """
+    dividend, divisor = F.abs(actual - forecast) * 10_000, F.abs(forecast).cast(AMOUNT)
+    rest = (dividend % divisor).cast(AMOUNT)
+    wholes = F.sum(((dividend - rest) / divisor).cast("decimal(38,0)"))
+    fractions = F.sum((rest / divisor).cast("decimal(22,20)"))
+    pairs = F.count(rest).cast("decimal(12,0)")
+    beyond_even = (wholes % (pairs * 2)).cast("decimal(13,0)")
+    last_digits = F.bround(F.round((beyond_even + fractions) / pairs, 18))
+    return (((wholes - beyond_even) / pairs + last_digits) / 100).cast("double")
+
+
 def weighted_percent_error(error: Column | str, actual: Column | str) -> Column:
     """Aggregate: the summed absolute error as a percentage of the summed absolute sales."""
     return percent(F.sum(F.abs(error)), F.sum(F.abs(actual)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import lookup
+from tillwatch.sources.folder import EVERYTHING, Reach, Tables, read_tables
 
 
 def watch_list_of(spark: SparkSession, names: Sequence[str]) -> DataFrame:
@@ -14,6 +15,15 @@ def watch_list_of(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(places).withColumn("ord", F.col("ord").cast("long"))
 
 
+def read_watching(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], watch: Sequence[str] | None, reach: Reach = EVERYTHING
+) -> Tables:
+    """Source tables by name, with the names in ``watch``, if given, in the place of the folder's watch list."""
+    given = {} if watch is None else {"watch_list": watch_list_of(spark, watch)}
+    found = {**read_tables(spark, data_dir, [table for table in tables if table not in given], reach), **given}
+    return {table: found[table] for table in tables}
+
+
 def watched_restaurants(watch_list: DataFrame) -> DataFrame:
     """Each listed restaurant once, with the first place (``ord``) at which it is listed."""
     return watch_list.groupBy("restaurant").agg(F.min("ord").alias("ord"))

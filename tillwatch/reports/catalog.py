@@ -1,65 +1,71 @@
 """The seven reports of a daily run: what each reads, how it is numbered, and their order."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillwatch.functions.alerts import ALERT_THRESHOLD_PCT, TRIAL_KITCHENS
 from tillwatch.operators.numbering import number_rows, sort_rows
 from tillwatch.reports.drift import drift_report
 from tillwatch.reports.freshness import freshness_matrix
 from tillwatch.reports.hours import new_rules
 from tillwatch.reports.month_error import mean_error
 from tillwatch.reports.overrides import recent_overrides
-from tillwatch.reports.trailing import trailing_comparison
+from tillwatch.reports.trailing import compare_windows, trailing_sales
 from tillwatch.reports.unusual import unusual_forecasts
-from tillwatch.session import checkpoint
-from tillwatch.sources.folder import Tables
+from tillwatch.sources.folder import EVERYTHING, Reach, Tables
 from tillwatch.sources.schemas import FAMILY_TABLES
-from tillwatch.timetable import days_after, month_to_date, override_cutoff
+from tillwatch.timetable import Period, day_before, days_after, month_to_date, override_cutoff
 
 # What readers are told in place of a report that has no rows.
 _NO_OVERRIDES = "There are no additional user predictions"
 _NO_HOURS_CHANGES = "There are currently no changes in opening hours"
-_NOTHING_UNUSUAL = "There are currently no unusual predictions that deviate more than 50% since the last prediction"
+_NOTHING_UNUSUAL = (
+    "There are currently no unusual predictions that deviate more than {threshold:g}% since the last prediction"
+)
+
+
+@dataclass(frozen=True)
+class Settings:
+    """An estate's choices: the change in percent that is unusual, and the restaurants whose runs do not matter."""
+
+    threshold: float = ALERT_THRESHOLD_PCT
+    excluded: Sequence[str] = TRIAL_KITCHENS
 
 
 @dataclass(frozen=True)
 class Report:
-    """One daily report. ``rows`` gives its unordered rows, with ``place``, for a run date."""
+    """One daily report. ``rows`` gives its unordered rows, with ``place``, and ``reach`` the rows that it needs."""
 
     name: str
     tables: tuple[str, ...]
-    rows: Callable[[Tables, date], DataFrame]
+    rows: Callable[[Tables, date, Settings], DataFrame]
+    reach: Callable[[date], Reach] = lambda run_date: EVERYTHING
     numbered: bool = False
     empty_note: str | None = None
 
-    def for_readers(self, tables: Tables, run_date: date) -> DataFrame:
-        """The rows in reading order, led by a serial number ``sn`` if the report has one."""
-        rows = self.rows(tables, run_date)
+    def for_readers(self, rows: DataFrame) -> DataFrame:
+        """The report's rows in reading order, led by a serial number ``sn`` if it has one."""
         ordered = number_rows(rows, ["place"], "sn") if self.numbered else sort_rows(rows, ["place"])
         return ordered.drop("place")
 
-    def frozen(self, tables: Tables, run_date: date) -> DataFrame:
-        """Like ``for_readers``, but computed right away, so that reading it twice costs little."""
-        rows = self.for_readers(tables, run_date)
-        return rows if self.numbered else checkpoint(rows)
-
 
 OVERRIDES = Report(
     name="recent_user_overrides",
     tables=("user_predictions", "watch_list"),
-    rows=lambda tables, run_date: recent_overrides(
+    rows=lambda tables, run_date, _: recent_overrides(
         tables["user_predictions"], tables["watch_list"], override_cutoff(run_date)
     ),
+    reach=lambda run_date: Reach(created=Period(day_before(run_date), date.max)),
     numbered=True,
     empty_note=_NO_OVERRIDES,
 )
 HOURS = Report(
     name="opening_hours_changes",
     tables=("opening_hours", "opening_hours_baseline", "restaurants", "watch_list"),
-    rows=lambda tables, _: new_rules(
+    rows=lambda tables, *_: new_rules(
         tables["opening_hours"],
         tables["opening_hours_baseline"],
         tables["restaurants"],
@@ -70,32 +76,39 @@ HOURS = Report(
 FRESHNESS = Report(
     name="forecast_freshness_matrix",
     tables=FAMILY_TABLES,
-    rows=lambda tables, _: freshness_matrix(tables),
+    rows=lambda tables, _, settings: freshness_matrix(tables, settings.excluded),
     numbered=True,
 )
 MONTH_ERROR = Report(
     name="month_to_date_error",
     tables=("sales_data", "predictions", "watch_list"),
-    rows=lambda tables, run_date: mean_error(
+    rows=lambda tables, run_date, _: mean_error(
         tables["sales_data"], tables["predictions"], tables["watch_list"], month_to_date(run_date)
     ),
+    reach=lambda run_date: Reach(days=month_to_date(run_date)),
 )
 UNUSUAL = Report(
     name="unusual_forecast_alerts",
     tables=("predictions", "watch_list"),
-    rows=lambda tables, run_date: unusual_forecasts(tables["predictions"], tables["watch_list"], run_date),
+    rows=lambda tables, run_date, settings: unusual_forecasts(
+        tables["predictions"], tables["watch_list"], run_date, settings.threshold
+    ),
+    reach=lambda run_date: Reach(created=Period(run_date, run_date)),
     empty_note=_NOTHING_UNUSUAL,
 )
 TRAILING = Report(
     name="trailing_sales_vs_forecast",
     tables=("sales_data", "predictions", "watch_list"),
-    rows=lambda tables, _: trailing_comparison(tables["sales_data"], tables["predictions"], tables["watch_list"]),
+    rows=lambda tables, *_: compare_windows(
+        trailing_sales(tables["sales_data"], tables["watch_list"]), tables["predictions"]
+    ),
     numbered=True,
 )
 DRIFT = Report(
     name="forecast_drift_report",
     tables=("predictions", "watch_list"),
-    rows=lambda tables, run_date: drift_report(tables["predictions"], tables["watch_list"], days_after(run_date)),
+    rows=lambda tables, run_date, _: drift_report(tables["predictions"], tables["watch_list"], days_after(run_date)),
+    reach=lambda run_date: Reach(days=days_after(run_date)),
     numbered=True,
 )
 

@@ -1,64 +1,96 @@
-"""The daily reports and their building blocks, ready to run on a folder of source tables."""
+"""The daily reports and their building blocks, ready to run on a folder of source tables.
 
+``watch`` gives the watched restaurants in order, in the place of the folder's watch list.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.alerts import ALERT_THRESHOLD_PCT, TRIAL_KITCHENS
 from tillwatch.operators.comparison import daily_actuals
 from tillwatch.operators.versions import FORECAST_KEY, first_and_last, latest_rows
-from tillwatch.operators.watch import only_watched
+from tillwatch.operators.watch import only_watched, read_watching
 from tillwatch.reports import assembly, catalog, drift, hours, month_error, trailing
-from tillwatch.sources.folder import read_each, read_table, read_tables
+from tillwatch.sources.folder import Reach, read_each, read_table
 from tillwatch.timetable import DEFAULT_RUN_DATE, days_after, month_to_date
 
 
-def _run(report: catalog.Report, spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    return report.for_readers(read_tables(spark, data_dir, report.tables), run_date)
+def _run(
+    report: catalog.Report, spark: SparkSession, data_dir: str, run_date: date, watch: Sequence[str] | None, **settings
+) -> DataFrame:
+    tables = read_watching(spark, data_dir, report.tables, watch, report.reach(run_date))
+    return report.for_readers(report.rows(tables, run_date, catalog.Settings(**settings)))
 
 
-def recent_user_overrides(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def recent_user_overrides(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, watch: Sequence[str] | None = None
+) -> DataFrame:
     """Forecasts entered by hand for watched restaurants since 01:01 on the day before the run."""
-    return _run(catalog.OVERRIDES, spark, data_dir, run_date)
+    return _run(catalog.OVERRIDES, spark, data_dir, run_date, watch)
 
 
-def opening_hours_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def opening_hours_changes(spark: SparkSession, data_dir: str, watch: Sequence[str] | None = None) -> DataFrame:
     """Live opening-hour rules of watched restaurants that are not in the baseline copy."""
-    return _run(catalog.HOURS, spark, data_dir, DEFAULT_RUN_DATE)
+    return _run(catalog.HOURS, spark, data_dir, DEFAULT_RUN_DATE, watch)
 
 
-def forecast_freshness_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_freshness_matrix(
+    spark: SparkSession, data_dir: str, excluded: Sequence[str] = TRIAL_KITCHENS
+) -> DataFrame:
     """The last run date of each forecast family, per restaurant."""
-    return _run(catalog.FRESHNESS, spark, data_dir, DEFAULT_RUN_DATE)
+    return _run(catalog.FRESHNESS, spark, data_dir, DEFAULT_RUN_DATE, None, excluded=excluded)
 
 
-def month_to_date_error(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def month_to_date_error(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, watch: Sequence[str] | None = None
+) -> DataFrame:
     """Mean absolute daily percentage error of each watched restaurant so far this month."""
-    return _run(catalog.MONTH_ERROR, spark, data_dir, run_date)
+    return _run(catalog.MONTH_ERROR, spark, data_dir, run_date, watch)
 
 
-def unusual_forecast_alerts(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Versions written on the run date that claim a change of more than 50 percent."""
-    return _run(catalog.UNUSUAL, spark, data_dir, run_date)
+def unusual_forecast_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    threshold: float = ALERT_THRESHOLD_PCT,
+    watch: Sequence[str] | None = None,
+) -> DataFrame:
+    """Versions written on the run date that claim a change of more than the threshold, by default 50 percent."""
+    return _run(catalog.UNUSUAL, spark, data_dir, run_date, watch, threshold=threshold)
 
 
-def trailing_sales_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_sales_vs_forecast(spark: SparkSession, data_dir: str, watch: Sequence[str] | None = None) -> DataFrame:
     """Sales against forecast over each watched restaurant's last seven days of sales."""
-    return _run(catalog.TRAILING, spark, data_dir, DEFAULT_RUN_DATE)
+    tables = read_watching(spark, data_dir, catalog.TRAILING.tables, watch)
+    return catalog.TRAILING.for_readers(trailing.trailing_comparison(*tables.values()))
 
 
-def forecast_drift_report(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def forecast_drift_report(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, watch: Sequence[str] | None = None
+) -> DataFrame:
     """First against last forecast for the next two weeks, with each watched restaurant's trend."""
-    return _run(catalog.DRIFT, spark, data_dir, run_date)
+    return _run(catalog.DRIFT, spark, data_dir, run_date, watch)
 
 
-def site_alert_summary(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def site_alert_summary(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    threshold: float = ALERT_THRESHOLD_PCT,
+    excluded: Sequence[str] = TRIAL_KITCHENS,
+    watch: Sequence[str] | None = None,
+) -> DataFrame:
     """What the seven reports say about each watched restaurant, on one line."""
-    return assembly.summarize_by_restaurant(read_tables(spark, data_dir, catalog.REPORT_TABLES), run_date)
+    tables = read_watching(spark, data_dir, catalog.REPORT_TABLES, watch)
+    sections = assembly.make_sections(tables, run_date, catalog.Settings(threshold, excluded))
+    return assembly.summarize_by_restaurant(sections, run_date)
 
 
-def opening_hours_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+def opening_hours_removed(spark: SparkSession, data_dir: str, watch: Sequence[str] | None = None) -> DataFrame:
     """Baseline opening-hour rules of watched restaurants that were edited or removed since."""
-    return hours.withdrawn_rules(*read_each(spark, data_dir, *catalog.HOURS.tables))
+    return hours.withdrawn_rules(*read_watching(spark, data_dir, catalog.HOURS.tables, watch).values())
 
 
 def latest_forecast_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,29 +103,34 @@ def first_and_last_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_and_last(read_table(spark, data_dir, "predictions"))
 
 
-def watched_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def watched_daily_sales(spark: SparkSession, data_dir: str, watch: Sequence[str] | None = None) -> DataFrame:
     """Net sales of each watched restaurant per business day."""
-    sales, watch_list = read_each(spark, data_dir, "sales_data", "watch_list")
+    sales, watch_list = read_watching(spark, data_dir, ["sales_data", "watch_list"], watch).values()
     return only_watched(daily_actuals(sales), watch_list)
 
 
 def month_to_date_daily_errors(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The pairs of day sales and latest forecast behind the month-to-date error, for all restaurants."""
-    sales, predictions = read_each(spark, data_dir, "sales_data", "predictions")
-    return month_error.daily_errors(sales, predictions, month_to_date(run_date))
+    days = month_to_date(run_date)
+    sales, predictions = read_each(spark, data_dir, "sales_data", "predictions", reach=Reach(days))
+    return month_error.daily_errors(sales, predictions, days)
 
 
-def trailing_sales_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_sales_windows(spark: SparkSession, data_dir: str, watch: Sequence[str] | None = None) -> DataFrame:
     """Each watched restaurant's last seven days of sales, whether or not they had a forecast."""
-    return trailing.trailing_sales(*read_each(spark, data_dir, "sales_data", "watch_list"))
+    return trailing.trailing_sales(*read_watching(spark, data_dir, ["sales_data", "watch_list"], watch).values())
 
 
 def forecast_drift_by_day(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The drift of the next two weeks' forecasts as numbers, for all restaurants."""
-    return drift.drift_by_day(read_table(spark, data_dir, "predictions"), days_after(run_date))
+    days = days_after(run_date)
+    return drift.drift_by_day(read_table(spark, data_dir, "predictions", Reach(days)), days)
 
 
-def forecast_drift_trends(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def forecast_drift_trends(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, watch: Sequence[str] | None = None
+) -> DataFrame:
     """The direction in which each watched restaurant's next two weeks of forecasts have moved."""
-    predictions, watch_list = read_each(spark, data_dir, "predictions", "watch_list")
-    return drift.drift_trends(drift.drift_by_day(predictions, days_after(run_date)), watch_list)
+    days = days_after(run_date)
+    predictions, watch_list = read_watching(spark, data_dir, catalog.DRIFT.tables, watch, Reach(days)).values()
+    return drift.drift_trends(drift.drift_by_day(predictions, days), watch_list)
