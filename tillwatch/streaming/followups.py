@@ -1,9 +1,9 @@
 """Warnings for manual forecasts that the model contradicts soon afterwards.
 
 A join of two streams without a watermark would hold every row in the state store, and pair all rows
-of a busy restaurant day in one task. Here the rows wait in a Parquet table. A version is first held
-against *bundles* of entries of similar time and amount, and meets only the entries of the bundles
-that it may contradict, so the work follows the number of warnings.
+of a busy restaurant day in one task. Here the rows wait in a Parquet table, of which a batch opens only
+its own forecast days. A version is first held against *bundles* of entries of similar time and amount,
+and meets only the entries of the bundles that it may contradict, so the work follows the number of warnings.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -33,9 +33,9 @@ def follow_overrides(
     """Append each pair of an entry and a version of the next 24 hours over ``threshold`` percent away."""
 
     def warn(batch: DataFrame, batch_no: int) -> None:
-        seen = StoredTable(batch.sparkSession, f"{folder}/seen", month_of("forecast_date"))
+        seen = StoredTable(batch.sparkSession, f"{folder}/seen", F.col("forecast_date"))
         if lacks_batch(seen, batch_no):
-            seen.append(batch.withColumn("batch_no", F.lit(batch_no).cast("long")), batch_no)
+            seen.append(seen.clustered(batch.withColumn("batch_no", F.lit(batch_no).cast("long"))), batch_no)
 
         warnings = result_table(batch.sparkSession, folder, month_of("forecast_date"))
         if lacks_batch(warnings, batch_no):

@@ -1,12 +1,13 @@
 """Live counterparts of the daily forecast reports: alerts, drift, freshness and error."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.functions.alerts import ALERT_THRESHOLD_PCT, is_monitored, is_unusual
+from tillwatch.functions.alerts import ALERT_THRESHOLD_PCT, TRIAL_KITCHENS, is_monitored, is_unusual
 from tillwatch.functions.dates import month_of, wall_clock
 from tillwatch.functions.money import abs_percent_error, percent, total
 from tillwatch.functions.nulls import all_present
@@ -55,11 +56,11 @@ def follow_drift(predictions: DataFrame, folder: str) -> DataStreamWriter:
     return merge_batches(versions, folder, month_of("forecast_date"), _drift)
 
 
-def follow_freshness(streams: Tables, folder: str) -> DataStreamWriter:
+def follow_freshness(streams: Tables, folder: str, excluded: Collection[str] = TRIAL_KITCHENS) -> DataStreamWriter:
     """Keep, per family and restaurant, when it last ran and how far ahead its forecasts reach."""
     status = (
         stack_families(streams)
-        .where(is_monitored())
+        .where(is_monitored(excluded))
         .groupBy("family", "restaurant")
         .agg(
             F.count("*").alias("row_count"),

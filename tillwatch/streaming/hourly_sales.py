@@ -1,17 +1,16 @@
 """Hourly sales totals in which a till line counts once, however often and however late it is sent.
 
 Recognising a line after any delay means remembering all of them. They are kept in a Parquet table
-rather than in Spark's state store, and a batch is compared only with the lines of its own days.
+rather than in Spark's state store. Lines and totals are stored by day, and a batch opens only its own days.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.functions.dates import month_of, start_of_hour
+from tillwatch.functions.dates import start_of_hour
 from tillwatch.functions.money import total
 from tillwatch.functions.nulls import all_present
-from tillwatch.operators.skew import join_null_safe
 from tillwatch.sources.schemas import TILL_LINE
 from tillwatch.sources.stored import StoredTable
 from tillwatch.streaming.monitor import for_each_batch, lacks_batch, result_table
@@ -21,16 +20,18 @@ def follow_hourly_sales(sales: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the number and the net amount of distinct till lines per restaurant and hour."""
 
     def count_new_lines(batch: DataFrame, batch_no: int) -> None:
-        lines = StoredTable(batch.sparkSession, f"{folder}/lines", month_of("hour_start"))
-        months = lines.parts_of(batch)
+        day = F.col("hour_start").cast("date")
+        lines = StoredTable(batch.sparkSession, f"{folder}/lines", day)
+        days = lines.parts_of(batch)
         if lacks_batch(lines, batch_no):
-            lines.append(_unseen(batch, lines.read(months) if lines.exists() else None, batch_no), batch_no)
+            unseen = _unseen(batch, lines.read(days) if lines.exists() else None, batch_no)
+            lines.append(lines.clustered(unseen), batch_no)
 
-        totals = result_table(batch.sparkSession, folder, month_of("hour_start"))
+        totals = result_table(batch.sparkSession, folder, day)
         if lacks_batch(totals, batch_no):
-            added = lines.read(months).where(F.col("batch_no") == batch_no)
+            added = lines.read(days).where(F.col("batch_no") == batch_no)
             counted = added.select("restaurant", "hour_start", F.lit(1).alias("line_count"), "total_net")
-            totals.merge(counted, _add, months, progress=batch_no)
+            totals.merge(counted, lambda hours: totals.clustered(_add(hours)), days, progress=batch_no)
 
     timed = sales.where(all_present("restaurant", "sold_at")).select(
         *TILL_LINE, start_of_hour(F.col("sold_at")).alias("hour_start")
@@ -39,14 +40,10 @@ def follow_hourly_sales(sales: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def _unseen(batch: DataFrame, seen: DataFrame | None, batch_no: int) -> DataFrame:
-    """The distinct lines that this batch is the first to bring.
-
-    The business days of a batch are bounded by the calendar, so they can be broadcast.
-    """
+    """The distinct lines that this batch is the first to bring."""
     arrivals = batch.withColumn("batch_no", F.lit(batch_no).cast("long"))
     if seen is not None:
-        days = F.broadcast(batch.select("gastronomic_day").distinct())
-        arrivals = arrivals.unionByName(join_null_safe(seen, days, days.columns, "left_semi"))
+        arrivals = arrivals.unionByName(seen)
     first_arrivals = arrivals.groupBy(*batch.columns).agg(F.min("batch_no").alias("batch_no"))
     return first_arrivals.where(F.col("batch_no") == batch_no)
 

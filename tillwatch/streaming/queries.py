@@ -4,12 +4,14 @@ Each takes in the rows it has not seen yet, stops, and returns its table. Given
 ``output_dir`` again, it carries on where it stopped. Without one it starts anew in a scratch folder.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.alerts import ALERT_THRESHOLD_PCT, TRIAL_KITCHENS
+from tillwatch.operators.watch import read_watching
 from tillwatch.session import map_concurrently, output_folder
-from tillwatch.sources.folder import read_table
 from tillwatch.sources.schemas import FAMILY_TABLES
 from tillwatch.streaming import followups, forecasts, hourly_sales, runs
 from tillwatch.streaming.monitor import current_rows, drain
@@ -17,11 +19,18 @@ from tillwatch.streaming.tables import stream_table
 from tillwatch.timetable import DEFAULT_RUN_DATE
 
 
-def stream_unusual_forecast_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Raise the over-50-percent alert as forecast versions arrive, and each alert only once."""
+def stream_unusual_forecast_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = ALERT_THRESHOLD_PCT,
+    watch: Sequence[str] | None = None,
+) -> DataFrame:
+    """Raise the alert for unusual changes as forecast versions arrive, and each alert only once."""
     folder = output_folder(spark, output_dir, "live-alerts")
     predictions = stream_table(spark, data_dir, "predictions", folder)
-    drain(forecasts.follow_alerts(predictions, read_table(spark, data_dir, "watch_list"), folder))
+    watch_list = read_watching(spark, data_dir, ["watch_list"], watch)["watch_list"]
+    drain(forecasts.follow_alerts(predictions, watch_list, folder, threshold))
     return current_rows(spark, folder)
 
 
@@ -33,12 +42,16 @@ def stream_forecast_drift(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_family_freshness(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    excluded: Sequence[str] = TRIAL_KITCHENS,
 ) -> DataFrame:
     """Keep the last run and the reach of all five forecast families current for each restaurant."""
     folder = output_folder(spark, output_dir, "live-freshness")
     streams = dict(zip(FAMILY_TABLES, _streams(spark, data_dir, folder, *FAMILY_TABLES), strict=True))
-    drain(forecasts.follow_freshness(streams, folder))
+    drain(forecasts.follow_freshness(streams, folder, excluded))
     return forecasts.with_staleness(current_rows(spark, folder), run_date)
 
 
@@ -63,10 +76,13 @@ def stream_forecast_runs(spark: SparkSession, data_dir: str, output_dir: str | N
     return current_rows(spark, folder)
 
 
-def stream_override_followups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Warn when, within a day of a manual forecast, the model lands over 50 percent away from it."""
+def stream_override_followups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: int = ALERT_THRESHOLD_PCT
+) -> DataFrame:
+    """Warn when, within a day of a manual forecast, the model lands more than the threshold away from it."""
     folder = output_folder(spark, output_dir, "live-followups")
-    drain(followups.follow_overrides(*_streams(spark, data_dir, folder, "user_predictions", "predictions"), folder))
+    entries, versions = _streams(spark, data_dir, folder, "user_predictions", "predictions")
+    drain(followups.follow_overrides(entries, versions, folder, threshold))
     return current_rows(spark, folder)
 
 

@@ -1,14 +1,16 @@
 """Rebuilding the forecaster's runs from the rows it writes.
 
 Spark's session windows need a watermark to emit anything, and would then drop late rows. Here runs
-stay open in the stored table, where a late row can still lengthen one or join two.
+stay open in the stored table, where a late row can still lengthen one or join two. Its parts are named
+after the first and the last day of their runs, so a batch opens only those that it can touch.
 """
 
+from bisect import bisect_left, bisect_right
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.functions.dates import month_of
 from tillwatch.functions.nulls import all_present
 from tillwatch.sources.stored import StoredTable
 from tillwatch.streaming.monitor import for_each_batch, lacks_batch, result_table
@@ -21,13 +23,13 @@ def follow_runs(predictions: DataFrame, folder: str) -> DataStreamWriter:
     """Keep one row per restaurant and run, with its times, its size and the days it covered."""
 
     def extend_runs(batch: DataFrame, batch_no: int) -> None:
-        runs = result_table(batch.sparkSession, folder, month_of("started_at"))
+        runs = result_table(batch.sparkSession, folder, F.concat_ws("_", _day("started_at"), _day("ended_at")))
         if lacks_batch(runs, batch_no):
-            stretches, months = _bursts(batch), []
+            stretches, parts = _bursts(batch), []
             if runs.exists():
-                months = _months_in_reach(runs, batch)
-                stretches = stretches.unionByName(runs.read(months))
-            runs.replace(_join_up(stretches), months, progress=batch_no)
+                parts = _parts_in_reach(runs, batch)
+                stretches = stretches.unionByName(runs.read(parts))
+            runs.replace(runs.clustered(_join_up(stretches)), parts, progress=batch_no)
 
     single_rows = predictions.where(all_present("restaurant", "created_at")).select(
         "restaurant",
@@ -70,13 +72,18 @@ def _merged(stretches: DataFrame, group: Column) -> DataFrame:
     )
 
 
-def _months_in_reach(runs: StoredTable, batch: DataFrame) -> list[str]:
-    """The months within a gap of the batch's rows, and earlier ones whose runs last into those."""
+def _parts_in_reach(runs: StoredTable, batch: DataFrame) -> list[str]:
+    """The parts whose runs go on during a day that lies within a gap of one of the batch's rows."""
     started = F.col("started_at")
-    months = runs.parts_of(batch.select(F.explode(F.array(started - _gap(), started + _gap())).alias("started_at")))
-    month_starts = F.lit(months).cast("array<timestamp_ntz>")
-    lasting = runs.read().where(F.exists(month_starts, lambda start: start.between(started, F.col("ended_at"))))
-    return sorted({*months, *runs.parts_of(lasting)})
+    near = batch.select(F.explode(F.array(_day(started - _gap()), _day(started + _gap()))))
+    days = sorted(day for (day,) in near.distinct().collect())
+    spans = {part: map(int, part.split("_")) for part in runs.commit.folders}
+    return [part for part, (first, last) in spans.items() if bisect_left(days, first) < bisect_right(days, last)]
+
+
+def _day(moment: Column | str) -> Column:
+    """The number of a time's day, counted from 1970."""
+    return F.unix_date(F.to_date(moment))
 
 
 def _gap() -> Column:

@@ -4,7 +4,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.sources.files import Files, publishing
+from tillwatch.session import materialize
+from tillwatch.sources.files import Files
 from tillwatch.sources.folder import read_table, table_path
 from tillwatch.sources.schemas import SCHEMAS
 
@@ -19,21 +20,26 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, monitor_folder:
     """A source table as a stream with its declared schema, which the stored one must match.
 
     A table that is a folder is followed where it lies, including files that are added later. A
-    single file counts as finished. It could only be taken in at one go, with no progress saved on
-    the way, so it is first cut into pieces in the monitor's folder.
+    single file could only be taken in at one go, with no progress saved on the way, so it is first cut
+    into pieces in the monitor's folder. If it has changed by the next start, the rows it gained follow.
     """
     rows = read_table(spark, data_dir, table)
     source = table_path(data_dir, table)
     if not Files(spark, source).is_folder(source):
-        source = _in_pieces(rows, f"{monitor_folder}/input/{table}")
+        source = _in_pieces(rows, source, f"{monitor_folder}/input/{table}")
     file_count = len(spark.read.schema(SCHEMAS[table]).parquet(source).inputFiles())
     files_per_batch = min(max(1, math.ceil(file_count / BACKLOG_BATCHES)), MOST_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def _in_pieces(rows: DataFrame, folder: str) -> str:
-    """Cut rows into files once; a resumed monitor must find the same files again."""
-    if not Files(rows.sparkSession, folder).exists(folder):
-        with publishing(rows.sparkSession, folder) as draft:
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _PIECES)).parquet(draft)
+def _in_pieces(rows: DataFrame, file: str, folder: str) -> str:
+    """Add the file's rows that the pieces lack. Earlier pieces stay, since a resumed monitor knows them by name."""
+    spark = rows.sparkSession
+    source, pieces = Files(spark, file), Files(spark, folder)
+    receipt = f"{folder}/_cut-{source.modified_at(file)}-{source.size(file)}"
+    if not pieces.exists(receipt):
+        if pieces.exists(folder):
+            rows = materialize(rows.exceptAll(spark.read.schema(rows.schema).parquet(folder)), "new-rows")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _PIECES)).parquet(folder, mode="append")
+        pieces.create(receipt, b"")
     return folder
