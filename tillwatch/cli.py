@@ -12,20 +12,29 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.analysis import queries as analysis
+from tillwatch.functions.alerts import ALERT_THRESHOLD_PCT, TRIAL_KITCHENS
 from tillwatch.loading import queries as loading
+from tillwatch.loading.feed import ingest
 from tillwatch.loading.snapshot import extract_snapshot
 from tillwatch.models import queries as models
 from tillwatch.plans import queries as plans
+from tillwatch.plans.daily import report_from_database
+from tillwatch.plans.estates import publish_estate_reports
 from tillwatch.reports import queries as reports
+from tillwatch.reports.catalog import Settings
 from tillwatch.session import session_builder
 from tillwatch.sources.database import Database
+from tillwatch.sources.folder import read_tables
+from tillwatch.sources.schemas import DATABASE_TABLES, conform
+from tillwatch.sources.text_dumps import read_dumps
 from tillwatch.streaming import queries as streaming
 
 QUERY_MODULES = (plans, reports, loading, analysis, streaming, models)
 
 Query = Callable[..., DataFrame]
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int}
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, float: float}
+_LISTS = (Sequence[str], Sequence[str] | None)
 
 
 def queries_of(module: ModuleType) -> list[Query]:
@@ -39,15 +48,46 @@ def queries_of(module: ModuleType) -> list[Query]:
 
 def database_snapshot(spark: SparkSession, settings: str, output_dir: str, watch_list: str | None = None) -> DataFrame:
     """Copy the source tables out of the database that a JSON file of settings describes."""
-    database = Database(**json.loads(Path(settings).read_text(encoding="utf-8")))
-    return extract_snapshot(spark, database, output_dir, spark.read.parquet(watch_list) if watch_list else None)
+    watched = spark.read.parquet(watch_list) if watch_list else None
+    return extract_snapshot(spark, _database(settings), output_dir, watched)
+
+
+def database_report(
+    spark: SparkSession,
+    settings: str,
+    watch_list: str,
+    output_dir: str,
+    run_date: date,
+    threshold: float = ALERT_THRESHOLD_PCT,
+    excluded: Sequence[str] = TRIAL_KITCHENS,
+) -> DataFrame:
+    """Fetch from the database only what one morning needs, and publish the daily report made from it."""
+    watched = conform(spark.read.parquet(watch_list), "watch_list")
+    return report_from_database(_database(settings), watched, run_date, Settings(threshold, excluded), output_dir)
+
+
+def estate_reports(spark: SparkSession, data_dir: str, estates: str, output_dir: str, run_date: date) -> DataFrame:
+    """Publish a daily report for each estate in a Parquet table of settings, and return their sizes."""
+    tables = read_tables(spark, data_dir, DATABASE_TABLES)
+    return publish_estate_reports(tables, spark.read.parquet(estates), run_date, output_dir)
+
+
+def forecast_dumps_ingest(spark: SparkSession, dump_dir: str, output_dir: str) -> DataFrame:
+    """Store the new lines of a folder of delivered text files as typed rows or in quarantine."""
+    return ingest(read_dumps(spark, dump_dir), output_dir)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="tillwatch", description="Monitor sales forecasts against till sales.")
+    parser = argparse.ArgumentParser(
+        prog="tillwatch",
+        description="Monitor sales forecasts against till sales.",
+        epilog="An argument @FILE stands for the lines of that file, which suits long lists of names.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for query in [*(query for module in QUERY_MODULES for query in queries_of(module)), database_snapshot]:
+    on_tables = [query for module in QUERY_MODULES for query in queries_of(module)]
+    for query in [*on_tables, estate_reports, forecast_dumps_ingest, database_snapshot, database_report]:
         command = commands.add_parser(query.__name__, help=query.__doc__, description=query.__doc__)
         command.set_defaults(query=query)
         for parameter in list(inspect.signature(query).parameters.values())[1:]:
@@ -70,11 +110,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(show, truncate=60)
 
 
+def _database(settings_file: str) -> Database:
+    return Database(**json.loads(Path(settings_file).read_text(encoding="utf-8")))
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """A scheduled job must not fall back on a fixed date: the run date is today, and others are required."""
     flag = f"--{parameter.name.replace('_', '-')}"
     parse = _PARSERS.get(parameter.annotation, str)
-    if parameter.name == "run_date":
+    if parameter.annotation in _LISTS:
+        command.add_argument(flag, nargs="*", metavar="NAME", default=parameter.default)
+    elif parameter.name == "run_date":
         command.add_argument(flag, type=parse, default=date.today(), help="default: today")
     elif parameter.default is parameter.empty or isinstance(parameter.default, date):
         command.add_argument(flag, type=parse, required=True)

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import each_day, first_run_seeing
+from tillwatch.functions.dates import each_day, first_run_seeing, month_of
 from tillwatch.functions.money import TOTAL, abs_percent_error, ratio, total, trend_label
 from tillwatch.functions.nulls import all_present
 from tillwatch.operators.comparison import SITE_DAY, by_day
@@ -20,59 +20,71 @@ from tillwatch.operators.stacking import stack
 from tillwatch.operators.versions import ranked_amount
 from tillwatch.operators.watch import only_watched, watched_restaurants
 from tillwatch.reports.drift import drift_percent
-from tillwatch.session import shuffle_partitions
+from tillwatch.session import materialize, shuffle_partitions
 from tillwatch.sources.stored import StoredTable
 from tillwatch.timetable import HORIZON_DAYS, Period, days_after, month_to_date
 
 
 def month_error_history(sales: DataFrame, predictions: DataFrame, watch_list: DataFrame, runs: Period) -> DataFrame:
-    """The month-to-date error per run date and watched restaurant, from the rows known by then."""
-    in_reach = F.col("day").between(month_to_date(runs.first).first, month_to_date(runs.last).last)
+    """The month-to-date error per run date and watched restaurant, from the rows known by then.
+
+    Pairs are totalled per stretch of runs before they are repeated for each run, and a restaurant's month
+    is repeated and totalled again inside one task, so the repeats are never shuffled.
+    """
+    in_reach = F.col("day").between(*error_days(runs))
     first_run = F.greatest(F.date_add("day", 1), F.lit(runs.first))
     last_run = F.least(F.date_add(F.last_day("day"), 1), F.lit(runs.last))
 
-    versions = by_day(predictions).where(in_reach & all_present("created_at"))
-    arrivals = stack(
-        [
-            by_day(sales).where(in_reach).select(*SITE_DAY, "created_at", "total_net"),
-            versions.select(*SITE_DAY, "created_at", F.col("created_at").alias("version")),
-        ]
+    def seen(rows: DataFrame) -> DataFrame:
+        return _with_first_run(by_day(rows).where(in_reach), first_run).where(F.col("from_run") <= last_run)
+
+    # Spark moves a small watch list down to the scans; a large one meets the rows only once they have shrunk.
+    versions = seen(predictions).where(all_present("created_at"))
+    latest = materialize(only_watched(_latest_amounts(versions), watch_list), "latest-amounts")
+    arrivals = stack([seen(sales).select(*SITE_DAY, "from_run", "total_net"), latest.drop("total_gross", "copies")])
+    states = _states(arrivals, last_run, total_net=F.sum, created_at=F.max).where(all_present("total_net"))
+    states = only_watched(states, watch_list)
+    pairs = lookup(latest.where(F.col("total_gross") != 0).drop("from_run"), states, [*SITE_DAY, "created_at"])
+
+    actual, copies = F.col("total_net").cast(TOTAL), F.col("copies")
+    stretches = pairs.groupBy("restaurant", month_of("day").alias("month"), "from_run", "to_run").agg(
+        F.sum(copies).alias("pairs"),
+        total(actual * copies).alias("sold"),
+        total(F.col("total_gross") * copies).alias("forecast"),
+        F.sum(abs_percent_error(actual, F.col("total_gross")) * copies).alias("errors"),
     )
-    states = (
-        _states(arrivals, first_run, last_run, total_net=F.sum, version=F.max)
-        .select(
-            *SITE_DAY,
-            "from_run",
-            "to_run",
-            F.col("total_net").cast(TOTAL).alias("actual"),
-            F.col("version").alias("created_at"),
-        )
-        .where(all_present("actual"))
-    )
-    pairs = lookup(versions.where(F.col("total_gross") != 0), states, [*SITE_DAY, "created_at"])
-    history = (
-        pairs.withColumn("error_pct", abs_percent_error(F.col("actual"), F.col("total_gross")))
-        .transform(_for_each_run)
-        .groupBy("run_date", "restaurant")
+    return (
+        _for_each_run(stretches.repartition("restaurant", "month"))
+        .groupBy("run_date", "restaurant", "month")
         .agg(
-            F.count("*").alias("pair_count"),
-            total("actual").alias("sales_sum"),
-            total("total_gross").alias("prediction_sum"),
-            F.avg("error_pct").alias("avg_pct_difference"),
+            F.sum("pairs").alias("pair_count"),
+            total("sold").alias("sales_sum"),
+            total("forecast").alias("prediction_sum"),
+            (F.sum("errors") / F.sum("pairs")).alias("avg_pct_difference"),
         )
+        .drop("month")
     )
-    return only_watched(history, watch_list)
+
+
+def error_days(runs: Period) -> Period:
+    """The days that count for the month-to-date error of any of the runs."""
+    return Period(month_to_date(runs.first).first, month_to_date(runs.last).last)
+
+
+def trend_days(runs: Period) -> Period:
+    """The days that count for the trend of any of the runs."""
+    return Period(days_after(runs.first).first, days_after(runs.last).last)
 
 
 def trend_history(predictions: DataFrame, watch_list: DataFrame, runs: Period) -> DataFrame:
     """The two-week forecast trend per run date and watched restaurant, from the rows known by then."""
-    in_reach = F.col("day").between(days_after(runs.first).first, days_after(runs.last).last)
+    in_reach = F.col("day").between(*trend_days(runs))
     first_run = F.greatest(F.date_sub("day", HORIZON_DAYS), F.lit(runs.first))
     last_run = F.least(F.date_sub("day", 1), F.lit(runs.last))
 
     versions = by_day(predictions).where(in_reach).withColumns({"first": ranked_amount(), "last": ranked_amount()})
     changes = (
-        _states(versions, first_run, last_run, first=F.min, last=F.max)
+        _states(_with_first_run(versions, first_run), last_run, first=F.min, last=F.max)
         .withColumn("change", drift_percent(F.col("first.total_gross"), F.col("last.total_gross")))
         .transform(_for_each_run)
         .select("run_date", "restaurant", "change")
@@ -106,15 +118,26 @@ def store_runs(history: DataFrame, runs: Period, folder: str) -> DataFrame:
     return table.read(dates)
 
 
-def _states(rows: DataFrame, first_run: Column, last_run: Column, **merges: Callable[[str], Column]) -> DataFrame:
+def _with_first_run(rows: DataFrame, earliest: Column) -> DataFrame:
+    """Add ``from_run``, the first run from ``earliest`` on that sees the row."""
+    return rows.withColumn("from_run", first_run_seeing(F.col("created_at"), earliest))
+
+
+def _latest_amounts(versions: DataFrame) -> DataFrame:
+    """Of the versions that are news to a run, the latest: a row per amount, with its number of ``copies``."""
+    amounts = versions.groupBy(*SITE_DAY, "from_run", "created_at", "total_gross").agg(F.count("*").alias("copies"))
+    rank = F.rank().over(Window.partitionBy(*SITE_DAY, "from_run").orderBy(F.desc("created_at")))
+    return amounts.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
+
+
+def _states(rows: DataFrame, last_run: Column, **merges: Callable[[str], Column]) -> DataFrame:
     """Per restaurant day, one row for each stretch ``from_run`` to ``to_run`` without news.
 
     ``merges`` gives for a column the aggregate, such as a sum, that accumulates all rows seen so far.
     """
     so_far = Window.partitionBy(*SITE_DAY).orderBy("from_run")
     return (
-        rows.withColumn("from_run", first_run_seeing(F.col("created_at"), first_run))
-        .groupBy(*SITE_DAY, "from_run")
+        rows.groupBy(*SITE_DAY, "from_run")
         .agg(*(merge(name).alias(name) for name, merge in merges.items()))
         .select(
             *SITE_DAY,

@@ -11,7 +11,7 @@ from tillwatch.functions.nulls import all_present
 from tillwatch.operators.stacking import listing, stack
 from tillwatch.operators.versions import FORECAST_KEY, VERSION_KEY, latest_rows
 from tillwatch.plans.daily import publish_report, published_dates, read_reports
-from tillwatch.reports.catalog import REPORTS
+from tillwatch.reports.catalog import HOURS, REPORTS, Settings
 from tillwatch.session import map_concurrently, materialize
 from tillwatch.sources.folder import Tables
 from tillwatch.sources.schemas import SLOT_FAMILIES
@@ -24,12 +24,20 @@ def as_seen_on(tables: Tables, run_date: date) -> Tables:
     return {name: rows.where(seen) if "created_at" in rows.columns else rows for name, rows in tables.items()}
 
 
-def catch_up(spark: SparkSession, tables: Tables, runs: Period, folder: str) -> list[date]:
-    """Publish the report of every run date that has none yet, and return those dates."""
+def catch_up(spark: SparkSession, tables: Tables, runs: Period, settings: Settings, folder: str) -> list[date]:
+    """Publish the report of every run date that has no complete one, and return those dates."""
     missed = sorted(set(runs.days()) - published_dates(spark, folder))
-    if len(missed) > 1:
-        tables = _condensed(spark, tables, missed[0])
-    map_concurrently(spark, lambda day: publish_report(spark, as_seen_on(tables, day), day, folder), missed)
+    if not missed:
+        return missed
+    tables = _condensed(spark, tables, missed[0])
+    hours_changes = materialize(HOURS.rows(tables, missed[0], settings), "hours-changes")
+
+    def publish(day: date) -> None:
+        seen = as_seen_on(tables, day)
+        sections = {report: report.rows(seen, day, settings) for report in REPORTS if report is not HOURS}
+        publish_report(spark, sections | {HOURS: hours_changes}, day, settings, folder)
+
+    map_concurrently(spark, publish, missed)
     return missed
 
 

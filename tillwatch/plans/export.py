@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 from tillwatch.operators.diff import same_rows
 from tillwatch.operators.stacking import listing, stack
 from tillwatch.plans.daily import date_folder
+from tillwatch.reports.assembly import Sections
 from tillwatch.reports.catalog import REPORTS, Report
-from tillwatch.session import map_concurrently
+from tillwatch.session import checkpoint, map_concurrently
 from tillwatch.sources.csv_files import read_csv, write_csv
 from tillwatch.sources.files import publishing
 from tillwatch.sources.folder import Tables
@@ -20,7 +21,7 @@ class ExportError(RuntimeError):
     """An exported report does not read back as it was written."""
 
 
-def export_reports(spark: SparkSession, tables: Tables, run_date: date, folder: str) -> Tables:
+def export_reports(spark: SparkSession, sections: Sections, run_date: date, folder: str) -> Tables:
     """Write each report to ``run_date=<date>/<report>`` and return the reports as read from there.
 
     The date is published, in the place of any earlier export, once all seven have been read back
@@ -30,7 +31,8 @@ def export_reports(spark: SparkSession, tables: Tables, run_date: date, folder:
     with publishing(spark, target) as draft:
 
         def export(report: Report) -> T.StructType:
-            rows = report.frozen(tables, run_date)
+            rows = report.for_readers(sections[report])
+            rows = rows if report.numbered else checkpoint(rows)
             write_csv(rows, f"{draft}/{report.name}")
             if not same_rows(rows, read_csv(spark, f"{draft}/{report.name}", rows.schema)):
                 raise ExportError(f"{report.name} changed on its way through CSV")

@@ -3,15 +3,19 @@
 Without an ``output_dir`` they make a trial run in a new scratch folder.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.plans import backfill, catch_up, daily, export
+from tillwatch.functions.alerts import ALERT_THRESHOLD_PCT, TRIAL_KITCHENS
+from tillwatch.operators.watch import read_watching
+from tillwatch.plans import backfill, catch_up, daily, export, nightly
 from tillwatch.plans.ledger import Ledger
-from tillwatch.reports.catalog import REPORT_TABLES
+from tillwatch.reports.assembly import make_sections
+from tillwatch.reports.catalog import DRIFT, MONTH_ERROR, OVERRIDES, REPORT_TABLES, Settings
 from tillwatch.session import output_folder
-from tillwatch.sources.folder import read_each, read_tables
+from tillwatch.sources.folder import Reach
 from tillwatch.timetable import (
     DEFAULT_FIRST_MISSED_RUN,
     DEFAULT_FIRST_RUN,
@@ -22,34 +26,66 @@ from tillwatch.timetable import (
 
 
 def daily_alert_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    threshold: float = ALERT_THRESHOLD_PCT,
+    excluded: Sequence[str] = TRIAL_KITCHENS,
+    watch: Sequence[str] | None = None,
 ) -> DataFrame:
     """Run all seven reports for a date and publish them as one ordered table."""
-    folder = output_folder(spark, output_dir, "reports")
-    daily.publish_report(spark, read_tables(spark, data_dir, REPORT_TABLES), run_date, folder)
+    folder, settings = output_folder(spark, output_dir, "reports"), Settings(threshold, excluded)
+    sections = make_sections(read_watching(spark, data_dir, REPORT_TABLES, watch), run_date, settings)
+    daily.publish_report(spark, sections, run_date, settings, folder)
     return daily.read_reports(spark, folder, run_date).drop("run_date").orderBy("section_no", "row_no")
 
 
+def nightly_load_and_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    threshold: float = ALERT_THRESHOLD_PCT,
+    excluded: Sequence[str] = TRIAL_KITCHENS,
+    watch: Sequence[str] | None = None,
+) -> DataFrame:
+    """Merge the delivered forecasts, clean and land the tables, and publish the daily report made from them."""
+    tables = read_watching(spark, data_dir, nightly.NIGHT_TABLES, watch)
+    folder = output_folder(spark, output_dir, "nightly")
+    return nightly.run_night(spark, tables, run_date, Settings(threshold, excluded), folder)
+
+
 def missed_runs_catch_up(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     first_run: date = DEFAULT_FIRST_MISSED_RUN,
     run_date: date = DEFAULT_RUN_DATE,
+    threshold: float = ALERT_THRESHOLD_PCT,
+    excluded: Sequence[str] = TRIAL_KITCHENS,
+    watch: Sequence[str] | None = None,
 ) -> DataFrame:
     """Publish the daily report of every missed date as it would have looked then; return its sizes."""
-    folder = output_folder(spark, output_dir, "reports")
-    runs = Period(first_run, run_date)
-    catch_up.catch_up(spark, read_tables(spark, data_dir, REPORT_TABLES), runs, folder)
+    folder, runs = output_folder(spark, output_dir, "reports"), Period(first_run, run_date)
+    tables = read_watching(spark, data_dir, REPORT_TABLES, watch)
+    catch_up.catch_up(spark, tables, runs, Settings(threshold, excluded), folder)
     return catch_up.report_sizes(spark, runs, folder)
 
 
 def report_file_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    threshold: float = ALERT_THRESHOLD_PCT,
+    excluded: Sequence[str] = TRIAL_KITCHENS,
+    watch: Sequence[str] | None = None,
 ) -> DataFrame:
     """Export the seven reports as CSV files that read back without loss; return their sizes."""
-    tables = read_tables(spark, data_dir, REPORT_TABLES)
-    exported = export.export_reports(spark, tables, run_date, output_folder(spark, output_dir, "exports"))
+    tables = read_watching(spark, data_dir, REPORT_TABLES, watch)
+    sections = make_sections(tables, run_date, Settings(threshold, excluded))
+    exported = export.export_reports(spark, sections, run_date, output_folder(spark, output_dir, "exports"))
     return export.export_sizes(spark, exported)
 
 
@@ -59,12 +95,13 @@ def month_error_backfill(
     output_dir: str | None = None,
     first_run: date = DEFAULT_FIRST_RUN,
     run_date: date = DEFAULT_RUN_DATE,
+    watch: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store, by run date, the month-to-date error that each past morning would have shown."""
     runs = Period(first_run, run_date)
-    tables = read_each(spark, data_dir, "sales_data", "predictions", "watch_list")
+    tables = read_watching(spark, data_dir, MONTH_ERROR.tables, watch, Reach(days=backfill.error_days(runs)))
     folder = output_folder(spark, output_dir, "month-error-history")
-    return backfill.store_runs(backfill.month_error_history(*tables, runs), runs, folder)
+    return backfill.store_runs(backfill.month_error_history(*tables.values(), runs), runs, folder)
 
 
 def forecast_trend_backfill(
@@ -73,12 +110,13 @@ def forecast_trend_backfill(
     output_dir: str | None = None,
     first_run: date = DEFAULT_FIRST_RUN,
     run_date: date = DEFAULT_RUN_DATE,
+    watch: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store, by run date, the two-week forecast trend that each past morning would have shown."""
     runs = Period(first_run, run_date)
-    tables = read_each(spark, data_dir, "predictions", "watch_list")
+    tables = read_watching(spark, data_dir, DRIFT.tables, watch, Reach(days=backfill.trend_days(runs)))
     folder = output_folder(spark, output_dir, "trend-history")
-    return backfill.store_runs(backfill.trend_history(*tables, runs), runs, folder)
+    return backfill.store_runs(backfill.trend_history(*tables.values(), runs), runs, folder)
 
 
 def override_notification_ledger(
@@ -87,9 +125,10 @@ def override_notification_ledger(
     output_dir: str | None = None,
     first_run: date = DEFAULT_FIRST_RUN,
     run_date: date = DEFAULT_RUN_DATE,
+    watch: Sequence[str] | None = None,
 ) -> DataFrame:
     """Record a run's manual forecasts, after those of any earlier runs it lacks; return the ledger."""
-    tables = read_each(spark, data_dir, "user_predictions", "watch_list")
+    tables = read_watching(spark, data_dir, OVERRIDES.tables, watch).values()
     ledger = Ledger(spark, output_folder(spark, output_dir, "override-ledger"))
     recorded = ledger.last_run()
     if recorded is None or recorded < day_before(run_date):

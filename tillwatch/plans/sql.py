@@ -2,9 +2,10 @@
 
 from datetime import date
 
+from tillwatch.loading.sql import FORECAST_FEED_MERGE
 from tillwatch.operators.sql import DRIFT_PCT, RUN_DATE, RUNS, WATCHED, percent
 from tillwatch.reports import sql as reports
-from tillwatch.sources.schemas import FACT_TABLES
+from tillwatch.sources.schemas import FACT_TABLES, FACTS, TILL_LINE
 from tillwatch.timetable import DEFAULT_FIRST_MISSED_RUN, DEFAULT_RUN_DATE, Period
 
 REPORT_SECTIONS = {
@@ -83,3 +84,39 @@ FROM runs JOIN user_predictions ON created_at > (run_date - 1) + TIME '01:01' AN
 WHERE restaurant IN (SELECT restaurant FROM watch_list)
 GROUP BY ALL
 """
+
+_PREPARED = {"predictions": "merged", "sales_data": "(FROM copies WHERE copy_no = 1)"}
+_LANDED = ", ".join(
+    f"""judged_{fact.table} AS MATERIALIZED (
+        SELECT *, coalesce(restaurant IN (SELECT restaurant_name FROM restaurants), false)
+                  AND {fact.day} IS NOT NULL AND {fact.amount} IS NOT NULL AND created_at IS NOT NULL AS ok
+        FROM {_PREPARED.get(fact.table, f"main.{fact.table}")}
+    ),
+    {fact.table} AS (SELECT * EXCLUDE (ok) FROM judged_{fact.table} WHERE ok)"""
+    for fact in FACTS
+)
+_QUARANTINED = " UNION ALL ".join(f"SELECT restaurant FROM judged_{table} WHERE NOT ok" for table in FACT_TABLES)
+
+NIGHTLY_LOAD_AND_REPORT = f"""
+WITH actions AS MATERIALIZED ({FORECAST_FEED_MERGE}),
+merged AS MATERIALIZED (
+    SELECT stored.* REPLACE (if(action = 'update', actions.total_gross, stored.total_gross) AS total_gross)
+    FROM predictions AS stored LEFT JOIN actions USING (restaurant, forecast_date, created_at)
+    UNION ALL BY NAME
+    SELECT restaurant, forecast_date, created_at, total_gross FROM actions WHERE action = 'insert'
+),
+copies AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY {", ".join(TILL_LINE)} ORDER BY created_at NULLS LAST) AS copy_no
+    FROM sales_data
+)
+FROM (
+    WITH {_LANDED}
+    SELECT restaurant,
+           (SELECT count(*) FROM sales_data WHERE restaurant = summary.restaurant) AS sales_rows,
+           (SELECT count(*) FROM predictions WHERE restaurant = summary.restaurant) AS forecast_rows,
+           (SELECT count(*) FROM copies WHERE restaurant = summary.restaurant AND copy_no > 1) AS surplus_rows,
+           (SELECT count(*) FROM ({_QUARANTINED}) WHERE restaurant = summary.restaurant) AS quarantined_rows,
+           * EXCLUDE (restaurant, ord)
+    FROM ({reports.SITE_ALERT_SUMMARY}) AS summary
+)
+"""
