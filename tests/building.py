@@ -5,10 +5,12 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillwatch.sources.folder import table_path
 from tillwatch.sources.schemas import SCHEMAS
 
 _PARSERS = {T.DateType: date.fromisoformat, T.TimestampNTZType: datetime.fromisoformat, T.DecimalType: Decimal}
@@ -17,13 +19,17 @@ _PARSERS = {T.DateType: date.fromisoformat, T.TimestampNTZType: datetime.fromiso
 def frame(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
     """A DataFrame with a schema given in DDL."""
     struct = T.StructType.fromDDL(schema)
-    return _from_records(spark, struct, [dict(zip(struct.names, row, strict=True)) for row in rows])
+    return spark.createDataFrame(_typed(struct, [dict(zip(struct.names, row, strict=True)) for row in rows]), struct)
 
 
 def source_table(spark: SparkSession, table: str, columns: str, *rows: Sequence) -> DataFrame:
     """A source table of which only the named columns are filled, and ``id`` with the row's number."""
-    records = [{"id": number} | dict(zip(columns.split(), row, strict=True)) for number, row in enumerate(rows, 1)]
-    return _from_records(spark, SCHEMAS[table], records)
+    return spark.createDataFrame(_source_rows(table, columns, rows), SCHEMAS[table])
+
+
+def write_source_table(data_dir: str, table: str, columns: str, *rows: Sequence) -> None:
+    """Write what ``source_table`` builds as one Parquet file in a folder of tables."""
+    pq.write_table(_source_rows(table, columns, rows), table_path(data_dir, table))
 
 
 def as_text(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -35,10 +41,15 @@ def as_text(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(map(plain, row)) for row in rows.select(*(columns or rows.columns)).collect()]
 
 
-def _from_records(spark: SparkSession, schema: T.StructType, records: list[dict]) -> DataFrame:
+def _source_rows(table: str, columns: str, rows: Sequence[Sequence]) -> pa.Table:
+    records = [{"id": number} | dict(zip(columns.split(), row, strict=True)) for number, row in enumerate(rows, 1)]
+    return _typed(SCHEMAS[table], records)
+
+
+def _typed(schema: T.StructType, records: list[dict]) -> pa.Table:
     def typed(value: object, kind: T.DataType) -> object:
         parse = _PARSERS.get(type(kind))
         return parse(str(value)) if parse and value is not None else value
 
     rows = [{column.name: typed(row.get(column.name), column.dataType) for column in schema} for row in records]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+    return pa.Table.from_pylist(rows, to_arrow_schema(schema))

@@ -1,17 +1,53 @@
 """Looking at the physical plan of a DataFrame."""
 
-import io
 import re
-from contextlib import redirect_stdout
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
+
+_ACTIONS = {
+    ClassicDataFrame: ["checkpoint", "collect", "count", "isEmpty", "toArrow"],
+    DataFrameWriter: ["parquet", "csv"],
+}
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     """What ``explain`` prints; after an action this includes the plan that really ran."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
+@contextmanager
+def inspecting_actions(inspect: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Hand every DataFrame that the block writes, freezes or fetches to ``inspect`` first."""
+
+    def inspected(action: Callable) -> Callable:
+        def run(target, *args, **kwargs):
+            inspect(target._df if isinstance(target, DataFrameWriter) else target)
+            return action(target, *args, **kwargs)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in _ACTIONS.items():
+            for name in names:
+                patch.setattr(owner, name, inspected(getattr(owner, name)))
+        yield
+
+
+def scans_of(job: Callable[[], DataFrame]) -> Counter:
+    """How often a job, from its start to its collected result, plans to scan each table of a folder."""
+    scans = Counter()
+
+    def note(rows: DataFrame) -> None:
+        scans.update(re.findall(r"Location: .*/(\w+)\.parquet\]", plan_of(rows.select("*"), "formatted")))
+
+    with inspecting_actions(note):
+        job().collect()
+    return scans
 
 
 def assert_scalable(rows: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns what that SQL does, and does so by a plan that scales."""
+"""Every query that SQL can state returns what that SQL does, and every plan that it runs on the way scales."""
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.comparing import assert_matches_sql
-from tests.plan_text import assert_scalable
+from tests.plan_text import assert_scalable, inspecting_actions
 from tillwatch.cli import QUERY_MODULES, queries_of
 
 CASES = [
@@ -22,20 +22,19 @@ def started(request, spark):
     """Compare the selected cases with their SQL side by side, because one alone leaves most cores idle."""
 
     def run(query, sql, data_dir):
-        result = query(spark, data_dir)
-        assert_matches_sql(result, sql, data_dir)
-        return result
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
     cases = {item.nodeid: item.callspec.params for item in request.session.items if item.module is request.module}
     pool = ThreadPoolExecutor(4)
-    yield {
-        name: pool.submit(run, case["query"], case["sql"], request.getfixturevalue(case["tables"]))
-        for name, case in cases.items()
-    }
-    pool.shutdown(cancel_futures=True)
+    with inspecting_actions(assert_scalable):
+        yield {
+            name: pool.submit(run, case["query"], case["sql"], request.getfixturevalue(case["tables"]))
+            for name, case in cases.items()
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES)
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_query_matches_its_sql(started, request, query, sql, tables):
-    assert_scalable(started[request.node.nodeid].result())
+    started[request.node.nodeid].result()

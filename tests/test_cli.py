@@ -1,5 +1,6 @@
 """The command line."""
 
+import json
 from datetime import date
 
 import pytest
@@ -28,3 +29,18 @@ def test_no_command_falls_back_on_a_fixed_date(capsys):
 
 def test_the_help_describes_every_command():
     assert "database_snapshot" in build_parser().format_help()
+
+
+def test_an_estates_own_settings_reach_the_daily_report(spark, awkward_dir, tmp_path, folder):
+    names = tmp_path / "watched.txt"
+    names.write_text("Loft\nPier\n")
+    settings = ["--excluded", "Pier", "--threshold", "49.5", "--watch", f"@{names}"]
+    main(["daily_alert_report", "--data-dir", awkward_dir, "--run-date", "2025-03-20", *settings, "--save", folder])
+    report = spark.read.parquet(folder).orderBy("row_no").collect()
+
+    def section(name, column="restaurant"):
+        return [json.loads(row.payload)[column] for row in report if row.section == name]
+
+    assert {"Pier", "Trial Kitchen A"} & set(section("forecast_freshness_matrix")) == {"Trial Kitchen A"}
+    assert section("month_to_date_error") == ["Loft", "Pier"]
+    assert {50, -50} & set(section("unusual_forecast_alerts", "percentage_difference"))

@@ -2,18 +2,24 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import write_table
 from tests.building import as_text
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.plan_text import scans_of
 from tests.stopping import stopped_at_commit
-from tillwatch.loading import duplicates, feed, history, incremental, landing, queries, sql, validation
-from tillwatch.sources.folder import read_each, read_table
-from tillwatch.sources.schemas import FACTS
+from tillwatch.loading import archive, duplicates, feed, history, incremental, landing, queries, sql, validation
+from tillwatch.sources.deliveries import OverlappingDelivery
+from tillwatch.sources.folder import read_each, read_table, table_path
+from tillwatch.sources.schemas import DAILY, FACTS
 from tillwatch.sources.stored import StoredTable
+from tillwatch.sources.text_dumps import read_dumps
 
 SALES = FACTS[0]
+LINE = "restaurant gastronomic_day total_net created_at"
 NIGHT = "2025-03-20 01:00:00"
 
 
@@ -24,17 +30,20 @@ def sales(spark, awkward_dir):
 
 def test_landing_twice_stores_the_rows_once_and_a_month_can_be_replaced_alone(sales, folder):
     landing.land(sales, SALES, folder)
-    assert_rows(landing.land(sales, SALES, folder), sales)
+    assert_rows(landing.land(sales, SALES, folder).rows, sales)
 
     february = date(2025, 2, 1)
-    landed = landing.land(sales.where("id < 500"), SALES, folder, [february])
+    landed = landing.land(sales.where("id < 500"), SALES, folder, [february]).rows
     outside_february = ~F.trunc("gastronomic_day", "month").eqNullSafe(february)
     assert_rows(landed, sales.where(outside_february | (sales.id < 500)))
 
 
-def test_a_landing_that_lost_rows_is_not_published(spark, sales, folder, monkeypatch):
+@pytest.mark.parametrize(
+    "damage", [lambda rows: rows.where("id <> 5"), lambda rows: rows.fillna("")], ids=["a lost row", "a changed text"]
+)
+def test_a_damaged_landing_is_not_published(spark, sales, folder, monkeypatch, damage):
     write = StoredTable._write
-    monkeypatch.setattr(StoredTable, "_write", lambda table, rows: write(table, rows.limit(5)))
+    monkeypatch.setattr(StoredTable, "_write", lambda table, rows: write(table, damage(rows)))
     with pytest.raises(landing.ControlTotalError):
         landing.land(sales, SALES, folder)
     assert not StoredTable(spark, f"{folder}/sales_data").exists()
@@ -122,13 +131,79 @@ def test_merging_a_feed_corrects_inserts_and_is_safe_to_stop_and_repeat(spark, t
     ],
     ids=["forecasts", "sales"],
 )
-def test_a_stopped_load_resumes_with_other_cuts_and_applies_nothing_twice(spark, awkward_dir, folder, query, statement):
-    with stopped_at_commit(3):
+@pytest.mark.parametrize(("stop", "applied"), [(1, 2), (4, 5)], ids=["before the cut", "between batches"])
+def test_a_stopped_load_resumes_and_applies_nothing_twice(spark, awkward_dir, folder, query, statement, stop, applied):
+    with stopped_at_commit(stop):
         query(spark, awkward_dir, folder, batches=5)
     assert_matches_sql(query(spark, awkward_dir, folder, batches=2), statement, awkward_dir)
     query(spark, awkward_dir, folder)
-    assert len({commit.progress for commit in StoredTable(spark, folder).history()}) == 4
-    assert StoredTable(spark, folder).commit.version == 4
+    assert [commit.progress for commit in StoredTable(spark, folder).history()] == list(range(1, applied + 1))
+
+
+@pytest.mark.parametrize(
+    ("query", "statement", "name"),
+    [
+        (queries.current_forecast_upsert, sql.CURRENT_FORECAST_UPSERT, "predictions"),
+        (queries.daily_sales_incremental, sql.DAILY_SALES_INCREMENTAL, "sales_data"),
+    ],
+    ids=["forecasts", "sales"],
+)
+def test_deliveries_cut_anywhere_add_up_to_the_whole(spark, awkward_dir, tmp_path, folder, query, statement, name):
+    # Every third row goes to the same delivery, so each has ties with the others, and older and null times.
+    rows = pq.read_table(table_path(awkward_dir, name)).to_pylist()
+    for third in (2, 0, 2, 1):
+        write_table(str(tmp_path), name, rows[third::3])
+        summary = query(spark, str(tmp_path), folder, batches=1)
+    assert_matches_sql(summary, statement, awkward_dir)
+
+
+def test_a_table_may_gain_files_grow_in_place_or_come_as_a_new_snapshot(spark, table, tmp_path, folder):
+    source = tmp_path / "sales"
+    source.mkdir()
+
+    def load(files, **options):
+        for name, amounts in files.items():
+            lines = table("sales_data", f"id {LINE}", *((n, "Pier", "2025-03-19", n, NIGHT) for n in amounts))
+            pq.write_table(lines.toArrow(), source / f"{name}.parquet")
+        return incremental.DAILY_SALES.load(spark.read.parquet(str(source)), folder, 1, **options).first().total_net
+
+    assert load({"a": [1]}) == 1
+    assert load({"b": [10, 10]}) == 21
+    assert load({"b": [10, 10, 100]}) == 121
+    assert load({"a": [1000, 10], "b": [100, 1, 10]}) == 1121
+    with pytest.raises(OverlappingDelivery):
+        load({"a": [], "b": [100, 1, 10, 5]})
+    assert load({}, delivery="resent") == load({}, delivery="resent") == 1237
+
+
+def test_more_batches_do_not_scan_the_source_more_often(spark, awkward_dir):
+    few, many = (scans_of(lambda n=n: queries.daily_sales_incremental(spark, awkward_dir, batches=n)) for n in (2, 6))
+    assert few == many and 0 < many["sales_data"] <= 3
+
+
+def test_landing_reads_each_source_once(spark, awkward_dir):
+    assert set(scans_of(lambda: queries.source_tables_landing(spark, awkward_dir)).values()) == {1}
+
+
+def test_a_dump_that_sorts_earlier_adds_only_its_own_lines(spark, tmp_path, folder):
+    dumps = tmp_path / "dumps"
+    dumps.mkdir()
+    for name in ("b.tsv", "a.tsv", "a.tsv"):
+        (dumps / name).write_text(f"2025-03-21\tPier\t1\t{NIGHT}\n" * 2 + "cut off\n")
+        lines = feed.ingest(read_dumps(spark, str(dumps)), folder).orderBy("line_no").collect()
+    assert [line.file_name for line in lines] == ["b.tsv"] * 3 + ["a.tsv"] * 3
+    assert len({line.line_no for line in lines}) == 6
+
+
+def test_archiving_in_steps_with_a_stop_loses_and_doubles_nothing(spark, awkward_dir, folder):
+    queries.forecast_history_archive(spark, awkward_dir, folder, date(2025, 3, 5))
+    with stopped_at_commit(2):
+        queries.forecast_history_archive(spark, awkward_dir, folder)
+    totals = queries.forecast_history_archive(spark, awkward_dir, folder)
+    assert_matches_sql(totals, sql.FORECAST_HISTORY_ARCHIVE, awkward_dir)
+    kept, archived = read_table(spark, folder, "predictions"), archive.archived_rows(spark, folder, DAILY)
+    assert not archived.isEmpty()
+    assert_rows(kept.union(archived), read_table(spark, awkward_dir, "predictions"))
 
 
 @pytest.mark.parametrize("batches", [1, 3])
@@ -141,9 +216,8 @@ def test_ids_too_large_for_a_double_are_applied_once(table, folder, batches):
 
 
 def test_a_late_delivery_rewrites_only_its_own_month(spark, table, folder):
-    line = "restaurant gastronomic_day total_net created_at"
-    first = table("sales_data", line, ("Pier", "2025-01-05", 1, None), ("Pier", "2025-03-19", 2, None))
-    late = table("sales_data", line, ("Pier", "2025-01-05", 4, NIGHT))
+    first = table("sales_data", LINE, ("Pier", "2025-01-05", 1, None), ("Pier", "2025-03-19", 2, None))
+    late = table("sales_data", LINE, ("Pier", "2025-01-05", 4, NIGHT))
     incremental.DAILY_SALES.load(first, folder)
     march = StoredTable(spark, folder).read(["2025-03-01"]).inputFiles()
 

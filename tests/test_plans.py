@@ -1,6 +1,8 @@
 """Publishing, repeating and resuming runs of the daily check."""
 
+import itertools
 import json
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -8,13 +10,18 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import write_table
-from tests.building import as_text
+from tests.building import as_text, frame
 from tests.comparing import assert_matches_sql, assert_rows, duck
+from tests.plan_text import scans_of
 from tests.stopping import stopped_at_commit
-from tillwatch.plans import daily, export, queries, sql
+from tillwatch.loading.queries import source_tables_landing
+from tillwatch.plans import daily, estates, export, queries, sql
 from tillwatch.plans.ledger import Ledger
+from tillwatch.reports.catalog import MONTH_ERROR, REPORT_TABLES, Settings
+from tillwatch.reports.queries import month_to_date_daily_errors
 from tillwatch.sources.csv_files import write_csv
-from tillwatch.sources.folder import table_path
+from tillwatch.sources.files import Files
+from tillwatch.sources.folder import read_tables, table_path
 from tillwatch.sources.schemas import SCHEMAS, SchemaError
 from tillwatch.sources.stored import StoredTable
 from tillwatch.timetable import Period
@@ -87,20 +94,89 @@ def test_a_table_of_the_wrong_shape_stops_the_run(spark, empty_dir, folder):
 def test_catching_up_skips_finished_dates_and_redoes_a_half_written_one(spark, awkward_dir, folder, monkeypatch):
     assemble = daily.assemble_report
 
-    def fail_while_writing_today(tables, run_date):
-        return assemble(tables, run_date) if run_date != TODAY else spark.range(9).selectExpr("assert_true(id < 8)")
+    def fail_while_writing_today(sections, settings):
+        is_today = sections[MONTH_ERROR].first().to_day == YESTERDAY
+        return spark.range(9).selectExpr("assert_true(id < 8)") if is_today else assemble(sections, settings)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="is not true"):
         patch.setattr(daily, "assemble_report", fail_while_writing_today)
         queries.missed_runs_catch_up(spark, awkward_dir, folder, YESTERDAY, TODAY)
-    assert daily.published_dates(spark, folder) == {YESTERDAY}
     finished = files_of(folder, YESTERDAY)
+    # What a rename leaves behind if it is a copy that stops halfway.
+    Path(daily.date_folder(folder, TODAY)).mkdir()
+    shutil.copy(finished[0], daily.date_folder(folder, TODAY))
+    assert daily.published_dates(spark, folder) == {YESTERDAY}
 
     sizes = queries.missed_runs_catch_up(spark, awkward_dir, folder, YESTERDAY, TODAY)
     assert_matches_sql(sizes, f"FROM ({sql.MISSED_RUNS_CATCH_UP}) WHERE run_date >= '{YESTERDAY}'", awkward_dir)
     assert files_of(folder, YESTERDAY) == finished
 
 
+@pytest.mark.parametrize("stopped_move", [1, 2, 3], ids=["putting the old aside", "moving the new in", "recording it"])
+def test_a_stop_in_mid_replacement_leaves_the_earlier_report_readable(spark, folder, monkeypatch, stopped_move):
+    def publish(first_row):
+        rows = spark.range(first_row, first_row + 4, numPartitions=4).toDF("row_no")
+        monkeypatch.setattr(daily, "assemble_report", lambda *_: rows)
+        daily.publish_report(spark, {}, TODAY, Settings(), folder)
+
+    def report():
+        return sorted(row.row_no for row in daily.read_reports(spark, folder, TODAY).collect())
+
+    moves, move = itertools.count(1), Files.move
+
+    def stop_halfway(files, source, target):
+        if next(moves) < stopped_move:
+            return move(files, source, target)
+        for path in sorted(Path(source).glob("part-*"))[:2]:
+            move(files, str(path), f"{target}/{path.name}")
+        raise InterruptedError
+
+    publish(1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Files, "move", stop_halfway)
+        publish(11)
+    assert (report(), daily.published_dates(spark, folder)) == ([1, 2, 3, 4], set())
+    publish(21)
+    assert (report(), daily.published_dates(spark, folder)) == ([21, 22, 23, 24], {TODAY})
+
+
+def test_the_daily_report_reads_large_tables_sparingly_and_is_the_same_on_landed_ones(spark, awkward_dir, tmp_path):
+    landed, reports = str(tmp_path / "landed"), str(tmp_path / "reports")
+    scans = scans_of(lambda: queries.daily_alert_report(spark, awkward_dir, reports))
+    assert (scans["sales_data"], scans["predictions"], scans["hourly_predictions"]) == (1, 2, 1)
+
+    source_tables_landing(spark, awkward_dir, landed)
+    assert_rows(queries.daily_alert_report(spark, landed), daily.read_reports(spark, reports, TODAY).drop("run_date"))
+    opened = month_to_date_daily_errors(spark, landed).inputFiles()
+    assert opened and all("=2025-03-01/" in path for path in opened)
+
+
+def test_a_stopped_night_publishes_nothing_and_resumes_without_redoing_finished_stages(spark, awkward_dir, folder):
+    with stopped_at_commit(9):
+        queries.nightly_load_and_report(spark, awkward_dir, folder)
+    assert daily.published_dates(spark, f"{folder}/reports") == set()
+
+    summary = queries.nightly_load_and_report(spark, awkward_dir, folder)
+    assert_matches_sql(summary, sql.NIGHTLY_LOAD_AND_REPORT, awkward_dir)
+    assert daily.published_dates(spark, f"{folder}/reports") == {TODAY}
+    landed = f"{daily.date_folder(f'{folder}/nights', TODAY)}/tables"
+    assert {StoredTable(spark, f"{landed}/{table}").commit.version for table in REPORT_TABLES} == {1}
+
+
+def test_each_estate_gets_the_report_that_a_run_of_its_own_would_give(spark, awkward_dir, folder):
+    everyone = {name for (name,) in duck(awkward_dir).execute("SELECT restaurant FROM predictions").fetchall()}
+    watch = ["Loft", "Pier"]
+    own = [("north", name, watch.index(name) if name in watch else None, name == "Pier", 70.0) for name in everyone]
+    settings = [*own, ("south", "Pier", 1, False, 10.0), ("idle", None, None, None, None)]
+    settings = frame(spark, "estate string, restaurant string, ord long, excluded boolean, threshold double", settings)
+    sizes = estates.publish_estate_reports(read_tables(spark, awkward_dir, REPORT_TABLES), settings, TODAY, folder)
+
+    alone = queries.daily_alert_report(spark, awkward_dir, threshold=70, excluded=["Pier"], watch=watch)
+    north = estates.read_estate_reports(spark, folder, TODAY, "north")
+    assert_rows(north.drop("estate"), alone.where("row_no > 0").drop("note"))
+    assert_rows(sizes.where("estate <> 'north'").groupBy("estate").max("restaurant_count"), [("south", 1), ("idle", 0)])
+
+
 def test_an_export_is_replaced_by_a_good_one_but_not_by_a_lossy_one(spark, awkward_dir, empty_dir, folder, monkeypatch):
     queries.report_file_export(spark, awkward_dir, folder)
     first = files_of(folder, TODAY)

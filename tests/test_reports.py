@@ -1,12 +1,15 @@
 """The rules of the seven daily reports, on rows small enough to check by hand."""
 
 import math
+import re
 from datetime import date
 
 import pytest
 
 from tests.building import as_text
-from tests.plan_text import plan_of
+from tests.comparing import assert_rows
+from tests.plan_text import plan_of, scans_of
+from tillwatch.analysis.queries import family_reconciliation, monthly_accuracy_scorecard
 from tillwatch.operators.watch import watch_list_of
 from tillwatch.reports import queries
 from tillwatch.reports.drift import drift_report
@@ -16,6 +19,7 @@ from tillwatch.reports.month_error import mean_error
 from tillwatch.reports.overrides import recent_overrides
 from tillwatch.reports.trailing import trailing_comparison
 from tillwatch.reports.unusual import unusual_forecasts
+from tillwatch.sources.folder import read_table, table_path
 from tillwatch.sources.schemas import FAMILY_TABLES
 from tillwatch.timetable import days_after, month_to_date, override_cutoff
 
@@ -135,6 +139,31 @@ def test_month_error_pairs_each_tied_row_and_drops_days_forecast_at_zero(table,
     ]
 
 
+def test_the_month_error_is_rounded_once_and_halves_go_to_even(spark, table):
+    days = {
+        "half": [("1001.25", 1000)],
+        "just over a half": [("1001250000000.10", 10**12)],
+        "odd half": [("1001.35", 1000)],
+        "thirds": [("3000.10", 3000), ("3000.10", 3000), ("3001.15", 3000)],
+        "huge": [(10**15, "-0.01")],
+    }
+    pairs = [(name, f"2025-03-0{n + 1}", *day) for name, own in days.items() for n, day in enumerate(own)]
+    sales = table("sales_data", SALE, *(pair[:3] for pair in pairs))
+    predictions = table("predictions", VERSION, *((name, day, forecast, LATE) for name, day, _, forecast in pairs))
+    means = mean_error(sales, predictions, watch_list_of(spark, list(days)), month_to_date(TODAY))
+    assert in_order(means, "avg_pct_difference") == [(0.12,), (0.13,), (0.14,), (0.02,), (1e19,)]
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_no_raw_forecast_is_shuffled_by_restaurant_alone_for_the_trailing_report(table, watch_list):
+    days = [("Pier", "2019-01-01", 4), ("Loft", "2031-01-01", 8)]
+    predictions = table("predictions", VERSION, *((name, day, 2, LATE) for name, day, _ in days))
+    report = trailing_comparison(table("sales_data", SALE, *days), predictions, watch_list)
+    above_forecasts = re.split(r"LocalTableScan .*total_gross", plan_of(report))[0]
+    assert re.findall(r"Exchange hashpartitioning\((.*)", above_forecasts)[-1].count("#") == 3
+    assert in_order(report, "to_day", "percentage_change") == [("2019-01-01", 50.0), ("2031-01-01", 75.0)]
+
+
 def test_overrides_start_just_after_the_cutoff_and_undated_ones_come_last(table, watch_list):
     entries = table(
         "user_predictions",
@@ -154,7 +183,6 @@ def test_overrides_start_just_after_the_cutoff_and_undated_ones_come_last(table,
     [
         (queries.month_to_date_error, "GreaterThanOrEqual(gastronomic_day,2025-03-01)"),
         (queries.month_to_date_error, "LessThanOrEqual(forecast_date,2025-03-19)"),
-        (queries.unusual_forecast_alerts, "GreaterThanOrEqual(created_at,2025-03-20T00:00)"),
         (queries.forecast_drift_trends, "GreaterThanOrEqual(forecast_date,2025-03-21)"),
     ],
 )
@@ -162,3 +190,19 @@ def test_date_ranges_reach_the_files_and_unused_columns_are_not_read(spark, samp
     plan = plan_of(query(spark, sample_dir), "formatted")
     assert pushed in plan
     assert "parent_restaurant" not in plan and "sold_at" not in plan
+
+
+def test_todays_alerts_open_only_todays_partition(spark, awkward_dir, tmp_path):
+    predictions = read_table(spark, awkward_dir, "predictions").selectExpr("*", "date(created_at) AS load_date")
+    predictions.write.partitionBy("load_date").parquet(table_path(str(tmp_path), "predictions"))
+    alerts = queries.unusual_forecast_alerts(spark, str(tmp_path), watch=["Pier", "Loft"])
+    assert re.search(r"PartitionFilters: .*load_date#\d+ >= 2025-03-20", plan_of(alerts, "formatted"))
+    assert_rows(alerts, queries.unusual_forecast_alerts(spark, awkward_dir, watch=["Pier", "Loft"]))
+    assert not alerts.isEmpty()
+
+
+@pytest.mark.parametrize(
+    "query", [monthly_accuracy_scorecard, family_reconciliation, queries.trailing_sales_vs_forecast]
+)
+def test_latest_forecasts_take_one_scan_of_each_table(spark, awkward_dir, query):
+    assert set(scans_of(lambda: query(spark, awkward_dir)).values()) == {1}

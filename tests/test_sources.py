@@ -83,6 +83,16 @@ def test_frequent_appends_do_not_pile_up_folders(open_table, rows, monkeypatch):
     assert len(open_table().commit.folders["jan"]) <= 2
 
 
+def test_compaction_leaves_large_folders_and_other_parts_alone(open_table, rows, monkeypatch):
+    monkeypatch.setattr(stored, "MOST_FOLDERS_PER_PART", 2)
+    open_table().append(rows(("feb", 0), *(("jan", n) for n in range(5000))))
+    first_files = set(open_table().read().inputFiles())
+    for n in range(3):
+        open_table().append(rows(("jan", -n)))
+    assert first_files < set(open_table().read().inputFiles())
+    assert (open_table().read().count(), len(open_table().commit.folders["jan"])) == (5004, 2)
+
+
 def test_an_empty_table_keeps_its_schema_and_a_missing_one_is_an_error(open_table, rows):
     with pytest.raises(FileNotFoundError):
         open_table().read()
@@ -111,7 +121,7 @@ def test_dump_lines_are_numbered_in_order_across_files_and_their_blocks(spark, t
     files = {"dump-1.tsv": [f"line\t{n} ø" for n in range(120)], "dump-2.tsv": ["first", "", "last"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
-    in_order = [(name, line) for name, lines in files.items() for line in lines]
+    in_order = [(name, line, place) for name, lines in files.items() for place, line in enumerate(lines, start=1)]
     assert_rows(read_dumps(spark, str(tmp_path)), [(number, *line) for number, line in enumerate(in_order, start=1)])
 
 

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.building import as_text
 from tests.comparing import assert_matches_sql
+from tests.plan_text import inspecting_actions
 from tests.stopping import stopped_at_commit
 from tillwatch.sources.folder import table_path
 from tillwatch.sources.schemas import FACT_TABLES
@@ -65,6 +66,35 @@ def test_a_single_file_is_taken_in_over_several_batches_and_only_once(spark, awk
     assert [commit.progress for commit in result_table(spark, folder).history()] == list(range(BACKLOG_BATCHES))
 
 
+def test_the_rows_that_a_single_file_has_gained_are_taken_in(spark, awkward_dir, tmp_path, folder):
+    versions = pq.read_table(table_path(awkward_dir, "predictions"))
+    for length in (len(versions) // 2, len(versions)):
+        pq.write_table(versions[:length], table_path(str(tmp_path), "predictions"))
+        drift = queries.stream_forecast_drift(spark, str(tmp_path), folder)
+    assert_matches_sql(drift, sql.STREAM_FORECAST_DRIFT, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "monitor", [queries.stream_hourly_sales, queries.stream_forecast_runs, queries.stream_override_followups]
+)
+def test_a_batch_neither_reads_nor_rewrites_the_files_of_other_days(spark, table, tmp_path, folder, monitor):
+    def deliver_days(*days):
+        rows = [("Pier", f"2025-03-{day:02d}", day, f"2025-03-{day:02d} 12:00") for day in days]
+        sale, version = "gastronomic_day total_net sold_at", "forecast_date total_gross created_at"
+        for name, columns in {"sales_data": sale, "predictions": version, "user_predictions": version}.items():
+            delivery = table(name, f"restaurant {columns}", *rows).coalesce(1)
+            delivery.write.parquet(table_path(str(tmp_path), name), mode="append")
+        monitor(spark, str(tmp_path), folder)
+        tables = (StoredTable(spark, str(commits.parent)) for commits in Path(folder).glob("*/_commits"))
+        return {path for stored in tables for path in stored.read().inputFiles()}
+
+    history, opened = deliver_days(*range(1, 19)), set()
+    deliver_days(19)
+    with inspecting_actions(lambda rows: opened.update(rows.inputFiles())):
+        assert history < deliver_days(19)
+    assert opened and not opened & history
+
+
 @pytest.fixture
 def runs_after(spark, table, tmp_path, folder):
     """Deliver versions written at the given times, and return the end and the size of each run."""
