@@ -157,6 +157,12 @@ def test_deliveries_cut_anywhere_add_up_to_the_whole(spark, awkward_dir, tmp_pat
     assert_matches_sql(summary, statement, awkward_dir)
 
 
+def test_deliveries_may_be_filters_on_one_file(awkward_dir, sales, folder):
+    for half in (1, 0, 1):
+        totals = incremental.DAILY_SALES.load(sales.where(F.pmod("id", F.lit(2)) == half), folder, batches=1)
+    assert_matches_sql(totals, sql.DAILY_SALES_INCREMENTAL, awkward_dir)
+
+
 def test_a_table_may_gain_files_grow_in_place_or_come_as_a_new_snapshot(spark, table, tmp_path, folder):
     source = tmp_path / "sales"
     source.mkdir()
@@ -165,7 +171,8 @@ def test_a_table_may_gain_files_grow_in_place_or_come_as_a_new_snapshot(spark, t
         for name, amounts in files.items():
             lines = table("sales_data", f"id {LINE}", *((n, "Pier", "2025-03-19", n, NIGHT) for n in amounts))
             pq.write_table(lines.toArrow(), source / f"{name}.parquet")
-        return incremental.DAILY_SALES.load(spark.read.parquet(str(source)), folder, 1, **options).first().total_net
+        totals = incremental.DAILY_SALES.load(spark.read.parquet(str(source)), folder, 1, by_file=True, **options)
+        return totals.first().total_net
 
     assert load({"a": [1]}) == 1
     assert load({"b": [10, 10]}) == 21

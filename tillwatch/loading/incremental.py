@@ -38,21 +38,27 @@ class IncrementalSummary:
         return StoredTable(spark, folder, month_of(self.day))
 
     def load(
-        self, source: DataFrame, folder: str, batches: int = DEFAULT_BATCHES, delivery: str | None = None
+        self,
+        source: DataFrame,
+        folder: str,
+        batches: int = DEFAULT_BATCHES,
+        delivery: str | None = None,
+        by_file: bool = False,
     ) -> DataFrame:
         """Apply the deliveries that the summary lacks, in batches of similar size, and return the summary.
 
-        ``sources.deliveries`` recognises them by their files and content, so one that equals an earlier one
-        in every row is a repeat. With a ``delivery`` name, that name alone decides.
+        ``sources.deliveries`` recognises them by their content, so one that equals an earlier one in every
+        row is a repeat. With a ``delivery`` name, that name alone decides. With ``by_file``, which is for
+        an unfiltered table, each file is a delivery and known ones are not read again.
         """
         inbox = StoredTable(source.sparkSession, f"{folder}/_inbox", F.col("batch_no"))
-        known = [Receipt(*receipt) for intake in _intakes(inbox) for receipt in intake["receipts"]]
-        news = find_news(source, known) if delivery is None else named_delivery(source, delivery, known)
+        known = [Receipt(*receipt) for commit in inbox.history() for receipt in commit.progress["receipts"]]
+        news = find_news(source, known, by_file) if delivery is None else named_delivery(source, delivery, known)
         if news.receipts or not inbox.exists():
             self._take_in(news, inbox, 1 if news.restates else batches)
 
         table = self.open(source.sparkSession, folder)
-        for intake in _intakes(inbox):
+        for intake in (commit.progress for commit in inbox.history()):
             for batch_no in range(max(intake["first_batch"], (table.commit.progress or 0) + 1), intake["end_batch"]):
                 batch = inbox.read([str(batch_no)]).drop("batch_no")
                 if intake["restates"] or not table.exists():
@@ -75,14 +81,6 @@ class IncrementalSummary:
         return F.size(F.filter(cuts.cast(f"array<{kind}>"), lambda cut: F.col(self.arrival) > cut))
 
 
-def _intakes(inbox: StoredTable) -> list[dict]:
-    """What each commit of the inbox took in, from the last one on that restated the table."""
-    intakes = []
-    for commit in inbox.history():
-        intakes = [commit.progress] if commit.progress["restates"] else [*intakes, commit.progress]
-    return intakes
-
-
 def _each_version(predictions: DataFrame) -> DataFrame:
     return dated_versions(predictions).withColumn("tied_rows", F.lit(1))
 

@@ -65,7 +65,8 @@ def current_forecast_upsert(
 ) -> DataFrame:
     """Bring the stored current forecast per restaurant and day up to date with new versions."""
     folder = output_folder(spark, output_dir, "current-forecast")
-    return incremental.CURRENT_FORECAST.load(read_table(spark, data_dir, "predictions"), folder, batches, delivery)
+    predictions = read_table(spark, data_dir, "predictions")
+    return incremental.CURRENT_FORECAST.load(predictions, folder, batches, delivery, by_file=True)
 
 
 def daily_sales_incremental(
@@ -77,7 +78,8 @@ def daily_sales_incremental(
 ) -> DataFrame:
     """Bring the stored daily sales totals up to date with newly loaded till lines, however late."""
     folder = output_folder(spark, output_dir, "daily-sales")
-    return incremental.DAILY_SALES.load(read_table(spark, data_dir, "sales_data"), folder, batches, delivery)
+    sales = read_table(spark, data_dir, "sales_data")
+    return incremental.DAILY_SALES.load(sales, folder, batches, delivery, by_file=True)
 
 
 def hours_baseline_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,15 +1,14 @@
 """Telling which rows of a source have been taken in before, when the rows themselves have no identity.
 
 A till line may rightly come twice, and a late one may carry any time, so neither keys nor a high-water
-mark can tell. The unit is therefore the *delivery*: a file, or a whole DataFrame that is not read from
-files. Each one that is taken in leaves a receipt. Only receipts reach the driver, one per file.
+mark can tell. The unit is therefore the *delivery*: a whole DataFrame, or each file that it is read from.
+Each one that is taken in leaves a receipt. Only receipts reach the driver, one per file.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,19 +45,20 @@ def named_delivery(source: DataFrame, name: str, known: Sequence[Receipt]) -> Ne
     return News(source, [] if receipt in known else [receipt])
 
 
-def find_news(source: DataFrame, known: Sequence[Receipt]) -> News:
+def find_news(source: DataFrame, known: Sequence[Receipt], by_file: bool) -> News:
     """The deliveries in ``source`` that have no receipt yet.
 
     The source may hold only new deliveries, or the known ones beside them. It may also be the whole table
     written anew, such as a file that has grown or a fresh snapshot; it then restates all earlier deliveries.
+    ``by_file`` makes each file a delivery, and is only for a source that holds all rows of its files.
     """
-    stamp = _stamp(source)
-    unread = source.where(~_among(stamp, {receipt.stamp for receipt in known} - {_NO_FILE}))
+    stamp = _file_stamp() if by_file and source.inputFiles() else F.lit(_NO_FILE)
+    unread = source.where(~stamp.isin([receipt.stamp for receipt in known if receipt.stamp != _NO_FILE]))
     contents = {receipt.content for receipt in known}
     fresh = [(receipt, met) for receipt, met in _survey(unread, stamp, known) if receipt.content not in contents]
     receipts = [receipt for receipt, _ in fresh]
     if not any(_contained(known, fresh)):
-        return News(source.where(_among(stamp, {receipt.stamp for receipt in receipts})), receipts)
+        return News(source.where(stamp.isin([receipt.stamp for receipt in receipts])), receipts)
 
     everything = _survey(source, stamp, known)
     if not all(_contained(known, everything)):
@@ -87,13 +87,6 @@ def _contained(known: Sequence[Receipt], surveyed: Sequence[tuple[Receipt, list[
     return [bool(receipt.marks) and met.issuperset(receipt.marks) for receipt in known]
 
 
-def _stamp(source: DataFrame) -> Column:
-    try:
-        file = source.metadataColumn("_metadata")
-    except AnalysisException:
-        return F.lit(_NO_FILE)
-    return F.md5(F.concat_ws(" ", file["file_path"], file["file_size"], F.unix_micros(file["file_modification_time"])))
-
-
-def _among(stamp: Column, stamps: set[str]) -> Column:
-    return stamp.isin(sorted(stamps))
+def _file_stamp() -> Column:
+    modified_at = F.unix_micros("_metadata.file_modification_time")
+    return F.md5(F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", modified_at))
