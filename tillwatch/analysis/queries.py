@@ -21,9 +21,9 @@ from tillwatch.analysis import (
 from tillwatch.functions.dates import month_of
 from tillwatch.operators.comparison import scored_days
 from tillwatch.session import output_folder
-from tillwatch.sources.folder import read_each, read_sales_and_forecasts, read_table, read_tables
+from tillwatch.sources.files import publishing
+from tillwatch.sources.folder import read_each, read_sales_and_forecasts, read_table, read_tables, table_path
 from tillwatch.sources.schemas import CATEGORY_FAMILIES, FAMILY_TABLES
-from tillwatch.sources.stored import store
 from tillwatch.timetable import (
     DEFAULT_FIRST_DAY,
     DEFAULT_LOOK_BACK,
@@ -111,10 +111,12 @@ def forecast_jump_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def effective_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store, by month, the figure to plan with: the last manual entry, else the model's forecast."""
+    """Publish, by month, the figure to plan with: the last manual entry, else the model's forecast."""
     effective = overrides.effective_forecasts(*read_each(spark, data_dir, "predictions", "user_predictions"))
-    folder = output_folder(spark, output_dir, "effective-forecast")
-    return store(effective, folder, part=month_of("forecast_date"))
+    path = table_path(output_folder(spark, output_dir, "effective-forecast"), "effective_forecast")
+    with publishing(spark, path) as draft:
+        effective.withColumn("month", month_of("forecast_date")).write.partitionBy("month").parquet(draft)
+    return spark.read.schema(effective.schema).parquet(path).drop("month")
 
 
 def override_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
