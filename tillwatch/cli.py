@@ -78,16 +78,18 @@ def forecast_dumps_ingest(spark: SparkSession, dump_dir: str, output_dir: str) -
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
-    parser = argparse.ArgumentParser(
-        prog="tillwatch",
-        description="Monitor sales forecasts against till sales.",
-        epilog="An argument @FILE stands for the lines of that file, which suits long lists of names.",
-        fromfile_prefix_chars="@",
-    )
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    """The parser of all monitoring commands."""
     on_tables = [query for module in QUERY_MODULES for query in queries_of(module)]
-    for query in [*on_tables, estate_reports, forecast_dumps_ingest, database_snapshot, database_report]:
+    queries = [*on_tables, estate_reports, forecast_dumps_ingest, database_snapshot, database_report]
+    return parser_of(queries, "tillwatch", "Monitor sales forecasts against till sales.")
+
+
+def parser_of(queries: Sequence[Query], program: str, description: str) -> argparse.ArgumentParser:
+    """A parser with one command per query."""
+    from_files = "An argument @FILE stands for the lines of that file, which suits long lists of names."
+    parser = argparse.ArgumentParser(program, description=description, epilog=from_files, fromfile_prefix_chars="@")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for query in queries:
         command = commands.add_parser(query.__name__, help=query.__doc__, description=query.__doc__)
         command.set_defaults(query=query)
         for parameter in list(inspect.signature(query).parameters.values())[1:]:
@@ -97,9 +99,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one command, and save or print its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars((parser or build_parser()).parse_args(argv))
     query, save, show = (options.pop(name) for name in ("query", "save", "show"))
     logging.basicConfig()
     logging.getLogger("tillwatch").setLevel(logging.INFO)
