@@ -3,11 +3,10 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -24,10 +23,12 @@ Columns = Sequence
 _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 500
 
+_shipping = Lock()
+
 
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Pass the batches of each partition through ``transform``."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _ship_library(rows.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -44,7 +45,7 @@ def map_groups(
 
     Such groups cost far more than their bytes suggest, so their tasks are not merged by size.
     """
-    _ship_library(rows.sparkSession.sparkContext)
+    _ship_library(rows.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
@@ -55,7 +56,7 @@ def map_groups(
 
 def map_column(column: Column, transform: Callable[[pa.Array], Sequence], result_type: str) -> Column:
     """The column of what ``transform`` returns, one value per row, for each batch of ``column``."""
-    _ship_library(SparkSession.active().sparkContext)
+    _ship_library(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(values: pa.Array) -> pa.Array:
@@ -77,18 +78,21 @@ def in_batches(rows: Iterable[tuple], size_of: Callable[[tuple], int] = lambda r
         yield list(zip(*held, strict=True))
 
 
-@cache
-def _ship_library(context: SparkContext) -> None:
-    """Send the library to the executors, once per application, so that they need not have it installed."""
-    library = Path(__file__).parents[1]
-    if not library.is_dir():
-        return  # It was imported from an archive, which spark-submit has sent already.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in library.rglob("*.py"):
-            archive.writestr(module.relative_to(library.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
-    path = f"{scratch_folder(spark, 'library')}/{library.name}.zip"
-    files = Files(spark, path)
-    files.create(path, content.getvalue())
-    context.addPyFile(files.qualified(path))
+def _ship_library(spark: SparkSession) -> None:
+    """Send the library to the executors, once per application, so that they need not have it installed.
+
+    If it was imported from an archive, ``spark-submit`` has sent that already.
+    """
+    library, context = Path(__file__).parents[1], spark.sparkContext
+    name = f"{library.name}.zip"
+    with _shipping:
+        if not library.is_dir() or any(path.endswith(f"/{name}") for path in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in library.rglob("*.py"):
+                archive.writestr(module.relative_to(library.parent).as_posix(), module.read_bytes())
+        path = f"{scratch_folder(spark, 'library')}/{name}"
+        files = Files(spark, path)
+        files.create(path, content.getvalue())
+        context.addPyFile(files.qualified(path))
