@@ -83,7 +83,7 @@ def test_the_sample_has_the_groups_of_brute_force(spark, sample_dir):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     links = ((vectors @ vectors.T >= 0.9).sum(axis=1) - 1).tolist()
     found = queries.embedding_duplicates(spark, sample_dir)
-    assert found.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert found.schema.simpleString() == "struct<vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean>"
     assert_rows(found.select("vec_id", "n_links"), zip((n for n, _ in rows), links, strict=True))
 
 

@@ -1,6 +1,7 @@
 """Domain posteriors, and rates whose expected tokens meet their targets."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -80,7 +81,7 @@ def test_repeating_and_dropping_domains_without_python_on_the_executors(document
         drawn[row.document.doc_id] += row.copies * row.n_rows
     assert Counter(row.doc_id for row in resampled.collect() if row.copies == "clash") == drawn
     assert resampled.dtypes == documents.dtypes
-    assert not any(word in plan_of(part) for word in ("Python", "Arrow") for part in (resampled, model.memberships(documents)))
+    assert not re.search("Python|Pandas|Arrow", plan_of(resampled) + plan_of(model.memberships(documents)))
 
 
 def test_targets_beyond_the_supply_take_all_there_is(documents, model):

@@ -15,7 +15,8 @@ SECRET = "password=not-a-real-one"
 
 def test_the_decisions_of_every_stage_take_effect(spark, sample_dir, sample_documents):
     words = " ".join(document["text"] for document in sample_documents if document["lang"] == "en").split()
-    plain_words, draw = [word for word in words if word.isalpha() and word.islower() and len(word) < 4], random.Random(25)
+    plain_words = [word for word in words if word.isalpha() and word.islower() and len(word) < 4]
+    draw = random.Random(25)
     leaky, long = (" ".join(draw.choices(plain_words, k=count)) for count in (500, 200_000))
     planted = [(8000, f"{leaky} {SECRET}"), (8001, f"{leaky} {SECRET}".upper()), (8002, "1234 5678"), (8003, long)]
     rows = [

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.documents import document_id, document_key, whole_text
+from tillwatch.llm.lots import draw
 from tillwatch.session import materialize
 
 _FEATURES = 1 << 18
@@ -72,14 +73,9 @@ def train_domain_model(documents: DataFrame, labels: DataFrame, max_examples: in
     At most ``max_examples`` distinct labels are used, drawn by hash. Labels with a null or without a document
     are ignored, copies of a text count once, and a document with two domains is an example of both.
     """
-    drawn = (
-        labels.select(document_id(), F.col("domain").cast("string"))
-        .dropna()
-        .distinct()
-        .join(documents.select(document_id()).distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "domain")
-        .limit(max_examples)
-    )
+    given = labels.select(document_id(), F.col("domain").cast("string")).dropna().distinct()
+    usable = materialize(given.join(documents.select(document_id()).distinct(), "doc_id", "left_semi"), "labels")
+    drawn = draw(usable, "doc_id", max_examples, usable.count())
     features = F.array_distinct(F.transform(_words(), _feature)).alias("features")
     texts = documents.select(document_id(), "text").join(F.broadcast(drawn), "doc_id")
     examples = materialize(texts.select("domain", features).distinct(), "examples")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.documents import document_id, whole_text
 from tillwatch.llm.ftrl import Ftrl, fit_temperature, softmax
+from tillwatch.llm.lots import lot
 from tillwatch.llm.tasks import Batches, Columns, map_batches, map_column
 from tillwatch.session import materialize
 
@@ -31,7 +32,6 @@ _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_ONCE = 1 << 20
 _EXAMPLES_PER_SHARD = 1000
 _CALIBRATION_ONE_IN = 6
-_LOTS = 1 << 40
 
 # Digits, punctuation and white space of ASCII all read as a space; other bytes of UTF-8 stay.
 _LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else ord(" ") for byte in range(256))
@@ -99,8 +99,8 @@ def train_language_model(
     """Learn from the ``text`` and ``lang`` of the rows whose ``lang`` is not null.
 
     Document frequencies are counted over all of them. The weights are fitted on a sample, drawn by the hash
-    of the text, of about ``examples_per_language`` distinct texts per language, or all if there are fewer.
-    A sixth of the sample is held out to fit the temperature.
+    of the text, of about ``examples_per_language`` rows per language, or all if there are fewer. Copies count
+    once. A sixth of the sample is held out to fit the temperature.
     """
     labelled = documents.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text())
     sizes = dict(labelled.groupBy("lang").count().collect())
@@ -113,7 +113,7 @@ def train_language_model(
     n_shards = math.ceil(n_examples / _EXAMPLES_PER_SHARD)
     label = F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1
     share = F.get(F.lit([examples_per_language / sizes[language] for language in languages]), label)
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(_LOTS)) < share * _LOTS).distinct()
+    sample = labelled.where(lot("text") < share).distinct()
     examples = map_batches(
         sample.select(label.alias("label"), F.xxhash64("text", F.lit("order")).alias("lot"), "text"),
         partial(_examples, idf=idf),

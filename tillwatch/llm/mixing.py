@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.documents import keyed_rows
 from tillwatch.llm.domains import DomainModel
+from tillwatch.llm.lots import lot
 from tillwatch.session import materialize
 
 _STEPS_PER_TABLE = 8
-_LOTS = 1 << 52
 
 
 @dataclass(frozen=True)
@@ -79,8 +79,8 @@ def fit_mixture(
     else:
         rows, targets, expected = rows.withColumn("rate", F.lit(1.0)), available, available
 
-    lot = F.pmod(F.xxhash64("document", F.lit(seed)), F.lit(_LOTS)) / _LOTS
-    rates = rows.withColumn("copies", F.floor("rate") + (lot < F.col("rate") % 1).cast("long"))
+    rounds_up = lot("document", F.lit(seed)) < F.col("rate") % 1
+    rates = rows.withColumn("copies", F.floor("rate") + rounds_up.cast("long"))
     return Mixture(*(dict(zip(model.domains, tokens.tolist(), strict=True)) for tokens in (targets, expected)), rates)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.literals import number_array
+from tillwatch.llm.lots import draw
 from tillwatch.llm.tasks import Batches, Columns, map_batches, map_groups
 from tillwatch.llm.vectors import as_matrix, is_finite_vector, vector_id
 from tillwatch.session import map_concurrently, materialize
@@ -108,7 +109,7 @@ def join_tiles(queries: DataFrame, candidates: DataFrame, k: int, limits: JoinLi
     width = max(longest or 1 for _, longest in shapes)
 
     def partition(side: int) -> tuple[DataFrame, Cells]:
-        return _partition(sides[side], min(limits.pivots, math.isqrt(4 * shapes[side][0])), width)
+        return _partition(sides[side], shapes[side][0], width, limits.pivots)
 
     (queries, query_cells), (candidates, cells) = map_concurrently(spark, partition, range(len(sides)))
     routes = _plan_routes(query_cells, cells, _witnesses(candidates, k, width), k, limits.tile_queries)
@@ -123,9 +124,9 @@ def join_tiles(queries: DataFrame, candidates: DataFrame, k: int, limits: JoinLi
     return asked.unionByName(copied), width
 
 
-def _partition(vectors: DataFrame, n_pivots: int, width: int) -> tuple[DataFrame, Cells]:
+def _partition(vectors: DataFrame, n_vectors: int, width: int, most_pivots: int) -> tuple[DataFrame, Cells]:
     """Draw pivots by lot. Return the rows with their ``cell`` and ``distance``, and the cells' summaries."""
-    drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(n_pivots).toArrow()
+    drawn = draw(vectors, "vec_id", min(most_pivots, math.isqrt(4 * n_vectors)), n_vectors).toArrow()
     pivots = np.unique(as_matrix(drawn["vector"], width), axis=0) if len(drawn) else np.zeros((1, width))
     schema = "vec_id long, vector array<long>, cell int, distance double, norm double"
     placed = map_batches(vectors, partial(_assign, pivots=pivots), schema)
