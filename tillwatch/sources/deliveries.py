@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MARKS_PER_DELIVERY = 4
-_NO_FILE = ""
+_NO_FILE = 0
 
 
 class OverlappingDelivery(RuntimeError):
@@ -23,8 +23,8 @@ class OverlappingDelivery(RuntimeError):
 class Receipt(NamedTuple):
     """What a delivery is known by."""
 
-    stamp: str
-    """A digest of the file's path, size and time, by which it is skipped without being read."""
+    stamp: int
+    """A hash of the file's path, size and time, by which it is skipped without being read."""
     content: str
     """The number of its rows and a checksum of them, by which it is known under any other name."""
     marks: list[int]
@@ -88,5 +88,4 @@ def _contained(known: Sequence[Receipt], surveyed: Sequence[tuple[Receipt, list[
 
 
 def _file_stamp() -> Column:
-    modified_at = F.unix_micros("_metadata.file_modification_time")
-    return F.md5(F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", modified_at))
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
