@@ -2,7 +2,7 @@
 
 A till line may rightly come twice, and a late one may carry any time, so neither keys nor a high-water
 mark can tell. The unit is therefore the *delivery*: a whole DataFrame, or each file that it is read from.
-Each one that is taken in leaves a receipt. Only receipts reach the driver, one per file.
+Each one that is taken in leaves a receipt. Only receipts are collected, one per file.
 """
 
 from collections.abc import Sequence
@@ -55,18 +55,18 @@ def find_news(source: DataFrame, known: Sequence[Receipt], by_file: bool) -> New
     stamp = _file_stamp() if by_file and source.inputFiles() else F.lit(_NO_FILE)
     unread = source.where(~stamp.isin([receipt.stamp for receipt in known if receipt.stamp != _NO_FILE]))
     contents = {receipt.content for receipt in known}
-    fresh = [(receipt, met) for receipt, met in _survey(unread, stamp, known) if receipt.content not in contents]
+    fresh = [(receipt, met) for receipt, met in _take_stock(unread, stamp, known) if receipt.content not in contents]
     receipts = [receipt for receipt, _ in fresh]
     if not any(_contained(known, fresh)):
         return News(source.where(stamp.isin([receipt.stamp for receipt in receipts])), receipts)
 
-    everything = _survey(source, stamp, known)
+    everything = _take_stock(source, stamp, known)
     if not all(_contained(known, everything)):
         raise OverlappingDelivery("Pass only new rows or the whole table, or give the delivery a name")
     return News(source, [receipt for receipt, _ in everything], restates=True)
 
 
-def _survey(rows: DataFrame, stamp: Column, known: Sequence[Receipt]) -> list[tuple[Receipt, list[int]]]:
+def _take_stock(rows: DataFrame, stamp: Column, known: Sequence[Receipt]) -> list[tuple[Receipt, list[int]]]:
     """Each delivery's receipt, and the marks of known deliveries that it holds."""
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
     hashes = rows.select(stamp.alias("stamp"), row_hash.alias("row_hash"), F.lit(None).cast("long").alias("mark"))
@@ -81,9 +81,9 @@ def _survey(rows: DataFrame, stamp: Column, known: Sequence[Receipt]) -> list[tu
     return [(Receipt(*receipt), met) for *receipt, met in summaries.collect()]
 
 
-def _contained(known: Sequence[Receipt], surveyed: Sequence[tuple[Receipt, list[int]]]) -> list[bool]:
-    """Whether each known delivery shows all its marks in the surveyed ones."""
-    met = {mark for _, marks in surveyed for mark in marks}
+def _contained(known: Sequence[Receipt], inspected: Sequence[tuple[Receipt, list[int]]]) -> list[bool]:
+    """Whether each known delivery shows all its marks in the inspected ones."""
+    met = {mark for _, marks in inspected for mark in marks}
     return [bool(receipt.marks) and met.issuperset(receipt.marks) for receipt in known]
 
 
