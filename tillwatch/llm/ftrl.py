@@ -32,7 +32,7 @@ class Ftrl:
         """The weights, a row per feature and a column per class.
 
         An example has a ``shard``, a ``lot`` that orders it there, a ``label``, and ``features`` with their
-        ``values``. Only the sums, whose size is that of the model, pass through the driver.
+        ``values``. Only the sums, whose size is that of the model, are collected.
         """
         sums = np.zeros((2, n_features * n_classes), np.float32)
         for _ in range(self.epochs):

@@ -42,8 +42,8 @@ def label_groups(nodes: DataFrame, links: DataFrame, links_per_task: int = LINKS
     holds about ``links_per_task`` of them in memory at a time.
     """
     tasks = max(1, math.ceil(links.count() / links_per_task))
-    contract = partial(_contract, links_per_task=links_per_task)
-    stars = map_batches(links.select("node", "other").coalesce(tasks), contract, "node long, root long")
+    to_stars = partial(_stars, links_per_task=links_per_task)
+    stars = map_batches(links.select("node", "other").coalesce(tasks), to_stars, "node long, root long")
     # A node has at most one root per task.
     roots = materialize(stars.groupBy("node").agg(F.collect_set("root").alias("roots")), "roots")
     bridges = roots.select(F.array_min("roots").alias("node"), F.explode("roots").alias("other"))
@@ -58,7 +58,7 @@ def label_groups(nodes: DataFrame, links: DataFrame, links_per_task: int = LINKS
     return nodes.join(named, "node", "left").withColumns(alone)
 
 
-def _contract(batches: Batches, links_per_task: int) -> Iterator[Columns]:
+def _stars(batches: Batches, links_per_task: int) -> Iterator[Columns]:
     held = []
     for batch in batches:
         held.append(batch)

@@ -3,7 +3,7 @@
 Queries and candidates are assigned to their nearest pivots. Summaries of these cells give each cell of
 queries a score that its k-th result is sure to reach. Neighbouring cells of queries form groups, and a
 candidate is copied only to the groups in which it could reach that score. A group is solved in tiles
-of bounded size, whose best rows are merged. Only pivots and summaries reach the driver.
+of bounded size, whose best rows are merged. Only pivots and summaries are collected.
 """
 
 import math
