@@ -10,7 +10,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents_of, prose
-from tillwatch.llm import anchors, queries
+from tillwatch.llm import anchors, queries, substring_dedup
 from tillwatch.llm.arrays import offsets_of
 from tillwatch.llm.substring_dedup import remove_repeats
 from tillwatch.llm.suffix_sort import COVER, PERIOD, SuffixSorter
@@ -51,13 +51,14 @@ def test_buckets_make_up_the_suffix_array(text, bucket_size):
     assert np.concatenate(buckets).tolist() == sorted(range(len(text)), key=lambda start: text[start:])
 
 
+@pytest.mark.parametrize("avoid_common", [False, True])
 @pytest.mark.parametrize("anchor_length", [8, 13, 20])
-def test_every_window_is_in_one_run_and_equal_windows_share_their_anchor(monkeypatch, anchor_length):
+def test_every_window_is_in_one_run_and_equal_windows_share_their_anchor(monkeypatch, anchor_length, avoid_common):
     monkeypatch.setattr(anchors, "_WINDOWS_AT_ONCE", 37)
     passage = random.Random(7).randbytes(90)
     texts = [b"", passage, b"short", passage[30:] + b"abc" * 30, passage[:20], b"", passage[:19]]
     data, offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of(list(map(len, texts)))
-    runs = anchors.anchor_runs(data, offsets, 20, anchor_length)
+    runs = anchors.Anchoring(20, anchor_length, data if avoid_common else data[:0]).runs(data, offsets)
 
     placed, anchor_of = [], {}
     for row, start, windows, anchor, recurs in zip(*runs, strict=True):
@@ -68,6 +69,14 @@ def test_every_window_is_in_one_run_and_equal_windows_share_their_anchor(monkeyp
     assert placed == [(row, at) for row, text in enumerate(texts) for at in range(len(text) - 19)]
 
 
+def test_periodic_texts_of_many_lengths_fall_into_few_different_runs():
+    texts = [(b"ho ho hum. " * 400)[: 1000 + 7 * n] for n in range(400)]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of(list(map(len, texts)))
+    runs = anchors.Anchoring(200, 64, data).runs(data, offsets)
+    snippets = {texts[row][start : start + windows + 199] for row, start, windows, *_ in zip(*runs, strict=True)}
+    assert sum(map(len, snippets)) < len(data) / 10
+
+
 def test_borderline_repeats_in_odd_and_long_documents(spark):
     draw = random.Random(8)
     full, short, halves, twice, copied = (draw.randbytes(100).hex() for _ in range(5))
@@ -88,7 +97,9 @@ def test_borderline_repeats_in_odd_and_long_documents(spark):
 
 
 @pytest.mark.usefixtures("at_scale")
-def test_a_line_that_most_documents_share_is_split_into_finer_buckets(spark):
+@pytest.mark.parametrize("sampled", [0, 100], ids=["split into finer buckets", "avoided as an anchor"])
+def test_a_line_that_most_documents_share(spark, monkeypatch, sampled):
+    monkeypatch.setattr(substring_dedup, "_SAMPLED_EXCERPTS", sampled)
     draw = random.Random(9)
     rows = [(n, f"{prose(draw, 9)} a line that nearly all pages have {prose(draw, 9)}") for n in range(300)]
     assert_removes_like_brute_force(spark, rows, 40, block_bytes=600)

@@ -2,6 +2,9 @@
 
 A window's anchor is the least hash of its substrings of a fixed length. Equal windows have the same
 anchor wherever they occur, and so do most neighbouring windows, which can thus travel together.
+
+Substrings known to be common are chosen last (Jain et al., 2020). A line that many documents share then
+anchors only the windows that lie wholly inside it, not all the different ones that contain it.
 """
 
 from typing import NamedTuple
@@ -13,6 +16,7 @@ from tillwatch.llm.arrays import starts_of_runs
 SHORTEST_ANCHOR = 8
 
 _WINDOWS_AT_ONCE = 1 << 14
+_SLOT_BITS = 21
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -26,25 +30,48 @@ class Runs(NamedTuple):
     recurs: np.ndarray
 
 
-def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, anchor_length: int) -> Runs:
-    """Cut all windows of the texts that lie at ``offsets`` in ``data`` into runs. No window spans two texts."""
-    n_windows = max(0, len(data) - window + 1)
-    borders = np.sort(np.concatenate([offsets, offsets - window + 1]))
-    parts = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool))]
-    for first in range(0, n_windows, _WINDOWS_AT_ONCE):
-        hashes = _substring_hashes(data[first : first + _WINDOWS_AT_ONCE + window - 1], anchor_length)
-        anchors = _sliding_minimum(hashes, window - anchor_length + 1)
-        is_start = starts_of_runs(anchors)
-        is_start[borders[slice(*np.searchsorted(borders, [first, first + len(anchors)]))] - first] = True
-        starts = np.flatnonzero(is_start)
-        enters_again = (hashes[window - anchor_length :] == anchors) & ~is_start
-        parts.append((first + starts, anchors[starts], np.logical_or.reduceat(enters_again, starts)))
-
-    starts, anchors, recurs = map(np.concatenate, zip(*parts, strict=True))
-    rows = np.searchsorted(offsets, starts, side="right") - 1
-    runs = rows, starts - offsets[rows], np.diff(starts, append=n_windows), anchors.view(np.int64), recurs
-    inside = starts + window <= offsets[rows + 1]
-    return Runs(*(column[inside] for column in runs))
+class Anchoring:
+    """Gives windows of ``window`` bytes anchors of ``length`` bytes.
+
+    Substrings that the ``sample`` holds three times count as common, and by chance a few others.
+    """
+
+    def __init__(self, window: int, length: int, sample: np.ndarray):
+        self.window = window
+        self.choices = window - length + 1
+        self._length = length
+        self._is_common = np.zeros(1 << _SLOT_BITS, bool)
+        if len(sample) >= length:
+            hashes = np.sort(_substring_hashes(sample, length))
+            self._is_common[_slots(hashes[2:][hashes[2:] == hashes[:-2]])] = True
+
+    def runs(self, data: np.ndarray, offsets: np.ndarray) -> Runs:
+        """Cut all windows of the texts that lie at ``offsets`` in ``data`` into runs. No window spans two texts."""
+        n_windows = max(0, len(data) - self.window + 1)
+        borders = np.sort(np.concatenate([offsets, offsets - self.window + 1]))
+        parts = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool))]
+        for first in range(0, n_windows, _WINDOWS_AT_ONCE):
+            hashes = _substring_hashes(data[first : first + _WINDOWS_AT_ONCE + self.window - 1], self._length)
+            hashes = hashes >> 1 | self._is_common.take(_slots(hashes)).astype(np.uint64) << 63
+            anchors = _sliding_minimum(hashes, self.choices)
+            is_start = starts_of_runs(anchors)
+            is_start[borders[slice(*np.searchsorted(borders, [first, first + len(anchors)]))] - first] = True
+            enters = hashes[self.choices - 1 :] == anchors
+            is_start[self._cuts(np.flatnonzero(is_start), np.flatnonzero(enters & ~is_start))] = True
+            starts = np.flatnonzero(is_start)
+            parts.append((first + starts, anchors[starts], np.logical_or.reduceat(enters & ~is_start, starts)))
+
+        starts, anchors, recurs = map(np.concatenate, zip(*parts, strict=True))
+        rows = np.searchsorted(offsets, starts, side="right") - 1
+        runs = rows, starts - offsets[rows], np.diff(starts, append=n_windows), anchors.view(np.int64), recurs
+        inside = starts + self.window <= offsets[rows + 1]
+        return Runs(*(column[inside] for column in runs))
+
+    def _cuts(self, starts: np.ndarray, recurrences: np.ndarray) -> np.ndarray:
+        """Periodic text keeps one anchor for ever. Cut where it recurs, once a window, it falls into equal runs."""
+        run_starts = starts[np.searchsorted(starts, recurrences) - 1]
+        stretches = recurrences - (recurrences - run_starts) % self.window
+        return recurrences[starts_of_runs(stretches) & (stretches > run_starts)]
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -60,6 +87,10 @@ def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 64 - _SLOT_BITS).view(np.int64)
+
+
 def _sliding_minimum(values: np.ndarray, count: int) -> np.ndarray:
     covered = 1
     while step := min(covered, count - covered):

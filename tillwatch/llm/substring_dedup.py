@@ -10,7 +10,8 @@ first window, which equal windows share, and the buckets are sorted apart by ``s
 4. Tasks sort the suffixes of a few megabytes of buckets at a time and compare neighbours byte by byte.
 5. The repeated windows are traced back to their documents and removed.
 
-Hashes decide only where a suffix is sorted, never whether it is repeated.
+Hashes, and a bounded sample that steers anchors away from boilerplate, decide only where a suffix is
+sorted, never whether it is repeated.
 """
 
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.anchors import SHORTEST_ANCHOR, anchor_runs
+from tillwatch.llm.anchors import SHORTEST_ANCHOR, Anchoring
 from tillwatch.llm.arrays import byte_view, enumerate_items, slices_of_weight, starts_of_runs
 from tillwatch.llm.documents import document_key, text_bytes
 from tillwatch.llm.suffix_sort import SuffixSorter, substrings
@@ -34,6 +35,8 @@ WINDOW_BYTES = 200
 
 _SUFFIXES_AT_ONCE = 1 << 17
 _BYTES_AT_ONCE = 4 << 20
+_SAMPLED_EXCERPTS = 1500
+_EXCERPT_BYTES = 8192
 _DOCUMENT = "document struct<doc_id: long, text_hash: long>"
 _SNIPPETS = f"{_DOCUMENT}, start long, anchor long, text binary"
 
@@ -61,7 +64,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_BYTES, block_bytes
 
 def _snippets(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
     """The ``text`` of every run that shares its bucket, with its ``document``, ``start`` and ``anchor``."""
-    list_runs = partial(_list_runs, window=window, anchor_length=anchor_length)
+    list_runs = partial(_list_runs, anchoring=_anchoring(texts, window, anchor_length))
     runs = map_batches(texts, list_runs, f"{_DOCUMENT}, start int, windows int, anchor long, recurs boolean")
     runs = materialize(runs, "runs")
     buckets = runs.groupBy("anchor").agg(F.sum(F.when(F.col("recurs"), 2).otherwise(1)).alias("occurrences"))
@@ -71,6 +74,15 @@ def _snippets(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
     return _stored(map_batches(with_text, partial(_cut_out_runs, window=window), _SNIPPETS))
 
 
+def _anchoring(texts: DataFrame, window: int, anchor_length: int) -> Anchoring:
+    """Anchors that avoid what is common in a bounded number of excerpts, drawn by lot."""
+    share = min(1.0, _SAMPLED_EXCERPTS / max(1, texts.count()))
+    start = 1 + F.pmod("document.text_hash", F.greatest(F.length("text") - _EXCERPT_BYTES, F.lit(1)))
+    excerpts = texts.sample(share, seed=0).select(F.substring("text", start, _EXCERPT_BYTES))
+    sample, _ = byte_view(excerpts.limit(_SAMPLED_EXCERPTS).toArrow()[0].combine_chunks())
+    return Anchoring(window, anchor_length, sample)
+
+
 def _split_crowded(snippets: DataFrame, window: int, anchor_lengths: list[int], block_bytes: int) -> DataFrame:
     """Cut the snippets of oversized buckets anew. All copies of a window share a bucket, so all move alike."""
     if not anchor_lengths:
@@ -80,8 +92,9 @@ def _split_crowded(snippets: DataFrame, window: int, anchor_lengths: list[int],
     if crowded.isEmpty():
         return snippets
     tasks = shuffle_partitions(snippets.sparkSession)
-    oversized = lookup(snippets, crowded, ["anchor"], "left_semi").repartition(tasks, "document", "start")
-    recut = map_batches(oversized, partial(_recut, window=window, anchor_length=anchor_lengths[0]), _SNIPPETS)
+    oversized = lookup(snippets, crowded, ["anchor"], "left_semi")
+    cut_anew = partial(_recut, anchoring=_anchoring(oversized, window, anchor_lengths[0]))
+    recut = map_batches(oversized.repartition(tasks, "document", "start"), cut_anew, _SNIPPETS)
     finer = _split_crowded(_stored(recut), window, anchor_lengths[1:], block_bytes)
     return lookup(snippets, crowded, ["anchor"], "left_anti").unionByName(finer)
 
@@ -109,9 +122,9 @@ def _span(snippet_start: Column) -> Column:
     return F.struct((snippet_start + F.col("first")).alias("start"), (snippet_start + F.col("end")).alias("end"))
 
 
-def _list_runs(batches: Batches, window: int, anchor_length: int) -> Iterator[Columns]:
+def _list_runs(batches: Batches, anchoring: Anchoring) -> Iterator[Columns]:
     for part in _parts(batches, _BYTES_AT_ONCE):
-        runs = anchor_runs(*byte_view(part["text"]), window, anchor_length)
+        runs = anchoring.runs(*byte_view(part["text"]))
         yield part["document"].take(runs.row), runs.start, runs.windows, runs.anchor, runs.recurs
 
 
@@ -124,10 +137,10 @@ def _cut_out_runs(batches: Batches, window: int) -> Iterator[Columns]:
         yield part["document"].take(rows), starts[order], anchors[order], texts
 
 
-def _recut(batches: Batches, window: int, anchor_length: int) -> Iterator[Columns]:
-    for part in _parts(batches, _BYTES_AT_ONCE * (window - anchor_length + 1) // window):
-        runs = anchor_runs(*byte_view(part["text"]), window, anchor_length)
-        texts = _excerpts(part["text"], runs.row, runs.start, runs.windows + window - 1)
+def _recut(batches: Batches, anchoring: Anchoring) -> Iterator[Columns]:
+    for part in _parts(batches, _BYTES_AT_ONCE * anchoring.choices // anchoring.window):
+        runs = anchoring.runs(*byte_view(part["text"]))
+        texts = _excerpts(part["text"], runs.row, runs.start, runs.windows + anchoring.window - 1)
         yield part["document"].take(runs.row), part["start"].to_numpy()[runs.row] + runs.start, runs.anchor, texts
 
 
