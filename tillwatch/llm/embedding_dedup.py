@@ -20,10 +20,14 @@ from tillwatch.llm.projection_forest import Forest
 from tillwatch.llm.tasks import Batches, Columns, map_batches, map_groups
 from tillwatch.llm.vectors import as_matrix, is_finite_vector, vector_id
 from tillwatch.operators.skew import lookup
-from tillwatch.session import materialize
+from tillwatch.operators.stacking import stack
+from tillwatch.session import materialize, releasing_shuffles
 
 _NUMBERS_ROUTED_AT_ONCE = 1 << 20
 
+# A larger table needs more trees. They are searched a few at a time, which bounds the disk that shuffles take.
+_COPIES_SHUFFLED_AT_ONCE = 16
+
 
 def embedding_groups(
     embeddings: DataFrame, min_cosine: float = 0.9, recall: float = 0.99, leaf_size: int = 512, spill: float = 0.08
@@ -46,10 +50,13 @@ def embedding_groups(
     n_vectors, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     forest = Forest.plan(n_vectors, width or 1, leaf_size, spill, min_cosine, recall)
 
-    compare = partial(_compare, forest=forest, min_cosine=min_cosine)
-    tiles = _tiles(distinct, forest, 2 * leaf_size)
-    found = map_groups(tiles, ["leaf", "low_block", "high_block"], compare, "node long, other long, links long")
-    found = materialize(found, "links")
+    def search(grove: Forest) -> DataFrame:
+        tiles, compare = _tiles(distinct, grove, 2 * leaf_size), partial(_compare, forest=forest, min_cosine=min_cosine)
+        links = map_groups(tiles, ["leaf", "low_block", "high_block"], compare, "node long, other long, links long")
+        return materialize(links, "links")
+
+    with releasing_shuffles(embeddings.sparkSession):
+        found = stack(map(search, forest.groves(_COPIES_SHUFFLED_AT_ONCE)))
     groups = label_groups(distinct, found.where(F.col("node") != F.col("other")))
     groups = groups.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
 

@@ -7,7 +7,7 @@ same in a dense cluster as anywhere else, and the number of trees can be derived
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from statistics import NormalDist, fmean
 
@@ -28,6 +28,7 @@ class Forest:
     depth: int
     spill: float
     seed: int = 0
+    chosen_trees: range | None = None
 
     @classmethod
     def plan(cls, n_vectors: int, width: int, leaf_size: int, spill: float, cosine: float, recall: float) -> "Forest":
@@ -40,7 +41,12 @@ class Forest:
     @property
     def leaves_per_vector(self) -> float:
         """The expected number of leaves that a vector reaches."""
-        return self.trees * (1 + self.spill) ** self.depth
+        return len(self._roots()) * (1 + self.spill) ** self.depth
+
+    def groves(self, leaves_per_vector: float) -> list["Forest"]:
+        """The forest in parts of at least one tree, in each of which a vector reaches about so many leaves at most."""
+        size = max(1, int(self.trees * leaves_per_vector / self.leaves_per_vector))
+        return [replace(self, chosen_trees=range(self.trees)[first:][:size]) for first in range(0, self.trees, size)]
 
     def route(self, unit_vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every visit of a vector to a leaf, as the vector's row and the leaf's number.
@@ -48,8 +54,8 @@ class Forest:
         The children of node ``n`` are ``2n`` and ``2n + 1``, and the roots are numbered so that trees share no node.
         """
         directions, margin = _directions(self.width, self.seed), _margin(self.spill)
-        rows = np.repeat(np.arange(len(unit_vectors)), self.trees)
-        nodes = np.tile(np.arange(self.trees, 2 * self.trees), len(unit_vectors))
+        rows = np.repeat(np.arange(len(unit_vectors)), len(self._roots()))
+        nodes = np.tile(self._roots(), len(unit_vectors))
         for _ in range(self.depth):
             sides = np.einsum("ij,ij->i", unit_vectors[rows], directions[_direction_numbers(nodes)])
             left, right = sides <= margin, sides >= -margin
@@ -57,6 +63,9 @@ class Forest:
             nodes = np.concatenate([2 * nodes[left], 2 * nodes[right] + 1])
         return rows, nodes
 
+    def _roots(self) -> np.ndarray:
+        return self.trees + np.array(self.chosen_trees or range(self.trees))
+
 
 def _margin(spill: float) -> float:
     """A unit vector's projection on a Gaussian direction is standard normal in any dimension."""
