@@ -6,6 +6,9 @@ Either may be null and ids may repeat. Other columns are never read, whatever th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The type of a document's key once it has been stored. A join with a stricter one would cast it and shuffle again.
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 
 def document_id() -> Column:
     """The id as a long."""
@@ -24,7 +27,7 @@ def text_bytes() -> Column:
 
 def document_key() -> Column:
     """A key that is never null and that only rows with the same id and text share."""
-    return F.struct(document_id(), F.xxhash64("text").alias("text_hash")).alias("document")
+    return F.struct(document_id(), F.xxhash64("text").alias("text_hash")).cast(KEY_TYPE).alias("document")
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:

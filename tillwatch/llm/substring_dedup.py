@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.anchors import SHORTEST_ANCHOR, Anchoring
 from tillwatch.llm.arrays import byte_view, enumerate_items, slices_of_weight, starts_of_runs
-from tillwatch.llm.documents import document_key, text_bytes
+from tillwatch.llm.documents import KEY_TYPE, document_key, text_bytes
 from tillwatch.llm.suffix_sort import SuffixSorter, substrings
 from tillwatch.llm.tasks import Batches, Columns, map_batches
 from tillwatch.operators.skew import lookup
@@ -37,7 +37,7 @@ _SUFFIXES_AT_ONCE = 1 << 17
 _BYTES_AT_ONCE = 4 << 20
 _SAMPLED_EXCERPTS = 1500
 _EXCERPT_BYTES = 8192
-_DOCUMENT = "document struct<doc_id: long, text_hash: long>"
+_DOCUMENT = f"document {KEY_TYPE}"
 _SNIPPETS = f"{_DOCUMENT}, start long, anchor long, text binary"
 
 
