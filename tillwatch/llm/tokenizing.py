@@ -5,14 +5,16 @@ the white space before a word, so each distinct word is encoded once and the ids
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillwatch.llm.arrays import binary_array, byte_view, slices_of_weight
 from tillwatch.llm.tasks import Batches
@@ -67,6 +69,7 @@ class _WordEncoder:
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
         self._separator_ids = self._ids(_SEPARATOR)
+        self._token_bytes = _bytes_per_token(self._tokenizer)
 
         # Added tokens are taken out first, so the white space before one is not encoded as that before a word.
         added = self._tokenizer.get_added_tokens_decoder().values()
@@ -104,18 +107,22 @@ class _WordEncoder:
         return found
 
     def _encode_together(self, words: np.ndarray) -> Iterator[bytes]:
-        """A call costs more than a word, so words are encoded as one text, with a separator to find their ends."""
+        """A call costs more than a word, so words are encoded as one text, whose ids are then cut apart."""
         for first in range(0, len(words), _WORDS_AT_ONCE):
-            group = words[first : first + _WORDS_AT_ONCE]
-            ids = self._ids(_SEPARATOR.join(group) + _SEPARATOR)
-            ends = np.flatnonzero(ids == self._separator_ids) * TOKEN.itemsize
+            group = words[first : first + _WORDS_AT_ONCE].tolist()
+            if self._token_bytes is None:
+                ids, gap = self._ids(_SEPARATOR.join(group) + _SEPARATOR), 1
+                ends = np.flatnonzero(ids == self._separator_ids)
+            else:
+                ids, gap = self._ids(b"".join(group)), 0
+                ends = self._token_bytes[ids].cumsum().searchsorted(list(accumulate(map(len, group))), side="right")
             if len(ends) == len(group):
-                starts = [0, *(ends + TOKEN.itemsize).tolist()]
-                yield from map(ids.tobytes().__getitem__, map(slice, starts, ends.tolist()))
+                starts, stops = [0, *((ends + gap) * TOKEN.itemsize).tolist()], (ends * TOKEN.itemsize).tolist()
+                yield from map(ids.tobytes().__getitem__, map(slice, starts, stops))
             else:
                 yield from self._encode_apart(group)
 
-    def _encode_apart(self, words: np.ndarray) -> Iterator[bytes]:
+    def _encode_apart(self, words: Iterable[bytes]) -> Iterator[bytes]:
         return (self._ids(word).tobytes() for word in words)
 
     def _ids(self, text: bytes) -> np.ndarray:
@@ -127,6 +134,18 @@ def _encoder(tokenizer_file: str) -> _WordEncoder:
     return _WordEncoder(tokenizer_file)
 
 
+def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes of text that each id stands for, which show where words end without a separator.
+
+    None unless the tokenizer keeps every byte of a text.
+    """
+    if tokenizer.normalizer is not None or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
+        return None
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
+
+
 def _word_bounds(data: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     """The bounds of the texts, and every space or line break that a word of its own text follows."""
     blanks = np.flatnonzero(_is_blank(data[:-1]))
