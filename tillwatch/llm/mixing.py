@@ -19,6 +19,7 @@ from tillwatch.llm.domains import DomainModel
 from tillwatch.llm.lots import lot
 from tillwatch.session import materialize
 
+_STEP_LENGTHS = (1, 4, 16, 64)
 _STEPS_PER_TABLE = 8
 
 
@@ -90,22 +91,31 @@ def _descend(
     """Projected gradient descent from equal rates. Returns the rows with their ``rate``, and the expected tokens.
 
     The squared misses are weighted by the inverse of the domains' overlaps, and each rate by its tokens.
-    A step of length one is then always safe, and lands on the targets unless a rate meets a bound.
+    A step of length one is then always safe, and lands on the targets unless a rate meets a bound. Once
+    most rates are at a bound the others need longer steps, so each pass tries several and takes the best.
     """
     numbers, weighting = range(len(targets)), np.linalg.pinv(overlaps, rcond=1e-9)
     even_rate = float(min(max_rate, targets.sum() / overlaps.sum()))
-    rate, expected = F.lit(even_rate), even_rate * overlaps.sum(axis=1)
+    rows, expected = rows.withColumn("rate", F.lit(even_rate)), even_rate * overlaps.sum(axis=1)
     for step in range(1, max_steps + 1):
         slopes = (weighting @ (expected - targets)).tolist()
         gradient = sum(_posterior(n) * slopes[n] for n in numbers)
-        rate = F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(max_rate)))
-        if step % _STEPS_PER_TABLE == 0:
-            rows, rate = materialize(rows.withColumn("rate", rate), "rates"), F.col("rate")
-        before = expected
-        expected = _token_totals(rows.withColumn("rate", rate), [F.col("rate") * _posterior(n) for n in numbers])
-        if np.abs(expected - targets).max() <= slack or np.abs(expected - before).max() <= slack / max_steps:
+        tried = [_projected(F.col("rate") - length * gradient, max_rate) for length in _STEP_LENGTHS]
+        outcomes = _token_totals(rows, [rate * _posterior(n) for rate in tried for n in numbers])
+        misses = outcomes.reshape(len(tried), -1) - targets
+        best = np.argmin((misses @ weighting * misses).sum(axis=1))
+
+        before, expected = expected, targets + misses[best]
+        rows = rows.withColumn("rate", tried[best])
+        if np.abs(misses[best]).max() <= slack or np.abs(expected - before).max() <= slack / max_steps:
             break
-    return rows.withColumn("rate", rate), expected
+        if step % _STEPS_PER_TABLE == 0:
+            rows = materialize(rows, "rates")
+    return rows, expected
+
+
+def _projected(rate: Column, max_rate: float) -> Column:
+    return F.least(F.greatest(rate, F.lit(0.0)), F.lit(float(max_rate)))
 
 
 def _posterior(number: int) -> Column:
