@@ -10,7 +10,7 @@ from tests.llm.corpus import prose
 from tillwatch.llm import recipe, tokenizing
 from tillwatch.llm.tokenizing import tokenize_batches, vocabulary_path
 
-PIECES = [" ", " ", "\n", "\t", "a", "'s", "^", "Σ", "é", "́", "\xa0", "　", "\x85", "1", ".", "<|endoftext|>"]
+PIECES = [" ", " ", "\n", "\t", "a", "'s", "^", "Σ", "é", "́", "\xa0", "　", "\x85", *"1.,", "<|endoftext|>"]
 
 
 def assert_encodes_like_the_tokenizer(path, texts):

@@ -1,7 +1,8 @@
 """Token ids of whole texts, from a ``tokenizers`` file.
 
 A corpus repeats its words far more often than it brings new ones. Most tokenizers never merge across
-the white space before a word, so each distinct word is encoded once and the ids are then gathered.
+the white space before a word or the punctuation after it, so each distinct word is encoded once and the
+ids are then gathered.
 """
 
 import os
@@ -30,9 +31,10 @@ _ENTRY_BYTES = 120
 
 # First bytes of UTF-8 characters that are certainly not white space.
 _STARTS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # Every kind of neighbourhood in which a text is cut into words.
-_PROBE = "It's  one of the 12 345.\nNew York,\n\nété\t(x) \n y  'll\r\nz !\n? "
+_PROBE = "It's  one.Of the... 12 345.\nNew York,\n\nété\t(x) \n y  'll\r\nz !\n? "
 
 
 class Tokenized(NamedTuple):
@@ -74,7 +76,7 @@ class _WordEncoder:
         # Added tokens are taken out first, so the white space before one is not encoded as that before a word.
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._starts_word = _STARTS_VISIBLE & ~np.isin(range(256), [token.content.encode()[0] for token in added])
-        spans_words = any(token.rstrip or token.content.split() != [token.content] for token in added)
+        spans_words = any(token.rstrip or set(token.content) & set(" \n.,") for token in added)
         self._by_word = len(self._separator_ids) == 1 and not spans_words and self._passes_probe()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,17 +95,17 @@ class _WordEncoder:
         return b"".join(self._encode_apart(words)) == b"".join(self._encode_together(words)) == whole
 
     def _look_up(self, distinct: pa.Array) -> np.ndarray:
-        """The ids of each word as bytes."""
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
+        """The ids of each word as bytes. Frequent words come early, so a full memory keeps what it has."""
         words = distinct.to_numpy(zero_copy_only=False)
         found = np.fromiter(map(self._known.get, words), object, len(words))
         is_new = np.equal(found, None)
         can_follow = _starts_at_bound(distinct, self._starts_word) & self._by_word
         found[is_new & can_follow] = np.fromiter(self._encode_together(words[is_new & can_follow]), object)
         found[is_new & ~can_follow] = np.fromiter(self._encode_apart(words[is_new & ~can_follow]), object)
-        self._known.update(zip(words[is_new], found[is_new], strict=True))
-        self._known_bytes += sum(map(len, words[is_new])) + sum(map(len, found[is_new])) + is_new.sum() * _ENTRY_BYTES
+        if self._known_bytes < _REMEMBERED_BYTES:
+            new_words, new_ids = words[is_new], found[is_new]
+            self._known.update(zip(new_words, new_ids, strict=True))
+            self._known_bytes += sum(map(len, new_words)) + sum(map(len, new_ids)) + len(new_words) * _ENTRY_BYTES
         return found
 
     def _encode_together(self, words: np.ndarray) -> Iterator[bytes]:
@@ -147,11 +149,13 @@ def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
 
 
 def _word_bounds(data: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and every space or line break that a word of its own text follows."""
+    """The bounds of the texts, every blank before a word of its own text, and every stop or comma after a letter."""
     blanks = np.flatnonzero(_is_blank(data[:-1]))
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[offsets] = True
     is_bound[blanks[starts_word[data[blanks + 1]] & ~is_bound[blanks + 1]]] = True
+    before_stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_bound[before_stops[_IS_LETTER[data[before_stops]]] + 1] = True
     return np.flatnonzero(is_bound)
 
 
