@@ -183,6 +183,17 @@ def test_a_table_may_gain_files_grow_in_place_or_come_as_a_new_snapshot(spark, t
     assert load({}, delivery="resent") == load({}, delivery="resent") == 1237
 
 
+def test_a_short_delivery_that_repeats_earlier_lines_never_replaces_them(table, folder):
+    def load(amounts, **options):
+        lines = table("sales_data", f"id {LINE}", *((n, "Pier", "2025-03-19", n, NIGHT) for n in amounts))
+        return incremental.DAILY_SALES.load(lines, folder, 1, **options).first().total_net
+
+    assert load([1, 1, 1]) == 3
+    with pytest.raises(OverlappingDelivery):
+        load([1, 10])
+    assert load([1, 10], delivery="second") == 14
+
+
 def test_more_batches_do_not_scan_the_source_more_often(spark, awkward_dir):
     few, many = (scans_of(lambda n=n: queries.daily_sales_incremental(spark, awkward_dir, batches=n)) for n in (2, 6))
     assert few == many and 0 < many["sales_data"] <= 3

@@ -52,8 +52,11 @@ class IncrementalSummary:
         an unfiltered table, each file is a delivery and known ones are not read again.
         """
         inbox = StoredTable(source.sparkSession, f"{folder}/_inbox", F.col("batch_no"))
-        known = [Receipt(*receipt) for commit in inbox.history() for receipt in commit.progress["receipts"]]
-        news = find_news(source, known, by_file) if delivery is None else named_delivery(source, delivery, known)
+        known, rows_held = _taken_in(inbox)
+        if delivery is None:
+            news = find_news(source, known, rows_held, by_file)
+        else:
+            news = named_delivery(source, delivery, known)
         if news.receipts or not inbox.exists():
             self._take_in(news, inbox, 1 if news.restates else batches)
 
@@ -81,6 +84,16 @@ class IncrementalSummary:
         return F.size(F.filter(cuts.cast(f"array<{kind}>"), lambda cut: F.col(self.arrival) > cut))
 
 
+def _taken_in(inbox: StoredTable) -> tuple[list[Receipt], int]:
+    """The receipts of all deliveries so far, and the number of rows in those that have not been restated."""
+    known, rows_held = [], 0
+    for intake in (commit.progress for commit in inbox.history()):
+        receipts = [Receipt(*receipt) for receipt in intake["receipts"]]
+        known += receipts
+        rows_held = (0 if intake["restates"] else rows_held) + sum(receipt.n_rows for receipt in receipts)
+    return known, rows_held
+
+
 def _each_version(predictions: DataFrame) -> DataFrame:
     return dated_versions(predictions).withColumn("tied_rows", F.lit(1))
 

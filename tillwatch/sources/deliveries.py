@@ -30,6 +30,11 @@ class Receipt(NamedTuple):
     marks: list[int]
     """The hashes of a few of its rows, drawn by lot, by which it is noticed inside a larger file."""
 
+    @property
+    def n_rows(self) -> int:
+        """Zero for a named delivery, whose rows are not inspected."""
+        return int(self.content.split()[0]) if self.marks else 0
+
 
 class News(NamedTuple):
     """The rows to take in and their receipts. If ``restates``, they take the place of all earlier ones."""
@@ -45,11 +50,12 @@ def named_delivery(source: DataFrame, name: str, known: Sequence[Receipt]) -> Ne
     return News(source, [] if receipt in known else [receipt])
 
 
-def find_news(source: DataFrame, known: Sequence[Receipt], by_file: bool) -> News:
+def find_news(source: DataFrame, known: Sequence[Receipt], rows_held: int, by_file: bool) -> News:
     """The deliveries in ``source`` that have no receipt yet.
 
     The source may hold only new deliveries, or the known ones beside them. It may also be the whole table
     written anew, such as a file that has grown or a fresh snapshot; it then restates all earlier deliveries.
+    For that it needs at least the ``rows_held`` that it would replace.
     ``by_file`` makes each file a delivery, and is only for a source that holds all rows of its files.
     """
     stamp = _file_stamp() if by_file and source.inputFiles() else F.lit(_NO_FILE)
@@ -61,7 +67,7 @@ def find_news(source: DataFrame, known: Sequence[Receipt], by_file: bool) -> New
         return News(source.where(stamp.isin([receipt.stamp for receipt in receipts])), receipts)
 
     everything = _take_stock(source, stamp, known)
-    if not all(_contained(known, everything)):
+    if not all(_contained(known, everything)) or sum(receipt.n_rows for receipt, _ in everything) < rows_held:
         raise OverlappingDelivery("Pass only new rows or the whole table, or give the delivery a name")
     return News(source, [receipt for receipt, _ in everything], restates=True)
 
