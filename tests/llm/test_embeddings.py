@@ -68,6 +68,13 @@ def test_links_are_counted_once_across_trees_and_tiles(spark):
     assert_rows(embedding_groups(embeddings_of(spark, rows), recall=1 - 1e-7, leaf_size=20), plain_groups(rows))
 
 
+def test_only_true_copies_are_merged(spark):
+    swapped_and_negated = [[1.0, 0.0], [0.0, 1.0], [-1.0, 0.0]]
+    written_differently = [[1.0, -0.0], [1.0], [1.0, 0.0, 0.0]]
+    rows = list(enumerate([*swapped_and_negated, *written_differently, [1.0, None], [None, 1.0]] * 2))
+    assert_rows(embedding_groups(embeddings_of(spark, rows)), plain_groups(rows))
+
+
 @pytest.mark.parametrize("n_vectors", [10**3, 10**6, 10**9])
 def test_the_forest_finds_pairs_at_the_threshold_at_any_size(n_vectors):
     forest = Forest.plan(n_vectors, 64, 512, 0.08, 0.9, 0.99)

@@ -3,6 +3,7 @@
 Exact copies are merged first. A leaf that is too large for one task is cut into tiles, which together
 make all of its comparisons. Pairs never leave a task: it returns, per vector, a count of links and one
 link that keeps the group connected. A pair that meets in several leaves counts in the lowest of them.
+After the search no vector is shuffled again: rows find their group by a 128-bit digest.
 """
 
 import math
@@ -43,8 +44,9 @@ def embedding_groups(
     if not (0 < min_cosine <= 1 and 0 < recall < 1 and 0 <= spill < 1):
         raise ValueError("min_cosine, recall and spill must lie between 0 and 1")
     has_direction = is_finite_vector() & F.exists("embedding", lambda component: component != 0)
-    rows = embeddings.select(vector_id(), F.when(has_direction, F.col("embedding")).alias("embedding"))
-    merged = rows.dropna(subset="embedding").groupBy("embedding")
+    digest = F.struct(*(F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("low", "high")))
+    rows = embeddings.select(vector_id(), "embedding")
+    merged = rows.where(has_direction).groupBy(digest.alias("digest"), "embedding")
     merged = merged.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     distinct = materialize(merged.withColumn("node", F.monotonically_increasing_id()), "vectors")
     n_vectors, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
@@ -57,11 +59,12 @@ def embedding_groups(
 
     with releasing_shuffles(embeddings.sparkSession):
         found = stack(map(search, forest.groves(_COPIES_SHUFFLED_AT_ONCE)))
-    groups = label_groups(distinct, found.where(F.col("node") != F.col("other")))
+    groups = label_groups(distinct.drop("embedding"), found.where(F.col("node") != F.col("other")))
     groups = groups.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
 
+    digests = rows.select("vec_id", F.when(has_direction, digest).alias("digest"))
     component_id = F.coalesce("component_id", "vec_id")
-    return lookup(rows, groups, ["embedding"], "left").select(
+    return lookup(digests, groups, ["digest"], "left").select(
         "vec_id",
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         component_id.alias("component_id"),
