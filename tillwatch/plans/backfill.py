@@ -53,8 +53,10 @@ def month_error_history(sales: DataFrame, predictions: DataFrame, watch_list: Da
         total(F.col("total_gross") * copies).alias("forecast"),
         F.sum(abs_percent_error(actual, F.col("total_gross")) * copies).alias("errors"),
     )
+    # Spark would merge these tasks by their bytes, not knowing that each row is about to be repeated.
+    tasks = shuffle_partitions(sales.sparkSession)
     return (
-        _for_each_run(stretches.repartition("restaurant", "month"))
+        _for_each_run(stretches.repartition(tasks, "restaurant", "month"))
         .groupBy("run_date", "restaurant", "month")
         .agg(
             F.sum("pairs").alias("pair_count"),
