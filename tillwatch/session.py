@@ -40,6 +40,7 @@ def local_session_builder(cores: int | str = "*", memory: str = "4g") -> SparkSe
         .config("spark.driver.memory", memory)
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.buffer.pageSize", "2m")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1024")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.ui.retainedExecutions", "10")
