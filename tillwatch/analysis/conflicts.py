@@ -3,6 +3,8 @@
 Two rules overlap exactly if one begins while the other applies. That is looked up through blocks of
 weeks (``operators.blocks``), and rules with equal hours are kept apart before any pair is formed, so
 the work follows the number of conflicts rather than the square of a restaurant's rules.
+
+Nothing is broadcast: a rule takes a few bytes in its file, which is all Spark goes by, and many rows once cut up.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.nulls import all_present
 from tillwatch.operators.blocks import BLOCK, blocks_covering, blocks_holding
 from tillwatch.operators.opening_hours import first_rule_day
-from tillwatch.operators.skew import lookup, many_to_many_join
+from tillwatch.operators.skew import lookup, many_to_many_join, never_broadcast
 from tillwatch.session import materialize
 from tillwatch.timetable import WEEK_DAYS
 
@@ -28,9 +30,8 @@ def conflicting_rules(rules: DataFrame) -> DataFrame:
     applying = blocks_covering(spans, F.col("first_week"), F.col("last_week")).select(
         *_CELL, "hours", F.struct("id", "first_day", "end_date").alias("earlier")
     )
-    opposed = lookup(beginning, applying.select(*_CELL, "hours").distinct(), _CELL).where(
-        F.col("hours") != F.col("own_hours")
-    )
+    hours_in_cell = never_broadcast(applying.select(*_CELL, "hours").distinct())
+    opposed = lookup(beginning, hours_in_cell, _CELL).where(F.col("hours") != F.col("own_hours"))
     other_id = F.col("earlier.id")
     counted_here = (F.col("earlier.first_day") < F.col("first_day")) | (other_id < F.col("id"))
     common_days = F.datediff(F.least("end_date", "earlier.end_date"), "first_day")
@@ -72,7 +73,7 @@ def _contested_spans(rules: DataFrame) -> DataFrame:
         .where("hours_vary")
     )
     own_last_week = F.col("first_week") + _whole_weeks(F.datediff("end_date", "first_day"))
-    return lookup(spans, contested, _WEEKDAY).select(
+    return lookup(spans, never_broadcast(contested), _WEEKDAY).select(
         *spans.columns, "weeks", F.least(own_last_week, "final_start").alias("last_week")
     )
 

@@ -67,6 +67,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return join_null_safe(rows, table.where(all_present(*keys)), keys, how)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have both sides of the next join shuffled. Spark's estimate of a table leaves out that rows were repeated."""
+    return rows.hint("merge")
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
     """Like ``lookup``, where each row costs so much afterwards that its size in bytes is no guide.
 
@@ -104,10 +109,10 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 
     def tiled(own: str, other: str) -> DataFrame:
         return (
-            lookup(sides[own], strip_counts, keys)
+            lookup(sides[own], never_broadcast(strip_counts), keys)
             .withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             .repartition(shuffle_partitions(left.sparkSession), *keys, *sides)
         )
 
-    return tiled(*sides).join(tiled(*reversed(sides)), [*keys, *sides]).drop(*sides)
+    return tiled(*sides).join(never_broadcast(tiled(*reversed(sides))), [*keys, *sides]).drop(*sides)
