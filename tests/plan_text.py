@@ -4,8 +4,10 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
@@ -50,6 +52,45 @@ def scans_of(job: Callable[[], DataFrame]) -> Counter:
     return scans
 
 
+class Shuffle(NamedTuple):
+    """What one shuffle has moved, and into how many tasks."""
+
+    columns: list[str]
+    rows: int
+    tasks: int
+
+
+def shuffles_of(job: Callable[[], object]) -> list[Shuffle]:
+    """Every shuffle of a job, found by running each of its plans once more."""
+    found = []
+
+    def visit(node: JavaObject) -> None:
+        name = node.nodeName()
+        if name == "Exchange":
+            moved = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append(Shuffle(list(node.schema().fieldNames()), moved, node.numPartitions()))
+        if name == "AdaptiveSparkPlan":
+            visit(node.executedPlan())
+        if name.endswith("QueryStage"):
+            visit(node.plan())
+        for index in range(node.children().size()):
+            visit(node.children().apply(index))
+
+    def note(rows: DataFrame) -> None:
+        execution = rows.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+        visit(execution.executedPlan())
+
+    with inspecting_actions(note):
+        job()
+    return found
+
+
+def rows_moved(shuffles: list[Shuffle], column: str) -> int:
+    """The rows of all shuffles that carry a column."""
+    return sum(shuffle.rows for shuffle in shuffles if column in shuffle.columns)
+
+
 def assert_scalable(rows: DataFrame) -> None:
     """Check that no step pairs all rows, runs Python per row, or sorts a whole table in one task."""
     plan = plan_of(rows)

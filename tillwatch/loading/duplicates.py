@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import total
+from tillwatch.operators.sieve import Sieve
 from tillwatch.operators.timeline import along_timeline, position
+from tillwatch.session import materialize, writing_unsorted
 from tillwatch.sources.folder import SURPLUS
 from tillwatch.sources.schemas import TILL_LINE
 from tillwatch.sources.stored import StoredTable
@@ -15,19 +17,23 @@ _CLEAN = "clean"
 def mark_surplus(sales: DataFrame) -> DataFrame:
     """Add ``is_surplus``, true for all copies of a till line but the one that was loaded first.
 
-    Copies with the same time are interchangeable. Ordering them by the partition they come from
-    lets even a flood of them be spread over many tasks. ``sales`` must therefore have fixed
-    partitions, as a table read from files or a checkpoint does.
+    Only lines whose digest comes more than once are shuffled and compared in full. Copies with the same
+    time are interchangeable. Ordering them by the partition they come from lets even a flood of them
+    be spread over many tasks. ``sales`` is read several times.
     """
-    copies = sales.withColumns({"undated": F.col("created_at").isNull(), "origin": F.spark_partition_id()})
+    suspects, single = Sieve.of_repeats(sales, TILL_LINE).sift(sales)
+    arrival = {"undated": F.col("created_at").isNull(), "origin": F.spark_partition_id()}
+    copies = materialize(suspects.withColumns(arrival), "copies")
     numbered = along_timeline(copies, TILL_LINE, ["undated", "created_at", "origin"], copy_no=position())
-    return numbered.select(*sales.columns, (F.col("copy_no") > 1).alias("is_surplus"))
+    marked = numbered.select(*sales.columns, (F.col("copy_no") > 1).alias("is_surplus"))
+    return single.withColumn("is_surplus", F.lit(False)).union(marked)
 
 
 def store_apart(sales: DataFrame, folder: str) -> DataFrame:
     """Store the kept and the surplus rows apart, in one commit, and return all of them as marked."""
     table = StoredTable(sales.sparkSession, folder, F.when(F.col("is_surplus"), SURPLUS).otherwise(_CLEAN))
-    table.replace(mark_surplus(sales))
+    with writing_unsorted(sales.sparkSession):
+        table.replace(mark_surplus(sales))
     return table.read()
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import month_of
 from tillwatch.loading.feed import is_ok, parse_lines
 from tillwatch.operators.numbering import number_rows
+from tillwatch.operators.sieve import Sieve
 from tillwatch.operators.skew import lookup
 from tillwatch.operators.stacking import stack
 from tillwatch.operators.versions import VERSION_KEY
-from tillwatch.session import materialize
+from tillwatch.session import materialize, writing_unsorted
 from tillwatch.sources.stored import StoredTable
 
 
@@ -17,7 +18,8 @@ def open_history(spark: SparkSession, folder: str, predictions: DataFrame) -> St
     """The history in ``folder``, by month of forecast date; ``predictions`` start it if there is none."""
     history = StoredTable(spark, folder, month_of("forecast_date"))
     if not history.exists():
-        history.replace(predictions)
+        with writing_unsorted(spark):
+            history.replace(predictions)
     return history
 
 
@@ -34,20 +36,23 @@ def delivered_versions(feed: DataFrame) -> DataFrame:
 def merge_feed(feed: DataFrame, history: StoredTable) -> DataFrame:
     """Upsert a feed into the history, and return each delivered version with its ``action``.
 
-    Only months with a delivered version are searched, and only those that change are rewritten.
+    Only months with a delivered version are searched, and only those that change are rewritten. Stored
+    rows that the feed cannot concern are not shuffled.
     """
     delivered = materialize(delivered_versions(feed), "delivered")
     actions = materialize(_decide(delivered, history.read(history.parts_of(delivered))), "actions")
     months = history.parts_of(actions.where(F.col("action") != "unchanged"))
     if months:
         rows = stack([_corrected(history.read(months), actions), _inserted(history.read(), actions)])
-        history.replace(rows, months)
+        with writing_unsorted(history.spark):
+            history.replace(rows, months)
     return actions
 
 
 def _decide(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """Compare each delivered version with its stored rows; one without any meets only itself."""
-    held = stored.select(*VERSION_KEY, F.col("total_gross").alias("held"))
+    concerned = Sieve.of_keys(delivered, VERSION_KEY).sift(stored).caught
+    held = concerned.select(*VERSION_KEY, F.col("total_gross").alias("held"))
     matches = lookup(held, delivered, VERSION_KEY).withColumn("agrees", F.equal_null("held", "total_gross"))
     action = F.when(F.count("agrees") == 0, "insert").when(F.every("agrees"), "unchanged").otherwise("update")
     return (
@@ -62,7 +67,9 @@ def _corrected(stored: DataFrame, actions: DataFrame) -> DataFrame:
         *VERSION_KEY, "action", F.col("total_gross").alias("corrected")
     )
     amount = F.when(F.col("action").isNotNull(), F.col("corrected")).otherwise(F.col("total_gross"))
-    return lookup(stored, corrections, VERSION_KEY, "left").withColumn("total_gross", amount).select(*stored.columns)
+    concerned, others = Sieve.of_keys(corrections, VERSION_KEY).sift(stored)
+    corrected = lookup(concerned, corrections, VERSION_KEY, "left").withColumn("total_gross", amount)
+    return others.union(corrected.select(*stored.columns))
 
 
 def _inserted(stored: DataFrame, actions: DataFrame) -> DataFrame:

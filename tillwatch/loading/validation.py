@@ -6,16 +6,23 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import month_of
 from tillwatch.functions.money import total
 from tillwatch.operators.opening_hours import registered_names
+from tillwatch.operators.sieve import Sieve
 from tillwatch.operators.skew import lookup
 from tillwatch.operators.stacking import stack
+from tillwatch.session import writing_unsorted
 from tillwatch.sources.folder import QUARANTINE, read_table
 from tillwatch.sources.schemas import FACTS, Fact, conform
-from tillwatch.sources.stored import StoredTable
+from tillwatch.sources.stored import StoredTable, in_large_part
 
 
 def with_outcome(rows: DataFrame, fact: Fact, restaurants: DataFrame) -> DataFrame:
     """Add ``table_name`` and ``outcome``: the first fault that a row has, or ``ok``."""
     registered = registered_names(restaurants).withColumn("registered", F.lit(True))
+    return _judged(lookup(conform(rows, fact.table), registered, ["restaurant"], "left"), fact)
+
+
+def _judged(rows: DataFrame, fact: Fact) -> DataFrame:
+    """``with_outcome`` for rows with a column ``registered``, which is null unless their restaurant is."""
     outcome = (
         F.when(F.col("restaurant").isNull(), "null_restaurant")
         .when(F.col("registered").isNull(), "unknown_restaurant")
@@ -24,17 +31,23 @@ def with_outcome(rows: DataFrame, fact: Fact, restaurants: DataFrame) -> DataFra
         .when(F.col("created_at").isNull(), "null_created_at")
         .otherwise("ok")
     )
-    rows = conform(rows, fact.table)
-    return lookup(rows, registered, ["restaurant"], "left").select(
-        *rows.columns, F.lit(fact.table).alias("table_name"), outcome.alias("outcome")
-    )
+    return rows.withColumns({"table_name": F.lit(fact.table), "outcome": outcome}).drop("registered")
 
 
 def validate(rows: DataFrame, fact: Fact, restaurants: DataFrame, folder: str) -> None:
-    """Store a table's accepted rows, by month, and its quarantine, in one pass and one commit."""
+    """Store a table's accepted rows, by month, and its quarantine, in one commit.
+
+    Only the rows of small months and of names that may be unknown are shuffled, however many restaurants there are.
+    """
     destination = F.when(F.col("outcome") == "ok", month_of(fact.day).cast("string")).otherwise(QUARANTINE)
     table = StoredTable(rows.sparkSession, f"{folder}/{fact.table}", destination)
-    table.replace(table.clustered(with_outcome(rows, fact, restaurants)))
+    rows, in_place = conform(rows, fact.table), []
+    if (in_large_month := in_large_part(rows, month_of(fact.day))) is not None:
+        unknown = rows.select("restaurant").distinct().join(registered_names(restaurants), "restaurant", "left_anti")
+        rows, known = Sieve.of_keys(unknown, ["restaurant"]).sift(rows, also=~in_large_month)
+        in_place = [_judged(known.withColumn("registered", F.lit(True)), fact)]
+    with writing_unsorted(rows.sparkSession):
+        table.replace(stack([*in_place, table.clustered(with_outcome(rows, fact, restaurants))]))
 
 
 def accepted_rows(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Finding keys that are too large for one task, and joins that spread such keys out."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from tillwatch.session import checkpoint, shuffle_partitions
 HOT_KEY_ROWS_SETTING = "spark.tillwatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
+TASK_ROWS_SETTING = "spark.tillwatch.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
+
 KEY_ROWS = "_key_rows"
 KEY_PARTS = "_key_parts"
 
@@ -34,6 +38,25 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     At most ``most_parts`` keys can do so, which makes the result safe to broadcast. Sizes come from
     a sample, which decides where rows are processed but never what a job returns.
     """
+    return _hot_keys_and_size(rows, keys)[0]
+
+
+def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The rows of each key in one task, for windows and aggregates that then need no shuffle; None if a key is hot.
+
+    The number of tasks grows with the rows, beyond the session's if need be, so that each gets about
+    ``spark.tillwatch.taskRows`` of them. Looking for hot keys runs a small job right away.
+    """
+    spark = rows.sparkSession
+    hot, all_rows = _hot_keys_and_size(rows, keys)
+    if hot is not None:
+        return None
+    tasks = math.ceil(all_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return rows.repartition(tasks, *keys) if tasks > shuffle_partitions(spark) else rows.repartition(*keys)
+
+
+def _hot_keys_and_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, float]:
+    """What ``find_hot_keys`` returns, and the estimated number of all rows."""
     spark = rows.sparkSession
     fewest_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / fewest_rows)
@@ -41,13 +64,13 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias(KEY_ROWS))
     largest, all_rows = sizes.agg(F.max(KEY_ROWS), F.sum(KEY_ROWS)).first()
     if largest is None:
-        return None
+        return None, 0
     rows_per_part = all_rows / most_parts(spark)
     hot_rows = max(fewest_rows, rows_per_part)
     if largest < hot_rows:
-        return None
+        return None, all_rows
     hot = sizes.where(F.col(KEY_ROWS) >= hot_rows)
-    return checkpoint(hot.withColumn(KEY_PARTS, F.ceil(F.col(KEY_ROWS) / rows_per_part)))
+    return checkpoint(hot.withColumn(KEY_PARTS, F.ceil(F.col(KEY_ROWS) / rows_per_part))), all_rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

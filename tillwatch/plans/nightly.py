@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tillwatch.loading import duplicates, feed, history, validation
 from tillwatch.operators.stacking import stack
 from tillwatch.plans.daily import date_folder, publish_report
-from tillwatch.reports.assembly import make_sections, summarize_by_restaurant
+from tillwatch.reports.assembly import Sections, make_sections, summarize_by_restaurant
 from tillwatch.reports.catalog import REPORT_TABLES, Settings
-from tillwatch.session import map_concurrently
+from tillwatch.session import map_concurrently, materialize
 from tillwatch.sources.files import is_published
 from tillwatch.sources.folder import Tables, read_tables
 from tillwatch.sources.schemas import FACT_TABLES, FACTS
@@ -37,7 +37,7 @@ def run_night(spark: SparkSession, tables: Tables, run_date: date, settings: Set
     map_concurrently(spark, lambda table: _load(spark, tables, table, night), NIGHT_TABLES)
 
     landed = read_tables(spark, f"{night}/tables", REPORT_TABLES)
-    sections = make_sections(landed, run_date, settings)
+    sections = _stored(spark, make_sections(landed, run_date, settings))
     if not is_published(spark, date_folder(f"{folder}/reports", run_date)):
         publish_report(spark, sections, run_date, settings, f"{folder}/reports")
 
@@ -54,6 +54,12 @@ def run_night(spark: SparkSession, tables: Tables, run_date: date, settings: Set
     return counts.join(summary, "restaurant", "right").fillna(0, list(counted))
 
 
+def _stored(spark: SparkSession, sections: Sections) -> Sections:
+    """The reports worked out once, for both the publication and the summary."""
+    rows = map_concurrently(spark, lambda report: materialize(sections[report], report.name), sections)
+    return dict(zip(sections, rows, strict=True))
+
+
 def _load(spark: SparkSession, tables: Tables, table: str, night: str) -> None:
     """Take one table through its stages, unless it has been through the last."""
     target = StoredTable(spark, f"{night}/feed" if table == "prediction_feed" else f"{night}/tables/{table}")

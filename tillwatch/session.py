@@ -1,6 +1,7 @@
 """The Spark session, the cluster's shared scratch folder, and running independent jobs together."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -12,8 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+MOST_OPEN_FILES = 64
 
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Per session, what the setting was as each running ``writing_unsorted`` block began. The last to end restores it.
+_open_files_before: dict[SparkSession, list[str]] = {}
+_open_files_lock = threading.Lock()
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -111,6 +118,25 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
 
 
+@contextmanager
+def writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Have the block's tasks keep a file open per folder, instead of first sorting all their rows by folder.
+
+    A task that meets ``MOST_OPEN_FILES`` folders sorts the rest of its rows. Blocks of several threads may overlap.
+    """
+    with _open_files_lock:
+        before = _open_files_before.setdefault(spark, [])
+        before.append(spark.conf.get(_OPEN_FILES_SETTING))
+        spark.conf.set(_OPEN_FILES_SETTING, MOST_OPEN_FILES)
+    try:
+        yield
+    finally:
+        with _open_files_lock:
+            spark.conf.set(_OPEN_FILES_SETTING, before.pop())
+            if not before:
+                del _open_files_before[spark]
+
+
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark job per item side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

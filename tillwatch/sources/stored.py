@@ -15,11 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwatch.session import MOST_OPEN_FILES
 from tillwatch.sources.files import Files
 
 # A part that is appended to beyond this many folders has its smaller ones rewritten as one.
 MOST_FOLDERS_PER_PART = 16
 
+# The rows of a smaller part are worth a shuffle that brings them into one file.
+LARGE_PART_ROWS = 10_000
+
 UNKNOWN_PART = "unknown"
 
 _PART = "part"
@@ -149,7 +153,7 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder. They are not shuffled by part, so a large part takes many tasks."""
         update = f"data/{self.commit.version + 1:08d}-{uuid.uuid4().hex}"
-        rows.select("*", self._part).write.partitionBy(_PART).parquet(f"{self.folder}/{update}")
+        rows.select("*", self._part).write.partitionBy(_PART).parquet(f"{self.folder}/{update}", compression="zstd")
         return self._parts_in(update)
 
     def _parts_in(self, update: str) -> dict[str, str]:
@@ -188,6 +192,16 @@ def _with_folders(folders: dict[str, list[str]], written: dict[str, str]) -> dic
     return folders | {part: [*folders.get(part, []), folder] for part, folder in written.items()}
 
 
+def in_large_part(rows: DataFrame, part: Column) -> Column | None:
+    """True for the rows of the largest parts, which are best written by the task that reads them; None without any.
+
+    They are few enough for a task to keep a file open for each, and one more for rows that it sets aside.
+    """
+    sizes = rows.groupBy(F.hash(part).alias(_PART)).count().where(F.col("count") >= LARGE_PART_ROWS)
+    largest = sizes.orderBy(F.desc("count"), _PART).limit(MOST_OPEN_FILES - 2).collect()
+    return F.hash(part).isin([size[_PART] for size in largest]) if largest else None
+
+
 def store(rows: DataFrame, folder: str, part: Column | None = None) -> DataFrame:
     """Make ``rows`` the whole content of the table in ``folder``, and read them back from there."""
     table = StoredTable(rows.sparkSession, folder, part)
