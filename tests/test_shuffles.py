@@ -4,12 +4,15 @@ import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.plan_text import rows_moved, shuffles_of
+from tests.stopping import stopped_at_commit
 from tillwatch.loading import duplicates, history, validation
 from tillwatch.plans.queries import nightly_load_and_report
 from tillwatch.plans.sql import NIGHTLY_LOAD_AND_REPORT
 from tillwatch.sources import stored
 from tillwatch.sources.folder import read_table, table_path
 from tillwatch.sources.schemas import FACTS
+from tillwatch.streaming.queries import stream_hourly_sales
+from tillwatch.streaming.sql import STREAM_HOURLY_SALES
 
 ROWS = 24_000
 
@@ -79,3 +82,19 @@ def test_only_delivered_versions_are_shuffled_to_correct_a_history(spark, busy_d
 def test_a_night_is_the_same_when_its_months_are_written_without_a_shuffle(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(stored, "LARGE_PART_ROWS", 20)
     assert_matches_sql(nightly_load_and_report(spark, awkward_dir), NIGHTLY_LOAD_AND_REPORT, awkward_dir)
+
+
+def test_only_repeated_lines_of_a_large_batch_are_shuffled(spark, busy_dir, tmp_path):
+    sales, live_dir, hours = read_table(spark, busy_dir, "sales_data"), str(tmp_path), []
+    for delivery in (sales.where(f"id < {ROWS / 2}"), sales.where(f"id >= {ROWS / 2} OR id < 5")):
+        delivery.union(sales.where("id = 7")).coalesce(1).write.parquet(table_path(live_dir, "sales_data"), "append")
+    shuffles = shuffles_of(lambda: hours.append(stream_hourly_sales(spark, live_dir)))
+    assert rows_moved(shuffles, "sold_at") < ROWS / 100
+    assert_matches_sql(hours[0], STREAM_HOURLY_SALES, live_dir)
+
+
+def test_hourly_totals_are_the_same_with_large_days_and_a_stop(spark, awkward_dir, folder, monkeypatch):
+    monkeypatch.setattr(stored, "LARGE_PART_ROWS", 3)
+    with stopped_at_commit(4):
+        stream_hourly_sales(spark, awkward_dir, folder)
+    assert_matches_sql(stream_hourly_sales(spark, awkward_dir, folder), STREAM_HOURLY_SALES, awkward_dir)

@@ -2,6 +2,7 @@
 
 Recognising a line after any delay means remembering all of them. They are kept in a Parquet table
 rather than in Spark's state store. Lines and totals are stored by day, and a batch opens only its own days.
+Of a large batch, only the lines whose digest comes again are shuffled and compared in full.
 """
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillwatch.functions.dates import start_of_hour
 from tillwatch.functions.money import total
 from tillwatch.functions.nulls import all_present
+from tillwatch.operators.sieve import Sieve
+from tillwatch.operators.stacking import stack
+from tillwatch.session import writing_unsorted
 from tillwatch.sources.schemas import TILL_LINE
-from tillwatch.sources.stored import StoredTable
+from tillwatch.sources.stored import StoredTable, in_large_part
 from tillwatch.streaming.monitor import for_each_batch, lacks_batch, result_table
 
 
@@ -24,8 +28,16 @@ def follow_hourly_sales(sales: DataFrame, folder: str) -> DataStreamWriter:
         lines = StoredTable(batch.sparkSession, f"{folder}/lines", day)
         days = lines.parts_of(batch)
         if lacks_batch(lines, batch_no):
-            unseen = _unseen(batch, lines.read(days) if lines.exists() else None, batch_no)
-            lines.append(lines.clustered(unseen), batch_no)
+            arrivals, single = batch.withColumn("batch_no", F.lit(batch_no).cast("long")), []
+            if lines.exists():
+                arrivals = arrivals.unionByName(lines.read(days))
+            if (on_busy_day := in_large_part(batch, day)) is not None:
+                sieve = Sieve.of_repeats(arrivals, TILL_LINE)
+                arrivals = sieve.sift(arrivals, also=~on_busy_day & (F.col("batch_no") == batch_no)).caught
+                passed = sieve.sift(batch, also=~on_busy_day).passed
+                single = [passed.withColumn("batch_no", F.lit(batch_no).cast("long"))]
+            with writing_unsorted(batch.sparkSession):
+                lines.append(stack([*single, lines.clustered(_unseen(arrivals, batch_no))]), batch_no)
 
         totals = result_table(batch.sparkSession, folder, day)
         if lacks_batch(totals, batch_no):
@@ -39,12 +51,9 @@ def follow_hourly_sales(sales: DataFrame, folder: str) -> DataStreamWriter:
     return for_each_batch(timed, folder, count_new_lines)
 
 
-def _unseen(batch: DataFrame, seen: DataFrame | None, batch_no: int) -> DataFrame:
+def _unseen(arrivals: DataFrame, batch_no: int) -> DataFrame:
     """The distinct lines that this batch is the first to bring."""
-    arrivals = batch.withColumn("batch_no", F.lit(batch_no).cast("long"))
-    if seen is not None:
-        arrivals = arrivals.unionByName(seen)
-    first_arrivals = arrivals.groupBy(*batch.columns).agg(F.min("batch_no").alias("batch_no"))
+    first_arrivals = arrivals.groupBy(*TILL_LINE, "hour_start").agg(F.min("batch_no").alias("batch_no"))
     return first_arrivals.where(F.col("batch_no") == batch_no)
 
 
