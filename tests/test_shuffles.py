@@ -1,16 +1,18 @@
 """Jobs over the large tables shuffle few of their rows, into tasks of bounded size. All rows here are made up."""
 
+from datetime import date
+
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.plan_text import rows_moved, shuffles_of
 from tests.stopping import stopped_at_commit
-from tillwatch.loading import duplicates, history, validation
+from tillwatch.loading import archive, duplicates, history, validation
 from tillwatch.plans.queries import nightly_load_and_report
 from tillwatch.plans.sql import NIGHTLY_LOAD_AND_REPORT
 from tillwatch.sources import stored
 from tillwatch.sources.folder import read_table, table_path
-from tillwatch.sources.schemas import FACTS
+from tillwatch.sources.schemas import DAILY, FACTS
 from tillwatch.streaming.queries import stream_hourly_sales
 from tillwatch.streaming.sql import STREAM_HOURLY_SALES
 
@@ -98,3 +100,17 @@ def test_hourly_totals_are_the_same_with_large_days_and_a_stop(spark, awkward_di
     with stopped_at_commit(4):
         stream_hourly_sales(spark, awkward_dir, folder)
     assert_matches_sql(stream_hourly_sales(spark, awkward_dir, folder), STREAM_HOURLY_SALES, awkward_dir)
+
+
+def test_archiving_shuffles_each_version_once_and_then_leaves_the_table_alone(spark, busy_dir, folder):
+    versions = read_table(spark, busy_dir, "predictions")
+
+    def run():
+        archive.archive(versions, DAILY, date(2025, 3, 20), folder)
+
+    assert rows_moved(shuffles_of(run), "restaurant") < 1.01 * ROWS
+    kept = read_table(spark, folder, "predictions")
+    assert_rows(kept, versions.where("id < 1000"))
+    run()
+    assert read_table(spark, folder, "predictions").inputFiles() == kept.inputFiles()
+    assert archive.archived_rows(spark, folder, DAILY).count() == ROWS - 1000

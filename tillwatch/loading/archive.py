@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import month_of, wall_clock
 from tillwatch.functions.money import total
-from tillwatch.operators.skew import join_null_safe
+from tillwatch.functions.nulls import all_present
 from tillwatch.operators.stacking import stack
-from tillwatch.operators.versions import FORECAST_KEY, dated_versions
-from tillwatch.session import materialize
+from tillwatch.operators.versions import FORECAST_KEY, VERSION_KEY, with_newest
+from tillwatch.session import writing_unsorted
 from tillwatch.sources.folder import ARCHIVE, live_parts
 from tillwatch.sources.schemas import FAMILIES, Family
 from tillwatch.sources.stored import StoredTable
@@ -23,21 +23,26 @@ from tillwatch.sources.stored import StoredTable
 def archive(forecasts: DataFrame, family: Family, run_date: date, folder: str) -> None:
     """Archive the versions, made before the run date and for days before it, that a later version has replaced.
 
-    ``forecasts`` start the stored table if there is none. Only months with something to archive are rewritten.
+    ``forecasts`` start the stored table if there is none, and all their past months are then gone through, in one
+    shuffle. Of a table that was there before, only the months with something to archive are rewritten.
     """
     table = _open(forecasts.sparkSession, folder, family)
-    if not table.exists():
-        table.replace(forecasts.withColumn("archived", F.lit(False)))
+    if is_new := not table.exists():
+        with writing_unsorted(table.spark):
+            table.replace(forecasts.withColumn("archived", F.lit(False)))
 
     key = [*FORECAST_KEY, family.slot] if family.slot else FORECAST_KEY
-    past = dated_versions(table.read(live_parts(table))).where(F.col("forecast_date") < run_date)
-    keep_from = F.least(F.max("created_at"), wall_clock(run_date)).alias("keep_from")
-    cuts = past.groupBy(*key).agg(F.min("created_at").alias("oldest"), keep_from)
-    cuts = materialize(cuts.where(F.col("oldest") < F.col("keep_from")).drop("oldest"), "archive-cuts")
-    if months := table.parts_of(cuts.withColumn("archived", F.lit(False))):
-        superseded = (F.col("created_at") < F.col("keep_from")).eqNullSafe(True)
-        marked = join_null_safe(table.read(months), cuts, key, "left").withColumn("archived", superseded)
-        table.replace(marked.drop("keep_from"), months)
+    is_past = all_present(*VERSION_KEY) & (F.col("forecast_date") < run_date)
+    superseded = F.col("created_at") < F.least("newest", wall_clock(run_date))
+    due = table.read(live_parts(table)).where(is_past)
+    if not is_new:
+        ends = F.min("created_at").alias("created_at"), F.max("created_at").alias("newest")
+        due = due.groupBy(*key, "archived").agg(*ends).where(superseded)
+    if months := table.parts_of(due):
+        rows = table.read(months)
+        marked = with_newest(rows.where(is_past), key).withColumn("archived", superseded)
+        with writing_unsorted(table.spark):
+            table.replace(rows.where(~is_past).unionByName(marked.drop("newest")), months)
 
 
 def archived_rows(spark: SparkSession, folder: str, family: Family) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.nulls import all_present, nulls_last
-from tillwatch.operators.skew import find_hot_keys, lookup
+from tillwatch.operators.skew import find_hot_keys, gather, join_null_safe, lookup
 from tillwatch.operators.timeline import Scan, along_timeline
 
 FORECAST_KEY = ["restaurant", "forecast_date"]
@@ -40,6 +40,16 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], version: str = "created_at
     return lookup(rows, newest, [*keys, version], "left_semi")
 
 
+def with_newest(rows: DataFrame, keys: Sequence[str], version: str = "created_at") -> DataFrame:
+    """Add ``newest``, the greatest ``version`` of the row's key. Null is a key like any other.
+
+    Looking for hot keys, which must not meet in one window, runs a small job right away.
+    """
+    if (gathered := gather(rows, keys)) is not None:
+        return gathered.withColumn("newest", F.max(version).over(Window.partitionBy(*keys)))
+    return join_null_safe(rows, rows.groupBy(*keys).agg(F.max(version).alias("newest")), keys, "left")
+
+
 def summarize_latest(
     rows: DataFrame, keys: Sequence[str], version: str = "created_at", **measures: Column
 ) -> DataFrame:
