@@ -8,8 +8,8 @@ from tests.comparing import assert_matches_sql, assert_rows
 from tests.plan_text import rows_moved, shuffles_of
 from tests.stopping import stopped_at_commit
 from tillwatch.loading import archive, duplicates, history, validation
-from tillwatch.plans.queries import nightly_load_and_report
-from tillwatch.plans.sql import NIGHTLY_LOAD_AND_REPORT
+from tillwatch.plans.queries import forecast_trend_backfill, nightly_load_and_report
+from tillwatch.plans.sql import FORECAST_TREND_BACKFILL, NIGHTLY_LOAD_AND_REPORT
 from tillwatch.sources import stored
 from tillwatch.sources.folder import read_table, table_path
 from tillwatch.sources.schemas import DAILY, FACTS
@@ -114,3 +114,12 @@ def test_archiving_shuffles_each_version_once_and_then_leaves_the_table_alone(sp
     run()
     assert read_table(spark, folder, "predictions").inputFiles() == kept.inputFiles()
     assert archive.archived_rows(spark, folder, DAILY).count() == ROWS - 1000
+
+
+def test_the_trend_history_sorts_versions_in_more_tasks_as_they_grow(spark, busy_dir, configure):
+    configure({"spark.tillwatch.taskRows": ROWS // 30})
+    trends = []
+    shuffles = shuffles_of(lambda: trends.append(forecast_trend_backfill(spark, busy_dir)))
+    (versions,) = (shuffle for shuffle in shuffles if "day" in shuffle.columns and shuffle.rows > ROWS / 2)
+    assert versions.tasks > 15
+    assert_matches_sql(trends[0], FORECAST_TREND_BACKFILL, busy_dir)

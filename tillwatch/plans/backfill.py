@@ -11,11 +11,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import each_day, first_run_seeing, month_of
+from tillwatch.functions.dates import first_run_seeing, month_of
 from tillwatch.functions.money import TOTAL, abs_percent_error, ratio, total, trend_label
 from tillwatch.functions.nulls import all_present
 from tillwatch.operators.comparison import SITE_DAY, by_day
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.skew import gather, lookup
 from tillwatch.operators.stacking import stack
 from tillwatch.operators.versions import ranked_amount
 from tillwatch.operators.watch import only_watched, watched_restaurants
@@ -79,21 +79,25 @@ def trend_days(runs: Period) -> Period:
 
 
 def trend_history(predictions: DataFrame, watch_list: DataFrame, runs: Period) -> DataFrame:
-    """The two-week forecast trend per run date and watched restaurant, from the rows known by then."""
+    """The two-week forecast trend per run date and watched restaurant, from the rows known by then.
+
+    Finding first and last versions takes a sort, so they are dealt into tasks of bounded size before it. A
+    restaurant's states, which the calendar bounds, are repeated for each run and totalled inside one task.
+    """
     in_reach = F.col("day").between(*trend_days(runs))
     first_run = F.greatest(F.date_sub("day", HORIZON_DAYS), F.lit(runs.first))
     last_run = F.least(F.date_sub("day", 1), F.lit(runs.last))
 
-    versions = by_day(predictions).where(in_reach).withColumns({"first": ranked_amount(), "last": ranked_amount()})
+    versions = by_day(predictions).where(in_reach).select(*SITE_DAY, "created_at", "id", "total_gross")
+    ranked = (gather(versions, SITE_DAY) or versions).withColumns({"first": ranked_amount(), "last": ranked_amount()})
     changes = (
-        _states(_with_first_run(versions, first_run), last_run, first=F.min, last=F.max)
+        _states(_with_first_run(ranked, first_run), last_run, first=F.min, last=F.max)
         .withColumn("change", drift_percent(F.col("first.total_gross"), F.col("last.total_gross")))
-        .transform(_for_each_run)
-        .select("run_date", "restaurant", "change")
+        .select("restaurant", "from_run", "to_run", "change")
     )
-    mornings = watched_restaurants(watch_list).withColumn("run_date", each_day(runs))
+    mornings = watched_restaurants(watch_list).withColumns({"from_run": F.lit(runs.first), "to_run": F.lit(runs.last)})
     return (
-        stack([changes, mornings])
+        _for_each_run(stack([changes, mornings]).repartition("restaurant"))
         .groupBy("run_date", "restaurant")
         .agg(
             F.count("change").cast("int").alias("days_compared"),
