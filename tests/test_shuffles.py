@@ -7,6 +7,8 @@ import pytest
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.plan_text import rows_moved, shuffles_of
 from tests.stopping import stopped_at_commit
+from tillwatch.analysis.queries import accuracy_by_lead_time
+from tillwatch.analysis.sql import ACCURACY_BY_LEAD_TIME
 from tillwatch.loading import archive, duplicates, history, validation
 from tillwatch.plans.queries import forecast_trend_backfill, nightly_load_and_report
 from tillwatch.plans.sql import FORECAST_TREND_BACKFILL, NIGHTLY_LOAD_AND_REPORT
@@ -123,3 +125,10 @@ def test_the_trend_history_sorts_versions_in_more_tasks_as_they_grow(spark, busy
     (versions,) = (shuffle for shuffle in shuffles if "day" in shuffle.columns and shuffle.rows > ROWS / 2)
     assert versions.tasks > 15
     assert_matches_sql(trends[0], FORECAST_TREND_BACKFILL, busy_dir)
+
+
+def test_lead_times_are_scored_without_shuffling_a_result_per_lead(spark, busy_dir):
+    shuffles = shuffles_of(lambda: accuracy_by_lead_time(spark, busy_dir).collect())
+    assert rows_moved(shuffles, "lead_days") == 0
+    assert max(len(shuffle.columns) for shuffle in shuffles) <= 4
+    assert_matches_sql(accuracy_by_lead_time(spark, busy_dir), ACCURACY_BY_LEAD_TIME, busy_dir)

@@ -15,9 +15,8 @@ from tillwatch.functions.money import (
     weighted_percent_error,
 )
 from tillwatch.functions.nulls import all_present
-from tillwatch.operators.comparison import SITE_DAY, by_day, daily_comparison, forecast_error
-from tillwatch.operators.skew import lookup
-from tillwatch.operators.stacking import stack
+from tillwatch.operators.comparison import SITE_DAY, by_day, daily_actuals, daily_comparison, forecast_error
+from tillwatch.operators.skew import gather, lookup
 from tillwatch.timetable import HORIZON_DAYS, WEEK_DAYS
 
 
@@ -118,11 +117,15 @@ def skill_against_last_week(sales: DataFrame, predictions: DataFrame) -> DataFra
 
 
 def lead_time_accuracy(sales: DataFrame, predictions: DataFrame, longest: int = HORIZON_DAYS) -> DataFrame:
-    """Per restaurant, the error of the version that stood 0 to ``longest`` days before each day."""
+    """Per restaurant, the error of the version that stood 0 to ``longest`` days before each day.
+
+    A day's versions meet in one task before they are spread over the leads, and so do a restaurant's days before
+    they are repeated for each lead. Partial results of either step would be larger than the rows behind them.
+    """
     notice = F.datediff("day", F.col("created_at").cast("date"))
+    in_time = by_day(predictions).where(notice >= 0).select(*SITE_DAY, "created_at", "total_gross")
     versions = (
-        by_day(predictions)
-        .where(notice >= 0)
+        (gather(in_time, SITE_DAY) or in_time)
         .groupBy(*SITE_DAY, "created_at")
         .agg(total("total_gross").alias("total_gross"))
         .withColumn("notice", notice)
@@ -132,12 +135,10 @@ def lead_time_accuracy(sales: DataFrame, predictions: DataFrame, longest: int =
         return F.max_by("total_gross", F.when(F.col("notice") >= lead_days, F.col("created_at")))
 
     per_day = (
-        stack([by_day(sales).select(*SITE_DAY, "total_net"), versions])
-        .groupBy(*SITE_DAY)
-        .agg(
-            total("total_net").alias("actual"),
-            F.array(*map(standing, range(longest + 1))).alias("forecasts"),
-        )
+        versions.groupBy(*SITE_DAY)
+        .agg(F.array(*map(standing, range(longest + 1))).alias("forecasts"))
+        .join(daily_actuals(sales), SITE_DAY)
+        .repartition("restaurant")
     )
     return (
         per_day.select("restaurant", "actual", F.posexplode("forecasts").alias("lead_days", "forecast"))
