@@ -10,10 +10,12 @@ from tests.stopping import stopped_at_commit
 from tillwatch.analysis.queries import accuracy_by_lead_time
 from tillwatch.analysis.sql import ACCURACY_BY_LEAD_TIME
 from tillwatch.loading import archive, duplicates, history, validation
+from tillwatch.plans import catch_up
 from tillwatch.plans.queries import forecast_trend_backfill, nightly_load_and_report
 from tillwatch.plans.sql import FORECAST_TREND_BACKFILL, NIGHTLY_LOAD_AND_REPORT
+from tillwatch.reports.catalog import REPORT_TABLES, REPORTS, Settings
 from tillwatch.sources import stored
-from tillwatch.sources.folder import read_table, table_path
+from tillwatch.sources.folder import read_table, read_tables, table_path
 from tillwatch.sources.schemas import DAILY, FACTS
 from tillwatch.streaming.queries import stream_hourly_sales
 from tillwatch.streaming.sql import STREAM_HOURLY_SALES
@@ -132,3 +134,19 @@ def test_lead_times_are_scored_without_shuffling_a_result_per_lead(spark, busy_d
     assert rows_moved(shuffles, "lead_days") == 0
     assert max(len(shuffle.columns) for shuffle in shuffles) <= 4
     assert_matches_sql(accuracy_by_lead_time(spark, busy_dir), ACCURACY_BY_LEAD_TIME, busy_dir)
+
+
+def test_missed_runs_carry_only_the_old_days_of_a_restaurants_own_windows(spark, awkward_dir, busy_dir, table):
+    sold = [(f"Pier {site}", f"2025-01-{day:02d}", day, None) for site in (1, 2) for day in range(1, 11)]
+    # Pier 1 is still selling. A late upload moves the window of Pier 2 between two runs.
+    sold += [("Pier 1", "2025-03-10", 5, None), ("Pier 2", "2025-01-22", 5, "2025-03-19 12:00")]
+    tables = {
+        **read_tables(spark, awkward_dir, REPORT_TABLES),
+        **read_tables(spark, busy_dir, ["predictions", "watch_list"]),
+        "sales_data": table("sales_data", "restaurant gastronomic_day total_net created_at", *sold),
+    }
+    condensed = catch_up._condensed(spark, tables, date(2025, 3, 19))
+    assert (condensed["sales_data"].count(), condensed["predictions"].count()) == (1 + 7 + 1, 2 * 7 + 40)
+    for day in (date(2025, 3, 19), date(2025, 3, 20)):
+        for report in (report for report in REPORTS if "predictions" in report.tables):
+            assert_rows(*(report.rows(catch_up.as_seen_on(rows, day), day, Settings()) for rows in (condensed, tables)))

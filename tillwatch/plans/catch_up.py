@@ -2,20 +2,23 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import each_day, first_run_seeing, wall_clock
 from tillwatch.functions.money import total
 from tillwatch.functions.nulls import all_present
+from tillwatch.operators.comparison import SALES_DAY
+from tillwatch.operators.sieve import Sieve
 from tillwatch.operators.stacking import listing, stack
 from tillwatch.operators.versions import FORECAST_KEY, VERSION_KEY, latest_rows
 from tillwatch.plans.daily import publish_report, published_dates, read_reports
 from tillwatch.reports.catalog import HOURS, REPORTS, Settings
+from tillwatch.reports.trailing import window_days
 from tillwatch.session import map_concurrently, materialize
 from tillwatch.sources.folder import Tables
 from tillwatch.sources.schemas import SLOT_FAMILIES
-from tillwatch.timetable import Period, run_moment
+from tillwatch.timetable import WEEK_DAYS, Period, month_to_date, run_moment
 
 
 def as_seen_on(tables: Tables, run_date: date) -> Tables:
@@ -55,29 +58,60 @@ def report_sizes(spark: SparkSession, runs: Period, folder: str) -> DataFrame:
 
 
 def _condensed(spark: SparkSession, tables: Tables, first_run: date) -> Tables:
-    """Smaller tables that give the same reports, so that the large ones are read once for all dates.
+    """Smaller tables that give the same reports, so that no date reads the large ones or any of their old days.
 
     The reports need sales only as daily totals and slot forecasts only as times of their last run.
-    Rows are merged only if the same run is the first to see them. Of the daily forecasts that were
-    history before the first run, only the latest version can still appear in a report.
+    Rows are merged only if the same run is the first to see them.
     """
-    first_seen = first_run_seeing(F.col("created_at"), F.lit(first_run)).alias("first_seen")
-    newest = F.max("created_at").alias("created_at")
     smaller = {
-        family.table: tables[family.table].groupBy("restaurant", first_seen).agg(newest)
+        family.table: tables[family.table].groupBy("restaurant", _first_seen(first_run)).agg(_newest())
         for family in SLOT_FAMILIES
     }
-    smaller["sales_data"] = (
-        tables["sales_data"]
-        .groupBy("restaurant", "gastronomic_day", first_seen)
-        .agg(total("total_net").alias("total_net"), newest)
+    smaller["sales_data"] = _reported_sales(tables["sales_data"], first_run)
+    written = map_concurrently(spark, lambda name: materialize(smaller[name], name), smaller)
+    stored = dict(zip(smaller, written, strict=True))
+    forecasts = _reported_forecasts(tables["predictions"], stored["sales_data"], first_run)
+    return {**tables, **stored, "predictions": materialize(forecasts, "predictions")}
+
+
+def _reported_sales(sales: DataFrame, first_run: date) -> DataFrame:
+    """The daily totals from the first run's month on, and the older ones that lie in a trailing window.
+
+    ``from_day`` and ``to_day`` give the window of the first run that sees a total. Later windows never begin earlier.
+    """
+    daily = (
+        sales.where(all_present(*SALES_DAY))
+        .groupBy(*SALES_DAY, _first_seen(first_run))
+        .agg(total("total_net").alias("total_net"), _newest())
     )
-    versions = tables["predictions"]
-    is_history = (
-        all_present(*VERSION_KEY)
-        & (F.col("forecast_date") <= first_run)
-        & (F.col("created_at") < wall_clock(first_run))
+    day = F.col("gastronomic_day")
+    return (
+        daily.withColumn("to_day", F.max(day).over(Window.partitionBy("restaurant").orderBy("first_seen")))
+        .withColumn("from_day", F.date_sub("to_day", WEEK_DAYS - 1))
+        .where(day >= F.least("from_day", F.lit(month_to_date(first_run).first)))
     )
-    smaller["predictions"] = latest_rows(versions.where(is_history), FORECAST_KEY).union(versions.where(~is_history))
-    stored = map_concurrently(spark, lambda name: materialize(smaller[name], name), smaller)
-    return {**tables, **dict(zip(smaller, stored, strict=True))}
+
+
+def _reported_forecasts(versions: DataFrame, sales: DataFrame, first_run: date) -> DataFrame:
+    """The daily forecasts without most of what was history before the first run, given ``_reported_sales``.
+
+    Of that history, a report can only show a restaurant's latest time, and the latest version of the days
+    from the first run's month on or in one of the restaurant's trailing windows.
+    """
+    day, month_start = F.col("forecast_date"), month_to_date(first_run).first
+    is_history = all_present(*VERSION_KEY) & (day <= first_run) & (F.col("created_at") < wall_clock(first_run))
+    versions = versions.select("id", *VERSION_KEY, "total_gross", "percentage_difference")
+
+    windows = window_days(sales.select("restaurant", "from_day", "to_day").distinct())
+    old_days = windows.withColumnRenamed("day", "forecast_date").where(day < month_start)
+    shown, others = Sieve.of_keys(old_days, FORECAST_KEY).sift(versions.where(is_history), also=day >= month_start)
+    last_times = others.groupBy("restaurant").agg(_newest())
+    return stack([versions.where(~is_history), latest_rows(shown, FORECAST_KEY), last_times])
+
+
+def _first_seen(first_run: date) -> Column:
+    return first_run_seeing(F.col("created_at"), F.lit(first_run)).alias("first_seen")
+
+
+def _newest() -> Column:
+    return F.max("created_at").alias("created_at")
