@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.plan_text import rows_moved, shuffles_of
+from tests.plan_text import plan_of, rows_moved, shuffles_of
 from tests.stopping import stopped_at_commit
 from tillwatch.analysis.queries import accuracy_by_lead_time
 from tillwatch.analysis.sql import ACCURACY_BY_LEAD_TIME
@@ -14,6 +14,8 @@ from tillwatch.plans import catch_up
 from tillwatch.plans.queries import forecast_trend_backfill, nightly_load_and_report
 from tillwatch.plans.sql import FORECAST_TREND_BACKFILL, NIGHTLY_LOAD_AND_REPORT
 from tillwatch.reports.catalog import REPORT_TABLES, REPORTS, Settings
+from tillwatch.reports.queries import latest_forecast_versions
+from tillwatch.reports.sql import LATEST_FORECAST_VERSIONS
 from tillwatch.sources import stored
 from tillwatch.sources.folder import read_table, read_tables, table_path
 from tillwatch.sources.schemas import DAILY, FACTS
@@ -150,3 +152,12 @@ def test_missed_runs_carry_only_the_old_days_of_a_restaurants_own_windows(spark,
     for day in (date(2025, 3, 19), date(2025, 3, 20)):
         for report in (report for report in REPORTS if "predictions" in report.tables):
             assert_rows(*(report.rows(catch_up.as_seen_on(rows, day), day, Settings()) for rows in (condensed, tables)))
+
+
+def test_latest_versions_are_sorted_only_in_tasks_of_bounded_size(spark, busy_dir, configure):
+    configure({"spark.tillwatch.taskRows": ROWS // 30})
+    latest = latest_forecast_versions(spark, busy_dir)
+    assert "Sort" not in plan_of(latest).partition("Exchange")[2]
+    (versions,) = shuffles_of(lambda: latest.collect())
+    assert versions.tasks > 15
+    assert_matches_sql(latest, LATEST_FORECAST_VERSIONS, busy_dir)

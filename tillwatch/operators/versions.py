@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.nulls import all_present, nulls_last
-from tillwatch.operators.skew import find_hot_keys, gather, join_null_safe, lookup
+from tillwatch.operators.skew import gather, join_null_safe, lookup
 from tillwatch.operators.timeline import Scan, along_timeline
 
 FORECAST_KEY = ["restaurant", "forecast_date"]
@@ -34,8 +34,8 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], version: str = "created_at
     Looking for hot keys, which must not meet in one window, runs a small job right away.
     """
     rows = rows.where(all_present(*keys, version))
-    if find_hot_keys(rows, keys) is None:
-        return _ranked_first(rows, keys, version)
+    if (gathered := gather(rows, keys)) is not None:
+        return _ranked_first(gathered, keys, version)
     newest = rows.groupBy(*keys).agg(F.max(version).alias(version))
     return lookup(rows, newest, [*keys, version], "left_semi")
 
@@ -90,6 +90,6 @@ def first_and_last(forecasts: DataFrame, keys: Sequence[str] = tuple(FORECAST_KE
 
 
 def _ranked_first(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """The latest rows by one shuffle, before which each task already drops its older versions."""
+    """The latest of gathered rows. Given others, Spark would first sort all that a task reads, however much it is."""
     rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(version)))
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
