@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.plan_text import plan_of, rows_moved, shuffles_of
@@ -16,6 +17,7 @@ from tillwatch.plans.sql import FORECAST_TREND_BACKFILL, NIGHTLY_LOAD_AND_REPORT
 from tillwatch.reports.catalog import REPORT_TABLES, REPORTS, Settings
 from tillwatch.reports.queries import latest_forecast_versions
 from tillwatch.reports.sql import LATEST_FORECAST_VERSIONS
+from tillwatch.session import MOST_OPEN_FILES
 from tillwatch.sources import stored
 from tillwatch.sources.folder import read_table, read_tables, table_path
 from tillwatch.sources.schemas import DAILY, FACTS
@@ -101,6 +103,23 @@ def test_only_repeated_lines_of_a_large_batch_are_shuffled(spark, busy_dir, tmp_
     assert_matches_sql(hours[0], STREAM_HOURLY_SALES, live_dir)
 
 
+def test_a_batch_of_many_busy_days_shuffles_no_lines_and_each_hour_once(spark, busy_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "LARGE_PART_ROWS", 100)
+    sales, live_dir, hours = read_table(spark, busy_dir, "sales_data"), str(tmp_path), []
+    spread = F.expr(f"timestampadd(DAY, id % {MOST_OPEN_FILES + 6}, sold_at)")
+    sales.withColumn("sold_at", spread).write.parquet(table_path(live_dir, "sales_data"))
+    shuffles = shuffles_of(lambda: hours.append(stream_hourly_sales(spark, live_dir)))
+    assert rows_moved(shuffles, "sold_at") == 0
+    assert rows_moved(shuffles, "hour_start") == hours[0].count()
+    assert_matches_sql(hours[0], STREAM_HOURLY_SALES, live_dir)
+
+
+def test_hourly_totals_are_the_same_with_more_busy_days_than_the_lots_hold(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(stored, "LARGE_PART_ROWS", 1)
+    monkeypatch.setattr(stored, "MOST_OPEN_FILES", 3)
+    assert_matches_sql(stream_hourly_sales(spark, awkward_dir), STREAM_HOURLY_SALES, awkward_dir)
+
+
 def test_hourly_totals_are_the_same_with_large_days_and_a_stop(spark, awkward_dir, folder, monkeypatch):
     monkeypatch.setattr(stored, "LARGE_PART_ROWS", 3)
     with stopped_at_commit(4):

@@ -10,6 +10,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,14 +193,20 @@ def _with_folders(folders: dict[str, list[str]], written: dict[str, str]) -> dic
     return folders | {part: [*folders.get(part, []), folder] for part, folder in written.items()}
 
 
-def in_large_part(rows: DataFrame, part: Column) -> Column | None:
-    """True for the rows of the largest parts, which are best written by the task that reads them; None without any.
+def large_part_lots(rows: DataFrame, part: Column, most_lots: int) -> list[Column]:
+    """Conditions that deal the largest parts, which are best written by the task that reads them, into lots.
 
-    They are few enough for a task to keep a file open for each, and one more for rows that it sets aside.
+    A lot has few enough parts for a task to keep a file open for each, and one more for rows that it sets aside.
     """
+    lot_size = MOST_OPEN_FILES - 2
     sizes = rows.groupBy(F.hash(part).alias(_PART)).count().where(F.col("count") >= LARGE_PART_ROWS)
-    largest = sizes.orderBy(F.desc("count"), _PART).limit(MOST_OPEN_FILES - 2).collect()
-    return F.hash(part).isin([size[_PART] for size in largest]) if largest else None
+    largest = sizes.orderBy(F.desc("count"), _PART).limit(most_lots * lot_size).collect()
+    return [F.hash(part).isin([size[_PART] for size in lot]) for lot in batched(largest, lot_size)]
+
+
+def in_large_part(rows: DataFrame, part: Column) -> Column | None:
+    """True for the rows of the first of ``large_part_lots``; None if no part is large."""
+    return next(iter(large_part_lots(rows, part, 1)), None)
 
 
 def store(rows: DataFrame, folder: str, part: Column | None = None) -> DataFrame:

@@ -5,6 +5,9 @@ rather than in Spark's state store. Lines and totals are stored by day, and a ba
 Of a large batch, only the lines whose digest comes again are shuffled and compared in full.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,9 +19,12 @@ from tillwatch.operators.sieve import Sieve
 from tillwatch.operators.stacking import stack
 from tillwatch.session import writing_unsorted
 from tillwatch.sources.schemas import TILL_LINE
-from tillwatch.sources.stored import StoredTable, in_large_part
+from tillwatch.sources.stored import StoredTable, large_part_lots
 from tillwatch.streaming.monitor import for_each_batch, lacks_batch, result_table
 
+# Each lot of busy days costs a scan of the batch. Six hold a year; any further days are shuffled like quiet ones.
+_MOST_LOTS = 6
+
 
 def follow_hourly_sales(sales: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the number and the net amount of distinct till lines per restaurant and hour."""
@@ -26,24 +32,30 @@ def follow_hourly_sales(sales: DataFrame, folder: str) -> DataStreamWriter:
     def count_new_lines(batch: DataFrame, batch_no: int) -> None:
         day = F.col("hour_start").cast("date")
         lines = StoredTable(batch.sparkSession, f"{folder}/lines", day)
-        days = lines.parts_of(batch)
+        days, busy_lots = lines.parts_of(batch), large_part_lots(batch, day, _MOST_LOTS)
+        on_busy_day = reduce(or_, busy_lots, F.lit(False))
         if lacks_batch(lines, batch_no):
             arrivals, single = batch.withColumn("batch_no", F.lit(batch_no).cast("long")), []
             if lines.exists():
                 arrivals = arrivals.unionByName(lines.read(days))
-            if (on_busy_day := in_large_part(batch, day)) is not None:
+            if busy_lots:
                 sieve = Sieve.of_repeats(arrivals, TILL_LINE)
                 arrivals = sieve.sift(arrivals, also=~on_busy_day & (F.col("batch_no") == batch_no)).caught
-                passed = sieve.sift(batch, also=~on_busy_day).passed
-                single = [passed.withColumn("batch_no", F.lit(batch_no).cast("long"))]
+                passed = sieve.sift(batch).passed.withColumn("batch_no", F.lit(batch_no).cast("long"))
+                single = [passed.where(lot) for lot in busy_lots]
             with writing_unsorted(batch.sparkSession):
                 lines.append(stack([*single, lines.clustered(_unseen(arrivals, batch_no))]), batch_no)
 
         totals = result_table(batch.sparkSession, folder, day)
+
+        def add_up(hours: DataFrame) -> DataFrame:
+            """Only the totals of quiet days are worth a second shuffle that brings them into one file."""
+            return _add(hours.where(on_busy_day)).union(totals.clustered(_add(hours.where(~on_busy_day))))
+
         if lacks_batch(totals, batch_no):
             added = lines.read(days).where(F.col("batch_no") == batch_no)
             counted = added.select("restaurant", "hour_start", F.lit(1).alias("line_count"), "total_net")
-            totals.merge(counted, lambda hours: totals.clustered(_add(hours)), days, progress=batch_no)
+            totals.merge(counted, add_up, days, progress=batch_no)
 
     timed = sales.where(all_present("restaurant", "sold_at")).select(
         *TILL_LINE, start_of_hour(F.col("sold_at")).alias("hour_start")
