@@ -1,12 +1,13 @@
 """Jobs over the large tables shuffle few of their rows, into tasks of bounded size. All rows here are made up."""
 
+from contextlib import ExitStack
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.plan_text import plan_of, rows_moved, shuffles_of
+from tests.plan_text import inspecting_actions, plan_of, rows_moved, shuffles_of
 from tests.stopping import stopped_at_commit
 from tillwatch.analysis.queries import accuracy_by_lead_time
 from tillwatch.analysis.sql import ACCURACY_BY_LEAD_TIME
@@ -17,7 +18,7 @@ from tillwatch.plans.sql import FORECAST_TREND_BACKFILL, NIGHTLY_LOAD_AND_REPORT
 from tillwatch.reports.catalog import REPORT_TABLES, REPORTS, Settings
 from tillwatch.reports.queries import latest_forecast_versions
 from tillwatch.reports.sql import LATEST_FORECAST_VERSIONS
-from tillwatch.session import MOST_OPEN_FILES
+from tillwatch.session import MOST_OPEN_FILES, writing_unsorted
 from tillwatch.sources import stored
 from tillwatch.sources.folder import read_table, read_tables, table_path
 from tillwatch.sources.schemas import DAILY, FACTS
@@ -94,6 +95,21 @@ def test_a_night_is_the_same_when_its_months_are_written_without_a_shuffle(spark
     assert_matches_sql(nightly_load_and_report(spark, awkward_dir), NIGHTLY_LOAD_AND_REPORT, awkward_dir)
 
 
+def test_a_write_keeps_its_open_files_when_another_job_stops_writing_unsorted(spark, folder):
+    setting, during = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, other_job = spark.conf.get(setting), ExitStack()
+
+    def end_other_job(_):
+        other_job.close()
+        during.append(spark.conf.get(setting))
+
+    with other_job, inspecting_actions(end_other_job):
+        other_job.enter_context(writing_unsorted(spark))
+        stored.StoredTable(spark, folder, F.col("id") % 2).replace(spark.range(10))
+    assert during == [str(MOST_OPEN_FILES)]
+    assert spark.conf.get(setting) == before
+
+
 def test_only_repeated_lines_of_a_large_batch_are_shuffled(spark, busy_dir, tmp_path):
     sales, live_dir, hours = read_table(spark, busy_dir, "sales_data"), str(tmp_path), []
     for delivery in (sales.where(f"id < {ROWS / 2}"), sales.where(f"id >= {ROWS / 2} OR id < 5")):

@@ -20,7 +20,7 @@ from tillwatch.analysis import (
 )
 from tillwatch.functions.dates import month_of
 from tillwatch.operators.comparison import scored_days
-from tillwatch.session import output_folder
+from tillwatch.session import output_folder, writing_by_folder
 from tillwatch.sources.files import publishing
 from tillwatch.sources.folder import read_each, read_sales_and_forecasts, read_table, read_tables, table_path
 from tillwatch.sources.schemas import CATEGORY_FAMILIES, FAMILY_TABLES
@@ -114,7 +114,7 @@ def effective_forecast(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Publish, by month, the figure to plan with: the last manual entry, else the model's forecast."""
     effective = overrides.effective_forecasts(*read_each(spark, data_dir, "predictions", "user_predictions"))
     path = table_path(output_folder(spark, output_dir, "effective-forecast"), "effective_forecast")
-    with publishing(spark, path) as draft:
+    with publishing(spark, path) as draft, writing_by_folder(spark):
         effective.withColumn("month", month_of("forecast_date")).write.partitionBy("month").parquet(draft)
     return spark.read.schema(effective.schema).parquet(path).drop("month")
 

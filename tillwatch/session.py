@@ -18,7 +18,7 @@ MOST_OPEN_FILES = 64
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
-# Per session, what the setting was as each running ``writing_unsorted`` block began. The last to end restores it.
+# Per session, what the setting was as each running ``writing_by_folder`` block began. The last to end restores it.
 _open_files_before: dict[SparkSession, list[str]] = {}
 _open_files_lock = threading.Lock()
 
@@ -119,22 +119,33 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def writing_unsorted(spark: SparkSession) -> Iterator[None]:
-    """Have the block's tasks keep a file open per folder, instead of first sorting all their rows by folder.
+def writing_by_folder(spark: SparkSession) -> Iterator[None]:
+    """Keep another thread from switching ``writing_unsorted`` off while the block writes rows split by folder.
 
-    A task that meets ``MOST_OPEN_FILES`` folders sorts the rest of its rows. Blocks of several threads may overlap.
+    Spark reads the setting when it plans a write and again when it runs it. One planned without a sort would fail.
     """
     with _open_files_lock:
         before = _open_files_before.setdefault(spark, [])
         before.append(spark.conf.get(_OPEN_FILES_SETTING))
-        spark.conf.set(_OPEN_FILES_SETTING, MOST_OPEN_FILES)
     try:
         yield
     finally:
         with _open_files_lock:
-            spark.conf.set(_OPEN_FILES_SETTING, before.pop())
+            setting = before.pop()
             if not before:
                 del _open_files_before[spark]
+                spark.conf.set(_OPEN_FILES_SETTING, setting)
+
+
+@contextmanager
+def writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Have the block's tasks keep a file open per folder, instead of first sorting all their rows by folder.
+
+    A task that meets ``MOST_OPEN_FILES`` folders sorts the rest of its rows. Blocks of several threads may overlap.
+    """
+    with writing_by_folder(spark):
+        spark.conf.set(_OPEN_FILES_SETTING, MOST_OPEN_FILES)
+        yield
 
 
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwatch.session import MOST_OPEN_FILES
+from tillwatch.session import MOST_OPEN_FILES, writing_by_folder
 from tillwatch.sources.files import Files
 
 # A part that is appended to beyond this many folders has its smaller ones rewritten as one.
@@ -154,7 +154,8 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder. They are not shuffled by part, so a large part takes many tasks."""
         update = f"data/{self.commit.version + 1:08d}-{uuid.uuid4().hex}"
-        rows.select("*", self._part).write.partitionBy(_PART).parquet(f"{self.folder}/{update}", compression="zstd")
+        with writing_by_folder(rows.sparkSession):
+            rows.select("*", self._part).write.partitionBy(_PART).parquet(f"{self.folder}/{update}", compression="zstd")
         return self._parts_in(update)
 
     def _parts_in(self, update: str) -> dict[str, str]:
